@@ -1,6 +1,6 @@
 """Models of how place names are used in text, learned from the words around them."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.text import tokens, words
 from placeweave.operators.joins import Lookup
-from placeweave.workspace import checkpoint
+from placeweave.workspace import checkpoint, new_folder
 
 _HASHED_FEATURES = 1 << 16
 # A clue's share of listed names is pulled towards the overall share by this many imagined uses.
@@ -48,7 +48,10 @@ def score_senses(labels: DataFrame, cases: DataFrame, records: DataFrame) -> Dat
     if places in (0, training.rows):
         return cases.withColumn("score", F.lit((places + 1) / (training.rows + 2)))
     learner = LogisticRegression(regParam=2 / training.rows, standardization=False, tol=1e-3)
-    scored = learner.fit(training.frame).transform(described(cases))
+    # A freshly fitted model holds on to its session, which cannot be sent to tasks.
+    model_path = new_folder(cases.sparkSession, "sense-model")
+    learner.fit(training.frame).save(model_path)
+    scored = LogisticRegressionModel.load(model_path).transform(described(cases))
     return scored.select(*cases.columns, vector_to_array("probability")[1].alias("score"))
 
 

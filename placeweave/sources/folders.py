@@ -26,7 +26,9 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 def empty_files(spark: SparkSession, path: str) -> DataFrame:
     """The ``file_path`` of each file without bytes. Spark lists such files but never scans them."""
     files = nested_reader(spark).format("binaryFile").load(path)
-    listed = pa.table({"file_path": pa.array(files.inputFiles(), pa.string())})
+    # The listing spells out an empty host, as in "file:///", where the scan leaves it out.
+    paths = [uri.replace(":///", ":/", 1) for uri in files.inputFiles()]
+    listed = pa.table({"file_path": pa.array(paths, pa.string())})
     filled = files.where("length > 0").select("_metadata.file_path")
     return spark.createDataFrame(listed).join(filled, "file_path", "left_anti")
 

@@ -29,8 +29,10 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
 def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
     """The rows of headerless CSV files with their ``line_order``; unreadable fields are null.
 
-    ``multiline`` allows line breaks inside quotes, at the price of reading each file unsplit.
+    ``multiline`` allows line breaks inside quotes. Rows must then end in LF, and no file is split.
     """
     # A null marker that no field holds keeps a quoted empty text apart from a missing one.
-    reader = spark.read.options(**CSV_DIALECT, nullValue="\0", multiLine=multiline)
+    reader = spark.read.options(**CSV_DIALECT, nullValue="\0")
+    if multiline:
+        reader = reader.options(multiLine=True, lineSep="\n")
     return reader.csv(path, schema).withColumn("line_order", line_order())
