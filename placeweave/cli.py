@@ -2,7 +2,6 @@
 
 import argparse
 import logging
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +11,7 @@ from placeweave.jobs import graph_export, maps
 from placeweave.jobs.ingest import ArchiveStore
 from placeweave.operators.dictionary import Dictionary
 from placeweave.operators.pages import DEFAULT_NEEDLE
+from placeweave.session import cluster_session, local_session
 from placeweave.sources.archives import read_deliveries, stream_deliveries
 from placeweave.sources.gazetteers import read_entity_names
 from placeweave.streaming.crawl import track_archive_folder
@@ -127,7 +127,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("placeweave").setLevel(logging.INFO)
-    args.run(_session(args.mode), args).show(_ROWS_SHOWN, truncate=False)
+    builder = local_session() if args.mode == "local" else cluster_session()
+    args.run(builder.getOrCreate(), args).show(_ROWS_SHOWN, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -141,13 +142,5 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _session(mode: str) -> SparkSession:
-    builder = SparkSession.builder.appName("placeweave")
-    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True)
-    if mode == "local":
-        builder = builder.master("local[*]").config("spark.sql.shuffle.partitions", os.cpu_count())
-    return builder.getOrCreate()
-
-
 def _search_options(args: argparse.Namespace) -> dict:
     return {"merge": args.merge, "max_hops": args.max_hops, "state_dir": args.state_dir}

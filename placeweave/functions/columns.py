@@ -1,6 +1,7 @@
-"""Small helpers for building column lists."""
+"""Small helpers for building columns."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 
 def named(**columns: Column) -> list[Column]:
@@ -8,6 +9,15 @@ def named(**columns: Column) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def once(costly: Column) -> Column:
+    """``costly`` as a column of its own that later filters neither repeat nor move ahead of a join.
+
+    Spark pushes a filter through a projection by copying the expression into it, but stops at a
+    generator.
+    """
+    return F.explode(F.array(costly))
+
+
 def check_choice(option: str, value: str, *choices: str) -> None:
     """Reject a misspelt option before any work is started."""
     if value not in choices:

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.graph.arcs import Arcs, defer, laid_out, settle
-from placeweave.graph.routes import count_paths
+from placeweave.graph.distances import number_sources, reach_levels
 from placeweave.operators.edges import both_ways, vertices
-from placeweave.operators.joins import Lookup
 from placeweave.workspace import Saved, checkpoint
 
+# Several searches share each row, with a column of path counts and one of flows for each.
+_SEARCHES_PER_ROW = 16
+_PATHS = [f"paths{index}" for index in range(_SEARCHES_PER_ROW)]
+_FLOWS = [f"flow{index}" for index in range(_SEARCHES_PER_ROW)]
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """Weighted PageRank. The scores sum to 1, and each is within ``tolerance`` of its own size.
@@ -55,45 +59,45 @@ def betweenness(edges: DataFrame, n_pivots: int | None = None) -> DataFrame:
     a repeatable random choice of vertices is searched from, which gives an unbiased estimate.
     """
     edges = checkpoint(edges.select("src", "dst")).frame
-    # Every search visits every arc, so it pays to carry numbers instead of names.
-    numbers = Lookup(vertices(edges).withColumn("id", F.monotonically_increasing_id()), "node")
-    pivots, searches = numbers.frame, numbers.rows
-    if n_pivots is not None and n_pivots < searches:
-        pivots, searches = pivots.orderBy(F.xxhash64("node"), "node").limit(n_pivots), n_pivots
-    links = numbers.join_ends(edges).selectExpr("src_id AS src", "dst_id AS dst")
-    with laid_out(both_ways(links), searches) as arcs:
-        bands = count_paths(arcs, pivots.selectExpr("id AS source", "id AS node", "1D AS n_paths"))
-        credits = _credits(arcs, bands)
-    totals = credits.groupBy(F.col("node").alias("id")).agg(F.sum("credit").alias("credit"))
-    score = F.zeroifnull("credit") * (numbers.rows / max(searches, 1))
-    return numbers.frame.join(totals, "id", "left").select("node", score.alias("betweenness"))
-
-
-def _credits(arcs: Arcs, bands: list[Saved]) -> DataFrame:
-    """Walk each search back, crediting a vertex for the shortest paths that go on beyond it.
+    nodes = checkpoint(vertices(edges))
+    chosen = nodes.frame
+    if n_pivots is not None:
+        chosen = chosen.orderBy(F.xxhash64("node"), "node").limit(n_pivots)
+    pivots = number_sources(chosen, _SEARCHES_PER_ROW)
+    with laid_out(both_ways(edges), math.ceil(pivots.rows / _SEARCHES_PER_ROW)) as arcs:
+        credits = _credits(arcs, reach_levels(arcs, pivots.frame, two_way=True, counters=_PATHS))
+    everyone = reduce(DataFrame.union, credits, nodes.frame.selectExpr("node", "0D AS credit"))
+    score = F.sum("credit") * (nodes.rows / max(pivots.rows, 1))
+    return everyone.groupBy("node").agg(score.alias("betweenness"))
+
+
+def _credits(arcs: Arcs, bands: list[Saved]) -> list[DataFrame]:
+    """Walk the searches back, crediting a vertex for the shortest paths that go on beyond it.
 
     A path credits a vertex in proportion to how far along it lies (Geisberger et al., 2008). The
-    two directions of a path then add up to one, and a pivot does not inflate its neighbours.
+    two directions of a path then add up to one, and a pivot does not inflate its neighbours. What
+    flows back through a vertex is the credit per path and per hop for it and all beyond it.
     """
-    kept = ("source", "node", "hops", "n_paths")
-    merged = (
-        "max(hops) AS hops",
-        "max(n_paths) AS n_paths",
-        "max(hops) * max(n_paths) * sum(flow) AS credit",
-    )
-    beyond = bands[0].frame.selectExpr(*kept, "0D AS credit").limit(0)
-    credited = [beyond]
+    searches = list(zip(_PATHS, _FLOWS))
+    resting = ["node", "block", "hops", *_PATHS, *(f"0D AS {flow}" for flow in _FLOWS)]
+    returning = ["dst", "block", "0", *["0D"] * _SEARCHES_PER_ROW, *_FLOWS]
+    through = " + ".join(f"sum({paths}) * sum({flow})" for paths, flow in searches)
+    merged = [F.expr("max(hops) AS hops"), F.expr(f"max(hops) * ({through}) AS credit")]
+    for paths, flow in searches:
+        onward = f"sum({flow}) + 1 / (max(hops) * sum({paths}))"
+        merged.append(F.expr(f"if(sum({paths}) > 0, {onward}, 0D) AS {flow}"))
+
+    credits, beyond = [], None
     for band in reversed(bands):
-        nearest = max(band.metrics["nearest"] or 0, 1)
-        levels = []
+        nearest, levels = max(band.metrics["nearest"] or 0, 1), []
         for hops in range(band.metrics["furthest"] or 0, nearest - 1, -1):
-            flow = "(1 + credit) / (hops * n_paths)"
-            returning = arcs.send(beyond).selectExpr("source", "dst", "NULL", "NULL", flow)
-            level = band.frame.where(F.col("hops") == hops).selectExpr(*kept, "0D AS flow")
-            grouped = level.union(returning).groupBy("source", "node")
-            beyond = defer(grouped.agg(*map(F.expr, merged)).where("hops IS NOT NULL"))
+            level = band.frame.where(f"hops = {hops}").selectExpr(*resting)
+            if beyond is not None:
+                level = level.union(arcs.send(beyond).selectExpr(*returning))
+            beyond = defer(level.groupBy("node", "block").agg(*merged).where("hops > 0"))
             levels.append(beyond)
         if levels:
-            credited.append(checkpoint(reduce(DataFrame.union, levels)).frame)
-            beyond = credited[-1].where(F.col("hops") == nearest)
-    return reduce(DataFrame.union, credited)
+            stored = checkpoint(reduce(DataFrame.union, levels)).frame
+            credits.append(stored.select("node", "credit"))
+            beyond = stored.where(f"hops = {nearest}")
+    return credits

@@ -5,6 +5,7 @@ every vertex costs about a sixty-fourth of a row per pair, and no pair is ever l
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,44 +14,65 @@ from placeweave.graph.arcs import Arcs, all_rows, laid_out, sweep
 from placeweave.graph.search import MAX_HOPS
 from placeweave.operators.edges import both_ways, vertices
 from placeweave.operators.joins import Lookup
-from placeweave.workspace import checkpoint
+from placeweave.workspace import Saved, checkpoint
 
 SOURCES_PER_BLOCK = 64
 UNCONNECTED = -1
 
 
-def reach_levels(arcs: Arcs, sources: DataFrame, max_hops: int | None = None) -> DataFrame:
-    """Rows ``(node, block, hops, mask)``: the block's sources that are exactly ``hops`` away.
+def number_sources(nodes: DataFrame, per_block: int = SOURCES_PER_BLOCK) -> Lookup:
+    """Give each of the distinct ``node`` values a ``block`` and a single ``bit`` in it."""
+    numbered = nodes.withColumn("number", F.monotonically_increasing_id())
+    places = (f"number DIV {per_block} AS block", f"1L << int(number % {per_block}) AS bit")
+    return Lookup(numbered.selectExpr("node", *places), "node")
 
-    ``sources`` gives each source ``node`` its ``block`` and its single ``bit`` in it.
+
+def reach_levels(
+    arcs: Arcs,
+    sources: DataFrame,
+    max_hops: int | None = None,
+    two_way: bool = False,
+    counters: Sequence[str] = (),
+) -> list[Saved]:
+    """A sweep of rows ``(node, block, hops, mask)``: the block's sources exactly ``hops`` away.
+
+    Where all arcs run ``two_way``, a search can only fall back to the level just behind it, and the
+    state forgets everything older. ``counters`` names a column for each bit of a block, to hold the
+    number of shortest paths from that source.
     """
-    merged = (
-        "max(hops) AS hops",
-        "bit_or(mask) & ~bit_or(seen) AS mask",
-        "bit_or(mask) | bit_or(seen) AS seen",
-    )
+    known = ["node", "block", "0 AS hops", "0L AS mask", "mask | behind AS closed"]
+    known += [f"{'mask' if two_way else 'mask | behind'} AS behind"]
+    known += [f"0D AS {name}" for name in counters]
+    offered = ["dst", "block", "hops + 1", "mask", "0L", "0L", *counters]
+    merged = [
+        F.expr("max(hops) AS hops"),
+        F.expr("bit_or(mask) & ~bit_or(closed) AS mask"),
+        F.expr("bit_or(behind) AS behind"),
+    ]
+    first = ["node", "block", "0 AS hops", "bit AS mask", "0L AS behind"]
+    for bit, name in enumerate(counters):
+        merged.append(F.expr(f"if(bit_get(bit_or(closed), {bit}) = 0, sum({name}), 0D) AS {name}"))
+        first.append(f"double(bit_get(bit, {bit})) AS {name}")
 
     def step(state: DataFrame) -> DataFrame:
-        senders = state.where("mask != 0")
-        offers = arcs.send(senders).selectExpr("dst", "block", "hops + 1", "mask", "0L")
-        known = state.selectExpr("node", "block", "0 AS hops", "0L AS mask", "seen")
-        return known.union(offers).groupBy("node", "block").agg(*map(F.expr, merged))
+        offers = arcs.send(state.where("mask != 0")).selectExpr(*offered)
+        grouped = state.selectExpr(*known).union(offers).groupBy("node", "block")
+        return grouped.agg(*merged).where("mask | behind != 0")
 
-    start = sources.selectExpr("node", "block", "0 AS hops", "bit AS mask", "bit AS seen")
-    return all_rows(sweep(start, step, "mask != 0", max_hops)).drop("seen")
+    return sweep(sources.selectExpr(*first), step, "mask != 0", max_hops)
 
 
-def level_lists(levels: DataFrame) -> DataFrame:
+def level_lists(levels: list[Saved]) -> DataFrame:
     """Per node and block, its ``levels`` as a list; each has a bit of its own, so at most 64."""
-    grouped = levels.groupBy("node", "block")
+    grouped = all_rows(levels).groupBy("node", "block")
     return grouped.agg(F.collect_list(F.struct("hops", "mask")).alias("levels"))
 
 
 class DistanceIndex:
     """The distances from the given distinct sources along arcs ``(src, dst)``, ready to look up."""
 
-    def __init__(self, arcs: DataFrame, sources: DataFrame, max_hops: int | None = None):
-        self._sources, levels = _search_from(arcs, sources, max_hops)
+    def __init__(self, arcs: DataFrame, sources: DataFrame, max_hops: int, two_way: bool = False):
+        self._sources, levels = _search_from(arcs, sources, max_hops, two_way)
         self._levels = Lookup(level_lists(levels), "node", "block")
 
     def with_hops(self, rows: DataFrame, start: str, target: str) -> DataFrame:
@@ -132,19 +154,16 @@ def separation_distribution(edges: DataFrame) -> DataFrame:
 
 
 def _search_from(
-    arcs: DataFrame, sources: DataFrame, max_hops: int | None = None
-) -> tuple[Lookup, DataFrame]:
-    placed = sources.withColumn("number", F.monotonically_increasing_id()).selectExpr(
-        "node", "number >> 6 AS block", "1L << int(number & 63) AS bit"
-    )
-    numbered = Lookup(placed, "node")
-    with laid_out(arcs, math.ceil(numbered.rows / SOURCES_PER_BLOCK)) as prepared:
-        return numbered, reach_levels(prepared, numbered.frame, max_hops)
+    arcs: DataFrame, nodes: DataFrame, max_hops: int | None, two_way: bool
+) -> tuple[Lookup, list[Saved]]:
+    sources = number_sources(nodes)
+    with laid_out(arcs, math.ceil(sources.rows / SOURCES_PER_BLOCK)) as prepared:
+        return sources, reach_levels(prepared, sources.frame, max_hops, two_way)
 
 
 def _all_distances(edges: DataFrame) -> tuple[int, DataFrame]:
     """The number of vertices, and rows that say ``n`` others are ``hops`` away from ``node``."""
     edges = checkpoint(edges.select("src", "dst")).frame
-    sources, levels = _search_from(both_ways(edges), vertices(edges))
-    counted = levels.where("hops > 0").selectExpr("node", "hops", "bigint(bit_count(mask)) AS n")
-    return sources.rows, counted
+    sources, levels = _search_from(both_ways(edges), vertices(edges), None, two_way=True)
+    reached = all_rows(levels).where("hops > 0")
+    return sources.rows, reached.selectExpr("node", "hops", "bigint(bit_count(mask)) AS n")

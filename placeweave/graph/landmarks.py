@@ -9,7 +9,7 @@ from placeweave.graph.distances import SOURCES_PER_BLOCK, level_lists, reach_lev
 from placeweave.operators.edges import both_ways
 from placeweave.operators.joins import Lookup
 from placeweave.operators.ordering import top_per_group
-from placeweave.workspace import checkpoint, write_table
+from placeweave.workspace import Saved, checkpoint, write_table
 
 _HUB_LANDMARKS = 16
 
@@ -30,9 +30,9 @@ def estimate_hops(
     """
     edges = checkpoint(edges.select("src", "dst")).frame
     components = Lookup(component_labels(edges), "node")
-    asked = requests.where("start != target").groupBy(F.col("start").alias("src"), F.col("target").alias("dst"))
+    asked = requests.selectExpr("start AS src", "target AS dst").where("src != dst")
     bounds = write_table(
-        components.join_ends(asked.agg(F.count("*").alias("n_requests")))
+        components.join_ends(asked.groupBy("src", "dst").agg(F.count("*").alias("n_requests")))
         .where("src_component = dst_component")
         .selectExpr("src", "dst", "n_requests", "1 AS at_least", "int(NULL) AS at_most"),
         total=F.sum("n_requests"),
@@ -43,7 +43,7 @@ def estimate_hops(
         for _ in range(max(max_passes, 1)):
             landmarks = _landmarks(arcs, components, bounds.frame.where(loose))
             bounds = write_table(
-                _tighten(bounds.frame, reach_levels(arcs, landmarks)),
+                _tighten(bounds.frame, reach_levels(arcs, landmarks, two_way=True)),
                 loose=F.sum(F.when(loose, F.col("n_requests"))),
             )
             if (bounds.metrics["loose"] or 0) <= allowed_loose:
@@ -72,7 +72,7 @@ def _landmarks(arcs: Arcs, components: Lookup, open_requests: DataFrame) -> Data
     )
 
 
-def _tighten(bounds: DataFrame, levels: DataFrame) -> DataFrame:
+def _tighten(bounds: DataFrame, levels: list[Saved]) -> DataFrame:
     def through_shared(near: Column) -> Column:
         shared = F.filter("dst_levels", lambda far: far.mask.bitwiseAND(near.mask) != 0)
         return F.transform(

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from placeweave.graph.arcs import Arcs, all_rows, laid_out, settle, sweep
 from placeweave.operators.edges import both_ways
-from placeweave.workspace import Saved
 
 
 def spread_minimum(arcs: Arcs, seeds: DataFrame, may_send: str = "true", **offer: str) -> DataFrame:
@@ -38,43 +37,36 @@ def strongest_routes(edges: DataFrame, start: str) -> DataFrame:
 
 
 def nearest_centres(edges: DataFrame, centres: DataFrame) -> DataFrame:
-    """Per vertex connected to a centre: the nearest one, ties by name, and the ``hops`` to it."""
+    """Per vertex connected to a centre: the ``hops`` to the nearest ``centre``, ties by name."""
     with laid_out(both_ways(edges.select("src", "dst"))) as arcs:
-        seeds = centres.selectExpr("node", "0 AS hops", "node AS centre", "true AS active")
-        return spread_minimum(arcs, seeds, hops="hops + 1", centre="centre")
+        seeds = centres.selectExpr("node", "node AS centre")
+        return _by_level(arcs, seeds, centre=("min", "centre"))
 
 
-def count_paths(arcs: Arcs, seeds: DataFrame) -> list[Saved]:
-    """Search outwards from seeds ``(source, node, n_paths)``, counting shortest paths.
+def shortest_routes(edges: DataFrame, start: str) -> DataFrame:
+    """Per vertex connected to ``start``: its ``hops``, ``n_routes`` and the first such ``route``."""
+    with laid_out(both_ways(edges.select("src", "dst"))) as arcs:
+        seeds = arcs.origin(start).selectExpr("node", "1L AS n_routes", "array(node) AS route")
+        return _by_level(
+            arcs, seeds, n_routes=("sum", "n_routes"), route=("min", "array_append(route, dst)")
+        )
 
-    Seeds with a ``route`` also get one such path per vertex, the first by name. The arcs must run
-    both ways: a level's neighbours then lie in the level before it, in itself or in the next, and
-    the state can forget everything older.
+
+def _by_level(arcs: Arcs, seeds: DataFrame, **carried: tuple[str, str]) -> DataFrame:
+    """Search outwards from ``seeds``, giving each vertex its ``hops`` and the ``carried`` columns.
+
+    Each column is given as an aggregate function and the SQL of what a parent feeds it. The arcs
+    must run both ways: a level's neighbours then lie in the level before it, in itself or in the
+    next, and the state can forget everything older.
     """
-    with_route = "route" in seeds.columns
-    known = ["source", "node", "hops", "age + 1 AS age", "0 * n_paths AS n_paths"]
-    offered = ["source", "dst", "hops + 1", "0", "n_paths"]
-    merged = ["min(hops) AS hops", "max(age) AS age", "sum(n_paths) AS n_paths"]
-    if with_route:
-        known.append("NULL AS route")
-        offered.append("array_append(route, dst)")
-        merged.append("min(route) AS route")
+    known = ["node", "hops", "age + 1 AS age", *(f"NULL AS {name}" for name in carried)]
+    offered = ["dst", "hops + 1", "0", *(value for _, value in carried.values())]
+    merged = [F.min("hops").alias("hops"), F.max("age").alias("age")]
+    merged += [F.expr(f"{merge}({name}) AS {name}") for name, (merge, _) in carried.items()]
 
     def step(state: DataFrame) -> DataFrame:
         offers = arcs.send(state.where("age = 0")).selectExpr(*offered)
-        grouped = state.selectExpr(*known).union(offers).groupBy("source", "node")
-        return grouped.agg(*map(F.expr, merged)).where("age < 2")
-
-    carried = ["n_paths", "route"] if with_route else ["n_paths"]
-    start = seeds.selectExpr("source", "node", "0 AS hops", "0 AS age", *carried)
-    return sweep(start, step, "age = 0")
+        return state.selectExpr(*known).union(offers).groupBy("node").agg(*merged).where("age < 2")
 
-
-def shortest_routes(edges: DataFrame, start: str) -> DataFrame:
-    """Per vertex connected to ``start``: its ``hops``, ``n_routes`` and one shortest ``route``."""
-    with laid_out(both_ways(edges.select("src", "dst"))) as arcs:
-        seeds = arcs.origin(start).selectExpr(
-            "0 AS source", "node", "1L AS n_paths", "array(node) AS route"
-        )
-        reached = all_rows(count_paths(arcs, seeds))
-    return reached.selectExpr("node", "hops", "n_paths AS n_routes", "route")
+    first = seeds.selectExpr("node", "0 AS hops", "0 AS age", *carried)
+    return all_rows(sweep(first, step, "age = 0")).drop("age")

@@ -18,7 +18,7 @@ def triangle_clustering(edges: DataFrame) -> DataFrame:
     triangles on an edge are the targets that its two ends share.
     """
     edges = checkpoint(edges.select("src", "dst")).frame
-    degrees = _degrees(edges)
+    degrees = Lookup(_degrees(edges), "node")
     upwards = degrees.join_ends(both_ways(edges)).where("(src_degree, src) < (dst_degree, dst)")
     targets = Lookup(upwards.groupBy("src").agg(F.collect_list("dst").alias("targets")), "src")
     sides = targets.frame.where("size(targets) > 1").withColumn("dst", F.explode("targets"))
@@ -94,51 +94,65 @@ def estimate_reach(edges: DataFrame, max_hops: int = 4, sketch_bits: int = 9) ->
 def suggest_links(edges: DataFrame, k: int = 5) -> DataFrame:
     """Per vertex, the ``k`` unlinked vertices with which it shares most neighbours, ties by name.
 
-    Shared neighbours are counted along paths of two edges, but not through a vertex's own largest
-    neighbour, where most such paths lie. The result is still exact. That neighbour is added to the
-    candidates found elsewhere by a lookup, and those found only through it all tie at one, so the
-    first few by name are enough.
+    Vertices are numbered by name and neighbours held as bits, 64 to a row, so the pairs around a
+    vertex are never listed: candidates are the union of the neighbours' bits, and shared neighbours
+    are counted by intersecting bits.
     """
-    edges = checkpoint(edges.select("src", "dst"))
-    links = both_ways(edges.frame)
-    degrees = _degrees(edges.frame)
-    largest = degrees.join(links, "dst").groupBy("src").agg(F.expr("max((degree, dst)).dst AS hub"))
-    hubs = Lookup(largest, "src")
-    linked = Lookup(links.withColumn("linked", F.lit(1)), "src", "dst")
-
-    with laid_out(links, fan_out=2 * edges.rows // max(degrees.rows, 1)) as arcs:
-        middles = hubs.join(links).where("dst != hub").selectExpr("src", "dst AS node")
-        elsewhere = checkpoint(arcs.send(middles).groupBy("src", "dst").count()).frame
-    candidates = (
-        elsewhere.union(_first_through_hub(links, hubs, degrees, k).withColumn("count", F.lit(0)))
-        .where("src != dst")
-        .groupBy("src", "dst")
-        .agg(F.sum("count").alias("count"))
+    edges = checkpoint(edges.select("src", "dst")).frame
+    nodes = Lookup(numbered(_degrees(edges), ["node"], "id"), "node")
+    links = checkpoint(
+        nodes.join_ends(both_ways(edges)).selectExpr(
+            "src_id AS src", "dst_id AS dst", "src_degree", "dst_degree"
+        )
+    ).frame
+    blocks = links.groupBy("src", F.expr("dst >> 6 AS block")).agg(
+        F.expr(f"bit_or({_bit('dst')}) AS mask")
     )
-    unlinked = hubs.join(linked.join(candidates, how="left_anti"))
-    counted = linked.join(unlinked, "hub", "dst", how="left").selectExpr(
-        "src", "dst", "count + zeroifnull(linked) AS n_common"
+    earlier = "sum(bit_count(mask)) OVER (PARTITION BY src ORDER BY block) - bit_count(mask)"
+    by_vertex = Lookup(blocks.withColumn("n_earlier", F.expr(earlier)), "src")
+    by_block = Lookup(by_vertex.frame.drop("n_earlier"), "src", "block")
+    counted = (
+        by_block.join(by_vertex.join(_candidates(links, by_vertex, k)), "dst", "block", prefix="dst_")
+        .groupBy("src", "dst")
+        .agg(F.expr("sum(bit_count(mask & dst_mask)) AS n_common"))
     )
     best = top_per_group(counted, "src", [F.desc("n_common"), "dst"], k)
-    return degrees.join_ends(best).selectExpr(
-        "src AS node",
+    return Lookup(nodes.frame, "id").join_ends(best).selectExpr(
+        "src_node AS node",
         "rank",
-        "dst AS candidate",
+        "dst_node AS candidate",
         "n_common",
         "n_common / (src_degree + dst_degree - n_common) AS jaccard",
     )
 
 
-def _first_through_hub(links: DataFrame, hubs: Lookup, degrees: Lookup, k: int) -> DataFrame:
-    """Pair each vertex with enough of its hub's first neighbours to leave ``k`` unlinked ones."""
-    ranked = numbered(links, ["src", "dst"], "place")
-    spans = ranked.groupBy("src").agg(F.min("place").alias("first"), F.max("place").alias("last"))
-    wanted = Lookup(spans, "src").join(degrees.join(hubs.frame, "src"), "hub")
-    places = F.sequence("first", F.least(F.col("first") + F.col("degree") + k, "last"))
-    names = Lookup(ranked.select("place", "dst"), "place")
-    return names.join(wanted.select("src", F.explode(places).alias("place"))).select("src", "dst")
+def _candidates(links: DataFrame, neighbors: Lookup, k: int) -> DataFrame:
+    """Unlinked pairs ``(src, dst)`` two hops apart, among which are each vertex's best ``k``.
+
+    Most such pairs run through a vertex's largest neighbour. Those that run through no other all
+    tie at one shared neighbour, so the first few by name are the only ones that can win.
+    """
+    hubs = Lookup(links.groupBy("src").agg(F.expr("max((dst_degree, dst)).dst AS hub")), "src")
+    second = neighbors.join(hubs.join(links), "dst")
+    second = second.where(f"dst != hub OR n_earlier <= src_degree + {k}")
+    linked = neighbors.frame.selectExpr("src", "block", "0L", "mask")
+    itself = hubs.frame.selectExpr("src", "src >> 6", "0L", _bit("src"))
+    return (
+        second.selectExpr("src", "block", "mask", "0L AS taken")
+        .union(linked)
+        .union(itself)
+        .groupBy("src", "block")
+        .agg(F.expr("bit_or(mask) & ~bit_or(taken) AS mask"))
+        .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+        .where("bit_get(mask, bit) = 1")
+        .selectExpr("src", "block * 64 + bit AS dst")
+    )
+
+
+def _bit(number: str) -> str:
+    return f"1L << int({number} & 63)"
 
 
-def _degrees(edges: DataFrame) -> Lookup:
+def _degrees(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.explode(F.array("src", "dst")).alias("node"))
-    return Lookup(ends.groupBy("node").agg(F.count("*").alias("degree")), "node")
+    return ends.groupBy("node").agg(F.count("*").alias("degree"))

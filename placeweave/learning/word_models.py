@@ -25,12 +25,10 @@ def score_senses(labels: DataFrame, cases: DataFrame, records: DataFrame) -> Dat
     key = ["record_no", "city"]
     labels = labels.where("is_place IS NOT NULL").select(*key, "is_place")
     wanted = labels.select(key).union(cases.select(key)).distinct()
-    with_text = Lookup(wanted, "record_no").join(records.select("record_no", "content"))
-    clues = Lookup(
-        with_text.select(*key, F.lower("city").alias("name"), words("content").alias("words"))
-        .select(*key, _sense_clues(F.col("words"), F.col("name")).alias("clues")),
-        *key,
-    )
+    texts = Lookup(wanted, "record_no").join(records.select("record_no", "content"), skewed=False)
+    cut = texts.select(*key, F.lower("city").alias("name"), words("content").alias("words"))
+    found = _sense_clues(F.col("words"), F.col("name"))
+    clues = Lookup(cut.select(*key, found.alias("clues")), *key)
     hasher = HashingTF(
         inputCol="clues", outputCol="features", numFeatures=_HASHED_FEATURES, binary=True
     )

@@ -81,16 +81,21 @@ class Lookup:
         self.is_small = (saved.metrics["bytes"] or 0) <= broadcast_bytes(table.sparkSession)
         self._keys = keys
 
-    def join(self, rows: DataFrame, *on: str, how: str = "inner", prefix: str = "") -> DataFrame:
+    def join(
+        self, rows: DataFrame, *on: str, how: str = "inner", prefix: str = "", skewed: bool = True
+    ) -> DataFrame:
         """``rows`` joined to this table, whose other columns get ``prefix``.
 
-        ``on`` names the key columns of ``rows`` where they differ from this table's.
+        ``on`` names the key columns of ``rows`` where they differ from this table's. Where ``rows``
+        cannot have hot keys, ``skewed=False`` saves storing and counting them.
         """
         on = list(on or self._keys)
         renamed = dict(zip(self._keys, on, strict=True))
         table = self.frame.toDF(*(renamed.get(name, prefix + name) for name in self.frame.columns))
         if self.is_small:
             return rows.join(F.broadcast(table), on, how)
+        if not skewed:
+            return rows.join(table, on, how)
         if rows.isStreaming:
             rows = rows.withColumn(SHARD, F.pmod(F.hash(*rows.columns), F.lit(_STREAM_SHARDS)))
             table = table.withColumn(SHARD, _each_shard(F.lit(_STREAM_SHARDS)))

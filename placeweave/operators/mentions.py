@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.functions import warc
-from placeweave.functions.columns import check_choice, named
+from placeweave.functions.columns import check_choice, named, once
 from placeweave.functions.text import tokens, word_pattern, words
 from placeweave.operators.dictionary import NO_MENTION, Dictionary
 from placeweave.operators.joins import Lookup
@@ -122,7 +122,7 @@ def mention_index(pages: DataFrame, dictionary: Dictionary, radius: int = 30) ->
     end = F.col("end")
     start = end - F.length("written") + 1
     first = F.greatest(start - radius, F.lit(1))
-    located = found.withColumn("end", F.length("text") - F.length(rest)).select(
+    located = found.withColumn("end", once(F.length("text") - F.length(rest))).select(
         "doc_key",
         "record_no",
         "passed",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placeweave.functions.columns import once
 from placeweave.functions.text import cast_if, entity_name
 from placeweave.operators.ordering import numbered
 from placeweave.sources.lines import CSV_DIALECT, read_csv, read_lines
@@ -53,8 +54,7 @@ def parse_gazetteer(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             typed[name] = cast_if(raw[name], _NUMBER_FORMATS[kind], kind)
             reason = reason.when(raw[name].isNotNull() & typed[name].isNull(), f"bad_{name}")
 
-    # A generator keeps the filters below from parsing the line again for each field they test.
-    checked = lines.withColumn("raw", F.explode(F.array(split))).withColumn("reason", reason)
+    checked = lines.withColumn("raw", once(split)).withColumn("reason", reason)
     good = checked.where("reason IS NULL").select(
         "line_no", *(value.alias(name) for name, value in typed.items())
     )

@@ -81,7 +81,7 @@ def answer_requests(
     landmarks instead.
     """
     edges = checkpoint(edges.select("src", "dst")).frame
-    index = DistanceIndex(both_ways(edges), vertices(edges), max_hops)
+    index = DistanceIndex(both_ways(edges), vertices(edges), max_hops, two_way=True)
     asked = requests.dropDuplicates(["request_id"]).withColumns(
         {name: F.lower(name) for name in ("start_city", "target_city")}
     )
