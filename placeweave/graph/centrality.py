@@ -11,10 +11,10 @@ from placeweave.graph.distances import number_sources, reach_levels
 from placeweave.operators.edges import both_ways, vertices
 from placeweave.workspace import Saved, checkpoint
 
-# Several searches share each row, with a column of path counts and one of flows for each.
-_SEARCHES_PER_ROW = 16
-_PATHS = [f"paths{index}" for index in range(_SEARCHES_PER_ROW)]
-_FLOWS = [f"flow{index}" for index in range(_SEARCHES_PER_ROW)]
+# Searches can share a row, each with its own columns. That divides the rows to be joined but
+# multiplies the fixed cost of a task, and the two balance at about this many rows per core.
+_BREAK_EVEN_ROWS = 200_000
+_MAX_SEARCHES_PER_ROW = 16
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -58,29 +58,34 @@ def betweenness(edges: DataFrame, n_pivots: int | None = None) -> DataFrame:
     Exact by default (Brandes, 2001), at the cost of one search per vertex. With ``n_pivots``, only
     a repeatable random choice of vertices is searched from, which gives an unbiased estimate.
     """
-    edges = checkpoint(edges.select("src", "dst")).frame
-    nodes = checkpoint(vertices(edges))
-    chosen = nodes.frame
-    if n_pivots is not None:
-        chosen = chosen.orderBy(F.xxhash64("node"), "node").limit(n_pivots)
-    pivots = number_sources(chosen, _SEARCHES_PER_ROW)
-    with laid_out(both_ways(edges), math.ceil(pivots.rows / _SEARCHES_PER_ROW)) as arcs:
-        credits = _credits(arcs, reach_levels(arcs, pivots.frame, two_way=True, counters=_PATHS))
+    links = checkpoint(edges.select("src", "dst"))
+    nodes = checkpoint(vertices(links.frame))
+    chosen, searches = nodes.frame, nodes.rows
+    if n_pivots is not None and n_pivots < searches:
+        chosen, searches = chosen.orderBy(F.xxhash64("node"), "node").limit(n_pivots), n_pivots
+    per_core = 2 * links.rows * searches // edges.sparkSession.sparkContext.defaultParallelism
+    width = min(math.isqrt(per_core // _BREAK_EVEN_ROWS) + 1, _MAX_SEARCHES_PER_ROW)
+    counters = [f"paths{index}" for index in range(width)]
+    pivots = number_sources(chosen, width)
+    with laid_out(both_ways(links.frame), math.ceil(searches / width)) as arcs:
+        bands = reach_levels(arcs, pivots.frame, two_way=True, counters=counters)
+        credits = _credits(arcs, bands, counters)
     everyone = reduce(DataFrame.union, credits, nodes.frame.selectExpr("node", "0D AS credit"))
     score = F.sum("credit") * (nodes.rows / max(pivots.rows, 1))
     return everyone.groupBy("node").agg(score.alias("betweenness"))
 
 
-def _credits(arcs: Arcs, bands: list[Saved]) -> list[DataFrame]:
+def _credits(arcs: Arcs, bands: list[Saved], counters: list[str]) -> list[DataFrame]:
     """Walk the searches back, crediting a vertex for the shortest paths that go on beyond it.
 
     A path credits a vertex in proportion to how far along it lies (Geisberger et al., 2008). The
     two directions of a path then add up to one, and a pivot does not inflate its neighbours. What
     flows back through a vertex is the credit per path and per hop for it and all beyond it.
     """
-    searches = list(zip(_PATHS, _FLOWS))
-    resting = ["node", "block", "hops", *_PATHS, *(f"0D AS {flow}" for flow in _FLOWS)]
-    returning = ["dst", "block", "0", *["0D"] * _SEARCHES_PER_ROW, *_FLOWS]
+    flows = [f"{paths}_flow" for paths in counters]
+    searches = list(zip(counters, flows))
+    resting = ["node", "block", "hops", *counters, *(f"0D AS {flow}" for flow in flows)]
+    returning = ["dst", "block", "0", *["0D"] * len(counters), *flows]
     through = " + ".join(f"sum({paths}) * sum({flow})" for paths, flow in searches)
     merged = [F.expr("max(hops) AS hops"), F.expr(f"max(hops) * ({through}) AS credit")]
     for paths, flow in searches:

@@ -15,6 +15,9 @@ _FIRST_TURNS = 8
 _LATER_TURNS = 4
 _MAX_LEVELS = 24
 
+_OPTION = ("community", "mass", "turn")
+_STAYING = ("node", "strength", *_OPTION, "0D AS weight", "1D AS scale", "true AS own")
+_MOVING = ("dst", "dst_strength", *_OPTION, "weight", "scale", "false")
 _TIE_TO_COMMUNITY = (
     "sum(weight) AS weight",
     "max(mass) AS mass",
@@ -62,13 +65,7 @@ class _Level:
 
             def step(state: DataFrame) -> DataFrame:
                 offers = arcs.send(state).where("xxhash64(dst, turn) < 0")
-                staying = ("0D AS weight", "1D AS scale", "true AS own")
-                options = state.selectExpr("node", "strength", "community", "mass", "turn", *staying)
-                options = options.union(
-                    offers.selectExpr(
-                        "dst", "dst_strength", "community", "mass", "turn", *columns, "false"
-                    )
-                )
+                options = state.selectExpr(*_STAYING).union(offers.selectExpr(*_MOVING))
                 ties = options.groupBy("node", "community").agg(*map(F.expr, _TIE_TO_COMMUNITY))
                 return self._with_mass(ties.groupBy("node").agg(*map(F.expr, _CHOICE)))
 

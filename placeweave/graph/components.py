@@ -19,14 +19,14 @@ _JUMPS_PER_PASS = 5
 
 
 def component_labels(edges: DataFrame) -> DataFrame:
-    """Each ``node`` of edges ``src < dst`` with its ``component``: the least name connected to it."""
+    """Each ``node`` of edges ``src < dst`` with its ``component``: the least name it reaches."""
     remaining = checkpoint(edges.select("src", "dst"))
     nodes = vertices(remaining.frame)
     merges = []
     while remaining.rows:
         smaller = remaining.frame.groupBy(F.col("dst").alias("node"))
         merges.append(_roots(smaller.agg(F.min("src").alias("parent"))))
-        remaining = checkpoint(_contract(remaining.frame, merges[-1]).distinct())
+        remaining = checkpoint(_collapse(remaining.frame, merges[-1]).distinct())
     return follow_merges(nodes, merges).withColumnRenamed("root", "component")
 
 
@@ -44,13 +44,14 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
     remaining = checkpoint(edges.select("src", "dst", rank))
     chosen = [remaining.frame.select("edge").limit(0)]
     while remaining.rows:
-        picks = both_ways(remaining.frame).groupBy("src").agg(best, F.min_by("dst", "edge").alias("dst"))
+        arcs = both_ways(remaining.frame)
+        picks = arcs.groupBy("src").agg(best, F.min_by("dst", "edge").alias("dst"))
         # Where both ends pick the same edge, the smaller one becomes the root.
         pointers = checkpoint(
             picks.groupBy("edge").agg(F.max("src").alias("node"), F.min("dst").alias("parent"))
         ).frame
         chosen.append(pointers.select("edge"))
-        merged = _contract(remaining.frame, _roots(pointers.drop("edge")))
+        merged = _collapse(remaining.frame, _roots(pointers.drop("edge")))
         remaining = checkpoint(merged.groupBy("src", "dst").agg(best))
     forest = reduce(DataFrame.union, chosen)
     return forest.selectExpr("edge.src", "edge.dst", "-edge.lightness AS weight")
@@ -79,7 +80,7 @@ def _roots(pointers: DataFrame) -> Lookup:
             return parents
 
 
-def _contract(edges: DataFrame, roots: Lookup) -> DataFrame:
+def _collapse(edges: DataFrame, roots: Lookup) -> DataFrame:
     ends = [F.coalesce(f"{end}_parent", end) for end in ("src", "dst")]
     moved = roots.join_ends(edges, "left")
     return (

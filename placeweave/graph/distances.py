@@ -59,7 +59,8 @@ def reach_levels(
         grouped = state.selectExpr(*known).union(offers).groupBy("node", "block")
         return grouped.agg(*merged).where("mask | behind != 0")
 
-    return sweep(sources.selectExpr(*first), step, "mask != 0", max_hops)
+    seeds = sources.selectExpr(*first).repartition("node", "block")
+    return sweep(seeds, step, "mask != 0", max_hops)
 
 
 def level_lists(levels: list[Saved]) -> DataFrame:
@@ -111,7 +112,9 @@ def separations(arcs: DataFrame, requests: DataFrame, max_hops: int = MAX_HOPS)
     )
 
 
-def separations_by_mode(edges: DataFrame, requests: DataFrame, max_hops: int = MAX_HOPS) -> DataFrame:
+def separations_by_mode(
+    edges: DataFrame, requests: DataFrame, max_hops: int = MAX_HOPS
+) -> DataFrame:
     """:func:`separations` for each ``walk_mode``: "canonical", towards larger names, and "both".
 
     The two graphs are searched together, as one whose vertex names begin with the mode.

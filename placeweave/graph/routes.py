@@ -44,7 +44,7 @@ def nearest_centres(edges: DataFrame, centres: DataFrame) -> DataFrame:
 
 
 def shortest_routes(edges: DataFrame, start: str) -> DataFrame:
-    """Per vertex connected to ``start``: its ``hops``, ``n_routes`` and the first such ``route``."""
+    """Per vertex connected to ``start``: its ``hops``, ``n_routes`` and one such ``route``."""
     with laid_out(both_ways(edges.select("src", "dst"))) as arcs:
         seeds = arcs.origin(start).selectExpr("node", "1L AS n_routes", "array(node) AS route")
         return _by_level(
@@ -68,5 +68,5 @@ def _by_level(arcs: Arcs, seeds: DataFrame, **carried: tuple[str, str]) -> DataF
         offers = arcs.send(state.where("age = 0")).selectExpr(*offered)
         return state.selectExpr(*known).union(offers).groupBy("node").agg(*merged).where("age < 2")
 
-    first = seeds.selectExpr("node", "0 AS hops", "0 AS age", *carried)
+    first = seeds.selectExpr("node", "0 AS hops", "0 AS age", *carried).repartition("node")
     return all_rows(sweep(first, step, "age = 0")).drop("age")

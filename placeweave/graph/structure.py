@@ -111,13 +111,15 @@ def suggest_links(edges: DataFrame, k: int = 5) -> DataFrame:
     earlier = "sum(bit_count(mask)) OVER (PARTITION BY src ORDER BY block) - bit_count(mask)"
     by_vertex = Lookup(blocks.withColumn("n_earlier", F.expr(earlier)), "src")
     by_block = Lookup(by_vertex.frame.drop("n_earlier"), "src", "block")
+    candidates = by_vertex.join(_candidates(links, by_vertex, k))
     counted = (
-        by_block.join(by_vertex.join(_candidates(links, by_vertex, k)), "dst", "block", prefix="dst_")
+        by_block.join(candidates, "dst", "block", prefix="dst_")
         .groupBy("src", "dst")
         .agg(F.expr("sum(bit_count(mask & dst_mask)) AS n_common"))
     )
     best = top_per_group(counted, "src", [F.desc("n_common"), "dst"], k)
-    return Lookup(nodes.frame, "id").join_ends(best).selectExpr(
+    described = Lookup(nodes.frame, "id").join_ends(best)
+    return described.selectExpr(
         "src_node AS node",
         "rank",
         "dst_node AS candidate",

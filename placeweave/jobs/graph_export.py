@@ -96,7 +96,8 @@ def blank_unkept(records: DataFrame, needle: str) -> DataFrame:
 def with_fault_keys(pieces: DataFrame) -> DataFrame:
     """Keep ``file_path`` only on the rows of unreadable files, and call their fault ``reason``."""
     skipped = F.when(F.col("fault").isNotNull(), F.col("file_path"))
-    return pieces.select("doc_key", "content", skipped.alias("file_path"), F.col("fault").alias("reason"))
+    keyed = pieces.withColumn("file_path", skipped)
+    return keyed.selectExpr("doc_key", "content", "file_path", "fault AS reason")
 
 
 def export_graph(edges: DataFrame, out_dir: str, direction: str = "canonical") -> int:

@@ -22,7 +22,7 @@ from placeweave.workspace import write_table
 
 
 class MapLayers(NamedTuple):
-    """The Parquet tables ``node_layer``, ``edge_layer`` and ``boundary_layer`` of an output folder."""
+    """The tables ``node_layer``, ``edge_layer`` and ``boundary_layer`` of an output folder."""
 
     nodes: DataFrame
     edges: DataFrame

@@ -43,7 +43,7 @@ class StoredGazetteer:
         write_table(rejected, f"{self._path}/quarantine/version={version}")
         self._table.commit(_last_per_name(good), version)
         applied = self._table.changes(version).select("city", F.lit(True).alias("applied"))
-        change = "CASE WHEN applied IS NULL THEN 'kept' WHEN known THEN 'replaced' ELSE 'inserted' END"
+        change = "if(applied, if(known, 'replaced', 'inserted'), 'kept')"
         marked = self.read().join(before, "city", "left").join(applied, "city", "left")
         return marked.withColumn("change", F.expr(change)).drop("known", "applied")
 
@@ -71,7 +71,7 @@ class AccumulatedGraph:
     def merge(self, sets: DataFrame) -> bool:
         """Add the graph of a crawl's entity sets, unless that crawl is already in.
 
-        A crawl is recognised by its pages, whatever its files are called. Returns whether it was new.
+        A crawl is recognised by its pages, not by its files' names. Returns whether it was new.
         """
         pages = checkpoint(sets, digest=F.bit_xor(F.xxhash64("doc_key")))
         label = f"crawl.{pages.rows}.{pages.metrics['digest']}"

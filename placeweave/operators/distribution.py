@@ -63,7 +63,7 @@ def strength_box_stats(scored: DataFrame, measures: Sequence[str] = ("strength",
 
 
 def strength_histogram(scored: DataFrame, bins: int | None = None) -> DataFrame:
-    """Equal-width bins ``[lo, hi)`` of ``strength``, empty ones included; the last one is closed."""
+    """Equal-width bins ``[lo, hi)`` of ``strength``, empty ones included; the last is closed."""
     counts, n, (summary,) = _describe(scored, ["strength"])
     bins = bins or _bin_count(summary, n)
     width = (summary.greatest - summary.least) / bins

@@ -26,7 +26,7 @@ def rejected_pairs(rows: DataFrame) -> DataFrame:
 
 
 def canonical_pairs(rows: DataFrame) -> DataFrame:
-    """The valid rows with the smaller name as ``src``, flagged if ``was_reversed``; repeats stay."""
+    """The valid rows with ``src < dst``, and whether each ``was_reversed``; repeats stay."""
     return rows.where("src != dst AND weight > 0").withColumns(
         {
             "src": F.least("src", "dst"),
@@ -55,8 +55,8 @@ def undirected_graph(rows: DataFrame, order: str = "line_no") -> tuple[DataFrame
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge as two opposite arcs, from a single pass."""
-    arcs = "inline(array(named_struct('src', src, 'dst', dst), named_struct('src', dst, 'dst', src)))"
-    return edges.select(F.expr(arcs), *edges.drop("src", "dst").columns)
+    arcs = F.expr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
+    return edges.select(arcs, *edges.drop("src", "dst").columns)
 
 
 def degrees(edges: DataFrame) -> DataFrame:

@@ -83,7 +83,9 @@ def locate_unplaced(edges: DataFrame, places: DataFrame) -> DataFrame:
     )
 
 
-def enclosing_feature(points: DataFrame, key: str, boundaries: DataFrame, label: Column) -> DataFrame:
+def enclosing_feature(
+    points: DataFrame, key: str, boundaries: DataFrame, label: Column
+) -> DataFrame:
     """``points`` with the ``label`` of the first feature that holds their ``lng`` and ``lat``.
 
     A ring holds a point if a ray from the point crosses it an odd number of times. The outlines

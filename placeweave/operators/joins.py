@@ -104,7 +104,7 @@ class Lookup:
         return hot.scatter().join(hot.replicate(table), on + hot.columns, how).drop(SHARD)
 
     def join_ends(self, edges: DataFrame, how: str = "inner") -> DataFrame:
-        """``edges`` joined to this table at both ends, its columns prefixed ``src_`` and ``dst_``."""
+        """``edges`` joined to this table at both ends, with prefixes ``src_`` and ``dst_``."""
         at_dst = self.join(edges, "dst", how=how, prefix="dst_")
         return self.join(at_dst, "src", how=how, prefix="src_")
 

@@ -51,7 +51,9 @@ def match_entities(tokenized: DataFrame, dictionary: Dictionary) -> DataFrame:
     return dictionary.keep(tokenized.withColumnRenamed("token", "entity"))
 
 
-def entity_sets(mentions: DataFrame, by: Sequence[str] = ("doc_key",), **extra: Column) -> DataFrame:
+def entity_sets(
+    mentions: DataFrame, by: Sequence[str] = ("doc_key",), **extra: Column
+) -> DataFrame:
     """Per page, its distinct ``entities`` in ascending order and any ``extra`` aggregates."""
     entities = F.sort_array(F.collect_set(F.nullif("entity", F.lit(NO_MENTION))))
     return mentions.groupBy(*by).agg(*named(entities=entities, **extra))

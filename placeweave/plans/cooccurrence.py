@@ -48,7 +48,7 @@ def crawl_to_adjacency_file(
 def strict_crawl_to_edges(
     spark: SparkSession, tables: str, suffix: str = COUNTRY_SUFFIX
 ) -> DataFrame:
-    """The city graph by conventional rules: parsed hosts, a suffix filter, bodies only, in pages."""
+    """The city graph with parsed hosts, a suffix filter, bodies only and weights in pages."""
     pages = kept_pages(read_table(spark, tables, "wet_records"), suffix, "suffix", strict=True)
     sets = page_entities(pages, inputs.dictionary(spark, tables), scope="body")
     return cooccurrence.cooccurrence_edges(sets, unit="documents")

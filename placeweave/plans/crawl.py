@@ -13,13 +13,18 @@ from placeweave.workspace import new_folder, write_table
 COUNTRY_SUFFIX = ".au.example"
 
 
-def corpus_counts(spark: SparkSession, tables: str, needle: str = pages.DEFAULT_NEEDLE) -> DataFrame:
+def corpus_counts(
+    spark: SparkSession, tables: str, needle: str = pages.DEFAULT_NEEDLE
+) -> DataFrame:
     """How many records the crawl has, and how many of them pass the host filter."""
     return pages.corpus_counts(pages.with_domain(read_table(spark, tables, "wet_records")), needle)
 
 
 def record_hosts(
-    spark: SparkSession, tables: str, needle: str = pages.DEFAULT_NEEDLE, suffix: str = COUNTRY_SUFFIX
+    spark: SparkSession,
+    tables: str,
+    needle: str = pages.DEFAULT_NEEDLE,
+    suffix: str = COUNTRY_SUFFIX,
 ) -> DataFrame:
     """Each record's host and filter decision, by the plain rule and by full address parsing."""
     plain, parsed = warc.plain_host("content"), warc.parsed_host("content")
@@ -40,8 +45,8 @@ def page_keys(spark: SparkSession, tables: str) -> DataFrame:
 def validate_wet_records(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
     """Each record's verdict, after sorting the records into a clean table and a quarantine."""
     records = read_table(spark, tables, "wet_records")
-    judged = sort_out_records(records, out_dir or new_folder(spark, "validated"))
-    return judged.select("record_no", "file_name", "verdict")
+    checked = sort_out_records(records, out_dir or new_folder(spark, "validated"))
+    return checked.select("record_no", "file_name", "verdict")
 
 
 def resumable_archive_ingest(
@@ -88,7 +93,9 @@ def dictionary_audit(spark: SparkSession, tables: str) -> DataFrame:
 
 def host_city_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """Each kept site's part of the crawl, and the city that it writes about most."""
-    return crawl_reports.host_profiles(inputs.pages(spark, tables), inputs.dictionary(spark, tables))
+    return crawl_reports.host_profiles(
+        inputs.pages(spark, tables), inputs.dictionary(spark, tables)
+    )
 
 
 def resolve_namesakes(spark: SparkSession, tables: str) -> DataFrame:

@@ -112,7 +112,9 @@ WITH {CRAWL},
 per_city AS (
     SELECT host, entity, count(*) AS n FROM mentions JOIN pages USING (record_no) GROUP BY ALL
 ),
-per_host AS (SELECT host, sum(n_copies)::BIGINT AS n_records, count(*) AS n_pages FROM pages GROUP BY 1)
+per_host AS (
+    SELECT host, sum(n_copies)::BIGINT AS n_records, count(*) AS n_pages FROM pages GROUP BY 1
+)
 SELECT host, n_records, n_pages, count(entity) AS n_cities,
     first(entity ORDER BY n DESC, entity) AS top_city, coalesce(max(n), 0) AS top_pages
 FROM per_host LEFT JOIN per_city USING (host) GROUP BY ALL

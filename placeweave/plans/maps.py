@@ -25,7 +25,7 @@ def crawl_to_map(spark: SparkSession, tables: str, out_dir: str | None = None) -
 
 
 def node_layer(spark: SparkSession, tables: str) -> DataFrame:
-    """A marker for each vertex of the place graph: its position, size and whether it is labelled."""
+    """A marker for each vertex of the place graph: its position, size and label flag."""
     nodes = edges.vertices(inputs.place_graph(spark, tables))
     markers = layers.node_layer(gazetteer.node_attributes(nodes, inputs.places(spark, tables)))
     return markers.select("node", "lng", "lat", "population", "size", "labelled")

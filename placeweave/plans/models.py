@@ -2,7 +2,6 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from placeweave.learning import graph_models, word_models
 from placeweave.learning.embeddings import graph_embeddings

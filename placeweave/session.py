@@ -16,7 +16,7 @@ _EVERYWHERE = {
 
 
 def cluster_session() -> SparkSession.Builder:
-    """A builder that leaves the master, its size and ``spark.checkpoint.dir`` to ``spark-submit``."""
+    """A builder that leaves the cluster and ``spark.checkpoint.dir`` to ``spark-submit``."""
     return SparkSession.builder.appName("placeweave").config(map=_EVERYWHERE)
 
 

@@ -57,7 +57,7 @@ class KeyedTable:
         return any(folder == self._folder("changes", version, label) for version, folder in changes)
 
     def commit(self, rows: DataFrame, version: int | None = None, label: str = "") -> None:
-        """Apply ``rows``, one per key, as the given or next version, unless that is already done."""
+        """Apply ``rows``, one per key, as the given or next version, unless it is committed."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label holds only letters, digits, '_', '.' and '-'; got {label!r}")
         done = self.versions()

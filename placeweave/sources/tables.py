@@ -33,6 +33,6 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
-    """A stream of the Parquet files that appear in ``folder`` with the columns of table ``name``."""
+    """A stream of the Parquet files that appear in ``folder`` with table ``name``'s columns."""
     reader = spark.readStream.schema(SCHEMAS[name])
     return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)

@@ -66,7 +66,7 @@ def track_city_trends(
     needle: str = DEFAULT_NEEDLE,
     every: str | None = None,
 ) -> RunningJob:
-    """Keep each city's pages per sliding window of fetch time; a window starts every UTC midnight."""
+    """Keep each city's pages per sliding window of fetch time; one starts every UTC midnight."""
     windows = KeyedTable(
         records.sparkSession,
         f"{job_dir}/trends",
@@ -153,8 +153,8 @@ def _sightings(
 ) -> DataFrame:
     """The entity sets of the pages in each batch, with whether the page ``is_new``.
 
-    An aggregation remembers the pages rather than ``dropDuplicates``, because it folds copies before
-    the shuffle and never moves their text. The current time is the same throughout a batch, so a
+    An aggregation remembers the pages: unlike ``dropDuplicates`` it folds copies before the
+    shuffle and never moves their text. The current time is the same throughout a batch, so a
     page is new while the first and last time it was seen agree.
     """
     stamped = pages.withColumn("seen_at", F.current_timestamp())

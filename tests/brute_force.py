@@ -154,9 +154,10 @@ def file_text(path: str, payload: bytes | None) -> str | None:
     if not payload:
         return None
     try:
-        return (gzip.decompress(payload) if path.endswith(".gz") else payload).decode(errors="replace")
+        data = gzip.decompress(payload) if path.endswith(".gz") else payload
     except (OSError, EOFError, zlib.error):
         return None
+    return data.decode(errors="replace")
 
 
 def chunks(text: str | None) -> list[str]:

@@ -17,7 +17,9 @@ from placeweave.sources.keyed_table import KeyedTable
 def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
     """A DataFrame of the given tuples, built without starting Python workers."""
     layout = to_arrow_schema(StructType.fromDDL(schema))
-    table = pa.Table.from_pylist([dict(zip(layout.names, row, strict=True)) for row in values], layout)
+    table = pa.Table.from_pylist(
+        [dict(zip(layout.names, row, strict=True)) for row in values], layout
+    )
     return spark.createDataFrame(table)
 
 
@@ -51,7 +53,7 @@ def stopped_at_commit(nth: int, after_writing: bool = False) -> Iterator[None]:
         if is_fatal:
             raise RuntimeError("stopped by the test")
 
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="by the test"):
         patch.setattr(KeyedTable, "commit", failing)
         yield
 

@@ -29,7 +29,12 @@ _GAZETTEER = {
     "population_proper": _LONG,
 }
 COLUMNS = {
-    "wet_records": {"record_no": _LONG, "file_name": _TEXT, "arrived_at": _INSTANT, "content": _TEXT},
+    "wet_records": {
+        "record_no": _LONG,
+        "file_name": _TEXT,
+        "arrived_at": _INSTANT,
+        "content": _TEXT,
+    },
     "wet_files": {"file_path": _TEXT, "delivered_at": _INSTANT, "payload": pa.binary()},
     "cities": _GAZETTEER,
     "places": _GAZETTEER,
@@ -61,8 +66,8 @@ COLUMNS = {
 HUBS = ["abervarn", "brenzamund", "korrithal", "sarnokeld"]
 TOWNS = [f"{first}{last}" for first in ("ash", "elm", "fir", "oak", "yew") for last in "abcdefgh"]
 PHRASES = ["Port Asha", "Port Asha Bay", "Bay Elma", "St. Fira", "Oaka-on-Sea", "Yewa's Gap"]
-ODD_NAMES = ["", " ", "two words", "a,b", 'say "hi"', "#first", "Asha", "asha ", "é", TREE, LIGATURE]
-ODD_NAMES += ["back\\slash", "tab\tbed", "null", "NaN"]
+ODD_NAMES = ["", " ", "two words", "a,b", 'say "hi"', "#first", "Asha", "asha ", "é", TREE]
+ODD_NAMES += [LIGATURE, "back\\slash", "tab\tbed", "null", "NaN"]
 ODD_FILES = ["_hidden.wet", ".dot/a b%20c.wet.gz", "bare", "bare/below.wet", "k=v/x:y*.wet"]
 
 
@@ -111,7 +116,8 @@ def awkward_rows(seed: int = 0) -> dict[str, list[tuple]]:
     listed += [None, "", "  ", "Éclair", "Elmaö", "?!"]
     edges = _edge_rows(rng)
     ends = sorted({name for row in edges for name in row[1:3] if name is not None})
-    places = rng.sample(ends, len(ends) - 12) + [name.upper() for name in ends[::7] if name.isascii()]
+    places = rng.sample(ends, len(ends) - 12)
+    places += [name.upper() for name in ends[::7] if name.isascii()]
     asked = [*names, "ABERVARN", " asha", "nowhere", None, "link00", "link29", "isle1", "isle2"]
     requests = [(7 * n, day(n % 9), rng.choice(asked), rng.choice(asked)) for n in range(120)]
     labels = [
@@ -150,7 +156,8 @@ def _page(rng: random.Random, n_words: int = 25) -> str:
     dates += ["2024-01-05T24:00:00Z", "2024-01-05T23:59:60Z", "2024-01-05T10:00:00Z "]
     vocabulary = ["the", "of", "port", "Bay", "naïve", "東京", TREE, "asha_1", "2elma", "firaé"] * 4
     vocabulary += [f"{KELVIN}orrithal", f"oa{KELVIN}b", "X", "Route_66", *PHRASES]
-    vocabulary += [case(name) for name in rng.sample(HUBS + TOWNS, 4) for case in (str.title, str.lower, str.upper)]
+    for name in rng.sample(HUBS + TOWNS, 4):
+        vocabulary += [name.title(), name, name.upper()]
     gaps = [" "] * 6 + [", ", "\n", "-", "\r\n\r\n", "\t", "\N{NO-BREAK SPACE}", TREE]
     body = "".join(rng.choice(vocabulary) + rng.choice(gaps) for _ in range(rng.randrange(n_words)))
     kind = rng.choice(["conversion"] * 20 + ["metadata", "", None])
@@ -284,7 +291,7 @@ def _boundary_files() -> list[tuple]:
 
     def feature(name: str, kind: str | None, coordinates=None, **extra) -> dict:
         geometry = kind and {"coordinates": coordinates, "type": kind}
-        return {"type": "Feature", "properties": {"STATE_NAME": name}, "geometry": geometry, **extra}
+        return dict(type="Feature", properties={"STATE_NAME": name}, geometry=geometry, **extra)
 
     def collection(*features: dict) -> str:
         return json.dumps({"type": "FeatureCollection", "features": features}, indent=1)

@@ -43,9 +43,14 @@ def test_community_history_names_each_kind_of_change(spark):
         second: ["abc", "defghi", "jkl", "mno", "xyz"],
     }
     values = [
-        (date, *pair, 2) for date in groups for group in groups[date] for pair in combinations(group, 2)
+        (date, *pair, 2)
+        for date in groups
+        for group in groups[date]
+        for pair in combinations(group, 2)
     ]
-    history = communities.community_history(frame(spark, f"export_date date, {EDGE_FIELDS}", values))
+    history = communities.community_history(
+        frame(spark, f"export_date date, {EDGE_FIELDS}", values)
+    )
     events = rows(history.select("export_date", "event", "previous_community", "community"))
     assert events[:5] == [(first, "appeared", None, name) for name in "adgjp"]
     assert events[5:] == [
@@ -67,13 +72,17 @@ def test_landmarks_bound_distances_on_a_graph_without_hubs(spark):
 
     grid = graph(spark, [(str(a), str(b)) for a, b in combinations(cells, 2) if apart(a, b) == 1])
     asked = [(str(a), str(b), apart(a, b)) for a, b in combinations(cells, 2)]
-    answers = landmarks.estimate_hops(grid, frame(spark, "start string, target string, hops int", asked))
+    answers = landmarks.estimate_hops(
+        grid, frame(spark, "start string, target string, hops int", asked)
+    )
     excess = [over for (over,) in rows(answers.selectExpr("est_hops - hops"))]
     assert min(excess) == 0 and sum(over <= 2 for over in excess) >= 0.85 * len(excess)
 
 
 def test_least_squares_copes_with_constant_and_repeated_features(spark):
-    points = spark.range(20).selectExpr("id AS x", "2 * id AS twice", "0.1D AS flat", "3 * id + 4 AS y")
+    points = spark.range(20).selectExpr(
+        "id AS x", "2 * id AS twice", "0.1D AS flat", "3 * id + 4 AS y"
+    )
     fit = fit_least_squares(points, "y", ["x", "twice", "flat"])
     assert (fit.intercept, fit.slopes["flat"]) == pytest.approx((4, 0))
     assert fit.slopes["x"] + 2 * fit.slopes["twice"] == pytest.approx(3)
@@ -95,7 +104,9 @@ def test_senses_are_told_apart_by_context(spark):
     records = frame(spark, "record_no bigint, content string", enumerate(texts))
     schema = "record_no bigint, city string, is_place boolean"
     labels = frame(spark, schema, [(n, "sale", n % 2 == 0) for n in range(20)])
-    cases = frame(spark, "record_no bigint, city string", [(20, "sale"), (21, "sale"), (99, "sale")])
+    cases = frame(
+        spark, "record_no bigint, city string", [(20, "sale"), (21, "sale"), (99, "sale")]
+    )
     town, word, unknown = (row[2] for row in rows(word_models.score_senses(labels, cases, records)))
     assert town > 0.8 > unknown > 0.2 > word
     one_sided = word_models.score_senses(labels.where("is_place"), cases, records)

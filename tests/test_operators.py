@@ -52,7 +52,8 @@ def test_the_needle_may_stand_anywhere_unless_it_is_a_suffix(spark):
 
 def test_text_is_cut_before_it_is_lower_cased(spark):
     page = frame(spark, "content string", [(f"Head\r\n\r\nOa{KELVIN} elm_2 naïve",)])
-    assert [token for _, token in rows(mentions.tokenize(page))] == ["head", "oa", "elm_2", "na", "ve"]
+    tokens = [token for _, token in rows(mentions.tokenize(page))]
+    assert tokens == ["head", "oa", "elm_2", "na", "ve"]
     assert rows(mentions.tokenize(page, "body", min_length=3)) == [(0, "elm_2")]
 
 
@@ -126,7 +127,9 @@ def test_running_totals_carry_over_from_range_to_range(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
-    facts = spark.range(300).selectExpr("id", "CASE WHEN id < 100 THEN 0 WHEN id > 200 THEN id END AS key")
+    facts = spark.range(300).selectExpr(
+        "id", "CASE WHEN id < 100 THEN 0 WHEN id > 200 THEN id END AS key"
+    )
     table = spark.range(250).selectExpr("id AS key", "-id AS value")
     joined = Lookup(table, "key").join(facts, how=how)
     assert SHARD in physical_plan(joined)
@@ -134,7 +137,9 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_if_huge, how):
 
 
 def test_hot_keys_are_cut_to_about_a_task_each(spark, as_if_huge):
-    facts = spark.range(3000).selectExpr("CASE WHEN id < 1000 THEN 0 WHEN id > 2000 THEN id END AS key")
+    facts = spark.range(3000).selectExpr(
+        "CASE WHEN id < 1000 THEN 0 WHEN id > 2000 THEN id END AS key"
+    )
     sizes = HotKeys(checkpoint(facts), ["key"]).scatter().groupBy("key", SHARD).count()
     assert max(size for *_, size in rows(sizes)) <= 50
 

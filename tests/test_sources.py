@@ -95,7 +95,9 @@ def test_last_line_wins_across_splits_and_files(spark, tmp_path, tiny_splits):
         (tmp_path / f"edges-{name}").write_text(
             "".join(f"b,a,{999 - n}\n" for n in range(first, first + 300))
         )
-    places = gazetteer_lookup(gazetteers.read_gazetteer(spark, f"{tmp_path}/places-*"), "line_order")
+    places = gazetteer_lookup(
+        gazetteers.read_gazetteer(spark, f"{tmp_path}/places-*"), "line_order"
+    )
     assert rows(places.select("city", "population", "n_rows")) == [("alder", 400, 600)]
     edges = graph_files.read_edges(spark, f"{tmp_path}/edges-*")
     assert rows(latest_edges(edges, order="line_order")) == [("a", "b", 400)]
@@ -105,7 +107,8 @@ def test_malformed_gazetteer_lines_are_quarantined_with_their_position(spark, tm
     (tmp_path / "a.csv").write_text('"Al, ""der""",1,2,,,,,3,4\n\nShort,1\n')
     (tmp_path / "b.csv").write_text("Birch,north,2,,,,,3,4\n Cedar ,,,,,,,,\n")
     good = ingest.load_gazetteer(spark, f"{tmp_path}/*.csv", f"{tmp_path}/out")
-    assert rows(good.select("line_no", "city", "lat")) == [(1, 'al, "der"', 1), (5, " cedar ", None)]
+    typed = good.select("line_no", "city", "lat")
+    assert rows(typed) == [(1, 'al, "der"', 1), (5, " cedar ", None)]
     rejected = spark.read.parquet(f"{tmp_path}/out/quarantine").select("line_no", "reason")
     assert rows(rejected) == [(2, "wrong_field_count"), (3, "wrong_field_count"), (4, "bad_lat")]
 
@@ -129,7 +132,8 @@ def test_a_hub_is_written_over_several_lines(spark, tmp_path, as_if_huge):
     others = [f"n{number:03d}" for number in range(200)]
     edges = frame(spark, "src string, dst string", [("hub", name) for name in others])
     graph_files.write_adjacency(adjacency(edges), f"{tmp_path}/lists")
-    ((_, neighbors, n_lines),) = rows(merge_lines(graph_files.read_adjacency(spark, f"{tmp_path}/lists")))
+    lists = graph_files.read_adjacency(spark, f"{tmp_path}/lists")
+    ((_, neighbors, n_lines),) = rows(merge_lines(lists))
     assert neighbors == others and n_lines > 1
 
 

@@ -40,7 +40,9 @@ def test_a_failed_step_leaves_the_table_as_it_was(spark, tmp_path):
 def test_applying_corrections_twice_changes_nothing(spark, tmp_path):
     gazetteer = StoredGazetteer(spark, str(tmp_path))
     places = frame(spark, SCHEMAS["places"], [(n, x, 1.0, *[None] * 7) for n, x in enumerate("AB")])
-    lines = frame(spark, "line_no long, line string", enumerate(["b,2,,,,,,,", "C,3,,,,,,,", "bad"]))
+    lines = frame(
+        spark, "line_no long, line string", enumerate(["b,2,,,,,,,", "C,3,,,,,,,", "bad"])
+    )
     changes = []
     for _ in range(2):
         gazetteer.seed(places)
@@ -52,7 +54,9 @@ def test_applying_corrections_twice_changes_nothing(spark, tmp_path):
 
 def test_each_crawl_is_merged_once(spark, tmp_path):
     def crawl(*keys):
-        return frame(spark, "doc_key binary, entities array<string>", [(k, ["a", "b"]) for k in keys])
+        return frame(
+            spark, "doc_key binary, entities array<string>", [(k, ["a", "b"]) for k in keys]
+        )
 
     graph = AccumulatedGraph(spark, str(tmp_path))
     graph.seed(frame(spark, EDGE_FIELDS, [("a", "b", 5), ("b", "c", 3)]))
@@ -64,8 +68,8 @@ def test_each_crawl_is_merged_once(spark, tmp_path):
 def test_recrawls_take_back_what_older_captures_added(spark, tmp_path):
     def captures(*pages):
         values = [
-            (number, "file", day(0), record(f"http://x.au/{path}", text, date and f"{date}T00:00:00Z"))
-            for number, path, date, text in pages
+            (n, "file", day(0), record(f"http://x.au/{path}", text, date and f"{date}T00:00:00Z"))
+            for n, path, date, text in pages
         ]
         return frame(spark, SCHEMAS["wet_records"], values)
 
@@ -85,8 +89,8 @@ def test_recrawls_take_back_what_older_captures_added(spark, tmp_path):
 def test_a_stopped_ingest_goes_on_and_a_later_delivery_replaces_its_file(spark, tmp_path):
     old, new = record("http://a.au/", "old"), record("http://a.com/", "new")
     # The torn archive is made up for the test.
-    files = [("a", day(1), wet([old] * 2)), ("b.gz", day(1), b"\x1f\x8b"), ("c", day(1), wet([old]))]
-    deliveries = frame(spark, SCHEMAS["wet_files"], files)
+    files = {"a": wet([old] * 2), "b.gz": b"\x1f\x8b", "c": wet([old])}
+    deliveries = frame(spark, SCHEMAS["wet_files"], [(x, day(1), files[x]) for x in files])
     store = ArchiveStore(spark, str(tmp_path))
     with stopped_at_commit(2):
         store.ingest(deliveries, files_per_load=2)

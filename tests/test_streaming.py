@@ -127,4 +127,5 @@ def test_a_retried_request_gets_no_second_answer(spark, feed, job_dir):
     first, second = (1, day(5), "C", "a"), (2, day(0), "a", "A")
     graph.answer_requests(feed("search_requests", [first, first]), edges, job_dir).finish()
     job = graph.answer_requests(feed("search_requests", [first, second]), edges, job_dir)
-    assert rows(job.finish()) == [(1, day(5), "c", "a", True, 2), (2, day(0), "a", "a", False, None)]
+    answers = rows(job.finish())
+    assert answers == [(1, day(5), "c", "a", True, 2), (2, day(0), "a", "a", False, None)]

@@ -98,7 +98,8 @@ def test_places_in_boundaries(spark, tables):
         if file["file_name"] == "states.json":
             for feature in json.loads(file["geojson"])["features"]:
                 shape = feature["geometry"] or {}
-                nested = {"Polygon": [shape.get("coordinates")], "MultiPolygon": shape.get("coordinates")}
+                points = shape.get("coordinates")
+                nested = {"Polygon": [points], "MultiPolygon": points}
                 name = feature["properties"]["STATE_NAME"]
                 outlines += [(name, rings) for rings in nested.get(shape.get("type"), [])]
 
