@@ -115,7 +115,7 @@ class RecrawledGraph:
         those rows alone, so a load that stopped in between is finished by the next.
         """
         self._captures.commit(self._newer_captures(records))
-        for version in sorted(set(self._captures.versions()) - set(self._edges.versions())):
+        for version in range(self._edges.next_version(), self._captures.next_version()):
             self._edges.commit(_edge_changes(self._captures.changes(version)), version)
 
     def _newer_captures(self, records: DataFrame) -> DataFrame:

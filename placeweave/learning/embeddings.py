@@ -5,28 +5,40 @@ from pyspark.sql import functions as F
 
 from placeweave.graph.arcs import laid_out, settle
 from placeweave.operators.edges import both_ways
+from placeweave.workspace import checkpoint
 
 
-def graph_embeddings(edges: DataFrame, dimensions: int = 16, steps: int = 4) -> DataFrame:
+def graph_embeddings(edges: DataFrame, dimensions: int = 16, steps: int = 6) -> DataFrame:
     """Each ``node`` with an ``embedding`` of length 1.
 
     A vertex starts at a direction drawn from its name and then, ``steps`` times, turns to the sum
     of its own and its neighbours' directions (after Rychalska et al., 2021). No walks or negative
     samples are drawn, so each step is one join and equal input gives equal vectors.
+
+    That alone would give everything around a huge hub the same vector. So in the end a vertex
+    takes back some of its own direction: as much as the share of the graph that its average
+    neighbour touches.
     """
     axes = [f"x{index}" for index in range(dimensions)]
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length"
-    drawn = [f"xxhash64(node, '{axis}') / 9.2e18 AS {axis}" for axis in axes]
+    # Uniform on either side of zero, and scaled so that a drawn vector is about 1 long.
+    drawn = {axis: f"xxhash64(node, '{axis}') * {(3 / dimensions) ** 0.5 / 2**63}" for axis in axes}
 
     def normalized(vectors: DataFrame) -> DataFrame:
-        measured = vectors.selectExpr("*", length)
+        measured = vectors.toDF("node", *axes).selectExpr("*", length)
         return measured.selectExpr("node", *(f"{axis} / length AS {axis}" for axis in axes))
 
     with laid_out(both_ways(edges.select("src", "dst")), fan_out=max(dimensions // 4, 1)) as arcs:
 
         def step(state: DataFrame) -> DataFrame:
             heard = state.union(arcs.send(state).selectExpr("dst", *axes))
-            return normalized(heard.groupBy("node").sum(*axes).toDF("node", *axes))
-
-        final = settle(normalized(arcs.origins().selectExpr("node", *drawn)), step, "true", steps)
+            return normalized(heard.groupBy("node").sum(*axes))
+
+        nodes = checkpoint(arcs.frame.groupBy("node").count())
+        first = normalized(nodes.frame.selectExpr("node", *drawn.values()))
+        smoothed = settle(first, step, "true", steps)
+        neighbors = arcs.send(nodes.frame).groupBy(F.col("dst").alias("node"))
+        crowding = checkpoint(neighbors.agg((F.avg("count") / nodes.rows).alias("crowding"))).frame
+    apart = (f"{axis} + crowding * {own}" for axis, own in drawn.items())
+    final = normalized(smoothed.join(crowding, "node").selectExpr("node", *apart))
     return final.select("node", F.array(*axes).alias("embedding"))

@@ -1,6 +1,8 @@
 """From the names on each page to weighted edges between names."""
 
+import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -156,7 +158,8 @@ def heavy_pairs(sets: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     size = F.size("entities").cast("bigint")
     pages = checkpoint(sets.where(size > 1), ordered_pairs=F.sum(size * (size - 1)))
-    heavy = F.col("n_pages") >= min_share * (pages.metrics["ordered_pairs"] or 0) / 2
+    occurrences = (pages.metrics["ordered_pairs"] or 0) // 2
+    heavy = F.col("n_pages") >= math.ceil(Fraction(str(min_share)) * occurrences)
     common = Lookup(entity_pages(pages.frame).where(heavy).select("entity"), "entity")
     mentions = pages.frame.select("doc_key", F.explode("entities").alias("entity"))
     thinned = (

@@ -18,7 +18,7 @@ _COLLECTION = """
 """
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _IS_COLLECTION = "_corrupt_record IS NULL AND type <=> 'FeatureCollection' AND features IS NOT NULL"
-_POLYGON = "array<array<array<double>>>"
+_POLYGONS = "array<array<array<array<double>>>>"
 
 
 def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
@@ -51,9 +51,8 @@ def _read_collections(spark: SparkSession, path: str) -> DataFrame:
 
 def _features(collections: DataFrame, source: str) -> DataFrame:
     kind, coordinates = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
-    polygons = F.when(kind == "Polygon", F.array(F.from_json(coordinates, _POLYGON))).when(
-        kind == "MultiPolygon", F.from_json(coordinates, f"array<{_POLYGON}>")
-    )
+    list_of_one = F.concat(F.lit("["), coordinates, F.lit("]"))
+    polygons = F.when(kind == "Polygon", list_of_one).when(kind == "MultiPolygon", coordinates)
     given_id = F.col("feature.id")
     return (
         collections.where(_IS_COLLECTION)
@@ -64,6 +63,6 @@ def _features(collections: DataFrame, source: str) -> DataFrame:
             F.when(F.schema_of_variant(given_id) == "BIGINT", given_id.cast("bigint")).alias("id"),
             "feature.properties",
             kind.alias("geometry_type"),
-            polygons.alias("polygons"),
+            F.from_json(polygons, _POLYGONS).alias("polygons"),
         )
     )

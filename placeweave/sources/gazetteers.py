@@ -10,6 +10,7 @@ from placeweave.operators.ordering import numbered
 from placeweave.sources.lines import CSV_DIALECT, read_csv, read_lines
 from placeweave.sources.tables import GAZETTEER_FIELDS
 
+_FIELD = r'(?:(?:"[^"]*+")++|[^,"][^,]*+)?'
 _NUMBER_FORMATS = {"double": r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", "bigint": r"[+-]?\d+"}
 
 
@@ -42,13 +43,15 @@ def parse_gazetteer(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     fields = {
         field.name: field.dataType.simpleString() for field in StructType.fromDDL(GAZETTEER_FIELDS)
     }
-    as_text = ", ".join(f"{name} string" for name in [*fields, "misshapen"])
+    as_text = ", ".join(f"{name} string" for name in fields)
     options = {key: str(value) for key, value in CSV_DIALECT.items()}
-    split = F.from_csv("line", as_text, {**options, "columnNameOfCorruptRecord": "misshapen"})
+    # The shape is checked first, because the CSV parser fails the job on thousands of fields.
+    well_shaped = F.col("line").rlike(rf"\A{_FIELD}(,{_FIELD}){{{len(fields) - 1}}}\z")
+    split = F.when(well_shaped, F.from_csv("line", as_text, options))
     raw = F.col("raw")
 
     typed = {name: raw[name] for name in fields} | {"city": F.lower(raw.city)}
-    reason = F.when(raw.misshapen.isNotNull() | (F.col("line") == ""), "wrong_field_count")
+    reason = F.when(raw.isNull(), "wrong_field_count")
     for name, kind in fields.items():
         if kind in _NUMBER_FORMATS:
             typed[name] = cast_if(raw[name], _NUMBER_FORMATS[kind], kind)

@@ -1,8 +1,10 @@
 """Upserts on plain Parquet: numbered folders of changes, combined by key when read."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from fnmatch import fnmatchcase
 from functools import reduce
+from itertools import takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +18,7 @@ _LABEL = re.compile(r"[\w.-]*", re.ASCII)
 class KeyedTable:
     """A table that one writer changes in all-or-nothing steps.
 
-    A step writes only its own rows, to ``changes/<version>-<label>``, and counts once Spark has
+    A step writes only its own rows, to ``changes/<version>+<label>``, and counts once Spark has
     marked that folder complete. So a stopped writer leaves the earlier table readable, a repeated
     version is ignored, and a step costs what it adds rather than what the table holds. Every
     ``compact_every`` steps the combined rows go to ``snapshots``, which bounds the cost of a read.
@@ -43,41 +45,35 @@ class KeyedTable:
         self._keep = keep
         self._compact_every = compact_every
 
-    def versions(self) -> list[int]:
-        """The committed versions, ascending."""
-        return list(self._folders("changes"))
-
     def next_version(self) -> int:
-        """The version after the newest committed one."""
-        return max(self.versions(), default=-1) + 1
+        """The version after the newest committed one; 0 for a new table."""
+        newest, _ = next(self._finished("changes"), (-1, None))
+        return newest + 1
 
     def has_label(self, label: str) -> bool:
         """Whether a step with this label was committed."""
-        changes = self._folders("changes").items()
-        return any(folder == self._folder("changes", version, label) for version, folder in changes)
+        return any(self._finished("changes", f"*+{label}"))
 
     def commit(self, rows: DataFrame, version: int | None = None, label: str = "") -> None:
         """Apply ``rows``, one per key, as the given or next version, unless it is committed."""
         if not _LABEL.fullmatch(label):
             raise ValueError(f"A label holds only letters, digits, '_', '.' and '-'; got {label!r}")
-        done = self.versions()
-        if version is None:
-            version = max(done, default=-1) + 1
-        if done and version <= done[-1]:
+        upcoming = self.next_version()
+        version = upcoming if version is None else version
+        if version < upcoming:
             return
-        self._write(rows, self._folder("changes", version, label))
-        compacted = max(self._folders("snapshots"), default=-1)
-        if sum(earlier > compacted for earlier in done) + 1 >= self._compact_every:
-            self._write(self.read(), self._folder("snapshots", version))
+        self._write(rows, f"changes/{version:012d}+{label}")
+        if len(self._live_parts()) >= self._compact_every:
+            self._write(self.read(), f"snapshots/{version:012d}")
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one committed step applied."""
-        return self._read(self._folders("changes")[version])
+        ((_, folder),) = self._finished("changes", f"{version:012d}+*")
+        return self._read(folder)
 
     def read(self) -> DataFrame:
         """The table as of the last committed step, one row per key."""
-        parts = list(self._folders("snapshots").items())[-1:]
-        parts += self._folders("changes", after=parts[0][0] if parts else -1).items()
+        parts = self._live_parts()
         if not parts:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
             return self._spark.range(1).select(*nulls).limit(0)
@@ -92,22 +88,23 @@ class KeyedTable:
         combined = reduce(DataFrame.union, steps).groupBy(self._keys).agg(F.count("*"), *values)
         return combined.select(self._schema.names).where(self._keep)
 
-    def _folder(self, kind: str, version: int, label: str = "") -> str:
-        return f"{self._path}/{kind}/{version:012d}-{label}"
+    def _live_parts(self) -> list[tuple[int, str]]:
+        """The newest snapshot, if there is one, and the changes after it."""
+        snapshot = next(self._finished("snapshots"), None)
+        if snapshot is None:
+            return list(self._finished("changes"))
+        return [snapshot, *takewhile(lambda part: part[0] > snapshot[0], self._finished("changes"))]
 
-    def _folders(self, kind: str, after: int = -1) -> dict[int, str]:
+    def _finished(self, kind: str, pattern: str = "[0-9]*") -> Iterator[tuple[int, str]]:
+        """The version and path of each complete folder whose name fits, newest first."""
         parent = f"{self._path}/{kind}"
-        found = ((name.partition("-")[0], name) for name in child_names(self._spark, parent))
-        return {
-            int(number): f"{parent}/{name}"
-            for number, name in found
-            if number.isdigit() and int(number) > after
-            if is_complete(self._spark, f"{parent}/{name}")
-        }
+        for name in reversed(child_names(self._spark, parent)):
+            if fnmatchcase(name, pattern) and is_complete(self._spark, f"{parent}/{name}"):
+                yield int(name.partition("+")[0]), f"{parent}/{name}"
 
     def _read(self, folder: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(folder)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-        typed.write.parquet(folder, mode="overwrite")
+        typed.write.parquet(f"{self._path}/{folder}", mode="overwrite")

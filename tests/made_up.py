@@ -127,7 +127,7 @@ def awkward_rows(seed: int = 0) -> dict[str, list[tuple]]:
     return {
         "wet_records": records,
         "wet_files": _deliveries(rng),
-        "cities": _numbered(rng, [_place(rng, name) for name in listed]),
+        "cities": _numbered(rng, [*(_place(rng, name) for name in listed), ("Bay", *[None] * 8)]),
         "places": _numbered(rng, [_place(rng, name) for name in [*places, None, "Loner", "É"]]),
         "gazetteer_lines": _numbered(rng, [(line,) for line in _gazetteer_lines()]),
         "edge_rows": _numbered(rng, edges),
@@ -183,7 +183,7 @@ def _records(rng: random.Random) -> list[tuple]:
     files = [f"seg-{n % 3}/part-{n}.warc.wet{'.gz' * (n % 2)}" for n in range(6)] + ODD_FILES
     rng.shuffle(contents)
     filled = [(rng.choice(files), day(rng.randrange(160) / 4), content) for content in contents]
-    return [*filled, ("seg-9/blank.warc.wet", day(1), "")]
+    return [*filled, ("seg-9/blank.warc.wet", day(1), ""), ("seg-9/blank.wet.gz", day(1), "")]
 
 
 def _deliveries(rng: random.Random) -> list[tuple]:
@@ -243,7 +243,7 @@ def _gazetteer_lines() -> list[bytes]:
         b"Commas,,",
         b"Late,,x",
         b"Short,1,2",
-        b"Long" + rest + b"," + b"remark " * 3000,
+        b"Long" + rest + b"," + b"remark, " * 30_000,
         b"Trailing" + rest + b",",
         b"Ashb" + rest,
         b"Ashb,,,,,,,,",
@@ -259,7 +259,8 @@ def _edge_rows(rng: random.Random) -> list[tuple]:
     pairs += [("isle1", "isle2"), ("isle3", "isle4"), ("isle4", "isle5"), ("isle3", "isle5")]
     pairs += rng.choices(pairs, k=200) + [("abervarn", "brenzamund")] * 200
     exports = [day(7 * week).date() for week in range(4)]
-    rows = [(rng.choice(exports), *rng.sample(pair, 2), rng.choice([2, 2, 3, 4, 9, 20])) for pair in pairs]
+    weights = [2, 2, 3, 4, 9, 20]
+    rows = [(rng.choice(exports), *rng.sample(pair, 2), rng.choice(weights)) for pair in pairs]
     broken = [(None, "asha", 2), ("asha", None, 2), ("asha", "asha", 2), ("asha", "ghost", None)]
     broken += [("asha", "ghost", 0), ("abervarn", "brenzamund", -4)]
     rng.shuffle(rows)
@@ -307,6 +308,7 @@ def _boundary_files() -> list[tuple]:
     return [
         ("states.json", states),
         ("_odd name.json", collection(feature("Shiré", "Polygon", [box(0, 0, 1, 1)], id=0))),
+        ("hollow.json", collection(feature("Hollow", "Polygon"))),
         ("cut.json", states[:-40]),
         ("none.json", collection()),
         ("single.json", json.dumps(feature("Alone", "Polygon", [box(0, 0, 1, 1)]))),

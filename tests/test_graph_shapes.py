@@ -3,16 +3,19 @@
 import datetime
 from itertools import combinations, pairwise
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from placeweave.graph import communities, components, landmarks
 from placeweave.learning import graph_models, word_models
+from placeweave.learning.embeddings import graph_embeddings
 from placeweave.learning.least_squares import fit_least_squares
 from placeweave.operators.exports import export_edges
 from placeweave.sources.graph_files import EDGE_FIELDS
 from placeweave.sources.tables import read_table
 from placeweave.workspace import ROWS_PER_TASK, settings
+from tests.brute_force import area_under_curve
 from tests.helpers import frame, rows
 
 
@@ -79,6 +82,17 @@ def test_landmarks_bound_distances_on_a_graph_without_hubs(spark):
     assert min(excess) == 0 and sum(over <= 2 for over in excess) >= 0.85 * len(excess)
 
 
+def test_the_leaves_of_a_huge_hub_keep_embeddings_of_their_own(spark):
+    pairs = [("hub", f"leaf{n}") for n in range(300)]
+    pairs += [(f"town{n}", f"town{n + step}") for n in range(300) for step in (1, 2)]
+    vectors = {node: np.array(v) for node, v in rows(graph_embeddings(graph(spark, pairs)))}
+    linked = {frozenset(pair) for pair in pairs}
+    alike = {True: [], False: []}
+    for a, b in combinations(vectors, 2):
+        alike[frozenset((a, b)) in linked].append(vectors[a] @ vectors[b])
+    assert area_under_curve(alike[True], alike[False]) >= 0.9
+
+
 def test_least_squares_copes_with_constant_and_repeated_features(spark):
     points = spark.range(20).selectExpr(
         "id AS x", "2 * id AS twice", "0.1D AS flat", "3 * id + 4 AS y"

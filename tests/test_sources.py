@@ -1,6 +1,9 @@
 """Readers and writers on odd files. All corrupt bytes and texts are made up for the tests."""
 
+import csv
 import gzip
+import io
+from itertools import product
 from pathlib import Path
 
 import pyarrow as pa
@@ -113,6 +116,15 @@ def test_malformed_gazetteer_lines_are_quarantined_with_their_position(spark, tm
     assert rows(rejected) == [(2, "wrong_field_count"), (3, "wrong_field_count"), (4, "bad_lat")]
 
 
+def test_gazetteer_fields_survive_any_quoting(spark):
+    texts = ["".join(chars) for n in range(1, 5) for chars in product('a", \\#', repeat=n)]
+    buffer = io.StringIO()
+    csv.writer(buffer).writerows((text, 1, 2, text, "", text, text, "", 4) for text in texts)
+    lines = frame(spark, "line_no long, line string", enumerate(buffer.getvalue().splitlines()))
+    good, _ = gazetteers.parse_gazetteer(lines)
+    assert rows(good) == [(n, x, 1, 2, x, None, x, x, None, 4) for n, x in enumerate(texts)]
+
+
 @pytest.mark.parametrize("breaks", [[], ["two\nlines", "one\rreturn", "both\r\nkinds"]])
 def test_edge_files_carry_any_name(spark, tmp_path, breaks):
     names = [*breaks, *ODD_NAMES, None]
@@ -148,7 +160,8 @@ def test_unreadable_boundary_files_are_listed(spark, tmp_path, awkward):
     for file in awkward["boundary_files"]:
         (tmp_path / "in" / file["file_name"]).write_text(file["geojson"])
     features = ingest.load_boundaries(spark, f"{tmp_path}/in", f"{tmp_path}/out")
-    shapes = features.selectExpr("feature_no", "id", "transform(polygons, rings -> size(rings))")
+    states = features.where("file_path LIKE '%/states.json'")
+    shapes = states.selectExpr("feature_no", "id", "transform(polygons, rings -> size(rings))")
     assert rows(shapes) == [
         (0, None, None),
         (1, 1, [2]),
