@@ -1,8 +1,9 @@
-"""Command-line entry points for the jobs that work on files."""
+"""Command-line entry points for the jobs that work on files, and for the ready-made queries."""
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +19,19 @@ from placeweave.streaming.crawl import track_archive_folder
 
 _ROWS_SHOWN = 50
 
+
+def _ready_made(name: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, function = name.partition(".")
+    try:
+        return getattr(import_module(f"placeweave.plans.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"placeweave.plans has no query {name!r}") from None
+
+
 _ARGUMENTS = {
+    "name": {"type": _ready_made, "help": "a query such as network.weighted_pagerank"},
+    "tables": {"help": "folder of Parquet tables"},
+    "--save": {"help": "write the whole result to this new Parquet folder"},
     "cities": {"help": "headerless CSV file whose first field is a city's name"},
     "crawl": {"help": "a WET file, plain or gzip, or a folder or glob of them"},
     "adjacency": {"help": "file or folder of lines 'node n1 n2 ...'"},
@@ -109,6 +122,15 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return job.finish().orderBy("n_pages", ascending=False)
 
 
+def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a ready-made query over a folder of tables."""
+    result = args.name(spark, args.tables)
+    if not args.save:
+        return result
+    result.write.parquet(args.save)
+    return spark.read.parquet(args.save)
+
+
 _SEARCH_OPTIONS = "--merge --max-hops --state-dir"
 _COMMANDS = {
     separation: f"cities crawl start target out --needle --direction {_SEARCH_OPTIONS}",
@@ -119,6 +141,7 @@ _COMMANDS = {
     histogram: "edges --bins",
     ingest: "crawl out --needle",
     watch: "cities crawl out --needle --every",
+    query: "name tables --save",
 }
 
 

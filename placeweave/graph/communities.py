@@ -15,6 +15,8 @@ _FIRST_TURNS = 8
 _LATER_TURNS = 4
 _MAX_LEVELS = 24
 
+# In a turn, a vertex weighs up its own community and those of its neighbours. Its strength is the
+# weight of its edges, and a community's mass is the strength of its members.
 _OPTION = ("community", "mass", "turn")
 _STAYING = ("node", "strength", *_OPTION, "0D AS weight", "1D AS scale", "true AS own")
 _MOVING = ("dst", "dst_strength", *_OPTION, "weight", "scale", "false")
@@ -44,13 +46,17 @@ class _Level:
         self.edges = checkpoint(edges).frame
         ends = both_ways(self.edges).groupBy(F.col("src").alias("node"))
         self.nodes = Lookup(ends.agg(F.sum("weight").alias("strength")), "node")
-        self._links = self.nodes.join_ends(self.edges)
         by_chance = "weight * (src_strength + dst_strength) / scale"
         merge_gain = "2 * (weight - src_strength * dst_strength / scale)"
-        self.modularity, self.headroom = self._links.selectExpr(
-            f"zeroifnull(sum((if(src = dst, 2 * weight, 0) - {by_chance}) / scale))",
-            f"zeroifnull(sum(if(src = dst, 0, greatest({merge_gain}, 0)) / scale))",
-        ).first()
+        links = checkpoint(
+            self.nodes.join_ends(self.edges),
+            modularity=F.expr(f"sum((if(src = dst, 2 * weight, 0) - {by_chance}) / scale)"),
+            headroom=F.expr(f"sum(if(src = dst, 0, greatest({merge_gain}, 0)) / scale)"),
+        )
+        self._links = links.frame.where("src != dst")
+        self.modularity = links.metrics["modularity"] or 0.0
+        # No merging of vertices can add more modularity than all profitable pairs together.
+        self.headroom = links.metrics["headroom"] or 0.0
 
     def regroup(self, first_turn: int, turns: int) -> Lookup:
         """Let vertices move to their best neighbouring community, then give each its ``parent``.
@@ -58,10 +64,9 @@ class _Level:
         In each turn a repeatable random half of them may move. If all did, neighbours would swap
         places for ever.
         """
-        links = self._links.where("src != dst")
-        columns = ("weight", "scale")
-        forward = links.selectExpr("src", "dst", "dst_strength", *columns)
-        with laid_out(forward.union(links.select("dst", "src", "src_strength", *columns))) as arcs:
+        forward = self._links.select("src", "dst", "dst_strength", "weight", "scale")
+        backward = self._links.select("dst", "src", "src_strength", "weight", "scale")
+        with laid_out(forward.union(backward)) as arcs:
 
             def step(state: DataFrame) -> DataFrame:
                 offers = arcs.send(state).where("xxhash64(dst, turn) < 0")

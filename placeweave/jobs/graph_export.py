@@ -14,7 +14,7 @@ from placeweave.operators.adjacency import adjacency, fits_a_line
 from placeweave.operators.cooccurrence import cooccurrence_edges
 from placeweave.operators.dictionary import Dictionary
 from placeweave.operators.mentions import page_entities, record_count
-from placeweave.operators.pages import DEFAULT_NEEDLE, host_matches, with_doc_key, with_domain
+from placeweave.operators.pages import DEFAULT_NEEDLE, blank_unkept, with_doc_key, with_domain
 from placeweave.sources.archives import read_archives, read_wet
 from placeweave.sources.folders import empty_files
 from placeweave.sources.gazetteers import read_entity_names
@@ -87,12 +87,6 @@ def run_archive_job(
     return stored_edges(spark, out_dir)
 
 
-def blank_unkept(records: DataFrame, needle: str) -> DataFrame:
-    """Key the kept records, and leave the others with neither ``content`` nor ``doc_key``."""
-    kept = F.when(host_matches(F.col("host"), needle), F.col("content"))
-    return with_doc_key(with_domain(records).withColumn("content", kept))
-
-
 def with_fault_keys(pieces: DataFrame) -> DataFrame:
     """Keep ``file_path`` only on the rows of unreadable files, and call their fault ``reason``."""
     skipped = F.when(F.col("fault").isNotNull(), F.col("file_path"))

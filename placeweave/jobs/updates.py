@@ -7,6 +7,7 @@ from placeweave.functions import warc
 from placeweave.operators.cooccurrence import cooccurrence_edges
 from placeweave.operators.dictionary import Dictionary
 from placeweave.operators.gazetteer import gazetteer_lookup
+from placeweave.operators.joins import Lookup
 from placeweave.operators.mentions import page_entities
 from placeweave.operators.pages import DEFAULT_NEEDLE, filter_domain, with_domain
 from placeweave.sources.gazetteers import parse_gazetteer
@@ -125,12 +126,12 @@ class RecrawledGraph:
         by = ["record_no", "address", "fetched_at"]
         # Nulls sort first in a struct, so an undated capture counts as the oldest.
         recency = F.struct("fetched_at", "record_no")
-        newest = (
+        newest = checkpoint(
             page_entities(pages, self._dictionary, by, keep_empty=True)
             .groupBy("address")
             .agg(F.max(recency).alias("new"), F.max_by("entities", recency).alias("entities"))
-        )
-        stored = self.captures().select(
+        ).frame
+        stored = self._captures.read(only=Lookup(newest.select("address"), "address")).select(
             "address", recency.alias("old"), F.col("entities").alias("replaced")
         )
         return (

@@ -16,7 +16,7 @@ from placeweave.operators.mentions import (
     words_by_part,
 )
 from placeweave.operators.ordering import running_totals
-from placeweave.operators.pages import DEFAULT_NEEDLE, host_matches, kept_pages, with_domain
+from placeweave.operators.pages import DEFAULT_NEEDLE, blank_unkept
 from placeweave.workspace import checkpoint
 
 
@@ -165,22 +165,21 @@ def growth_by_segment(
     Each edge and vertex is credited to the first segment that holds it, and the credits are summed
     up. As in the job's own count, every file adds the empty piece before its first marker.
     """
-    records = records.withColumn("segment", F.substring_index("file_name", "/", 1))
+    by = ["doc_key", "file_name"]
+    sets = page_entities(
+        blank_unkept(records, needle), dictionary, by, keep_empty=True, n_records=record_count()
+    )
+    sets = checkpoint(sets).frame.withColumn("segment", F.substring_index("file_name", "/", 1))
+    files = sets.groupBy("segment", "file_name").agg(
+        (F.sum("n_records") + 1).alias("n_records"),
+        F.sum(F.when(F.col("doc_key").isNotNull(), F.col("n_records"))).alias("n_kept"),
+    )
     earliest = F.min("segment").alias("segment")
-    sets = page_entities(kept_pages(records, needle), dictionary, segment=F.min("segment"))
     edges = cooccurrence_pairs(sets, ["segment"]).groupBy("src", "dst").agg(earliest)
     ends = edges.select("segment", F.explode(F.array("src", "dst")).alias("node"))
-    files = (
-        with_domain(records)
-        .groupBy("segment", "file_name")
-        .agg(
-            (F.count("*") + 1).alias("n_records"),
-            F.count_if(host_matches(F.col("host"), needle)).alias("n_kept"),
-        )
-    )
-    credits = files.unionByName(
-        ends.groupBy("node").agg(earliest).withColumn("n_vertices", F.lit(1)), True
-    ).unionByName(edges.withColumn("n_edges", F.lit(1)), True)
+    new_edges = edges.withColumn("n_edges", F.lit(1))
+    new_vertices = ends.groupBy("node").agg(earliest).withColumn("n_vertices", F.lit(1))
+    credits = files.unionByName(new_vertices, True).unionByName(new_edges, True)
     measures = ("n_records", "n_kept", "n_vertices", "n_edges")
     added = credits.groupBy("segment").agg(*(_total(name) for name in measures))
     return running_totals(added, ["segment"], **{name: F.col(name) for name in measures})

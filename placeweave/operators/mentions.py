@@ -173,7 +173,7 @@ def phrase_sets(pages: DataFrame, gazetteer: DataFrame) -> DataFrame:
     in_order = matches.groupBy("doc_key").agg(
         F.sort_array(F.collect_set(longest_first)).alias("matches")
     )
-    return in_order.select("doc_key", _leftmost_longest(F.col("matches")).alias("entities"))
+    return in_order.select("doc_key", once(_leftmost_longest(F.col("matches"))).alias("entities"))
 
 
 def _leftmost_longest(matches: Column) -> Column:

@@ -45,6 +45,15 @@ def kept_pages(
     return with_doc_key(filter_domain(with_domain(records, strict), needle, match))
 
 
+def blank_unkept(records: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
+    """Like :func:`kept_pages`, but the other records stay, with a null ``content`` and ``doc_key``.
+
+    That lets a job count all records in the same scan that builds its graph.
+    """
+    kept = F.when(host_matches(F.col("host"), needle), F.col("content"))
+    return with_doc_key(with_domain(records).withColumn("content", kept))
+
+
 def addressed_pages(records: DataFrame) -> DataFrame:
     """The records that have an address on any host, with ``doc_key``; copies stay."""
     return with_doc_key(records.where(F.col("content").contains(warc.URI_LABEL)))

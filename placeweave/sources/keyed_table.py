@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from placeweave.operators.joins import Lookup
 from placeweave.sources.folders import child_names, is_complete
 
 _LABEL = re.compile(r"[\w.-]*", re.ASCII)
@@ -71,22 +72,30 @@ class KeyedTable:
         ((_, folder),) = self._finished("changes", f"{version:012d}+*")
         return self._read(folder)
 
-    def read(self) -> DataFrame:
-        """The table as of the last committed step, one row per key."""
+    def read(self, only: Lookup | None = None) -> DataFrame:
+        """The table as of the last committed step, one row per key.
+
+        Given ``only`` some keys, the rows of all others are dropped before anything is shuffled.
+        """
         parts = self._live_parts()
         if not parts:
             nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
             return self._spark.range(1).select(*nulls).limit(0)
-        if len(parts) == 1:
-            return self._read(parts[0][1]).where(self._keep)
         steps = (self._read(folder).withColumn("_version", F.lit(v)) for v, folder in parts)
-        values = (
+        rows = reduce(DataFrame.union, steps)
+        if only is not None:
+            rows = only.join(rows, how="left_semi", skewed=False)
+        if len(parts) > 1:
+            rows = self._combined(rows)
+        return rows.select(self._schema.names).where(self._keep)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        values = [
             self._combine.get(name, F.max_by(name, "_version")).alias(name)
             for name in self._schema.names
             if name not in self._keys
-        )
-        combined = reduce(DataFrame.union, steps).groupBy(self._keys).agg(F.count("*"), *values)
-        return combined.select(self._schema.names).where(self._keep)
+        ]
+        return rows.groupBy(self._keys).agg(*values) if values else rows[self._keys].distinct()
 
     def _live_parts(self) -> list[tuple[int, str]]:
         """The newest snapshot, if there is one, and the changes after it."""

@@ -13,11 +13,17 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from placeweave.functions.times import utc_date
 from placeweave.functions.warc import fetch_time
-from placeweave.jobs.graph_export import blank_unkept, with_fault_keys
+from placeweave.jobs.graph_export import with_fault_keys
 from placeweave.operators.cooccurrence import PAGE_WEIGHTS, cooccurrence_pairs, entity_pages
 from placeweave.operators.dictionary import Dictionary
 from placeweave.operators.mentions import page_entities
-from placeweave.operators.pages import DEFAULT_NEEDLE, host_matches, kept_pages, with_domain
+from placeweave.operators.pages import (
+    DEFAULT_NEEDLE,
+    blank_unkept,
+    host_matches,
+    kept_pages,
+    with_domain,
+)
 from placeweave.sources.archives import unpack
 from placeweave.sources.graph_files import EDGE_FIELDS
 from placeweave.sources.keyed_table import KeyedTable

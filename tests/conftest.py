@@ -2,8 +2,8 @@
 
 ``TEST_DATA_DIR`` names the folder that holds the generated tables at each scale. Whole-query tests
 run on the table sets in ``TEST_TABLES``, a comma-separated list of its subfolders and of the two
-sets that the tests build themselves, "awkward" and "empty". With ``TEST_AS_IF_HUGE=1`` they all take
-the code paths meant for huge inputs.
+sets that the tests build themselves, "awkward" and "empty". With ``TEST_AS_IF_HUGE=1`` they all
+take the code paths meant for huge inputs.
 """
 
 import os
