@@ -68,7 +68,7 @@ def follow_merges(nodes: DataFrame, merges: Sequence[Lookup]) -> DataFrame:
 
 def _roots(pointers: DataFrame) -> Lookup:
     """Make every ``parent`` a root, by pointer jumping. Roots have no row of their own."""
-    parents = Lookup(pointers, "node", save=write_table)
+    parents = Lookup(pointers, "node")
     while True:
         jumped = parents.frame
         for _ in range(_JUMPS_PER_PASS):

@@ -12,21 +12,19 @@ from placeweave.operators.ordering import top_per_group
 from placeweave.workspace import Saved, checkpoint, write_table
 
 _HUB_LANDMARKS = 16
+# How far each pass searches. Most requests are settled long before the graph's chains run out.
+_PASS_DEPTHS = (8, None, None, None)
 
 
 def estimate_hops(
-    edges: DataFrame,
-    requests: DataFrame,
-    slack: int = 2,
-    proven_share: float = 0.85,
-    max_passes: int = 4,
+    edges: DataFrame, requests: DataFrame, slack: int = 2, proven_share: float = 0.85
 ) -> DataFrame:
     """Requests ``(start, target)`` with an exact ``connected`` and an upper bound ``est_hops``.
 
     The bound is the shortest way through a landmark (Potamias et al., 2009). Each component gets
     64 of them in one search: its hubs, and the vertices that are asked about most. Landmarks give
-    lower bounds too, and further passes add new ones until ``proven_share`` of the connected
-    requests are known to be at most ``slack`` too high.
+    lower bounds too, and up to three more passes add new ones until ``proven_share`` of the
+    connected requests are known to be at most ``slack`` too high.
     """
     edges = checkpoint(edges.select("src", "dst")).frame
     components = Lookup(component_labels(edges), "node")
@@ -40,13 +38,14 @@ def estimate_hops(
     allowed_loose = (1 - proven_share) * (bounds.metrics["total"] or 0)
     loose = F.expr(f"(at_most - at_least <= {slack}) IS NOT TRUE")
     with laid_out(both_ways(edges)) as arcs:
-        for _ in range(max(max_passes, 1)):
+        for max_hops in _PASS_DEPTHS:
             landmarks = _landmarks(arcs, components, bounds.frame.where(loose))
             bounds = write_table(
-                _tighten(bounds.frame, reach_levels(arcs, landmarks, two_way=True)),
-                loose=F.sum(F.when(loose, F.col("n_requests"))),
+                _tighten(bounds.frame, reach_levels(arcs, landmarks, max_hops, two_way=True)),
+                loose=F.zeroifnull(F.sum(F.when(loose, F.col("n_requests")))),
+                unbounded=F.count_if(F.col("at_most").isNull()),
             )
-            if (bounds.metrics["loose"] or 0) <= allowed_loose:
+            if bounds.metrics["loose"] <= allowed_loose and not bounds.metrics["unbounded"]:
                 break
     answers = Lookup(bounds.frame.selectExpr("src", "dst", "at_most AS est_hops"), "src", "dst")
     return answers.join(requests, "start", "target", how="left").select(
@@ -85,7 +84,7 @@ def _tighten(bounds: DataFrame, levels: list[Saved]) -> DataFrame:
     lists = Lookup(level_lists(levels).drop("block"), "node")
     ways = F.flatten(F.transform("src_levels", through_shared))
     return (
-        lists.join_ends(bounds)
+        lists.join_ends(bounds, "left")
         .withColumn("ways", ways)
         .select(
             "src",

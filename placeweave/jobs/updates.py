@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.functions import warc
+from placeweave.jobs import QUARANTINE
 from placeweave.operators.cooccurrence import cooccurrence_edges
 from placeweave.operators.dictionary import Dictionary
 from placeweave.operators.gazetteer import gazetteer_lookup
@@ -41,7 +42,7 @@ class StoredGazetteer:
         good, rejected = parse_gazetteer(lines)
         version = self._table.next_version()
         before = self.read().select("city", F.lit(True).alias("known"))
-        write_table(rejected, f"{self._path}/quarantine/version={version}")
+        write_table(rejected, f"{self._path}/{QUARANTINE}/version={version}")
         self._table.commit(_last_per_name(good), version)
         applied = self._table.changes(version).select("city", F.lit(True).alias("applied"))
         change = "if(applied, if(known, 'replaced', 'inserted'), 'kept')"

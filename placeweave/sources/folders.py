@@ -1,7 +1,12 @@
-"""Questions about files and folders on any file system that Spark can read."""
+"""Files and folders on any file system that Spark can read."""
+
+import re
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+
+# What Spark leaves in an output folder: parts, markers, checksums and partition folders.
+_SPARK_OUTPUT = re.compile(r"part-.*|_.*|\..*\.crc|\w+=.*")
 
 
 def nested_reader(spark: SparkSession) -> DataFrameReader:
@@ -9,6 +14,14 @@ def nested_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
 
+def replacing(frame: DataFrame, folder: str) -> DataFrameWriter:
+    """A writer that may replace ``folder``, provided it holds nothing but earlier Spark output."""
+    names = child_names(frame.sparkSession, folder)
+    if foreign := [name for name in names if not _SPARK_OUTPUT.fullmatch(name)]:
+        raise FileExistsError(f"Refusing to replace {folder}, which holds {foreign[0]!r}")
+    return frame.write.mode("overwrite")
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job finished writing ``folder``."""
     file_system, marker = _locate(spark, f"{folder}/_SUCCESS")

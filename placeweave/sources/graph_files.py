@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.operators.adjacency import fits_a_line, parse_adjacency
+from placeweave.sources.folders import replacing
 from placeweave.sources.lines import CSV_DIALECT, read_csv, read_lines
 
 EDGE_FIELDS = "src string, dst string, weight bigint"
@@ -17,8 +18,8 @@ EDGE_FIELDS = "src string, dst string, weight bigint"
 
 def write_edges(edges: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     """Replace the edge file at ``path``; with ``by``, write one subfolder per value."""
-    writer = edges.select("src", "dst", "weight", *by).write.partitionBy(*by)
-    writer.options(**CSV_DIALECT).csv(path, mode="overwrite")
+    writer = replacing(edges.select("src", "dst", "weight", *by), path)
+    writer.partitionBy(*by).options(**CSV_DIALECT).csv(path)
 
 
 def read_edges(spark: SparkSession, path: str, by: str = "", multiline: bool = False) -> DataFrame:
@@ -34,7 +35,7 @@ def write_adjacency(lists: DataFrame, path: str) -> None:
         return F.when(fits_a_line(name), name).otherwise(F.raise_error(problem))
 
     names = F.transform(F.array_prepend("neighbors", F.col("node")), checked)
-    lists.select(F.array_join(names, " ")).write.mode("overwrite").text(path)
+    replacing(lists.select(F.array_join(names, " ")), path).text(path)
 
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placeweave.operators.joins import Lookup
-from placeweave.sources.folders import child_names, is_complete
+from placeweave.sources.folders import child_names, is_complete, replacing
 
 _LABEL = re.compile(r"[\w.-]*", re.ASCII)
 
@@ -116,4 +116,5 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
-        typed.write.parquet(f"{self._path}/{folder}", mode="overwrite")
+        path = f"{self._path}/{folder}"
+        replacing(typed, path).parquet(path)

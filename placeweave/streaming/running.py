@@ -11,6 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from placeweave.jobs import QUARANTINE
+from placeweave.sources.folders import replacing
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -33,4 +36,5 @@ def start(writer: DataStreamWriter, job_dir: str, every: str | None) -> Streamin
 
 def quarantine(rows: DataFrame, job_dir: str, batch_id: int) -> None:
     """Keep a batch's rejected rows in the job's ``quarantine`` table."""
-    rows.write.parquet(f"{job_dir}/quarantine/batch={batch_id}", mode="overwrite")
+    path = f"{job_dir}/{QUARANTINE}/batch={batch_id}"
+    replacing(rows, path).parquet(path)

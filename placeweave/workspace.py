@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.functions.columns import named
-from placeweave.sources.folders import is_complete
+from placeweave.sources.folders import is_complete, replacing
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.placeweave.broadcastBytes"
@@ -87,7 +87,7 @@ def write_table(frame: DataFrame, path: str | None = None, **metrics: Column) ->
     spark = frame.sparkSession
     path = path or new_folder(spark, "table")
     observation = Observation()
-    frame.observe(observation, *_with_row_count(metrics)).write.parquet(path, mode="overwrite")
+    replacing(frame.observe(observation, *_with_row_count(metrics)), path).parquet(path)
     return Saved(spark.read.schema(frame.schema).parquet(path), observation.get)
 
 

@@ -1,12 +1,13 @@
 """Shared fixtures.
 
-``TEST_DATA_DIR`` names the folder that holds the generated tables at each scale. Whole-query tests
-run on the table sets in ``TEST_TABLES``, a comma-separated list of its subfolders and of the two
-sets that the tests build themselves, "awkward" and "empty". With ``TEST_AS_IF_HUGE=1`` they all
-take the code paths meant for huge inputs.
+``TEST_DATA_DIR`` names the folder that holds the generated tables at each scale. A test that takes
+``tables`` runs on each of its module's ``TABLE_SETS``: subfolders of that folder, or sets that the
+tests build, "empty" and "awkward" ("awkward7" for another seed). ``TEST_TABLES`` overrides these,
+and ``TEST_AS_IF_HUGE=1`` sends those tests down the code paths meant for huge inputs.
 """
 
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,12 @@ from placeweave.workspace import BROADCAST_BYTES, ROWS_PER_TASK, settings
 from tests import made_up
 from tests.brute_force import Tables
 
-TABLE_SETS = os.environ.get("TEST_TABLES", "sf0.001,awkward").split(",")
+
+def pytest_generate_tests(metafunc):
+    if "tables" in metafunc.fixturenames:
+        chosen = os.environ.get("TEST_TABLES")
+        names = chosen.split(",") if chosen else metafunc.module.TABLE_SETS
+        metafunc.parametrize("tables", names, indirect=True)
 
 
 @pytest.fixture(scope="session")
@@ -36,20 +42,35 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory) -> Tables:
-    return Tables(made_up.write_tables(tmp_path_factory.mktemp("awkward"), made_up.awkward_rows()))
+def table_set(tmp_path_factory):
+    @cache
+    def find(name: str) -> Tables:
+        if name == "empty":
+            rows = {}
+        elif name.startswith("awkward"):
+            rows = made_up.awkward_rows(seed=int(name.removeprefix("awkward") or 0))
+        else:
+            return Tables(Path(os.environ["TEST_DATA_DIR"]) / name)
+        return Tables(made_up.write_tables(tmp_path_factory.mktemp("tables"), rows))
 
+    return find
+
+
+@pytest.fixture
+def tables(request, table_set) -> Tables:
+    if os.environ.get("TEST_AS_IF_HUGE"):
+        request.getfixturevalue("as_if_huge")
+    return table_set(request.param)
 
-@pytest.fixture(scope="session")
-def empty(tmp_path_factory) -> Tables:
-    return Tables(made_up.write_tables(tmp_path_factory.mktemp("empty"), {}))
+
+@pytest.fixture
+def awkward(table_set) -> Tables:
+    return table_set("awkward")
 
 
-@pytest.fixture(scope="session", params=TABLE_SETS)
-def tables(request) -> Tables:
-    if request.param in ("awkward", "empty"):
-        return request.getfixturevalue(request.param)
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / request.param)
+@pytest.fixture
+def empty(table_set) -> Tables:
+    return table_set("empty")
 
 
 @pytest.fixture
@@ -58,9 +79,3 @@ def as_if_huge(spark):
     limits = {BROADCAST_BYTES: 0, ROWS_PER_TASK: 25, "spark.sql.autoBroadcastJoinThreshold": -1}
     with settings(spark, limits):
         yield
-
-
-@pytest.fixture(autouse=True)
-def huge_on_request(request):
-    if os.environ.get("TEST_AS_IF_HUGE") and "tables" in request.fixturenames:
-        request.getfixturevalue("as_if_huge")

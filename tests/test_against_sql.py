@@ -18,6 +18,7 @@ from placeweave.plans import (
 )
 from tests.helpers import assert_rows, rows
 
+TABLE_SETS = ("sf0.01", "awkward")
 STATED = {
     name.lower(): (getattr(queries, name.lower()), statement)
     for queries, statements in [

@@ -12,6 +12,8 @@ from placeweave.plans import network, searches
 from tests import brute_force
 from tests.helpers import assert_rows, rows
 
+TABLE_SETS = ("sf0.001", "awkward")
+
 
 def test_parity_search(spark, tables):
     graph = tables.adjacency

@@ -10,6 +10,8 @@ from placeweave.plans import models
 from tests import brute_force
 from tests.helpers import assert_rows, rows
 
+TABLE_SETS = ("sf0.01", "awkward")
+
 
 def assert_separates(scores_by_class, least):
     """Assert an area under the ROC curve, if there are enough cases of each class to tell."""

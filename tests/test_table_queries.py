@@ -9,6 +9,8 @@ from placeweave.plans import cooccurrence, crawl, maintenance, maps
 from tests import brute_force
 from tests.helpers import assert_rows, rows
 
+TABLE_SETS = ("sf0.01", "awkward")
+
 
 def test_phrase_edges_take_the_leftmost_longest_name(spark, tables):
     names = {tuple(brute_force.tokens(row["city"] or "")) for row in tables["cities"]} - {()}
