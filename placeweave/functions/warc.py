@@ -20,8 +20,16 @@ _URL_HOST = r"://(?:[^/?#]*@)?(\[[^\]/?#]*\]|[^:/?#]*)"
 
 
 def plain_host(content: Column | str) -> Column:
-    """The first host made only of lower-case letters, digits and dots and followed by a slash."""
-    return F.nullif(F.regexp_extract(content, PLAIN_HOST, 1), F.lit(""))
+    """The first host made only of lower-case letters, digits and dots and followed by a slash.
+
+    A match in the header is the first of the whole text, so the body is decoded and searched only
+    for records whose header has none.
+    """
+    in_header, anywhere = (
+        F.nullif(F.regexp_extract(text, PLAIN_HOST, 1), F.lit(""))
+        for text in (header(content), content)
+    )
+    return F.coalesce(in_header, anywhere)
 
 
 def target_uri(content: Column | str) -> Column:

@@ -39,7 +39,7 @@ def run_separation_job(
     ``degrees_of_separation``. The crawl is read once. Both exports replace earlier ones.
     """
     dictionary = Dictionary(read_entity_names(spark, names_path))
-    pages = blank_unkept(read_wet(spark, crawl_path), needle)
+    pages = blank_unkept(read_wet(spark, crawl_path, repair=False), needle)
     sets = checkpoint(
         page_entities(pages, dictionary, keep_empty=True, n_records=record_count()),
         n_records=F.sum("n_records"),
@@ -74,8 +74,8 @@ def run_archive_job(
 ) -> DataFrame:
     """Export the graph of all readable archives, and list the others with a reason in quarantine.
 
-    Returns the edges as read back. The skipped files travel with the pages, so each archive is
-    fetched once.
+    Returns the edges as read back. The skipped files travel with the pages, so one scan of the
+    crawl yields both.
     """
     spark = names.sparkSession
     pieces = with_fault_keys(blank_unkept(read_archives(spark, crawl_path), needle))

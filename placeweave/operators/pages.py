@@ -48,9 +48,10 @@ def kept_pages(
 def blank_unkept(records: DataFrame, needle: str = DEFAULT_NEEDLE) -> DataFrame:
     """Like :func:`kept_pages`, but the other records stay, with a null ``content`` and ``doc_key``.
 
-    That lets a job count all records in the same scan that builds its graph.
+    That lets a job count all records in the same scan that builds its graph. Kept text has any
+    bytes that are not UTF-8 replaced, so the reader need not check the rest.
     """
-    kept = F.when(host_matches(F.col("host"), needle), F.col("content"))
+    kept = F.when(host_matches(F.col("host"), needle), F.make_valid_utf8("content"))
     return with_doc_key(with_domain(records).withColumn("content", kept))
 
 

@@ -47,12 +47,19 @@ def test_strict_records_are_whole_and_alike_wherever_they_stand(spark, tmp_path,
 
 
 @pytest.mark.parametrize("strict", [False, True])
-def test_large_plain_archives_are_split_with_the_same_result(spark, tmp_path, tiny_splits, strict):
+def test_large_archives_are_split_or_streamed_with_the_same_result(
+    spark, tmp_path, tiny_splits, monkeypatch, strict
+):
     (tmp_path / "large.wet").write_bytes(wet([QUOTING, *CONTENTS]).replace(b"ext", b"\xff\xe2\x82"))
-    (tmp_path / "large.wet.gz").write_bytes(wet(CONTENTS, packed=True))
+    (tmp_path / "large 100%.wet.gz").write_bytes(wet(CONTENTS, packed=True))
+    (tmp_path / "torn.wet.gz").write_bytes(wet(CONTENTS, packed=True)[:-1])
+    (tmp_path / "medium.wet").write_bytes(wet(CONTENTS[:4]))
     (tmp_path / "small.wet").write_bytes(wet(CONTENTS[:1]))
-    split = archives.read_archives(spark, str(tmp_path), strict, max_unsplit_bytes=1000)
-    assert rows(split) == rows(archives.read_archives(spark, str(tmp_path), strict))
+    as_small = rows(archives.read_archives(spark, str(tmp_path), strict))
+    monkeypatch.setattr(archives, "MAX_PAYLOAD_BYTES", 300)
+    monkeypatch.setattr(archives, "MAX_UNSPLIT_BYTES", 1000)
+    assert rows(archives.read_archives(spark, str(tmp_path), strict)) == as_small
+    assert archives.read_deliveries(spark, str(tmp_path)).where("payload IS NOT NULL").count() == 1
 
 
 @given(
@@ -62,7 +69,9 @@ def test_large_plain_archives_are_split_with_the_same_result(spark, tmp_path, ti
 )
 def test_streamed_cutting_equals_cutting_the_whole_text(parts, block_bytes, whole):
     data = b"".join(parts)
-    files = pa.record_batch({"file_path": ["f.gz"], "payload": [gzip.compress(data)]})
+    files = pa.record_batch(
+        {"file_path": ["f.gz"], "payload": [gzip.compress(data)], "linked": [False]}
+    )
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(unpacking, "_BLOCK_BYTES", block_bytes)
         batches = list(unpacking.unpack_batches([files], whole, require_marker=False))

@@ -83,7 +83,12 @@ def test_corpus_counts_go_on_after_a_restart(feed, job_dir):
     ]
 
 
-def test_a_watched_folder_reads_each_archive_once(spark, tmp_path, dictionary, job_dir):
+def test_a_watched_folder_reads_each_archive_once(
+    spark, tmp_path, monkeypatch, dictionary, job_dir
+):
+    # Only the first archive is small enough to travel as a payload.
+    monkeypatch.setattr("placeweave.sources.archives.MAX_PAYLOAD_BYTES", len(wet([EARLY])))
+
     def deliver(files):
         for name, payload in files.items():
             (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
