@@ -5,10 +5,10 @@ never move after the first step, hubs are split over tasks, and what is sent to
 combined before it is shuffled.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import reduce
-from itertools import batched, count, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -72,9 +72,10 @@ def defer(state: DataFrame) -> DataFrame:
 
 def settle(state: DataFrame, step: Step, active: str, max_steps: int | None = None) -> DataFrame:
     """Apply ``step`` until no row is ``active``. Steps after that point must do no harm."""
+    state = defer(state)
     for stretch in _stretches(max_steps):
-        for _ in stretch:
-            state = step(defer(state))
+        for position in range(stretch):
+            state = step(defer(state) if position else state)
         saved = checkpoint(state, active=F.count_if(F.expr(active)))
         state = saved.frame
         if not saved.metrics["active"]:
@@ -94,7 +95,7 @@ def sweep(state: DataFrame, step: Step, active: str, max_steps: int | None = Non
     state = defer(state)
     passed = [state.where(active)]
     for stretch in _stretches(max_steps):
-        for _ in stretch:
+        for _ in range(stretch):
             state = defer(step(state))
             passed.append(state.where(active))
         levels = reduce(DataFrame.union, passed).withColumn("_carried", F.lit(False))
@@ -116,7 +117,10 @@ def all_rows(bands: list[Saved]) -> DataFrame:
     return reduce(DataFrame.union, (band.frame for band in bands))
 
 
-def _stretches(max_steps: int | None) -> Iterator[tuple[int, ...]]:
-    if max_steps == 0:
-        return iter([()])
-    return batched(islice(count(), max_steps), STEPS_PER_CHECKPOINT)
+def _stretches(max_steps: int | None) -> Iterator[int]:
+    """The number of steps before each checkpoint. There is one checkpoint even without steps."""
+    remaining = math.inf if max_steps is None else max_steps
+    while remaining > STEPS_PER_CHECKPOINT:
+        yield STEPS_PER_CHECKPOINT
+        remaining -= STEPS_PER_CHECKPOINT
+    yield remaining

@@ -1,5 +1,7 @@
 """Communities by modularity, and how they change from one export to the next."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,12 @@ from placeweave.operators.joins import Lookup
 from placeweave.operators.ordering import numbered
 from placeweave.workspace import checkpoint, rows_per_task, write_table
 
-# Mistakes on the first level cannot be undone later, so it gets more turns.
-_FIRST_TURNS = 8
-_LATER_TURNS = 4
-_MAX_LEVELS = 24
+# Single vertices get more turns than whole communities, because merging cannot undo their mistakes.
+_LONG_TURNS = 8
+_SHORT_TURNS = 4
+_MAX_ATTEMPTS = 24
+# Below this modularity the structure is faint enough for many early moves to have been wrong.
+_CLEAR_MODULARITY = 0.6
 
 # In a turn, a vertex weighs up its own community and those of its neighbours. Its strength is the
 # weight of its edges, and a community's mass is the strength of its members.
@@ -58,12 +62,14 @@ class _Level:
         # No merging of vertices can add more modularity than all profitable pairs together.
         self.headroom = links.metrics["headroom"] or 0.0
 
-    def regroup(self, first_turn: int, turns: int) -> Lookup:
+    def regroup(self, attempt: int, turns: int, merges: Sequence[Lookup] = ()) -> Lookup:
         """Let vertices move to their best neighbouring community, then give each its ``parent``.
 
-        In each turn a repeatable random half of them may move. If all did, neighbours would swap
-        places for ever.
+        They start alone, or where ``merges`` puts them. In each turn a repeatable random half of
+        them may move. If all did, neighbours would swap places for ever.
         """
+        turn = F.lit(attempt * _LONG_TURNS).alias("turn")
+        placed = follow_merges(self.nodes.frame, merges).withColumnRenamed("root", "community")
         forward = self._links.select("src", "dst", "dst_strength", "weight", "scale")
         backward = self._links.select("dst", "src", "src_strength", "weight", "scale")
         with laid_out(forward.union(backward)) as arcs:
@@ -74,10 +80,7 @@ class _Level:
                 ties = options.groupBy("node", "community").agg(*map(F.expr, _TIE_TO_COMMUNITY))
                 return self._with_mass(ties.groupBy("node").agg(*map(F.expr, _CHOICE)))
 
-            alone = self.nodes.frame.selectExpr(
-                "*", "node AS community", "strength AS mass", f"{first_turn} AS turn"
-            )
-            final = settle(alone, step, "true", turns)
+            final = settle(self._with_mass(placed.select("*", turn)), step, "true", turns)
         return Lookup(final.selectExpr("node", "community AS parent"), "node", save=write_table)
 
     def merged(self, parents: Lookup) -> "_Level":
@@ -101,7 +104,8 @@ def communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
     """Each ``node`` with its ``community``, named after its least member, and ``community_size``.
 
     This is the Louvain method (Blondel et al., 2008) with simultaneous moves. It ends when no
-    merging of communities could add ``min_gain`` to the modularity. Equal input gives equal output.
+    merging of communities could add ``min_gain`` to the modularity; where the structure is faint,
+    single vertices are then moved again for as long as that pays. Equal input gives equal output.
     """
     return _by_layer(edges.withColumn("layer", F.lit(0)), min_gain).drop("layer")
 
@@ -158,19 +162,10 @@ def _by_layer(edges: DataFrame, min_gain: float) -> DataFrame:
     edges = checkpoint(edges.withColumn("weight", F.col("weight").cast("double"))).frame
     scales = Lookup(edges.groupBy("layer").agg((2 * F.sum("weight")).alias("scale")), "layer")
     names = (f"concat(layer, ' ', {end}) AS {end}" for end in ("src", "dst"))
-    first = level = _Level(scales.join(edges).selectExpr(*names, "scale", "weight"))
-    merges = []
-    for attempt in range(_MAX_LEVELS):
-        if level.headroom <= min_gain * scales.rows:
-            break
-        parents = level.regroup(attempt * _FIRST_TURNS, _LATER_TURNS if merges else _FIRST_TURNS)
-        coarser = level.merged(parents)
-        if coarser.modularity > level.modularity:
-            merges.append(parents)
-            level = coarser
-
+    graph = _Level(scales.join(edges).selectExpr(*names, "scale", "weight"))
+    merges = _optimise(graph, min_gain * scales.rows, _CLEAR_MODULARITY * scales.rows)
     members = checkpoint(
-        follow_merges(first.nodes.frame, merges).selectExpr(
+        follow_merges(graph.nodes.frame, merges).selectExpr(
             "bigint(substring_index(node, ' ', 1)) AS layer",
             "substr(node, instr(node, ' ') + 1) AS node",
             "root",
@@ -180,3 +175,23 @@ def _by_layer(edges: DataFrame, min_gain: float) -> DataFrame:
         F.min("node").alias("community"), F.count("*").alias("community_size")
     )
     return Lookup(groups, "root").join(members).drop("root")
+
+
+def _optimise(graph: _Level, min_gain: float, clear: float) -> list[Lookup]:
+    """The successive tables ``(node, parent)`` that lead from the vertices to their communities."""
+    level, merges = graph, []
+    for attempt in range(_MAX_ATTEMPTS):
+        if level.headroom > min_gain:
+            parents = level.regroup(attempt, _SHORT_TURNS if merges else _LONG_TURNS)
+            coarser = level.merged(parents)
+            if coarser.modularity > level.modularity:
+                level, merges = coarser, [*merges, parents]
+        elif merges and level.modularity < clear:
+            parents = graph.regroup(attempt, _LONG_TURNS, merges)
+            refined = graph.merged(parents)
+            if refined.modularity < level.modularity + min_gain:
+                break
+            level, merges = refined, [parents]
+        else:
+            break
+    return merges

@@ -58,11 +58,11 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
 
 
 def follow_merges(nodes: DataFrame, merges: Sequence[Lookup]) -> DataFrame:
-    """Each ``node`` with the ``root`` it ends in after successive tables ``(node, parent)``."""
-    labels = nodes.selectExpr("node", "node AS root")
+    """Add the ``root`` that each ``node`` ends in after successive tables ``(node, parent)``."""
+    labels = nodes.withColumn("root", F.col("node"))
     for parents in merges:
         moved = parents.join(labels, "root", how="left")
-        labels = moved.selectExpr("node", "coalesce(parent, root) AS root")
+        labels = moved.selectExpr(*nodes.columns, "coalesce(parent, root) AS root")
     return labels
 
 

@@ -18,13 +18,13 @@ def running_totals(rows: DataFrame, order: Sequence[Column | str], **amounts: Co
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
     ranged = checkpoint(ranged).frame
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    by_range = {row["_range"]: row for row in ranged.groupBy("_range").agg(*sums).collect()}
-    earlier = range(max(by_range, default=0))
+    per_range = ranged.groupBy("_range").agg(*sums).collect()
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
 
     def carried_in(name: str) -> Column:
-        totals = (by_range[index][name] or 0 if index in by_range else 0 for index in earlier)
-        offsets = ", ".join(f"{offset}L" for offset in accumulate(totals, initial=0))
+        totals = {row["_range"]: row[name] for row in per_range}
+        earlier = (totals.get(index) or 0 for index in range(max(totals, default=0)))
+        offsets = ", ".join(f"{offset}L" for offset in accumulate(earlier, initial=0))
         return F.expr(f"array({offsets})[_range]")
 
     return ranged.withColumns(

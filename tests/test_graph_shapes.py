@@ -1,6 +1,7 @@
 """Graph algorithms and models on inputs built to have a known answer."""
 
 import datetime
+import random
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -15,7 +16,7 @@ from placeweave.operators.exports import export_edges
 from placeweave.sources.graph_files import EDGE_FIELDS
 from placeweave.sources.tables import read_table
 from placeweave.workspace import ROWS_PER_TASK, settings
-from tests.brute_force import area_under_curve
+from tests.brute_force import area_under_curve, modularity
 from tests.helpers import frame, rows
 
 
@@ -39,6 +40,17 @@ def test_cliques_on_a_ring_are_found_however_the_work_is_divided(spark):
         assert rows(communities.communities(edges.repartition(3))) == expected
 
 
+def test_faint_planted_communities_are_recovered(spark):
+    rng, edges = random.Random(0), {}
+    while len(edges) < 6400:
+        one, other = rng.sample(range(1600), 2)
+        if one % 8 == other % 8 or rng.random() < 0.05:
+            edges[tuple(sorted((str(one), str(other))))] = 2
+    assert modularity(edges, {str(number): number % 8 for number in range(1600)}) >= 0.6
+    found = communities.communities(graph(spark, edges)).drop("community_size")
+    assert modularity(edges, dict(rows(found))) >= 0.5
+
+
 def test_community_history_names_each_kind_of_change(spark):
     first, second = datetime.date(2024, 1, 7), datetime.date(2024, 1, 21)
     groups = {
