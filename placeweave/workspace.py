@@ -19,7 +19,7 @@ BROADCAST_BYTES = "spark.placeweave.broadcastBytes"
 ROWS_PER_TASK = "spark.placeweave.rowsPerTask"
 
 # Below this many rows, starting another task costs more than the task saves.
-_ROWS_WORTH_A_TASK = 20_000
+_ROWS_WORTH_A_TASK = 75_000
 
 
 @dataclass(frozen=True)
