@@ -13,7 +13,7 @@ from placeweave.jobs.ingest import ArchiveStore
 from placeweave.operators.dictionary import Dictionary
 from placeweave.operators.pages import DEFAULT_NEEDLE
 from placeweave.session import cluster_session, local_session
-from placeweave.sources.archives import read_deliveries, stream_deliveries
+from placeweave.sources.archives import read_deliveries
 from placeweave.sources.gazetteers import read_entity_names
 from placeweave.streaming.crawl import track_archive_folder
 
@@ -117,8 +117,7 @@ def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep each city's page count current as archives appear in a folder."""
     dictionary = Dictionary(read_entity_names(spark, args.cities))
-    deliveries = stream_deliveries(spark, args.crawl)
-    job = track_archive_folder(deliveries, dictionary, args.out, args.needle, args.every)
+    job = track_archive_folder(spark, args.crawl, dictionary, args.out, args.needle, args.every)
     return job.finish().orderBy("n_pages", ascending=False)
 
 

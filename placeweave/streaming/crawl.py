@@ -7,7 +7,7 @@ a large crawl, run them with Spark's RocksDB state store.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -24,10 +24,11 @@ from placeweave.operators.pages import (
     kept_pages,
     with_domain,
 )
-from placeweave.sources.archives import unpack
+from placeweave.sources.archives import stream_deliveries, unpack
+from placeweave.sources.folders import empty_files
 from placeweave.sources.graph_files import EDGE_FIELDS
 from placeweave.sources.keyed_table import KeyedTable
-from placeweave.streaming.running import RunningJob, quarantine, start
+from placeweave.streaming.running import RunningJob, quarantine, quarantined, start
 from placeweave.workspace import checkpoint
 
 
@@ -99,15 +100,17 @@ def track_city_trends(
 
 
 def track_archive_folder(
-    deliveries: DataFrame,
+    spark: SparkSession,
+    folder: str,
     dictionary: Dictionary,
     job_dir: str,
     needle: str = DEFAULT_NEEDLE,
     every: str | None = None,
+    files_per_batch: int = 1000,
 ) -> RunningJob:
-    """Keep each city's page count as archives are delivered; unreadable ones are quarantined."""
+    """Keep each city's page count as archives appear in ``folder``; quarantine unreadable ones."""
     counts = KeyedTable(
-        deliveries.sparkSession,
+        spark,
         f"{job_dir}/city_pages",
         "city string, n_pages bigint",
         ["city"],
@@ -116,9 +119,14 @@ def track_archive_folder(
     has_fault = F.col("reason").isNotNull()
 
     def apply(pages: DataFrame, batch_id: int) -> None:
-        quarantine(pages.where(has_fault).select("file_path", "reason"), job_dir, batch_id)
+        # A file without bytes starts a batch but adds no row to it, so it has to be looked for.
+        empty = empty_files(spark, folder).withColumn("reason", F.lit("empty"))
+        if batch_id > 0:
+            empty = empty.join(quarantined(spark, job_dir, batch_id), "file_path", "left_anti")
+        quarantine(pages.where(has_fault).select(empty.columns).union(empty), job_dir, batch_id)
         counts.commit(entity_pages(pages.where("is_new")).toDF("city", "n_pages"), batch_id)
 
+    deliveries = stream_deliveries(spark, folder, files_per_batch)
     pieces = with_fault_keys(blank_unkept(unpack(deliveries), needle))
     seen = _sightings(pieces, dictionary, ["doc_key", "file_path", "reason"], keep_empty=has_fault)
     return RunningJob(start(_each_update(seen, apply), job_dir, every), counts.read)

@@ -8,7 +8,7 @@ that Spark replays after a failure changes nothing twice.
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from placeweave.jobs import QUARANTINE
@@ -38,3 +38,10 @@ def quarantine(rows: DataFrame, job_dir: str, batch_id: int) -> None:
     """Keep a batch's rejected rows in the job's ``quarantine`` table."""
     path = f"{job_dir}/{QUARANTINE}/batch={batch_id}"
     replacing(rows, path).parquet(path)
+
+
+def quarantined(spark: SparkSession, job_dir: str, before_batch: int) -> DataFrame:
+    """The rows that earlier batches rejected."""
+    folder = f"{job_dir}/{QUARANTINE}"
+    columns = spark.read.parquet(f"{folder}/batch=0").schema.add("batch", "long")
+    return spark.read.schema(columns).parquet(folder).where(f"batch < {before_batch}")

@@ -6,7 +6,6 @@ from itertools import count
 import pytest
 
 from placeweave.operators.dictionary import Dictionary
-from placeweave.sources.archives import stream_deliveries
 from placeweave.sources.tables import SCHEMAS, stream_table
 from placeweave.streaming import crawl, graph
 from tests.helpers import frame, rows, stopped_at_commit
@@ -93,16 +92,34 @@ def test_a_watched_folder_reads_each_archive_once(
         for name, payload in files.items():
             (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
             (tmp_path / "in" / name).write_bytes(payload)
-        deliveries = stream_deliveries(spark, f"{tmp_path}/in")
-        return dict(rows(crawl.track_archive_folder(deliveries, dictionary, job_dir).finish()))
+        job = crawl.track_archive_folder(spark, f"{tmp_path}/in", dictionary, job_dir)
+        return dict(rows(job.finish()))
 
     # The torn archive is made up for the test.
     first = {"a/1.wet": wet([EARLY]), "a/torn.wet.gz": wet([LATER] * 2, packed=True)[:-5]}
     assert deliver(first) == {"alder": 1, "birch": 1}
+    with stopped_at_commit(1):
+        deliver({"a/empty.wet": b""})
     second = {"b/2.wet.gz": wet([EARLY, LATER], packed=True)}
     assert deliver(second) == {"alder": 2, "birch": 2, "cedar": 1}
-    ((path, reason, batch),) = rows(spark.read.parquet(f"{job_dir}/quarantine"))
-    assert (path.endswith("/a/torn.wet.gz"), reason, batch) == (True, "damaged", 0)
+    listed = rows(spark.read.parquet(f"{job_dir}/quarantine"))
+    assert [(path.rpartition("/")[2], *rest) for path, *rest in listed] == [
+        ("empty.wet", "empty", 1),
+        ("torn.wet.gz", "damaged", 0),
+    ]
+
+
+def test_a_job_with_an_interval_keeps_running_and_can_be_read_meanwhile(feed, job_dir):
+    stream = feed("edge_rows", edge_lines(1, ("a", "b", 2)))
+    job = graph.track_edge_lines(stream, job_dir, every="100 milliseconds")
+    try:
+        job.query.processAllAvailable()
+        assert rows(job.read()) == [("a", "b", 2, 1, 1)]
+        feed("edge_rows", edge_lines(2, ("b", "a", 6)))
+        job.query.processAllAvailable()
+        assert rows(job.read()) == [("a", "b", 6, 2, 2)]
+    finally:
+        job.query.stop()
 
 
 def test_a_replayed_batch_of_edge_lines_changes_nothing(spark, feed, job_dir):
