@@ -54,7 +54,7 @@ def laid_out(arcs: DataFrame, fan_out: int = 1, **metrics: Column) -> Iterator[A
     """
     spark = arcs.sparkSession
     saved = checkpoint(arcs.withColumnRenamed("src", "node"), **metrics)
-    hubs = HotKeys(saved, ["node"], max(fan_out, 1))
+    hubs = HotKeys(saved, ["node"], fan_out=max(fan_out, 1))
     partitions = partitions_for(spark, saved.rows * fan_out)
     fixed = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}
     with settings(spark, fixed):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from placeweave.operators.edges import both_ways, vertices
 from placeweave.operators.joins import Lookup
-from placeweave.workspace import checkpoint, write_table
+from placeweave.workspace import Saved, checkpoint, write_table
 
 _JUMPS_PER_PASS = 5
 
@@ -26,7 +26,7 @@ def component_labels(edges: DataFrame) -> DataFrame:
     while remaining.rows:
         smaller = remaining.frame.groupBy(F.col("dst").alias("node"))
         merges.append(_roots(smaller.agg(F.min("src").alias("parent"))))
-        remaining = checkpoint(_collapse(remaining.frame, merges[-1]).distinct())
+        remaining = checkpoint(_collapse(remaining, merges[-1]).distinct())
     return follow_merges(nodes, merges).withColumnRenamed("root", "component")
 
 
@@ -51,7 +51,7 @@ def spanning_forest(edges: DataFrame) -> DataFrame:
             picks.groupBy("edge").agg(F.max("src").alias("node"), F.min("dst").alias("parent"))
         ).frame
         chosen.append(pointers.select("edge"))
-        merged = _collapse(remaining.frame, _roots(pointers.drop("edge")))
+        merged = _collapse(remaining, _roots(pointers.drop("edge")))
         remaining = checkpoint(merged.groupBy("src", "dst").agg(best))
     forest = reduce(DataFrame.union, chosen)
     return forest.selectExpr("edge.src", "edge.dst", "-edge.lightness AS weight")
@@ -70,8 +70,9 @@ def _roots(pointers: DataFrame) -> Lookup:
     """Make every ``parent`` a root, by pointer jumping. Roots have no row of their own."""
     parents = Lookup(pointers, "node")
     while True:
-        jumped = parents.frame
-        for _ in range(_JUMPS_PER_PASS):
+        jumped = parents.saved
+        # Further jumps are nearly free against a broadcast. Shuffled, each would be stored anyway.
+        for _ in range(_JUMPS_PER_PASS if parents.is_small else 1):
             jumped = parents.join(jumped, "parent", how="left", prefix="up_").selectExpr(
                 "node", "coalesce(up_parent, parent) AS parent", "up_parent IS NOT NULL AS moved"
             )
@@ -80,11 +81,11 @@ def _roots(pointers: DataFrame) -> Lookup:
             return parents
 
 
-def _collapse(edges: DataFrame, roots: Lookup) -> DataFrame:
+def _collapse(edges: Saved, roots: Lookup) -> DataFrame:
     ends = [F.coalesce(f"{end}_parent", end) for end in ("src", "dst")]
     moved = roots.join_ends(edges, "left")
     return (
         moved.withColumns({"src": F.least(*ends), "dst": F.greatest(*ends)})
         .where("src != dst")
-        .select(edges.columns)
+        .select(edges.frame.columns)
     )

@@ -1,6 +1,7 @@
 """Joins that stay balanced when a single key holds much of the data."""
 
-from collections.abc import Callable, Sequence
+import math
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,8 +13,6 @@ SHARD = "_shard"
 
 # A key is hot only above 1 / _MAX_HOT_KEYS of all rows, which bounds the list of hot keys.
 _MAX_HOT_KEYS = 100_000
-# A stream cannot be counted ahead, so each of its keys is split this many ways.
-_STREAM_SHARDS = 16
 _BYTES_PER_FIELD = 16
 
 
@@ -21,41 +20,51 @@ class HotKeys:
     """The keys of a table that have too many rows for one task, and how to split them.
 
     To join on such keys, :meth:`scatter` the table, :meth:`replicate` the other side and add
-    :attr:`columns` to the join keys. Without hot keys, all three change nothing. ``fan_out`` is
-    the number of partners that each row is expected to meet.
+    :attr:`columns` to the join keys. Without hot keys, all three change nothing. A table that is
+    joined in several places, like both ends of an edge, names each list of ``keys``, and one pass
+    counts them all. ``fan_out`` is the number of partners that each row is expected to meet.
     """
 
-    def __init__(self, table: Saved, keys: Sequence[str], fan_out: int = 1):
+    def __init__(self, table: Saved, *keys: Sequence[str], fan_out: int = 1):
         self._table = table.frame
-        self._key = F.struct(*keys)
+        self._keys = keys
         self._hot = None
         spark = table.frame.sparkSession
-        limit = max(rows_per_task(spark) // fan_out, table.rows // _MAX_HOT_KEYS, 1)
+        limit = max(rows_per_task(spark) // fan_out, table.rows * len(keys) // _MAX_HOT_KEYS, 1)
         if table.rows > limit:
-            sizes = table.frame.groupBy(self._key.alias("_key")).agg(
-                F.ceil(F.count("*") / limit).cast("int").alias("_shards")
-            )
-            hot = checkpoint(sizes.where("_shards > 1"))
+            uses = table.frame.select(F.explode(F.array(*map(_key, keys))).alias("_key"))
+            shards = F.ceil(F.count("*") / limit).cast("int").alias("_shards")
+            hot = checkpoint(uses.groupBy("_key").agg(shards).where("_shards > 1"))
             if hot.rows:
                 self._hot = F.broadcast(hot.frame)
+                # The table is stored, so a retried task gives its rows the same numbers again.
+                lot = F.hash(F.monotonically_increasing_id())
+                self._table = table.frame.withColumn("_lot", lot)
         self.columns = [] if self._hot is None else [SHARD]
 
     def scatter(self) -> DataFrame:
         """The table, with each hot key's rows dealt over its shards."""
-        if self._hot is None:
-            return self._table
-        # The table is stored, so a retried task gives its rows the same numbers again.
-        numbered = self._table.withColumn(SHARD, F.hash(F.monotonically_increasing_id()))
-        return self._sharded(numbered, lambda shards: F.pmod(SHARD, shards))
+        return self._sharded(self._table, self._keys[0], _own_shard).drop("_lot")
 
     def replicate(self, other: DataFrame) -> DataFrame:
         """``other``, with a copy of each hot key's rows for every shard."""
+        return self._sharded(other, self._keys[0], _each_shard)
+
+    def join(self, others: Sequence[DataFrame], how: str) -> DataFrame:
+        """The table joined to one of ``others`` on each of its lists of keys."""
+        rows = self._table
+        for keys, other in zip(self._keys, others, strict=True):
+            rows = self._sharded(rows, keys, _own_shard)
+            rows = rows.join(self._sharded(other, keys, _each_shard), [*keys, *self.columns], how)
+            rows = rows.drop(SHARD)
+        return rows.drop("_lot")
+
+    def _sharded(
+        self, rows: DataFrame, keys: Sequence[str], shard: Callable[[Column], Column]
+    ) -> DataFrame:
         if self._hot is None:
-            return other
-        return self._sharded(other, _each_shard)
-
-    def _sharded(self, rows: DataFrame, shard: Callable[[Column], Column]) -> DataFrame:
-        marked = rows.join(self._hot, self._key == F.col("_key"), "left")
+            return rows
+        marked = rows.join(self._hot, _key(keys) == F.col("_key"), "left")
         shards = F.coalesce("_shards", F.lit(1))
         return marked.withColumn(SHARD, shard(shards)).drop("_key", "_shards")
 
@@ -64,7 +73,8 @@ class Lookup:
     """A table with few rows per key, stored once and measured so that it can be joined safely.
 
     It is broadcast if its measured size allows. Otherwise the join is shuffled, with the other
-    side's hot keys split over several tasks.
+    side's hot keys split over several tasks. That side is stored first, unless it comes as a
+    :class:`Saved` table.
     """
 
     def __init__(
@@ -74,39 +84,71 @@ class Lookup:
         save: Callable[..., Saved] = checkpoint,
         **metrics: Column,
     ):
-        saved = save(table, bytes=F.sum(_row_bytes(table.schema)), **metrics)
-        self.frame = saved.frame
-        self.rows = saved.rows
-        self.metrics = saved.metrics
-        self.is_small = (saved.metrics["bytes"] or 0) <= broadcast_bytes(table.sparkSession)
+        self.saved = save(table, bytes=F.sum(_row_bytes(table.schema)), **metrics)
+        self.frame = self.saved.frame
+        self.rows = self.saved.rows
+        self.metrics = self.saved.metrics
+        self.is_small = (self.metrics["bytes"] or 0) <= broadcast_bytes(table.sparkSession)
         self._keys = keys
 
     def join(
-        self, rows: DataFrame, *on: str, how: str = "inner", prefix: str = "", skewed: bool = True
+        self,
+        rows: DataFrame | Saved,
+        *on: str,
+        how: str = "inner",
+        prefix: str = "",
+        skewed: bool = True,
     ) -> DataFrame:
         """``rows`` joined to this table, whose other columns get ``prefix``.
 
         ``on`` names the key columns of ``rows`` where they differ from this table's. Where ``rows``
         cannot have hot keys, ``skewed=False`` saves storing and counting them.
         """
-        on = list(on or self._keys)
-        renamed = dict(zip(self._keys, on, strict=True))
-        table = self.frame.toDF(*(renamed.get(name, prefix + name) for name in self.frame.columns))
-        if self.is_small:
-            return rows.join(F.broadcast(table), on, how)
-        if not skewed:
-            return rows.join(table, on, how)
-        if rows.isStreaming:
-            rows = rows.withColumn(SHARD, F.pmod(F.hash(*rows.columns), F.lit(_STREAM_SHARDS)))
-            table = table.withColumn(SHARD, _each_shard(F.lit(_STREAM_SHARDS)))
-            return rows.join(table, [*on, SHARD], how).drop(SHARD)
-        hot = HotKeys(checkpoint(rows), on)
-        return hot.scatter().join(hot.replicate(table), on + hot.columns, how).drop(SHARD)
-
-    def join_ends(self, edges: DataFrame, how: str = "inner") -> DataFrame:
+        return self._join(rows, {prefix: list(on or self._keys)}, how, skewed)
+
+    def join_ends(self, edges: DataFrame | Saved, how: str = "inner") -> DataFrame:
         """``edges`` joined to this table at both ends, with prefixes ``src_`` and ``dst_``."""
-        at_dst = self.join(edges, "dst", how=how, prefix="dst_")
-        return self.join(at_dst, "src", how=how, prefix="src_")
+        return self._join(edges, {"dst_": ["dst"], "src_": ["src"]}, how, skewed=True)
+
+    def _join(
+        self, rows: DataFrame | Saved, places: Mapping[str, list[str]], how: str, skewed: bool
+    ) -> DataFrame:
+        tables = [self._renamed(on, prefix) for prefix, on in places.items()]
+        joined = rows.frame if isinstance(rows, Saved) else rows
+        if skewed and not self.is_small and not joined.isStreaming:
+            stored = rows if isinstance(rows, Saved) else checkpoint(rows)
+            return HotKeys(stored, *places.values()).join(tables, how)
+        for on, table in zip(places.values(), tables, strict=True):
+            if self.is_small:
+                joined = joined.join(F.broadcast(table), on, how)
+            elif skewed:
+                joined = _join_stream(joined, table, on, how)
+            else:
+                joined = joined.join(table, on, how)
+        return joined
+
+    def _renamed(self, on: Sequence[str], prefix: str) -> DataFrame:
+        keys = dict(zip(self._keys, on, strict=True))
+        return self.frame.toDF(*(keys.get(name, prefix + name) for name in self.frame.columns))
+
+
+def _join_stream(rows: DataFrame, table: DataFrame, on: list[str], how: str) -> DataFrame:
+    """A stream cannot be counted ahead, so every key is split, the more the larger the cluster.
+
+    Each split copies the table once more and shortens the task of a hot key; the square root of
+    the number of cores balances the two.
+    """
+    shards = F.lit(4 * math.isqrt(table.sparkSession.sparkContext.defaultParallelism))
+    rows = rows.withColumn(SHARD, F.pmod(F.hash(*rows.columns), shards))
+    return rows.join(table.withColumn(SHARD, _each_shard(shards)), [*on, SHARD], how).drop(SHARD)
+
+
+def _key(columns: Sequence[str]) -> Column:
+    return F.struct(*(F.col(name).alias(f"part{index}") for index, name in enumerate(columns)))
+
+
+def _own_shard(shards: Column) -> Column:
+    return F.pmod("_lot", shards)
 
 
 def _each_shard(shards: Column) -> Column:
