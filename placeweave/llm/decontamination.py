@@ -22,6 +22,7 @@ from xxhash import xxh3_64_intdigest
 
 from placeweave.functions.columns import named
 from placeweave.llm.support import (
+    MULTIPLIER,
     decoded,
     digest,
     keyed_rows,
@@ -35,8 +36,6 @@ from placeweave.operators.joins import Lookup
 from placeweave.workspace import broadcast_bytes
 
 _WORD = re.compile(r"\w+")
-# Any odd multiplier with well-mixed bits does; this one is 2^64 over the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # A seed's top bits choose a word of the filter, and six bits at each of these shifts a bit in it.
 _BIT_SHIFTS = (8, 14, 20)
 
@@ -163,7 +162,7 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     for offset, used in enumerate(mask):
         if used == "1":
             seeds += words[offset : offset + len(seeds)]
-            seeds *= _MULTIPLIER
+            seeds *= MULTIPLIER
     return seeds
 
 

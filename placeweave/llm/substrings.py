@@ -22,10 +22,7 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from placeweave.functions.columns import named
 from placeweave.llm.count_min import estimated_repeated
-from placeweave.llm.support import keyed_texts, lists, lookup, pieces, store
-
-# Any odd multiplier with well-mixed bits does; this one is 2^64 over the golden ratio.
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+from placeweave.llm.support import MULTIPLIER, keyed_texts, lists, lookup, pieces, store
 
 
 def remove_repeated_passages(
@@ -92,7 +89,7 @@ def _anchors(words: list[bytes], window: int) -> np.ndarray:
     stretch = 1
     while 4 * stretch <= window:
         left = hashes[:-stretch]
-        hashes = (left ^ left >> 29) * _MULTIPLIER + hashes[stretch:]
+        hashes = (left ^ left >> 29) * MULTIPLIER + hashes[stretch:]
         stretch *= 2
     compared, wanted = 1, window - stretch + 1
     while step := min(compared, wanted - compared):

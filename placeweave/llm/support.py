@@ -14,6 +14,9 @@ from placeweave.workspace import Saved, settings, write_table
 # A job's shuffle files are of no further use once its result is in the shared folder.
 RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": True}
 
+# For hashing in NumPy any odd number with well-mixed bits does; this is 2^64 over the golden ratio.
+MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+
 _PIECE_BYTES = 2 << 20
 
 
