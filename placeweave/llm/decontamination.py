@@ -18,7 +18,6 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
 from placeweave.functions.columns import named
 from placeweave.llm.support import (
@@ -31,6 +30,7 @@ from placeweave.llm.support import (
     pieces,
     store,
     utf8,
+    word_hashes,
 )
 from placeweave.operators.joins import Lookup
 from placeweave.workspace import broadcast_bytes
@@ -153,8 +153,7 @@ def _may_be_listed(seeds: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def _words(text: str) -> np.ndarray:
-    words = _WORD.findall(text.casefold())
-    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+    return word_hashes(" ".join(_WORD.findall(text.casefold())).encode().split())
 
 
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh64_digest
 
 from placeweave.functions.columns import named
 from placeweave.graph.components import component_labels
@@ -172,9 +172,9 @@ def _narrowed(entries: DataFrame, max_distance: int) -> DataFrame:
 def _simhash(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
-    hashes = map(xxh64_intdigest, map(b" ".join, shingles), repeat(_HASH_SEED))
+    hashes = map(xxh64_digest, map(b" ".join, shingles), repeat(_HASH_SEED))
     votes = np.zeros(_BITS, np.int64)
     for some in batched(hashes, _SHINGLES_AT_ONCE):
-        bits = np.unpackbits(np.array(some, ">u8").view(np.uint8)).reshape(-1, _BITS)
+        bits = np.unpackbits(np.frombuffer(b"".join(some), np.uint8)).reshape(-1, _BITS)
         votes += 2 * bits.sum(axis=0, dtype=np.uint16).astype(np.int64) - len(some)
     return int.from_bytes(np.packbits(votes > 0).tobytes(), signed=True)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_digest
 
 from placeweave.functions.columns import named, once
 from placeweave.operators.joins import Lookup
@@ -72,6 +73,11 @@ def decoded(texts: pa.Array) -> Iterator[str]:
     return (text.as_py().decode(errors="replace") for text in texts)
 
 
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word."""
+    return np.frombuffer(b"".join(map(xxh3_64_digest, words)), "<u8")
+
+
 def lists(values: np.ndarray, lengths: Iterable[int]) -> pa.ListArray:
     """An Arrow column whose rows are consecutive stretches of ``values``."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
