@@ -54,6 +54,10 @@ _ARGUMENTS = {
     "--max-hops": {"type": int, "default": MAX_HOPS, "help": "give up beyond this distance"},
     "--state-dir": {"help": "keep each iteration here, so that a stopped search can go on"},
     "--bins": {"type": int, "help": "number of bins; chosen from the data by default"},
+    "--multiline": {
+        "action": "store_true",
+        "help": "allow line breaks in quoted CSV fields; each file is then read by one task",
+    },
     "--every": {"help": "keep running, with a batch every interval such as '1 minute'"},
     "--mode": {
         "choices": ["local", "cluster"],
@@ -93,18 +97,19 @@ def archives(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def layers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the node, edge and boundary layers of a map, and show its labelled places."""
-    nodes = maps.run_map_job(spark, args.edges, args.cities, args.boundaries, args.out).nodes
+    paths = (args.edges, args.cities, args.boundaries, args.out)
+    nodes = maps.run_map_job(spark, *paths, args.multiline).nodes
     return nodes.where("labelled").orderBy(nodes.degree.desc(), "node")
 
 
 def summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the box-plot figures of an edge file's strengths and weights."""
-    return maps.run_summary_job(spark, args.edges).orderBy("measure")
+    return maps.run_summary_job(spark, args.edges, args.multiline).orderBy("measure")
 
 
 def histogram(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the histogram of an edge file's strengths."""
-    return maps.run_histogram_job(spark, args.edges, args.bins).orderBy("bin")
+    return maps.run_histogram_job(spark, args.edges, args.bins, args.multiline).orderBy("bin")
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -135,9 +140,9 @@ _COMMANDS = {
     separation: f"cities crawl start target out --needle --direction {_SEARCH_OPTIONS}",
     search: f"adjacency start target {_SEARCH_OPTIONS}",
     archives: "cities crawl out --needle",
-    layers: "edges cities boundaries out",
-    summary: "edges",
-    histogram: "edges --bins",
+    layers: "edges cities boundaries out --multiline",
+    summary: "edges --multiline",
+    histogram: "edges --bins --multiline",
     ingest: "crawl out --needle",
     watch: "cities crawl out --needle --every",
     query: "name tables --save",

@@ -6,15 +6,20 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from placeweave.functions.columns import named
 from placeweave.graph.arcs import Arcs, defer, laid_out, settle
-from placeweave.graph.distances import number_sources, reach_levels
+from placeweave.graph.distances import reach_levels
 from placeweave.operators.edges import both_ways, vertices
+from placeweave.operators.ordering import numbered
 from placeweave.workspace import Saved, checkpoint
 
 # Searches can share a row, each with its own columns. That divides the rows to be joined but
 # multiplies the fixed cost of a task, and the two balance at about this many rows per core.
 _BREAK_EVEN_ROWS = 200_000
 _MAX_SEARCHES_PER_ROW = 16
+# The pivots from which the error is first measured, and the factor on top of those it calls for.
+_FIRST_PIVOTS = 64
+_PIVOT_MARGIN = 1.3
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -52,27 +57,49 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -
     return ranks.select("node", (F.col("walked") / max(totals.rows, 1)).alias("score"))
 
 
-def betweenness(edges: DataFrame, n_pivots: int | None = None) -> DataFrame:
+def betweenness(edges: DataFrame, error: float = 0.0, leaders: int = 50) -> DataFrame:
     """Per ``node``, its summed share of the shortest paths between unordered pairs of others.
 
-    Exact by default (Brandes, 2001), at the cost of one search per vertex. With ``n_pivots``, only
-    a repeatable random choice of vertices is searched from, which gives an unbiased estimate.
+    Exact by default (Brandes, 2001), at the cost of one search per vertex. Given an ``error``,
+    vertices are searched from in a repeatable random order, until the median relative standard
+    error of the ``leaders`` highest scores is at most that. The error is measured from how much the
+    pivots' credits differ, so a graph gets as many pivots as its shape needs.
     """
     links = checkpoint(edges.select("src", "dst"))
-    nodes = checkpoint(vertices(links.frame))
-    chosen, searches = nodes.frame, nodes.rows
-    if n_pivots is not None and n_pivots < searches:
-        chosen, searches = chosen.orderBy(F.xxhash64("node"), "node").limit(n_pivots), n_pivots
-    per_core = 2 * links.rows * searches // edges.sparkSession.sparkContext.defaultParallelism
+    nodes = checkpoint(numbered(vertices(links.frame), [F.xxhash64("node"), "node"], "turn"))
+    totals = nodes.frame.selectExpr("node", "0D AS credit", "0D AS square")
+    done, wanted = 0, min(_FIRST_PIVOTS, nodes.rows) if error else nodes.rows
+    while done < wanted:
+        pivots = nodes.frame.where(F.col("turn").between(done + 1, wanted))
+        credits = _search_and_credit(links, pivots, done + 1, wanted - done)
+        sums = named(credit=F.sum("credit"), square=F.sum("square"))
+        totals = reduce(DataFrame.union, credits, totals).groupBy("node").agg(*sums)
+        totals, done = checkpoint(totals).frame, wanted
+        if done < nodes.rows:
+            wanted = _pivots_needed(totals, done, nodes.rows, error, leaders)
+    score = F.col("credit") * (nodes.rows / max(done, 1))
+    return totals.select("node", score.alias("betweenness"))
+
+
+def _pivots_needed(totals: DataFrame, done: int, n_nodes: int, error: float, leaders: int) -> int:
+    """The sample size, without replacement, at which the spread seen so far meets the error."""
+    top = totals.where("credit > 0").orderBy(F.desc("credit"), "node").limit(leaders)
+    variance = top.agg(F.median(done * F.col("square") / F.col("credit") ** 2 - 1)).first()[0] or 0
+    needed = variance / (error**2 + variance / n_nodes)
+    return done if needed <= done else min(math.ceil(_PIVOT_MARGIN * needed), n_nodes)
+
+
+def _search_and_credit(links: Saved, pivots: DataFrame, first: int, count: int) -> list[DataFrame]:
+    """The credits from ``count`` pivots, whose ``turn`` numbers start at ``first``."""
+    per_core = 2 * links.rows * count // pivots.sparkSession.sparkContext.defaultParallelism
     width = min(math.isqrt(per_core // _BREAK_EVEN_ROWS) + 1, _MAX_SEARCHES_PER_ROW)
     counters = [f"paths{index}" for index in range(width)]
-    pivots = number_sources(chosen, width)
-    with laid_out(both_ways(links.frame), math.ceil(searches / width)) as arcs:
-        bands = reach_levels(arcs, pivots.frame, two_way=True, counters=counters)
-        credits = _credits(arcs, bands, counters)
-    everyone = reduce(DataFrame.union, credits, nodes.frame.selectExpr("node", "0D AS credit"))
-    score = F.sum("credit") * (nodes.rows / max(pivots.rows, 1))
-    return everyone.groupBy("node").agg(score.alias("betweenness"))
+    sources = pivots.selectExpr(
+        "node", f"(turn - {first}) DIV {width} block", f"1L << int((turn - {first}) % {width}) bit"
+    )
+    with laid_out(both_ways(links.frame), math.ceil(count / width)) as arcs:
+        bands = reach_levels(arcs, sources, two_way=True, counters=counters)
+        return _credits(arcs, bands, counters)
 
 
 def _credits(arcs: Arcs, bands: list[Saved], counters: list[str]) -> list[DataFrame]:
@@ -86,8 +113,12 @@ def _credits(arcs: Arcs, bands: list[Saved], counters: list[str]) -> list[DataFr
     searches = list(zip(counters, flows))
     resting = ["node", "block", "hops", *counters, *(f"0D AS {flow}" for flow in flows)]
     returning = ["dst", "block", "0", *["0D"] * len(counters), *flows]
-    through = " + ".join(f"sum({paths}) * sum({flow})" for paths, flow in searches)
-    merged = [F.expr("max(hops) AS hops"), F.expr(f"max(hops) * ({through}) AS credit")]
+    shares = [f"max(hops) * sum({paths}) * sum({flow})" for paths, flow in searches]
+    merged = named(
+        hops=F.max("hops"),
+        credit=F.expr(" + ".join(shares)),
+        square=F.expr(" + ".join(f"pow({share}, 2)" for share in shares)),
+    )
     for paths, flow in searches:
         onward = f"sum({flow}) + 1 / (max(hops) * sum({paths}))"
         merged.append(F.expr(f"if(sum({paths}) > 0, {onward}, 0D) AS {flow}"))
@@ -103,6 +134,6 @@ def _credits(arcs: Arcs, bands: list[Saved], counters: list[str]) -> list[DataFr
             levels.append(beyond)
         if levels:
             stored = checkpoint(reduce(DataFrame.union, levels)).frame
-            credits.append(stored.select("node", "credit"))
+            credits.append(stored.select("node", "credit", "square"))
             beyond = stored.where(f"hops = {nearest}")
     return credits

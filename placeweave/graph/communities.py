@@ -1,28 +1,28 @@
 """Communities by modularity, and how they change from one export to the next."""
 
+import math
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.graph.arcs import laid_out, settle
+from placeweave.graph.arcs import STEPS_PER_CHECKPOINT, laid_out, settle
 from placeweave.graph.components import follow_merges
 from placeweave.operators.edges import both_ways
 from placeweave.operators.joins import Lookup
 from placeweave.operators.ordering import numbered
 from placeweave.workspace import checkpoint, rows_per_task, write_table
 
-# Single vertices get more turns than whole communities, because merging cannot undo their mistakes.
-_LONG_TURNS = 8
-_SHORT_TURNS = 4
-_MAX_ATTEMPTS = 24
 # Below this modularity the structure is faint enough for many early moves to have been wrong.
 _CLEAR_MODULARITY = 0.6
+# Moves whose gains don't fall below this share of those before are only swapping places.
+_SETTLING = 0.8
 
 # In a turn, a vertex weighs up its own community and those of its neighbours. Its strength is the
 # weight of its edges, and a community's mass is the strength of its members.
 _OPTION = ("community", "mass", "turn")
-_STAYING = ("node", "strength", *_OPTION, "0D AS weight", "1D AS scale", "true AS own")
+_STAYING = ("node", "strength", *_OPTION, "0D AS weight", "scale", "true AS own")
 _MOVING = ("dst", "dst_strength", *_OPTION, "weight", "scale", "false")
 _TIE_TO_COMMUNITY = (
     "sum(weight) AS weight",
@@ -33,10 +33,13 @@ _TIE_TO_COMMUNITY = (
     "bool_or(own) AS own",
 )
 _GAIN = "weight - strength * (mass - if(own, strength, 0)) / scale"
+_MERGE_GAIN = "2 * (weight - src_strength * dst_strength / scale)"
 _CHOICE = (
     f"max_by(community, ({_GAIN}, own, xxhash64(community), community)) AS community",
     "max(strength) AS strength",
+    "max(scale) AS scale",
     "max(turn) + 1 AS turn",
+    f"2 * (max({_GAIN}) - max({_GAIN}) FILTER (WHERE own)) / max(scale) AS gain",
 )
 
 
@@ -47,28 +50,29 @@ class _Level:
     """
 
     def __init__(self, edges: DataFrame):
-        self.edges = checkpoint(edges).frame
-        ends = both_ways(self.edges).groupBy(F.col("src").alias("node"))
-        self.nodes = Lookup(ends.agg(F.sum("weight").alias("strength")), "node")
+        self.edges = checkpoint(edges)
+        ends = both_ways(self.edges.frame).groupBy(F.col("src").alias("node"))
+        figures = F.sum("weight").alias("strength"), F.max("scale").alias("scale")
+        self.nodes = Lookup(ends.agg(*figures), "node")
         by_chance = "weight * (src_strength + dst_strength) / scale"
-        merge_gain = "2 * (weight - src_strength * dst_strength / scale)"
         links = checkpoint(
             self.nodes.join_ends(self.edges),
             modularity=F.expr(f"sum((if(src = dst, 2 * weight, 0) - {by_chance}) / scale)"),
-            headroom=F.expr(f"sum(if(src = dst, 0, greatest({merge_gain}, 0)) / scale)"),
+            headroom=F.expr(f"sum(if(src = dst, 0, greatest({_MERGE_GAIN}, 0)) / scale)"),
         )
         self._links = links.frame.where("src != dst")
         self.modularity = links.metrics["modularity"] or 0.0
         # No merging of vertices can add more modularity than all profitable pairs together.
         self.headroom = links.metrics["headroom"] or 0.0
 
-    def regroup(self, attempt: int, turns: int, merges: Sequence[Lookup] = ()) -> Lookup:
+    def regroup(self, attempt: int, min_gain: float, merges: Sequence[Lookup] = ()) -> Lookup:
         """Let vertices move to their best neighbouring community, then give each its ``parent``.
 
         They start alone, or where ``merges`` puts them. In each turn a repeatable random half of
-        them may move. If all did, neighbours would swap places for ever.
+        them may move. If all did, neighbours would swap places for ever. Turns go on while the
+        moves of one are worth ``min_gain``.
         """
-        turn = F.lit(attempt * _LONG_TURNS).alias("turn")
+        turn = F.lit(attempt << 32).cast("long").alias("turn")
         placed = follow_merges(self.nodes.frame, merges).withColumnRenamed("root", "community")
         forward = self._links.select("src", "dst", "dst_strength", "weight", "scale")
         backward = self._links.select("dst", "src", "src_strength", "weight", "scale")
@@ -80,8 +84,23 @@ class _Level:
                 ties = options.groupBy("node", "community").agg(*map(F.expr, _TIE_TO_COMMUNITY))
                 return self._with_mass(ties.groupBy("node").agg(*map(F.expr, _CHOICE)))
 
-            final = settle(self._with_mass(placed.select("*", turn)), step, "true", turns)
-        return Lookup(final.selectExpr("node", "community AS parent"), "node", save=write_table)
+            state, before = self._with_mass(placed.select("*", turn)), math.inf
+            while True:
+                state = settle(state, step, "true", STEPS_PER_CHECKPOINT)
+                gain = state.agg(F.sum("gain")).first()[0]
+                if not min_gain < gain < _SETTLING * before:
+                    break
+                before = gain
+        return Lookup(state.selectExpr("node", "community AS parent"), "node", save=write_table)
+
+    def best_pairs(self) -> Lookup:
+        """Join vertices that are each other's best partner, which gains if any merging can."""
+        pairs = self._links.selectExpr("src", "dst", f"struct({_MERGE_GAIN} gain, src, dst) pair")
+        picks = both_ways(pairs.where("pair.gain > 0")).groupBy("src").agg(F.expr("max(pair) pair"))
+        mutual = picks.groupBy("pair").count().where("count = 2")
+        moved = Lookup(mutual.selectExpr("pair.dst AS node", "pair.src AS parent"), "node")
+        placed = follow_merges(self.nodes.frame.select("node"), [moved])
+        return Lookup(placed.toDF("node", "parent"), "node", save=write_table)
 
     def merged(self, parents: Lookup) -> "_Level":
         """The next level, in which every vertex is replaced by its parent."""
@@ -178,18 +197,24 @@ def _by_layer(edges: DataFrame, min_gain: float) -> DataFrame:
 
 
 def _optimise(graph: _Level, min_gain: float, clear: float) -> list[Lookup]:
-    """The successive tables ``(node, parent)`` that lead from the vertices to their communities."""
+    """The successive tables ``(node, parent)`` that lead from the vertices to their communities.
+
+    Every attempt either raises the measured modularity or is the last.
+    """
     level, merges = graph, []
-    for attempt in range(_MAX_ATTEMPTS):
+    turn_gain = min_gain / STEPS_PER_CHECKPOINT
+    for attempt in count():
         if level.headroom > min_gain:
-            parents = level.regroup(attempt, _SHORT_TURNS if merges else _LONG_TURNS)
+            parents = level.regroup(attempt, turn_gain)
             coarser = level.merged(parents)
-            if coarser.modularity > level.modularity:
-                level, merges = coarser, [*merges, parents]
+            if coarser.modularity <= level.modularity:
+                parents = level.best_pairs()
+                coarser = level.merged(parents)
+            level, merges = coarser, [*merges, parents]
         elif merges and level.modularity < clear:
-            parents = graph.regroup(attempt, _LONG_TURNS, merges)
+            parents = graph.regroup(attempt, turn_gain, merges)
             refined = graph.merged(parents)
-            if refined.modularity < level.modularity + min_gain:
+            if refined.modularity <= level.modularity + min_gain:
                 break
             level, merges = refined, [parents]
         else:

@@ -1,5 +1,7 @@
 """Distance estimates for graphs too large to search once per request."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from placeweave.operators.ordering import top_per_group
 from placeweave.workspace import Saved, checkpoint, write_table
 
 _HUB_LANDMARKS = 16
-# How far each pass searches. Most requests are settled long before the graph's chains run out.
-_PASS_DEPTHS = (8, None, None, None)
+# How far the first pass searches. Most requests are settled long before a graph's chains run out.
+_FIRST_DEPTH = 8
+# A pass's state has a row per vertex and block, so more landmarks take further passes instead.
+_MAX_BLOCKS_PER_PASS = 32
 
 
 def estimate_hops(
@@ -23,8 +27,9 @@ def estimate_hops(
 
     The bound is the shortest way through a landmark (Potamias et al., 2009). Each component gets
     64 of them in one search: its hubs, and the vertices that are asked about most. Landmarks give
-    lower bounds too, and up to three more passes add new ones until ``proven_share`` of the
-    connected requests are known to be at most ``slack`` too high.
+    lower bounds too. Ever wider passes add new ones until every connected request has a bound and
+    ``proven_share`` of them are known to be at most ``slack`` too high. That point always comes,
+    because a request is settled exactly once one of its ends is a landmark.
     """
     edges = checkpoint(edges.select("src", "dst")).frame
     components = Lookup(component_labels(edges), "node")
@@ -37,24 +42,36 @@ def estimate_hops(
     )
     allowed_loose = (1 - proven_share) * (bounds.metrics["total"] or 0)
     loose = F.expr(f"(at_most - at_least <= {slack}) IS NOT TRUE")
-    with laid_out(both_ways(edges)) as arcs:
-        for max_hops in _PASS_DEPTHS:
-            landmarks = _landmarks(arcs, components, bounds.frame.where(loose))
-            bounds = write_table(
-                _tighten(bounds.frame, reach_levels(arcs, landmarks, max_hops, two_way=True)),
-                loose=F.zeroifnull(F.sum(F.when(loose, F.col("n_requests")))),
-                unbounded=F.count_if(F.col("at_most").isNull()),
-            )
-            if bounds.metrics["loose"] <= allowed_loose and not bounds.metrics["unbounded"]:
-                break
+    n_blocks, max_hops, pressing = 1, _FIRST_DEPTH, loose
+    while True:
+        with laid_out(both_ways(edges), n_blocks) as arcs:
+            landmarks = _landmarks(arcs, components, bounds.frame.where(pressing), n_blocks)
+            levels = reach_levels(arcs, landmarks, max_hops, two_way=True)
+        bounds = write_table(
+            _tighten(bounds.frame.where(loose), levels, n_blocks).union(bounds.frame.where(~loose)),
+            loose=F.zeroifnull(F.sum(F.when(loose, F.col("n_requests")))),
+            unbounded=F.count_if(F.col("at_most").isNull()),
+        )
+        excess = bounds.metrics["loose"] - allowed_loose
+        shortfall = max(excess, bounds.metrics["unbounded"])
+        if shortfall <= 0:
+            break
+        enough = math.ceil((shortfall + _HUB_LANDMARKS) / SOURCES_PER_BLOCK)
+        n_blocks, max_hops = min(4 * n_blocks, enough, _MAX_BLOCKS_PER_PASS), None
+        pressing = loose if excess > 0 else F.col("at_most").isNull()
     answers = Lookup(bounds.frame.selectExpr("src", "dst", "at_most AS est_hops"), "src", "dst")
     return answers.join(requests, "start", "target", how="left").select(
         *requests.columns, F.col("est_hops").isNotNull().alias("connected"), "est_hops"
     )
 
 
-def _landmarks(arcs: Arcs, components: Lookup, open_requests: DataFrame) -> DataFrame:
-    ends = open_requests.select(F.explode(F.array("src", "dst")).alias("node"), "n_requests")
+def _landmarks(arcs: Arcs, components: Lookup, open_requests: DataFrame, n_blocks: int) -> DataFrame:
+    # Either end settles a request, so each asks only for the one that more requests share.
+    both = open_requests.select(F.explode(F.array("src", "dst")).alias("node"), "n_requests")
+    demand = Lookup(both.groupBy("node").agg(F.sum("n_requests").alias("demand")), "node")
+    ends = demand.join_ends(open_requests).selectExpr(
+        "if(src_demand >= dst_demand, src, dst) AS node", "n_requests"
+    )
     candidates = components.join(
         arcs.frame.selectExpr("node", "1 AS degree", "0 AS n_requests")
         .unionByName(ends.withColumn("degree", F.lit(0)))
@@ -64,14 +81,15 @@ def _landmarks(arcs: Arcs, components: Lookup, open_requests: DataFrame) -> Data
     by_size = [F.desc("degree"), F.xxhash64("node")]
     hubs = top_per_group(candidates, "component", by_size, _HUB_LANDMARKS)
     by_demand = [F.desc("n_requests"), *by_size]
-    popular = top_per_group(candidates, "component", by_demand, SOURCES_PER_BLOCK - _HUB_LANDMARKS)
+    n_popular = n_blocks * SOURCES_PER_BLOCK - _HUB_LANDMARKS
+    popular = top_per_group(candidates.where("n_requests > 0"), "component", by_demand, n_popular)
     slots = hubs.union(popular.withColumn("rank", F.col("rank") + _HUB_LANDMARKS))
-    return slots.groupBy("node", F.lit(0).alias("block")).agg(
-        F.expr("bit_or(1L << (rank - 1)) AS bit")
+    return slots.groupBy("node", F.expr(f"int((rank - 1) DIV {SOURCES_PER_BLOCK}) AS block")).agg(
+        F.expr(f"bit_or(1L << (rank - 1) % {SOURCES_PER_BLOCK}) AS bit")
     )
 
 
-def _tighten(bounds: DataFrame, levels: list[Saved]) -> DataFrame:
+def _tighten(bounds: DataFrame, levels: list[Saved], n_blocks: int) -> DataFrame:
     def through_shared(near: Column) -> Column:
         shared = F.filter("dst_levels", lambda far: far.mask.bitwiseAND(near.mask) != 0)
         return F.transform(
@@ -81,16 +99,19 @@ def _tighten(bounds: DataFrame, levels: list[Saved]) -> DataFrame:
             ),
         )
 
-    lists = Lookup(level_lists(levels).drop("block"), "node")
+    def in_block(node: str) -> Column:
+        return F.struct(F.col(node).alias("node"), "block").alias(node)
+
+    lists = Lookup(level_lists(levels).select(in_block("node"), "levels"), "node")
+    per_block = bounds.withColumn("block", F.explode(F.lit(list(range(n_blocks)))))
+    per_block = per_block.withColumns({end: in_block(end) for end in ("src", "dst")})
     ways = F.flatten(F.transform("src_levels", through_shared))
     return (
-        lists.join_ends(bounds, "left")
+        lists.join_ends(per_block, "left")
         .withColumn("ways", ways)
-        .select(
-            "src",
-            "dst",
-            "n_requests",
-            F.greatest("at_least", F.array_max("ways.low")).alias("at_least"),
-            F.least("at_most", F.array_min("ways.high")).alias("at_most"),
+        .groupBy(F.col("src.node").alias("src"), F.col("dst.node").alias("dst"), "n_requests")
+        .agg(
+            F.max(F.greatest("at_least", F.array_max("ways.low"))).alias("at_least"),
+            F.min(F.least("at_most", F.array_min("ways.high"))).alias("at_most"),
         )
     )

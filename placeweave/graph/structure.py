@@ -9,6 +9,9 @@ from placeweave.operators.joins import Lookup
 from placeweave.operators.ordering import numbered, top_per_group
 from placeweave.workspace import checkpoint
 
+# Where a vertex stood before it first told its neighbours anything.
+_UNANNOUNCED = 1 << 62
+
 
 def triangle_clustering(edges: DataFrame) -> DataFrame:
     """Per vertex: its ``degree``, its ``triangles`` and its local ``clustering`` coefficient.
@@ -39,32 +42,37 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     """Per vertex: its ``degree``, and the largest k for which it belongs to the k-core.
 
     Each vertex starts at its degree and falls to the largest k such that k of its neighbours
-    stand at k or above, until none falls (Montresor et al., 2013). Neighbours are counted by
-    value before they are shuffled, so a hub gets one row per distinct value.
+    stand at k or above, until none falls (Montresor et al., 2013). A vertex keeps a tally of where
+    its neighbours stand, so only one that fell sends anything, and only its neighbours reckon
+    again. The news is counted by value before it is shuffled, so a hub gets one row per value.
     """
-    at_least = F.sum("n").over(Window.partitionBy("node").orderBy(F.desc("core")))
-    lowered = "max(least(core, at_least))"
-    merged = (
-        "max(degree) AS degree",
-        f"{lowered} AS core",
-        f"{lowered} < max(if(degree > 0, core, 0)) AS active",
-    )
+    # From the highest value down, with a value's departures before its arrivals.
+    highest_k = """aggregate(
+        sort_array(tally), named_struct('n', 0L, 'k', 0L),
+        (above, at) -> named_struct(
+            'n', above.n + at.n, 'k', greatest(above.k, least(-at.depth, above.n + at.n)))).k"""
     with laid_out(both_ways(edges.select("src", "dst"))) as arcs:
 
         def step(state: DataFrame) -> DataFrame:
-            offers = arcs.send(state).selectExpr("dst", "core", "0", "1")
-            return (
-                state.selectExpr("node", "core", "degree", "0 AS n")
-                .union(offers)
-                .groupBy("node", "core")
-                .agg(F.expr("max(degree) AS degree"), F.expr("sum(n) AS n"))
-                .withColumn("at_least", at_least)
+            news = (
+                arcs.send(state.where("core < was").select("node", "core", "was"))
+                .selectExpr("dst AS node", "stack(2, -core, 1, -was, -1) AS (depth, n)")
+                .where(f"depth > -{_UNANNOUNCED}")
+                .groupBy("node", "depth")
+                .agg(F.sum("n").alias("n"))
                 .groupBy("node")
-                .agg(*map(F.expr, merged))
+                .agg(F.collect_list(F.struct("depth", "n")).alias("news"))
+            )
+            told = state.join(news.hint("shuffle_hash"), "node", "left")
+            told = told.withColumn("tally", F.coalesce(F.concat("tally", "news"), "tally", "news"))
+            return told.selectExpr(
+                "node", "degree", "tally", f"if(news IS NULL, core, {highest_k}) core", "core was"
             )
 
         start = arcs.frame.groupBy("node").agg(F.count("*").alias("degree"))
-        cores = settle(start.withColumn("core", F.col("degree")), step, "active")
+        tally = "cast(NULL AS array<struct<depth: long, n: long>>) AS tally"
+        start = start.selectExpr("*", tally, "degree AS core", f"{_UNANNOUNCED} AS was")
+        cores = settle(start, step, "core < was")
     return cores.select("node", "degree", F.col("core").cast("int"))
 
 

@@ -39,7 +39,8 @@ def run_separation_job(
     ``degrees_of_separation``. The crawl is read once. Both exports replace earlier ones.
     """
     dictionary = Dictionary(read_entity_names(spark, names_path))
-    pages = blank_unkept(read_wet(spark, crawl_path, repair=False), needle)
+    records = read_wet(spark, crawl_path, repair=False)
+    pages = blank_unkept(records, needle)
     sets = checkpoint(
         page_entities(pages, dictionary, keep_empty=True, n_records=record_count()),
         n_records=F.sum("n_records"),
@@ -47,7 +48,7 @@ def run_separation_job(
     )
     n_edges = export_graph(cooccurrence_edges(sets.frame), out_dir, direction)
     # Cutting an empty text leaves one empty piece, which the reader never sees.
-    n_records = (sets.metrics["n_records"] or 0) + empty_files(spark, crawl_path).count()
+    n_records = (sets.metrics["n_records"] or 0) + len(empty_files(records))
     counts = {"n_records": n_records, "n_kept": sets.metrics["n_kept"] or 0, "n_edges": n_edges}
     answer = run_search_job(spark, f"{out_dir}/{ADJACENCY}", start, target, **search_options)
     return answer.select(
@@ -78,7 +79,8 @@ def run_archive_job(
     crawl yields both.
     """
     spark = names.sparkSession
-    pieces = with_fault_keys(blank_unkept(read_archives(spark, crawl_path), needle))
+    pieces = read_archives(spark, crawl_path, exact_ends=False)
+    pieces = with_fault_keys(blank_unkept(pieces, needle))
     has_fault = F.col("reason").isNotNull()
     by = ["doc_key", "file_path", "reason"]
     sets = checkpoint(page_entities(pieces, Dictionary(names), by, keep_empty=has_fault)).frame

@@ -85,11 +85,13 @@ def run_summary_job(spark: SparkSession, edges_path: str, multiline: bool = Fals
     return strength_box_stats(_scored(spark, edges_path, multiline), ["strength", "weight"])
 
 
-def run_histogram_job(spark: SparkSession, edges_path: str, bins: int | None = None) -> DataFrame:
+def run_histogram_job(
+    spark: SparkSession, edges_path: str, bins: int | None = None, multiline: bool = False
+) -> DataFrame:
     """The histogram of an edge file's strengths."""
-    return strength_histogram(_scored(spark, edges_path), bins)
+    return strength_histogram(_scored(spark, edges_path, multiline), bins)
 
 
-def _scored(spark: SparkSession, edges_path: str, multiline: bool = False) -> DataFrame:
+def _scored(spark: SparkSession, edges_path: str, multiline: bool) -> DataFrame:
     rows = read_edges(spark, edges_path, multiline=multiline)
     return edge_strength(latest_edges(rows, order="line_order"))

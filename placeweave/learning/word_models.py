@@ -6,7 +6,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.functions.text import tokens, words
+from placeweave.functions.columns import once
+from placeweave.functions.text import words
 from placeweave.operators.joins import Lookup
 from placeweave.workspace import checkpoint, new_folder
 
@@ -60,24 +61,29 @@ def score_place_names(pages: DataFrame, names: DataFrame, min_pages: int = 2) ->
     weighs as much as it is more common with listed names than with other tokens (naive Bayes), and
     the score is the logistic of a token's mean weight of evidence per use.
     """
-    texts = pages.select("content").distinct()
     word, token = F.col("word"), F.col("token")
-    all_letters = token.rlike(r"\A[a-z]+\z")
-    uses = (
-        texts.select(words("content").alias("word"))
-        .select(F.inline(F.arrays_zip("word", F.array_prepend("word", "").alias("previous"))))
+    # One more row for each distinct token of a page, with no word before it, counts the pages.
+    on_page = F.array_distinct(F.transform("words", F.lower))
+    before = F.slice(F.array_prepend("words", ""), 1, F.size("words"))
+    counts = (
+        pages.select("content")
+        .distinct()
+        .select(once(words("content")).alias("words"))
+        .select(F.inline(F.arrays_zip(F.concat("words", on_page), before)).alias("word", "previous"))
         .groupBy("word", F.lower("previous").alias("previous"))
         .count()
         .select(F.lower(word).alias("token"), "previous", _shape(word).alias("shape"), "count")
-        .where(all_letters)
+        .where(token.rlike(r"\A[a-z]+\z"))
     )
     listed = Lookup(names.select("entity", F.lit(True).alias("listed")).distinct(), "entity")
-    as_name = F.sum(F.when(F.col("listed"), F.col("count")).otherwise(0))
-    uses = checkpoint(listed.join(uses, "token", how="left"), as_name=as_name, n=F.sum("count"))
-    prior = ((uses.metrics["as_name"] or 0) + 1) / ((uses.metrics["n"] or 0) + 2)
+    n_uses = F.when(F.isnotnull("previous"), F.col("count"))
+    as_name = F.sum(F.when(F.col("listed"), n_uses).otherwise(0))
+    counts = checkpoint(listed.join(counts, "token", how="left"), as_name=as_name, n=F.sum(n_uses))
+    uses = counts.frame.where("previous IS NOT NULL")
+    prior = ((counts.metrics["as_name"] or 0) + 1) / ((counts.metrics["n"] or 0) + 2)
 
     kinds = F.array("previous", "shape", F.right(token, F.lit(3)))
-    clues = uses.frame.select("token", "listed", "count", F.posexplode(kinds).alias("kind", "clue"))
+    clues = uses.select("token", "listed", "count", F.posexplode(kinds).alias("kind", "clue"))
     as_other = F.sum("count") - as_name
     evidence = F.log((as_name / prior + _PRIOR_USES) / (as_other / (1 - prior) + _PRIOR_USES))
     weights = Lookup(clues.groupBy("kind", "clue").agg(evidence.alias("evidence")), "kind", "clue")
@@ -87,11 +93,7 @@ def score_place_names(pages: DataFrame, names: DataFrame, min_pages: int = 2) ->
         .groupBy("token")
         .agg((1 / (1 + F.exp(-per_use))).alias("score"))
     )
-    spread = (
-        texts.select(F.explode(F.array_distinct(tokens("content"))).alias("token"))
-        .groupBy("token")
-        .agg(F.count("*").alias("n_pages"))
-    )
+    spread = counts.frame.where("previous IS NULL").selectExpr("token", "count AS n_pages")
     return spread.where(F.col("n_pages") >= min_pages).join(scores, "token")
 
 

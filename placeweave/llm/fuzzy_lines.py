@@ -1,65 +1,28 @@
-"""Removing lines that resemble an earlier line, by MinHash and with built-in functions only.
+"""Removing lines that resemble an earlier line, by MinHash (Broder, 1997).
 
-1. Each distinct line gets a MinHash signature of its character shingles. One hash per shingle is
-   enough: it deals the shingle into one of the signature's bins and ranks it there, and an empty
-   bin borrows from its neighbours (Li, Owen and Zhang, 2012; Shrivastava and Li, 2014).
-2. Lines that agree in a whole band of the signature share a bucket.
+1. Each line gets a MinHash signature of its character shingles.
+2. Distinct lines that agree in a whole band of the signature share a bucket.
 3. Lines of a bucket are linked if the exact Jaccard similarity of their shingles is high enough.
 4. A distributed union-find joins the links into components, and each keeps its first line.
 
-A bucket is not expanded into all its pairs. Its lines are compared with one leader, which settles a
-crowd of near copies in linear time. Only lines that are then still in different components are
-compared with each other, so no link within a bucket is lost.
+A bucket is not expanded into its pairs. Its lines are compared with one leader, which settles a
+crowd of near copies in linear time. Lines that are then still in different components meet in a
+salted join that lets a pair through only if their bitmaps allow it, so no link in a bucket is lost.
 """
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.functions.columns import named, once
 from placeweave.graph.components import component_labels
+from placeweave.llm.line_sketches import LineSimilarity
 from placeweave.llm.support import doc_key, lookup, store
 from placeweave.operators.joins import HotKeys, Lookup
-from placeweave.workspace import Saved, settings
+from placeweave.workspace import Saved
 
 _LINE_HASH = ("high", "low")
-_RANK_BITS = 25
-_SHINGLES_PER_BIN = 3
-# Room for all the lines of a task in the aggregation's fastest table.
-_SIGNING_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": 18}
-
-
-@dataclass(frozen=True)
-class LineSimilarity:
-    """Two lines are alike if their sets of ``shingle_chars`` characters overlap by ``threshold``.
-
-    A pair of similarity s shares a bucket with probability about 1 - (1 - s^rows)^bands: by default
-    99.5% at the threshold and 99.94% at 0.85. A line that is shorter than a shingle is its own.
-    """
-
-    shingle_chars: int = 8
-    threshold: float = 0.8
-    bands: int = 10
-    rows: int = 4
-
-    def __post_init__(self):
-        if min(self.shingle_chars, self.bands, self.rows) < 1 or self.bins > 1 << 31 - _RANK_BITS:
-            raise ValueError("shingle_chars must be positive, and bands * rows from 1 to 64")
-
-    @property
-    def bins(self) -> int:
-        return self.bands * self.rows
-
-    @property
-    def offsets(self) -> str:
-        """SQL for where each shingle starts in ``chars``, a line in four bytes per character."""
-        return f"sequence(1, greatest(length(chars) - {4 * self.shingle_chars - 1}, 1), 4)"
-
-    @property
-    def shingle(self) -> str:
-        """SQL for the 64-bit hash of the shingle at ``offset``."""
-        return f"xxhash64(substring(chars, offset, {4 * self.shingle_chars}))"
+# How many outsiders a line of an unsettled bucket is taken to meet, which decides the salting.
+_EXPECTED_OUTSIDERS = 5000
 
 
 def drop_similar_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -100,82 +63,19 @@ def drop_similar_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()
     )
 
 
-def jaccard(left: str, right: str, alike: LineSimilarity) -> Column:
-    """The exact Jaccard similarity of the shingles of two text columns."""
-    hashes = f"array_distinct(transform({alike.offsets}, offset -> {alike.shingle}))"
-    sets = f"transform(array({_chars(left)}, {_chars(right)}), chars -> {hashes})"
-    sizes = "array(size(array_intersect(sets[0], sets[1])), size(sets[0]) + size(sets[1]))"
-    # Each lambda gives a name to a value, so that it is computed once.
-    counted = f"transform(array({sets}), sets -> {sizes})"
-    return F.expr(f"transform({counted}, n -> n[0] / (n[1] - n[0]))[0]")
-
-
-def _chars(text: str) -> str:
-    return f"encode({text}, 'UTF-32')"
-
-
-def _lines(docs: DataFrame, owner: str) -> DataFrame:
+def _lines(docs: DataFrame, *owner: str) -> DataFrame:
     """Each line that is not blank as ``text``, with the two halves of its hash."""
-    lines = docs.select(owner, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
+    lines = docs.select(*owner, F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     halves = {name: F.xxhash64(F.lit(name), "text") for name in _LINE_HASH}
-    return lines.where(F.btrim("text", F.lit(" \t\r")) != "").withColumns(halves)
+    is_blank = F.expr("text < '!' AND btrim(text, ' \\t\\r') = ''")
+    return lines.where(~is_blank).withColumns(halves)
 
 
 def _signed_lines(docs: DataFrame, alike: LineSimilarity) -> DataFrame:
-    """Each distinct line's number ``line``, its hash, its ``copies`` and its ``buckets``.
-
-    A bin's minimum is nearly always among a long line's lowest ranks, so only those are aggregated
-    at first. A line that repeats itself has fewer distinct shingles than its length suggests and
-    then leaves many bins empty; such lines are signed again from all their shingles.
-    """
-    docs = docs.select(once(F.xxhash64("text")).alias("holder"), "text")
-    share = f"{4 * _SHINGLES_PER_BIN * alike.bins} / length(chars)"
-    with settings(docs.sparkSession, _SIGNING_SETTINGS):
-        first = _signatures(_lines(docs, "holder"), alike, share)
-        first = store(
-            first.withColumn("line", F.monotonically_increasing_id()), sparse=F.count_if("sparse")
-        )
-        if not first.metrics["sparse"]:
-            return first.frame
-        sparse = first.frame.where("sparse")
-        holders = lookup(sparse.select("holder").distinct(), "holder").join(docs, skewed=False)
-        wanted = lookup(sparse.drop("buckets"), "holder", *_LINE_HASH)
-        again = _signatures(wanted.join(_lines(holders, "holder"), how="left_semi"), alike, "1")
-        again = store(wanted.join(again.drop("copies", "sparse"), skewed=False))
-    return first.frame.where("NOT sparse").unionByName(again.frame)
-
-
-def _signatures(lines: DataFrame, alike: LineSimilarity, share: str) -> DataFrame:
-    """Sign lines from their first shingle and those with a rank in the lowest ``share``."""
-    ranks = 1 << _RANK_BITS
-    per_line = named(chars=F.expr(_chars("text")))
-    bounded = named(bound=F.expr(f"bigint({share} * {ranks})"))
-    shingles = (
-        # What passes through a generator is computed once per line rather than once per shingle.
-        lines.select(*_LINE_HASH, "holder", *per_line)
-        .select(F.inline(F.array(F.struct("*", *bounded))))
-        .withColumn("offset", F.explode(F.expr(alike.offsets)))
-        .withColumn("hash", F.expr(alike.shingle))
-        .where(f"(hash & {ranks - 1}) < bound OR offset = 1")
-        .withColumn("bin", F.expr(f"shiftrightunsigned(hash, 32) * {alike.bins} >> 32"))
-        .withColumn("value", F.expr(f"int(shiftleft(bin, {_RANK_BITS}) | hash & {ranks - 1})"))
-    )
-    # XOR with a bin's number puts that bin's shingles first, and then those of the nearest bins.
-    minima = [f"min(value ^ {number * ranks})" for number in range(alike.bins)]
-    bands = [
-        f"xxhash64({band}, {', '.join(minima[band :: alike.bands])})" for band in range(alike.bands)
-    ]
-    n_empty = " + ".join(f"int({minimum} >= {ranks})" for minimum in minima)
-    return (
-        shingles.groupBy(*_LINE_HASH, "bound")
-        .agg(
-            F.min("holder").alias("holder"),
-            F.count_if(F.col("offset") == 1).alias("copies"),
-            F.expr(f"array({', '.join(bands)}) AS buckets"),
-            F.expr(f"bound < {ranks} AND {n_empty} > {alike.bins // 4} AS sparse"),
-        )
-        .drop("bound")
-    )
+    """Each distinct line's number ``line``, its hash, its ``copies`` and its ``buckets``."""
+    signed = _lines(docs).select(*_LINE_HASH, alike.buckets("text").alias("buckets"))
+    distinct = signed.groupBy(signed.columns).agg(F.count("*").alias("copies"))
+    return store(distinct.withColumn("line", F.monotonically_increasing_id())).frame
 
 
 def _bucket_members(signed: DataFrame) -> Saved:
@@ -190,34 +90,49 @@ def _bucket_members(signed: DataFrame) -> Saved:
 
 def _components(members: Saved, texts: Lookup, alike: LineSimilarity) -> Lookup:
     """The ``component`` of each ``node`` that is linked to another line."""
+    bitmaps = lookup(texts.frame.select("line", alike.parity("text").alias("parity")), "line")
     followers = members.frame.where("line != leader")
-    links = _verified(followers, "line", "leader", texts, alike)
+    pairs = bitmaps.join_ends(_distinct_pairs(followers, "line", "leader"))
+    links = _verified(pairs.where(alike.may_be_alike("src_parity", "dst_parity")), texts, alike)
     components = lookup(component_labels(links.frame), "node")
 
-    followers = store(_with_component(followers.drop("leader"), components))
-    sizes = followers.frame.groupBy("bucket", "component").count()
-    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    split = sizes.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1")
-    unsettled = store(lookup(split.drop("parts"), "bucket").join(followers))
+    unsettled = store(bitmaps.join(_unsettled(_with_component(followers, components)), skewed=False))
     if not unsettled.rows:
         return components
     outsiders = unsettled.frame.where("component != largest").selectExpr(
-        "bucket", "line AS outsider", "component AS outside"
+        "bucket", "line AS outsider", "component AS outside", "parity AS outsider_parity"
     )
-    pairs = HotKeys(unsettled, ["bucket"], fan_out=100).join([outsiders], "inner")
-    pairs = pairs.where("component = largest OR component < outside")
-    more = _verified(pairs, "line", "outsider", texts, alike)
+    pairs = (
+        HotKeys(unsettled, ["bucket"], fan_out=_EXPECTED_OUTSIDERS)
+        .join([outsiders], "inner")
+        .where("component = largest OR component < outside")
+        .where(alike.may_be_alike("parity", "outsider_parity"))
+    )
+    more = _verified(_distinct_pairs(pairs, "line", "outsider"), texts, alike)
     if not more.rows:
         return components
     return lookup(component_labels(links.frame.union(more.frame)), "node")
 
 
-def _verified(pairs: DataFrame, one: str, other: str, texts: Lookup, alike: LineSimilarity) -> Saved:
-    ends = pairs.select(named(src=F.least(one, other), dst=F.greatest(one, other))).distinct()
-    close = jaccard("src_text", "dst_text", alike) >= alike.threshold
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of buckets that span several components, with each bucket's ``largest`` one."""
+    members = store(members.select("bucket", "line", "component"))
+    sizes = members.frame.groupBy("bucket", "component").count()
+    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
+    split = sizes.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1")
+    return lookup(split.drop("parts"), "bucket").join(members)
+
+
+def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
+    return rows.select(named(src=F.least(one, other), dst=F.greatest(one, other))).distinct()
+
+
+def _verified(pairs: DataFrame, texts: Lookup, alike: LineSimilarity) -> Saved:
+    close = alike.jaccard("src_text", "dst_text") >= alike.threshold
     # The pairs are small but costly, so they are spread by number rather than by bytes.
-    ends = ends.repartition(2 * pairs.sparkSession.sparkContext.defaultParallelism, "src", "dst")
-    return store(texts.join_ends(ends).where(close).select("src", "dst"))
+    n_tasks = 2 * pairs.sparkSession.sparkContext.defaultParallelism
+    pairs = pairs.select("src", "dst").repartition(n_tasks, F.xxhash64("src", "dst"))
+    return store(texts.join_ends(pairs).where(close).select("src", "dst"))
 
 
 def _with_component(rows: DataFrame | Saved, components: Lookup) -> DataFrame:

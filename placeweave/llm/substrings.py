@@ -12,7 +12,7 @@ many times smaller than the number of windows.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import compress
+from itertools import batched, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,15 @@ from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from placeweave.functions.columns import named
 from placeweave.llm.count_min import estimated_repeated
-from placeweave.llm.support import MULTIPLIER, keyed_texts, lists, lookup, pieces, store
+from placeweave.llm.support import (
+    MULTIPLIER,
+    keyed_texts,
+    lists,
+    lookup,
+    pieces,
+    store,
+    word_hashes,
+)
 
 
 def remove_repeated_passages(
@@ -81,11 +89,8 @@ def _or_empty(name: str) -> Column:
     return F.coalesce(name, F.array())
 
 
-def _anchors(words: list[bytes], window: int) -> np.ndarray:
+def _anchors(hashes: np.ndarray, window: int) -> np.ndarray:
     """For each window, the least hash among its stretches of a quarter to half of its length."""
-    if len(words) < window:
-        return np.empty(0, np.int64)
-    hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
     stretch = 1
     while 4 * stretch <= window:
         left = hashes[:-stretch]
@@ -99,33 +104,50 @@ def _anchors(words: list[bytes], window: int) -> np.ndarray:
 
 
 def _anchor_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """Each text's ranges ``[start, end)`` of windows with one anchor, for many texts at a time."""
     for piece in pieces(batches):
-        runs = []
-        for text in piece["text"]:
-            anchors = _anchors(text.as_py().split(), window)
-            edges = np.flatnonzero(np.diff(anchors, prepend=~anchors[:1], append=~anchors[-1:]))
-            edges = edges.astype(np.int32)
-            runs.append((edges[:-1], edges[1:], anchors[edges[:-1]]))
-        fields = [np.concatenate(field) for field in zip(*runs)]
-        flat = pa.StructArray.from_arrays(fields, ["start", "end", "anchor"])
-        sizes = [len(starts) for starts, _, _ in runs]
-        yield pa.record_batch({"key": piece["key"], "runs": lists(flat, sizes)})
-
-
-def _digests(words: list[bytes], bounds: list[int], window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of the windows in the ranges ``bounds``, and the halves of their digests."""
-    ranges = map(np.arange, bounds[::2], bounds[1::2])
-    positions = np.concatenate([np.arange(0), *ranges])
-    offsets = np.append(0, np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1))
-    spans = map(slice, offsets[positions].tolist(), (offsets[positions + window] - 1).tolist())
-    digests = b"".join(map(xxh3_128_digest, map(b" ".join(words).__getitem__, spans)))
-    return positions, np.frombuffer(digests, "<i8").reshape(-1, 2)
+        texts = [word_hashes(text.as_py().split()) for text in piece["text"]]
+        sizes = np.array([len(text) for text in texts])
+        firsts, n_windows = np.cumsum(sizes) - sizes, sizes - window + 1
+        anchors = _anchors(np.concatenate(texts), window)
+        opens = np.append(True, anchors[1:] != anchors[:-1])
+        opens[firsts[n_windows > 0]] = True
+        places = np.flatnonzero(opens)
+        rows = np.searchsorted(firsts, places, side="right") - 1
+        starts = places - firsts[rows]
+        ends = np.minimum(np.append(places[1:], len(anchors)) - firsts[rows], n_windows[rows])
+        # The other runs lie across two texts.
+        real = starts < ends
+        runs = pa.StructArray.from_arrays(
+            [starts[real].astype(np.int32), ends[real].astype(np.int32), anchors[places[real]]],
+            ["start", "end", "anchor"],
+        )
+        counts = np.bincount(rows[real], minlength=len(texts))
+        yield pa.record_batch({"key": piece["key"], "runs": lists(runs, counts)})
+
+
+class _Windows:
+    """A text's windows in the ranges ``bounds``: their ``positions`` and their digests' halves."""
+
+    def __init__(self, text: bytes, bounds: list[int], window: int):
+        # Every word is followed by one space, so word n starts just after the n-th.
+        self.spaced = b" ".join([*text.split(), b""])
+        spaces = np.flatnonzero(np.frombuffer(b" " + self.spaced, np.uint8) == ord(" "))
+        self.offsets = offsets = spaces.tolist()
+        ranges = list(batched(bounds, 2))
+        self.positions = np.concatenate([np.arange(0), *starmap(np.arange, ranges)])
+        digests = [
+            xxh3_128_digest(self.spaced[first:last])
+            for start, end in ranges
+            for first, last in zip(offsets[start:end], offsets[start + window : end + window])
+        ]
+        self.digests = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
 
 
 def _suspect_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
         found = [
-            _digests(text.as_py().split(), bounds.as_py(), window)[1]
+            _Windows(text.as_py(), bounds.as_py(), window).digests
             for text, bounds in zip(piece["text"], piece["bounds"])
         ]
         rows = np.repeat(np.arange(len(found)), [len(digests) for digests in found])
@@ -135,17 +157,18 @@ def _suspect_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator
 
 def _cut(text: bytes, bounds: list[int], owned: np.ndarray, window: int) -> tuple:
     """Remove the suspect windows of which this document is not the first holder."""
-    words = text.split()
     if not bounds:
+        words = text.split()
         return len(words), 0, b" ".join(words), []
-    positions, digests = _digests(words, bounds, window)
-    lost = positions[~np.isin(digests[:, 0], owned)]
-    cover = np.zeros(len(words) + 1, np.int64)
-    cover[lost] += 1
-    cover[lost + window] -= 1
-    gone = np.cumsum(cover) > 0
-    spans = np.flatnonzero(np.diff(gone, prepend=False)).reshape(-1, 2)
-    return len(words), gone.sum(), b" ".join(compress(words, (~gone).tolist())), spans.tolist()
+    suspects = _Windows(text, bounds, window)
+    owned, halves = np.sort(owned), suspects.digests[:, 0]
+    lost = suspects.positions[owned.searchsorted(halves) == owned.searchsorted(halves, "right")]
+    gaps = np.flatnonzero(lost[1:] > lost[:-1] + window)
+    starts = [*lost[:1].tolist(), *lost[gaps + 1].tolist()]
+    ends = [last + window for last in (*lost[gaps].tolist(), *lost[-1:].tolist())]
+    offsets = suspects.offsets
+    kept = (suspects.spaced[offsets[a] : offsets[b]] for a, b in zip([0, *ends], [*starts, -1]))
+    return len(offsets) - 1, sum(ends) - sum(starts), b"".join(kept)[:-1], list(zip(starts, ends))
 
 
 def _cut_documents(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:

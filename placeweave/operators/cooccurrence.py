@@ -25,13 +25,18 @@ def cooccurrence_pairs(sets: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     the same names and ``by`` values are folded into one row, so a site's boilerplate is expanded
     once, and a page with very many names is cut into rows that go to different tasks.
     """
-    size = F.size("entities")
+    spark, size = sets.sparkSession, F.size("entities")
+    # The rows are few and small beside their pairs, so adaptive execution would give them all to
+    # one task. It leaves an explicit number of partitions alone.
+    n_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(n_tasks, spark.sparkContext.defaultParallelism)
     cuts = F.sequence(F.lit(1), F.greatest(size - 1, F.lit(1)), F.lit(_NAMES_PER_ROW))
     tails = (
         sets.where(size > 1)
         .select(*by, "entities", F.explode(cuts).alias("cut"))
         .groupBy(*by, F.slice("entities", F.col("cut"), size).alias("tail"))
         .agg(F.count("*").alias("n_pages"))
+        .repartition(n_tasks, F.xxhash64(*by, "tail"))
     )
     heads = tails.select("*", F.posexplode(F.slice("tail", 1, _NAMES_PER_ROW)).alias("nth", "src"))
     later = F.slice("tail", F.col("nth") + 2, F.size("tail"))

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.text import entity_name, is_token
 from placeweave.operators.joins import Lookup
+from placeweave.workspace import broadcast_bytes
 
 # No word is empty, so this entry lets a page pass the match without mentioning anything.
 NO_MENTION = ""
 
-# The largest Bloom filter that is broadcast, in 64-bit words.
-_MAX_FILTER_WORDS = 1 << 22
+# What a 64-bit word of the Bloom filter takes as a broadcast row, with its key.
+_BYTES_PER_FILTER_WORD = 48
 _NAMES_PER_FILTER_WORD = 4
 
 
@@ -42,8 +43,11 @@ class Dictionary:
         return self._names.join(rows, how="left_semi")
 
     def _plausible(self, rows: DataFrame) -> DataFrame:
-        """Shed most unlisted tokens before a shuffle, by a Bloom filter of bounded size."""
-        n_words = min(self._names.rows // _NAMES_PER_FILTER_WORD + 1, _MAX_FILTER_WORDS)
+        """Shed most unlisted tokens before a shuffle, by a Bloom filter that may be broadcast."""
+        room = broadcast_bytes(rows.sparkSession) // _BYTES_PER_FILTER_WORD
+        n_words = min(self._names.rows // _NAMES_PER_FILTER_WORD + 1, room)
+        if not n_words:
+            return rows
         word = F.pmod(F.xxhash64("entity"), F.lit(n_words))
         bits = _filter_bits(F.hash("entity"))
         bloom = self._names.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))

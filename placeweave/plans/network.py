@@ -49,9 +49,12 @@ def approx_reach(spark: SparkSession, tables: str, max_hops: int = 4) -> DataFra
     return structure.estimate_reach(inputs.place_graph(spark, tables), max_hops)
 
 
-def approx_betweenness(spark: SparkSession, tables: str, n_pivots: int = 32) -> DataFrame:
-    """Each ``node`` with ``est_betweenness``: about how many shortest chains it brokers."""
-    scores = centrality.betweenness(inputs.place_graph(spark, tables), n_pivots)
+def approx_betweenness(spark: SparkSession, tables: str, error: float = 0.2) -> DataFrame:
+    """Each ``node`` with ``est_betweenness``: about how many shortest chains it brokers.
+
+    ``error`` bounds the median relative standard error of the fifty highest estimates.
+    """
+    scores = centrality.betweenness(inputs.place_graph(spark, tables), error)
     return scores.withColumnRenamed("betweenness", "est_betweenness")
 
 

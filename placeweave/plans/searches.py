@@ -38,8 +38,7 @@ def bfs_round_states(
     spark: SparkSession, tables: str, start: str = "abervarn", iterations: int = 3
 ) -> DataFrame:
     """The whole search state after seeding and after each of the first iterations."""
-    states = search.search(inputs.adjacency_lists(spark, tables), start, max_hops=iterations).states
-    states = states + states[-1:] * (iterations + 1 - len(states))
+    states = search.bfs_states(inputs.adjacency_lists(spark, tables), start, iterations)
     numbered = (
         state.select(F.lit(done).alias("rounds_done"), "node", "distance", "status")
         for done, state in enumerate(states)

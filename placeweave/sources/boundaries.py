@@ -1,68 +1,81 @@
 """Reading outlines from GeoJSON feature collections."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeweave.sources.folders import empty_files, nested_reader
-
-# Coordinates nest differently from one geometry type to the next, so they are read as text and
-# parsed once the type is known.
-_COLLECTION = """
-    type string,
-    features array<struct<
-        id: variant,
-        properties: map<string, string>,
-        geometry: struct<type: string, coordinates: string>
-    >>,
-    _corrupt_record string
-"""
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_IS_COLLECTION = "_corrupt_record IS NULL AND type <=> 'FeatureCollection' AND features IS NOT NULL"
+from placeweave.functions.columns import once
+from placeweave.sources.folders import empty_file_faults, nested_reader
+
+# Each level keeps the next as text, so a value of the wrong shape spoils nothing but itself.
+_COLLECTION = "type string, features array<string>"
+_FEATURE = "id variant, properties string, geometry string"
+_GEOMETRY = "type string, coordinates string"
 _POLYGONS = "array<array<array<array<double>>>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
-    """One row per feature of every complete collection under ``path``, with its ``file_path``.
+    """One row per feature of every file under ``path`` that is exactly one feature collection.
 
     ``polygons`` nests polygons, rings, positions and ``[lng, lat]``; a Polygon is a list of one,
-    and other geometries give null.
+    and other geometries give null. So does any field of a feature that has the wrong shape.
     """
-    return _features(_read_collections(spark, path), "file_path")
+    return _features(_collections(_read_texts(spark, path), "file_path"), "file_path")
 
 
 def unreadable_boundaries(spark: SparkSession, path: str) -> DataFrame:
     """Rows ``(file_path, reason)`` for the files that :func:`read_boundaries` passes over."""
-    reason = "if(_corrupt_record IS NULL, 'not_a_collection', 'malformed') AS reason"
-    broken = _read_collections(spark, path).where(f"NOT ({_IS_COLLECTION})")
-    empty = empty_files(spark, path).withColumn("reason", F.lit("empty"))
-    return broken.selectExpr("file_path", reason).union(empty)
+    texts = _read_texts(spark, path)
+    broken = _collections(texts, "file_path").where("reason IS NOT NULL")
+    return broken.select("file_path", "reason").union(empty_file_faults(texts, "reason"))
 
 
 def parse_boundaries(files: DataFrame) -> DataFrame:
     """Like :func:`read_boundaries`, for texts held in rows ``(file_name, geojson)``."""
-    parsed = F.from_json("geojson", _COLLECTION, _STRICT_JSON)
-    return _features(files.select("file_name", F.inline(F.array(parsed))), "file_name")
+    return _features(_collections(files, "file_name"), "file_name")
+
 
+def _read_texts(spark: SparkSession, path: str) -> DataFrame:
+    files = nested_reader(spark).text(path, wholetext=True)
+    return files.selectExpr("_metadata.file_path", "value AS geojson")
 
-def _read_collections(spark: SparkSession, path: str) -> DataFrame:
-    files = nested_reader(spark).options(**_STRICT_JSON).json(path, _COLLECTION, multiLine=True)
-    return files.select("*", "_metadata.file_path")
+
+def _parsed(text: Column | str, schema: str) -> Column:
+    return F.from_json(text, schema, _STRICT_JSON)
+
+
+def _collections(files: DataFrame, source: str) -> DataFrame:
+    """Each file's ``features``, or the ``reason`` why it is no collection."""
+    # A JSON parser ignores what follows the first value. In a list that goes on with the text's
+    # own hash, which the text cannot contain, anything more than one value shows.
+    text = F.ltrim("geojson", F.lit("\ufeff \t\r\n"))
+    seal = F.sha1("geojson")
+    values = _parsed(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>")
+    is_collection = F.col("collection.type") == "FeatureCollection"
+    is_collection &= text.startswith("{") & F.isnotnull("collection.features")
+    reason = F.when(~F.get(values, 1).eqNullSafe(seal), "malformed").when(
+        ~is_collection.eqNullSafe(True), "not_a_collection"
+    )
+    parsed = files.select(source, "geojson", once(_parsed(text, _COLLECTION)).alias("collection"))
+    return parsed.select(source, "collection.features", reason.alias("reason"))
 
 
 def _features(collections: DataFrame, source: str) -> DataFrame:
-    kind, coordinates = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
+    kind, coordinates = F.col("geometry.type"), F.col("geometry.coordinates")
     list_of_one = F.concat(F.lit("["), coordinates, F.lit("]"))
     polygons = F.when(kind == "Polygon", list_of_one).when(kind == "MultiPolygon", coordinates)
     given_id = F.col("feature.id")
     return (
-        collections.where(_IS_COLLECTION)
-        .select(source, F.posexplode("features").alias("feature_no", "feature"))
+        collections.where("reason IS NULL")
+        .select(source, F.posexplode("features").alias("feature_no", "text"))
+        .withColumn("feature", _parsed("text", _FEATURE))
+        .withColumn("geometry", _parsed("feature.geometry", _GEOMETRY))
         .select(
             source,
             "feature_no",
             F.when(F.schema_of_variant(given_id) == "BIGINT", given_id.cast("bigint")).alias("id"),
-            "feature.properties",
+            _parsed("feature.properties", "map<string, string>").alias("properties"),
             kind.alias("geometry_type"),
-            F.from_json(polygons, _POLYGONS).alias("polygons"),
+            _parsed(polygons, _POLYGONS).alias("polygons"),
         )
     )

@@ -4,6 +4,7 @@ import re
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # What Spark leaves in an output folder: parts, markers, checksums and partition folders.
 _SPARK_OUTPUT = re.compile(r"part-.*|_.*|\..*\.crc|\w+=.*")
@@ -14,6 +15,14 @@ def nested_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.option("recursiveFileLookup", True)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
+    """A reader of every file that appears in a folder, however old its modification time is.
+
+    By default, Spark silently skips a file that is a week older than the newest one it has seen.
+    """
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="365000d")
+
+
 def replacing(frame: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that may replace ``folder``, provided it holds nothing but earlier Spark output."""
     names = child_names(frame.sparkSession, folder)
@@ -36,14 +45,31 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
-def empty_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``file_path`` of each file without bytes. Spark lists such files but never scans them."""
-    files = nested_reader(spark).format("binaryFile").load(path)
+def empty_files(scan: DataFrame) -> list[str]:
+    """The paths of the files without bytes, which Spark lists for a ``scan`` but never reads.
+
+    They are picked from the listing that the scan already has, inside the JVM, so no folder is
+    listed again and no other path is copied.
+    """
+    jvm = scan.sparkSession._jvm
+    listing = scan._jdf.queryExecution().analyzed().collectLeaves().head().relation().location()
+    files = jvm.scala.jdk.javaapi.CollectionConverters.asJava(listing.allFiles())
+    tools = jvm.org.apache.commons.collections4
+    is_zero = tools.PredicateUtils.transformedPredicate(
+        tools.TransformerUtils.stringValueTransformer(), tools.PredicateUtils.equalPredicate("0")
+    )
+    length = tools.TransformerUtils.invokerTransformer("getLen")
+    is_empty = tools.PredicateUtils.transformedPredicate(length, is_zero)
+    uris = [file.getPath().toUri() for file in tools.CollectionUtils.select(files, is_empty)]
     # The listing spells out an empty host, as in "file:///", where the scan leaves it out.
-    paths = [uri.replace(":///", ":/", 1) for uri in files.inputFiles()]
-    listed = pa.table({"file_path": pa.array(paths, pa.string())})
-    filled = files.where("length > 0").select("_metadata.file_path")
-    return spark.createDataFrame(listed).join(filled, "file_path", "left_anti")
+    return [uri.toString().replace(":///", ":/", 1) for uri in uris]
+
+
+def empty_file_faults(scan: DataFrame, column: str) -> DataFrame:
+    """The ``file_path`` of each of the :func:`empty_files`, with "empty" in ``column``."""
+    paths = pa.array(empty_files(scan), pa.string())
+    faults = pa.table({"file_path": paths, column: pa.repeat("empty", len(paths))})
+    return scan.sparkSession.createDataFrame(faults)
 
 
 def _locate(spark: SparkSession, path: str):

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placeweave.sources.folders import file_stream
+
 GAZETTEER_FIELDS = (
     "city string, lat double, lng double, country string, iso2 string, admin string, "
     "capital string, population bigint, population_proper bigint"
@@ -34,5 +36,4 @@ def stream_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """A stream of the Parquet files that appear in ``folder`` with table ``name``'s columns."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)

@@ -1,8 +1,8 @@
 """Streams of crawl records and archives.
 
 None of these jobs sets a watermark: files arrive weeks late and copies months apart, and all of
-them must count correctly. The state is one small row per distinct page that mentions a city. For
-a large crawl, run them with Spark's RocksDB state store.
+them must count correctly. The state is one small row per distinct page that mentions a city.
+It never expires, so it is kept on the executors' disks rather than in their heaps.
 """
 
 from collections.abc import Callable, Sequence
@@ -24,8 +24,8 @@ from placeweave.operators.pages import (
     kept_pages,
     with_domain,
 )
-from placeweave.sources.archives import stream_deliveries, unpack
-from placeweave.sources.folders import empty_files
+from placeweave.sources.archives import stream_archives
+from placeweave.sources.folders import empty_file_faults, nested_reader
 from placeweave.sources.graph_files import EDGE_FIELDS
 from placeweave.sources.keyed_table import KeyedTable
 from placeweave.streaming.running import RunningJob, quarantine, quarantined, start
@@ -120,14 +120,13 @@ def track_archive_folder(
 
     def apply(pages: DataFrame, batch_id: int) -> None:
         # A file without bytes starts a batch but adds no row to it, so it has to be looked for.
-        empty = empty_files(spark, folder).withColumn("reason", F.lit("empty"))
+        empty = empty_file_faults(nested_reader(spark).text(folder), "reason")
         if batch_id > 0:
             empty = empty.join(quarantined(spark, job_dir, batch_id), "file_path", "left_anti")
         quarantine(pages.where(has_fault).select(empty.columns).union(empty), job_dir, batch_id)
         counts.commit(entity_pages(pages.where("is_new")).toDF("city", "n_pages"), batch_id)
 
-    deliveries = stream_deliveries(spark, folder, files_per_batch)
-    pieces = with_fault_keys(blank_unkept(unpack(deliveries), needle))
+    pieces = with_fault_keys(blank_unkept(stream_archives(spark, folder, files_per_batch), needle))
     seen = _sightings(pieces, dictionary, ["doc_key", "file_path", "reason"], keep_empty=has_fault)
     return RunningJob(start(_each_update(seen, apply), job_dir, every), counts.read)
 

@@ -9,6 +9,7 @@ from placeweave.graph.distances import DistanceIndex
 from placeweave.graph.routes import spread_minimum
 from placeweave.graph.search import MAX_HOPS
 from placeweave.operators.edges import both_ways, canonical_pairs, rejected_pairs, vertices
+from placeweave.operators.joins import Lookup
 from placeweave.sources.graph_files import EDGE_FIELDS
 from placeweave.sources.keyed_table import KeyedTable
 from placeweave.streaming.running import RunningJob, quarantine, start
@@ -39,8 +40,9 @@ def track_distances(
 ) -> RunningJob:
     """Keep every vertex's ``distance`` from ``origin`` over the undirected edges received so far.
 
-    New edges can only shorten distances, so each batch starts from the stored ones, wakes only the
-    ends of its own edges, and stores only what improved.
+    New edges can only shorten distances. A batch therefore looks up the stored distances of its own
+    ends, and is done if none of its edges is a shortcut. Only otherwise is the graph read, to spread
+    the gains from there, and only what improved is stored.
     """
 
     def distance_table(spark: SparkSession) -> KeyedTable:
@@ -51,17 +53,15 @@ def track_distances(
         edges = KeyedTable(spark, f"{job_dir}/edges", "src string, dst string", ["src", "dst"])
         edges.commit(canonical_pairs(batch).select("src", "dst").distinct(), batch_id)
         distances = distance_table(spark)
-        known = distances.read()
-        touched = vertices(edges.changes(batch_id)).withColumn("touched", F.lit(True))
-        with laid_out(both_ways(edges.read())) as arcs:
-            seeds = known.join(touched, "node", "full").select(
-                "node",
-                F.when(F.col("node") == origin, 0).otherwise(F.col("distance")).alias("distance"),
-                F.col("touched").isNotNull().alias("active"),
-            )
-            seeds = seeds.where("distance IS NOT NULL")
-            current = spread_minimum(arcs, seeds, f"distance < {max_hops}", distance="distance + 1")
-        distances.commit(current.join(known, ["node", "distance"], "left_anti"), batch_id)
+        gains = checkpoint(_shortcuts(edges.changes(batch_id), distances, origin, max_hops))
+        improved = gains.frame
+        if gains.rows:
+            known = distances.read()
+            seeds = known.withColumn("active", F.lit(False)).union(improved.select("*", F.lit(True)))
+            with laid_out(both_ways(edges.read())) as arcs:
+                now = spread_minimum(arcs, seeds, f"distance < {max_hops}", distance="distance + 1")
+            improved = now.join(known, ["node", "distance"], "left_anti")
+        distances.commit(improved, batch_id)
 
     query = start(rows.writeStream.foreachBatch(apply), job_dir, every)
     return RunningJob(query, distance_table(rows.sparkSession).read)
@@ -93,3 +93,15 @@ def answer_requests(
     query = start(answers.writeStream.format("parquet").option("path", path), job_dir, every)
     reader = requests.sparkSession.read.schema(answers.schema)
     return RunningJob(query, lambda: reader.parquet(path))
+
+
+def _shortcuts(edges: DataFrame, distances: KeyedTable, origin: str, max_hops: int) -> DataFrame:
+    """The ends of new ``edges`` that one of them brings closer to ``origin``, at that distance."""
+    ends = Lookup(vertices(edges), "node")
+    known = distances.read(only=ends)
+    at_origin = ends.frame.where(F.col("node") == origin).withColumn("distance", F.lit(0))
+    reached = Lookup(known.union(at_origin).where(f"distance < {max_hops}"), "node")
+    offers = reached.join(both_ways(edges), "src").selectExpr("dst AS node", "distance + 1 AS offer")
+    best = offers.union(at_origin).groupBy("node").agg(F.min("offer").alias("offer"))
+    better = best.join(known, "node", "left").where("distance IS NULL OR offer < distance")
+    return better.selectExpr("node", "offer AS distance")

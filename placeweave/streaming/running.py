@@ -13,6 +13,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from placeweave.jobs import QUARANTINE
 from placeweave.sources.folders import replacing
+from placeweave.workspace import settings
+
+# State that never expires belongs on disk, and a batch should upload only its own changes.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -29,9 +38,15 @@ class RunningJob:
 
 
 def start(writer: DataStreamWriter, job_dir: str, every: str | None) -> StreamingQuery:
-    """Run a batch ``every`` interval, such as "1 minute"; without one, catch up and end."""
+    """Run a batch ``every`` interval, such as "1 minute"; without one, catch up and end.
+
+    State is kept in RocksDB, unless the session names another store or the job began with one.
+    """
+    spark = writer._spark
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{job_dir}/checkpoint").trigger(**trigger).start()
+    chosen = {key: spark.conf.get(key, default) for key, default in _STATE_DEFAULTS.items()}
+    with settings(spark, chosen):
+        return writer.trigger(**trigger).start(checkpointLocation=f"{job_dir}/checkpoint")
 
 
 def quarantine(rows: DataFrame, job_dir: str, batch_id: int) -> None:

@@ -182,6 +182,14 @@ def test_approx_betweenness_follows_the_exact_scores(spark, tables):
         assert sum(estimates.values()) == pytest.approx(sum(exact.values()), rel=0.2)
 
 
+def test_approx_betweenness_meets_its_error_target(spark, table_set):
+    tables = table_set("sf0.01")
+    exact = brute_force.betweenness(tables.place_graph)
+    estimates = dict(rows(network.approx_betweenness(spark, tables.path, error=0.2)))
+    leaders = sorted(exact, key=exact.get)[-50:]
+    assert 0.001 < np.median([abs(estimates[node] / exact[node] - 1) for node in leaders]) < 0.2
+
+
 def test_place_communities(spark, tables):
     result = rows(network.place_communities(spark, tables.path))
     assert [node for node, *_ in result] == sorted(tables.place_graph)

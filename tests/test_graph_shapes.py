@@ -13,6 +13,7 @@ from placeweave.learning import graph_models, word_models
 from placeweave.learning.embeddings import graph_embeddings
 from placeweave.learning.least_squares import fit_least_squares
 from placeweave.operators.exports import export_edges
+from placeweave.operators.joins import Lookup
 from placeweave.sources.graph_files import EDGE_FIELDS
 from placeweave.sources.tables import read_table
 from placeweave.workspace import ROWS_PER_TASK, settings
@@ -40,6 +41,37 @@ def test_cliques_on_a_ring_are_found_however_the_work_is_divided(spark):
         assert rows(communities.communities(edges.repartition(3))) == expected
 
 
+def test_communities_form_even_if_random_moves_never_gain(spark, monkeypatch):
+    def nobody_moves(level, *_):
+        return Lookup(level.nodes.frame.selectExpr("node", "node AS parent"), "node")
+
+    monkeypatch.setattr(communities._Level, "regroup", nobody_moves)
+    found = communities.communities(graph(spark, ["ab", "bc", "ac", "xy", "yz", "xz", "cx"]))
+    assert rows(found.select("community", "community_size").distinct()) == [("a", 3), ("x", 3)]
+
+
+def test_estimates_meet_their_bound_on_a_large_graph_without_hubs(spark):
+    rng, size = np.random.default_rng(0), 40_000
+    ends, asked = rng.integers(size, size=(2, 120_000)), rng.integers(size, size=(2, 4000))
+    edges = graph(spark, {frozenset(map(str, pair)) for pair in ends.T if pair[0] != pair[1]})
+    requests = frame(spark, "start string, target string", asked.T.astype(str).tolist())
+    estimates = {row[:2]: row[3] for row in rows(landmarks.estimate_hops(edges, requests))}
+    # All the exact searches at once: each vertex has a bit for every request that has reached it.
+    seen, excess = [0] * size, {}
+    for bit, start in enumerate(asked[0]):
+        seen[start] |= 1 << bit
+    for hops in range(1, 14):
+        before = seen.copy()
+        for one, other in ends.T.tolist():
+            seen[one] |= before[other]
+            seen[other] |= before[one]
+        for bit, (start, target) in enumerate(asked.T):
+            if (seen[target] & ~before[target]) >> bit & 1:
+                excess[bit] = estimates[str(start), str(target)] - hops
+    assert min(excess.values()) == 0
+    assert sum(over <= 2 for over in excess.values()) >= 0.85 * len(excess) > 3000
+
+
 def test_faint_planted_communities_are_recovered(spark):
     rng, edges = random.Random(0), {}
     while len(edges) < 6400:

@@ -1,6 +1,7 @@
 """Single operators on inputs whose answers can be worked out by hand, and the plans they get."""
 
 import math
+import re
 from collections import Counter
 from itertools import accumulate, combinations
 
@@ -8,14 +9,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from placeweave.operators import audience, distribution, gazetteer, layers, mentions, pages
-from placeweave.operators.cooccurrence import cooccurrence_edges
+from placeweave.operators import audience, distribution, gazetteer, joins, layers, mentions, pages
+from placeweave.operators.cooccurrence import cooccurrence_edges, cooccurrence_pairs
 from placeweave.operators.dictionary import Dictionary
 from placeweave.operators.joins import SHARD, HotKeys, Lookup
 from placeweave.operators.ordering import running_totals
 from placeweave.plans import inputs, network
 from placeweave.sources.graph_files import EDGE_FIELDS
-from placeweave.workspace import checkpoint, settings
+from placeweave.workspace import BROADCAST_BYTES, ROWS_PER_TASK, checkpoint, settings
 from tests.helpers import assert_rows, frame, physical_plan, rows
 from tests.made_up import KELVIN, record
 
@@ -144,10 +145,37 @@ def test_hot_keys_are_cut_to_about_a_task_each(spark, as_if_huge):
     assert max(size for *_, size in rows(sizes)) <= 50
 
 
-def test_a_dictionary_too_large_to_broadcast_matches_the_same(spark, as_if_huge):
+def test_joining_both_ends_stores_the_edges_at_most_once(spark, as_if_huge, monkeypatch):
+    def recording(table, **metrics):
+        stored.append(table.columns)
+        return checkpoint(table, **metrics)
+
+    edges = spark.range(300).selectExpr("if(id < 100, 0, id) AS src", "least(id, 200) AS dst")
+    table, stored = Lookup(spark.range(250).selectExpr("id AS node", "-id AS value"), "node"), []
+    monkeypatch.setattr(joins, "checkpoint", recording)
+    expected = [(a, b, -a if a < 250 else None, -b) for a, b in rows(edges)]
+    for given in (edges, checkpoint(edges)):
+        joined = table.join_ends(given, "left")
+        assert_rows(joined.select("src", "dst", "src_value", "dst_value"), expected)
+    assert sum("src" in columns for columns in stored) == 1
+
+
+def test_the_pairs_of_a_wide_page_are_formed_in_many_tasks(spark):
+    page = frame(spark, "entities array<string>", [([f"n{n:04d}" for n in range(3000)],)])
+    by_task = cooccurrence_pairs(page).withColumn("task", F.spark_partition_id()).groupBy("task")
+    shares = [count for _, count in rows(by_task.count())]
+    assert spark.conf.get("spark.sql.adaptive.enabled") == "true"
+    assert sum(shares) == math.comb(3000, 2) and max(shares) < sum(shares) / 3
+
+
+@pytest.mark.parametrize("limit, filter_words", [(0, []), (4800, ["100"])])
+def test_a_dictionary_too_large_to_broadcast_matches_the_same(spark, limit, filter_words):
     names = spark.range(0, 3000, 3).selectExpr("concat('n', id) AS entity")
     tokens = spark.range(6000).selectExpr("concat('n', greatest(id - 3000, 0)) AS token")
-    found = mentions.match_entities(tokens, Dictionary(names))
+    with settings(spark, {BROADCAST_BYTES: limit, ROWS_PER_TASK: 25}):
+        found = mentions.match_entities(tokens, Dictionary(names))
+    sizes = re.findall(r"pmod\(xxhash64\(entity#\d+, 42\), (\d+)\)", physical_plan(found))
+    assert sorted(set(sizes)) == filter_words
     assert Counter(rows(found)) == Counter(rows(names)) + Counter({("n0",): 3000})
 
 

@@ -3,8 +3,11 @@
 import csv
 import gzip
 import io
+import json
+import random
 from itertools import product
 from pathlib import Path
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pytest
@@ -16,8 +19,8 @@ from placeweave.jobs import ingest
 from placeweave.operators.adjacency import adjacency, merge_lines
 from placeweave.operators.edges import latest_edges
 from placeweave.operators.gazetteer import gazetteer_lookup
-from placeweave.sources import archives, gazetteers, graph_files, unpacking
-from placeweave.workspace import settings
+from placeweave.sources import archives, boundaries, gazetteers, graph_files, unpacking
+from placeweave.workspace import new_folder, settings
 from tests import brute_force
 from tests.helpers import frame, rows
 from tests.made_up import ODD_NAMES, record, wet
@@ -46,20 +49,56 @@ def test_strict_records_are_whole_and_alike_wherever_they_stand(spark, tmp_path,
     assert rows(records) == sorted((content,) for content in contents)
 
 
+def test_strict_records_need_a_target_uri(spark, tmp_path):
+    notes = record(None, "says\r\nWARC-Target-URI: http://a.au/")
+    (tmp_path / "plain.wet").write_bytes(b"junk\r\n\r\n" + wet([notes, QUOTING]))
+    assert rows(archives.read_wet(spark, str(tmp_path), strict=True).drop("file_path")) == [(QUOTING,)]
+
+
+@pytest.mark.parametrize("split_bytes", [201, 1 << 27])
 @pytest.mark.parametrize("strict", [False, True])
-def test_large_archives_are_split_or_streamed_with_the_same_result(
-    spark, tmp_path, tiny_splits, monkeypatch, strict
+def test_archives_read_alike_whether_or_not_they_fit_a_split(
+    spark, tmp_path, awkward, strict, split_bytes
 ):
-    (tmp_path / "large.wet").write_bytes(wet([QUOTING, *CONTENTS]).replace(b"ext", b"\xff\xe2\x82"))
-    (tmp_path / "large 100%.wet.gz").write_bytes(wet(CONTENTS, packed=True))
-    (tmp_path / "torn.wet.gz").write_bytes(wet(CONTENTS, packed=True)[:-1])
-    (tmp_path / "medium.wet").write_bytes(wet(CONTENTS[:4]))
-    (tmp_path / "small.wet").write_bytes(wet(CONTENTS[:1]))
-    as_small = rows(archives.read_archives(spark, str(tmp_path), strict))
-    monkeypatch.setattr(archives, "MAX_PAYLOAD_BYTES", 300)
-    monkeypatch.setattr(archives, "MAX_UNSPLIT_BYTES", 1000)
-    assert rows(archives.read_archives(spark, str(tmp_path), strict)) == as_small
-    assert archives.read_deliveries(spark, str(tmp_path)).where("payload IS NOT NULL").count() == 1
+    payloads = {
+        f"{number} 100%{Path(file['file_path']).suffix}": file["payload"] or b""
+        for number, file in enumerate(awkward["wet_files"])
+    } | {
+        "uri-first.wet": b"WARC-Target-URI: http://a.au/\r\n\r\n" + wet(CONTENTS[:2]),
+        "only-markers.wet": wet([""] * 40),
+        "long-tail.wet": wet([*[""] * 30, CONTENTS[0], *[""] * 30]),
+        "part-ends.wet.gz": gzip.compress(wet([unpacking.PART_END * 3, "a"]), compresslevel=0),
+    }
+    expected = []
+    for name, payload in payloads.items():
+        (tmp_path / name).write_bytes(payload)
+        text = brute_force.file_text(name, payload)
+        pieces = brute_force.whole_records(text) if strict else brute_force.chunks(text)
+        expected += [(name, piece.removesuffix("\r\n\r\n" * strict)) for piece in pieces]
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        read = archives.readable(archives.read_archives(spark, str(tmp_path), strict)).coalesce(4)
+        found = [
+            (unquote(Path(path).name), piece.removesuffix("\r\n\r\n" * strict))
+            for path, piece in rows(read)
+        ]
+    assert sorted(found) == sorted(expected)
+
+
+def test_archives_are_read_through_hadoop_s_file_systems(spark, tmp_path):
+    contents = [record(f"http://a.au/{n}", random.Random(n).randbytes(9000).hex()) for n in range(99)]
+    (tmp_path / "whole.wet.gz").write_bytes(wet(contents, packed=True))
+    (tmp_path / "torn.wet.gz").write_bytes(wet(contents, packed=True)[:-1])
+    (tmp_path / "no bytes.wet").touch()
+    with settings(spark, {"fs.viewfs.mounttable.crawl.link./in": tmp_path.as_uri()}):
+        read = archives.read_archives(spark, "viewfs://crawl/in")
+        assert rows(read.groupBy("file_path", "fault").count()) == [
+            ("viewfs://crawl/in/no%20bytes.wet", "empty", 1),
+            ("viewfs://crawl/in/torn.wet.gz", "damaged", 1),
+            ("viewfs://crawl/in/whole.wet.gz", None, 100),
+        ]
+        store = ingest.ArchiveStore(spark, new_folder(spark, "store"))
+        store.ingest(archives.read_deliveries(spark, "viewfs://crawl/in"))
+    assert rows(store.quarantine().select("payload")) == [((tmp_path / "torn.wet.gz").read_bytes(),)]
 
 
 @given(
@@ -69,12 +108,11 @@ def test_large_archives_are_split_or_streamed_with_the_same_result(
 )
 def test_streamed_cutting_equals_cutting_the_whole_text(parts, block_bytes, whole):
     data = b"".join(parts)
-    files = pa.record_batch(
-        {"file_path": ["f.gz"], "payload": [gzip.compress(data)], "linked": [False]}
-    )
+    files = pa.record_batch({"file_path": ["f.gz"], "payload": [gzip.compress(data)]})
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(unpacking, "_BLOCK_BYTES", block_bytes)
-        batches = list(unpacking.unpack_batches([files], whole, require_marker=False))
+        patch.setattr(unpacking, "_BLOCKS_KEPT", 2)
+        batches = list(unpacking.unpack_payloads([files], whole, require_marker=False))
     cut = brute_force.whole_records if whole else brute_force.chunks
     pieces = [piece for batch in batches for piece in batch["content"].to_pylist()]
     assert pieces == cut(data.decode(errors="replace"))
@@ -187,6 +225,34 @@ def test_unreadable_boundary_files_are_listed(spark, tmp_path, awkward):
     }
 
 
+def test_a_boundary_file_is_exactly_one_collection_and_may_hold_odd_features(spark, tmp_path):
+    ring = [[0.0, 0.0], [1.0, 0.5], [0.0, 0.0]]
+    shape = {"type": "Polygon", "coordinates": [ring]}
+    features = [{"id": 1, "properties": [], "geometry": shape}, 7, {"properties": {"a": 2}, "geometry": 3}]
+    collection = json.dumps({"type": "FeatureCollection", "features": features}, indent=1)
+    texts = {
+        "odd": f"\ufeff\n{collection}\n",
+        "array": f"[{collection}, {collection}]",
+        "array-of-one": f"[{collection}]",
+        "quoted": json.dumps(collection),
+        "cut-sequel": f'{collection} {{"type":',
+        "comma": f"{collection}, {collection}",
+        "bracket": f"{collection}]",
+    }
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    expected = [
+        (0, 1, None, "Polygon", [[ring]]),
+        (1, None, None, None, None),
+        (2, None, [("a", "2")], None, None),
+    ]
+    assert rows(boundaries.read_boundaries(spark, str(tmp_path)).drop("file_path")) == expected
+    held = frame(spark, "file_name string, geojson string", texts.items())
+    assert rows(boundaries.parse_boundaries(held).drop("file_name")) == expected
+    listed = rows(boundaries.unreadable_boundaries(spark, str(tmp_path)))
+    assert [Path(path).name for path, _ in listed] == sorted(texts.keys() - {"odd"})
+
+
 def test_records_are_sorted_into_clean_and_quarantine(spark, tmp_path):
     contents = [CONTENTS[0], CONTENTS[0], "no headers", record("http://a/", "x", length="7")]
     ingest.sort_out_records(

@@ -1,6 +1,8 @@
 """Streams that are stopped mid-batch, restarted, and fed late and repeated input."""
 
 import datetime
+import os
+import time
 from itertools import count
 
 import pytest
@@ -8,6 +10,7 @@ import pytest
 from placeweave.operators.dictionary import Dictionary
 from placeweave.sources.tables import SCHEMAS, stream_table
 from placeweave.streaming import crawl, graph
+from placeweave.workspace import settings
 from tests.helpers import frame, rows, stopped_at_commit
 from tests.made_up import day, record, wet
 
@@ -82,12 +85,32 @@ def test_corpus_counts_go_on_after_a_restart(feed, job_dir):
     ]
 
 
-def test_a_watched_folder_reads_each_archive_once(
-    spark, tmp_path, monkeypatch, dictionary, job_dir
-):
-    # Only the first archive is small enough to travel as a payload.
-    monkeypatch.setattr("placeweave.sources.archives.MAX_PAYLOAD_BYTES", len(wet([EARLY])))
+def test_a_file_with_an_old_timestamp_counts_once_across_restarts(feed, tmp_path, job_dir):
+    def n_records(stream):
+        return sum(row[1] for row in rows(crawl.track_corpus_counts(stream, job_dir).finish()))
 
+    assert n_records(feed("wet_records", arrivals(1, EARLY))) == 1
+    fresh = set((tmp_path / "in").iterdir())
+    stream = feed("wet_records", arrivals(1, LATER, FOREIGN))
+    for file in set((tmp_path / "in").iterdir()) - fresh:
+        os.utime(file, (time.time() - 30 * 86_400,) * 2)
+    assert [n_records(stream), n_records(stream)] == [3, 3]
+
+
+def test_state_is_kept_in_rocksdb_unless_the_session_chooses(spark, feed, dictionary, tmp_path):
+    def on_rocksdb(name):
+        job = crawl.track_edge_weights(stream, dictionary, f"{tmp_path}/{name}")
+        job.finish()
+        return "rocksdbSstFileSize" in job.query.lastProgress.stateOperators[0].customMetrics
+
+    stream = feed("wet_records", arrivals(1, EARLY))
+    assert on_rocksdb("default")
+    in_heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with settings(spark, {"spark.sql.streaming.stateStore.providerClass": in_heap}):
+        assert not on_rocksdb("chosen")
+
+
+def test_a_watched_folder_reads_each_archive_once(spark, tmp_path, dictionary, job_dir):
     def deliver(files):
         for name, payload in files.items():
             (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
@@ -132,7 +155,7 @@ def test_a_replayed_batch_of_edge_lines_changes_nothing(spark, feed, job_dir):
     assert rows(rejected) == [(2, "weight_not_positive"), (11, "self_pair")]
 
 
-def test_distances_shrink_as_edges_arrive(feed, job_dir):
+def test_distances_shrink_as_edges_arrive(feed, job_dir, monkeypatch):
     def run(*pairs):
         stream = feed("edge_rows", edge_lines(0, *((*pair, 2) for pair in pairs)))
         return dict(rows(graph.track_distances(stream, "a", job_dir, max_hops=3).finish()))
@@ -142,6 +165,9 @@ def test_distances_shrink_as_edges_arrive(feed, job_dir):
         run("ab")
     assert run() == {"a": 0, "b": 1, "c": 2, "d": 3}
     assert run("da") == {"a": 0, "b": 1, "c": 2, "d": 1, "e": 2}
+    # A batch without a shortcut must not lay the graph out again.
+    monkeypatch.delattr(graph, "laid_out")
+    assert run("bd", "ce", "xy", "ab") == {"a": 0, "b": 1, "c": 2, "d": 1, "e": 2}
 
 
 def test_a_retried_request_gets_no_second_answer(spark, feed, job_dir):
