@@ -74,8 +74,8 @@ class _Level:
         """
         turn = F.lit(attempt << 32).cast("long").alias("turn")
         placed = follow_merges(self.nodes.frame, merges).withColumnRenamed("root", "community")
-        forward = self._links.select("src", "dst", "dst_strength", "weight", "scale")
-        backward = self._links.select("dst", "src", "src_strength", "weight", "scale")
+        forward = self._links.select("src", "dst", "dst_strength", "weight")
+        backward = self._links.select("dst", "src", "src_strength", "weight")
         with laid_out(forward.union(backward)) as arcs:
 
             def step(state: DataFrame) -> DataFrame:

@@ -77,13 +77,17 @@ def score_place_names(pages: DataFrame, names: DataFrame, min_pages: int = 2) ->
     )
     listed = Lookup(names.select("entity", F.lit(True).alias("listed")).distinct(), "entity")
     n_uses = F.when(F.isnotnull("previous"), F.col("count"))
-    as_name = F.sum(F.when(F.col("listed"), n_uses).otherwise(0))
-    counts = checkpoint(listed.join(counts, "token", how="left"), as_name=as_name, n=F.sum(n_uses))
+    counts = checkpoint(
+        listed.join(counts, "token", how="left"),
+        as_name=F.sum(F.when(F.col("listed"), n_uses)),
+        n=F.sum(n_uses),
+    )
     uses = counts.frame.where("previous IS NOT NULL")
     prior = ((counts.metrics["as_name"] or 0) + 1) / ((counts.metrics["n"] or 0) + 2)
 
     kinds = F.array("previous", "shape", F.right(token, F.lit(3)))
     clues = uses.select("token", "listed", "count", F.posexplode(kinds).alias("kind", "clue"))
+    as_name = F.sum(F.when(F.col("listed"), F.col("count")).otherwise(0))
     as_other = F.sum("count") - as_name
     evidence = F.log((as_name / prior + _PRIOR_USES) / (as_other / (1 - prior) + _PRIOR_USES))
     weights = Lookup(clues.groupBy("kind", "clue").agg(evidence.alias("evidence")), "kind", "clue")
