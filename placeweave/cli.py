@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from placeweave.graph.search import MAX_HOPS
 from placeweave.jobs import graph_export, maps
+from placeweave.jobs.extract import run_extract_job
 from placeweave.jobs.ingest import ArchiveStore
 from placeweave.operators.dictionary import Dictionary
 from placeweave.operators.pages import DEFAULT_NEEDLE
+from placeweave.operators.raster import PIXELS_PER_DEGREE
 from placeweave.session import cluster_session, local_session
 from placeweave.sources.archives import read_deliveries
 from placeweave.sources.gazetteers import read_entity_names
@@ -58,6 +60,11 @@ _ARGUMENTS = {
         "action": "store_true",
         "help": "allow line breaks in quoted CSV fields; each file is then read by one task",
     },
+    "--split": {
+        "action": "store_true",
+        "help": "let tasks share large CSV files; no quoted field may then hold a line break",
+    },
+    "--pixels-per-degree": {"type": int, "default": PIXELS_PER_DEGREE, "help": "the resolution"},
     "--every": {"help": "keep running, with a batch every interval such as '1 minute'"},
     "--mode": {
         "choices": ["local", "cluster"],
@@ -102,6 +109,19 @@ def layers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return nodes.where("labelled").orderBy(nodes.degree.desc(), "node")
 
 
+def raster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the pixels of an edge file's picture, and show the heaviest."""
+    paths = (args.edges, args.cities, args.out)
+    pixels = maps.run_raster_job(spark, *paths, args.pixels_per_degree, not args.split)
+    return pixels.orderBy(pixels.total_weight.desc(), "x", "y")
+
+
+def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Copy the kept pages into indexed archives, and show how many each holds."""
+    index = run_extract_job(spark, args.crawl, args.out, args.needle)
+    return index.groupBy("archive_name").count().orderBy("archive_name")
+
+
 def summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the box-plot figures of an edge file's strengths and weights."""
     return maps.run_summary_job(spark, args.edges, args.multiline).orderBy("measure")
@@ -141,6 +161,8 @@ _COMMANDS = {
     search: f"adjacency start target {_SEARCH_OPTIONS}",
     archives: "cities crawl out --needle",
     layers: "edges cities boundaries out --multiline",
+    raster: "edges cities out --pixels-per-degree --split",
+    extract: "crawl out --needle",
     summary: "edges --multiline",
     histogram: "edges --bins --multiline",
     ingest: "crawl out --needle",

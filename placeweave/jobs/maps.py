@@ -4,17 +4,24 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeweave.jobs import EDGES
+from placeweave.jobs import EDGES, QUARANTINE
 from placeweave.jobs.graph_export import stored_edges
 from placeweave.operators.cooccurrence import cooccurrence_edges
 from placeweave.operators.dictionary import Dictionary, listed_names
 from placeweave.operators.distribution import strength_box_stats, strength_histogram
 from placeweave.operators.edges import degrees, latest_edges
 from placeweave.operators.gazetteer import gazetteer_lookup, node_attributes
+from placeweave.operators.geography import region_mentions
 from placeweave.operators.layers import edge_layer, edge_strength, node_layer
 from placeweave.operators.mentions import page_entities
 from placeweave.operators.pages import DEFAULT_NEEDLE, kept_pages
-from placeweave.sources.boundaries import read_boundaries
+from placeweave.operators.raster import PIXELS_PER_DEGREE, edge_pixels
+from placeweave.sources.boundaries import (
+    parse_boundaries,
+    read_boundaries,
+    unparsable_boundaries,
+    write_features,
+)
 from placeweave.sources.folders import is_complete
 from placeweave.sources.gazetteers import read_gazetteer
 from placeweave.sources.graph_files import read_edges, write_edges
@@ -38,11 +45,45 @@ def run_map_job(
     multiline: bool = False,
 ) -> MapLayers:
     """Build the map of an edge file. In both CSV inputs, a later line overrides an earlier one."""
-    edges = latest_edges(read_edges(spark, edges_path, multiline=multiline), order="line_order")
-    places = gazetteer_lookup(read_gazetteer(spark, gazetteer_path, multiline), "line_order")
+    edges, places = _edges(spark, edges_path, multiline), _places(spark, gazetteer_path, multiline)
     return write_layers(edges, places, read_boundaries(spark, boundaries_path), out_dir)
 
 
+def run_raster_job(
+    spark: SparkSession,
+    edges_path: str,
+    gazetteer_path: str,
+    out_dir: str,
+    pixels_per_degree: int = PIXELS_PER_DEGREE,
+    multiline: bool = True,
+) -> DataFrame:
+    """Replace the table ``pixels`` in ``out_dir`` with the picture of an edge file.
+
+    Where no quoted field holds a line break, ``multiline=False`` lets tasks share a large file.
+    """
+    edges, places = _edges(spark, edges_path, multiline), _places(spark, gazetteer_path, multiline)
+    return write_table(edge_pixels(edges, places, pixels_per_degree), f"{out_dir}/pixels").frame
+
+
+def run_region_map_job(
+    records: DataFrame,
+    gazetteer: DataFrame,
+    boundary_files: DataFrame,
+    out_dir: str,
+    needle: str = DEFAULT_NEEDLE,
+) -> DataFrame:
+    """Replace the GeoJSON ``regions`` in ``out_dir``, each with the pages that write about it.
+
+    Boundary files ``(file_name, geojson)`` that can't be read are listed in quarantine.
+    """
+    write_table(unparsable_boundaries(boundary_files), f"{out_dir}/{QUARANTINE}")
+    sets = page_entities(kept_pages(records, needle), Dictionary(listed_names(gazetteer)))
+    regions = region_mentions(sets, gazetteer_lookup(gazetteer), parse_boundaries(boundary_files))
+    regions, figures = write_table(regions).frame, ("file_name", "feature_no", "n_cities", "n_pages")
+    write_features(regions, f"{out_dir}/regions", *figures)
+    return regions.select(*figures)
+
+
 def run_crawl_map_job(
     records: DataFrame,
     gazetteer: DataFrame,
@@ -93,5 +134,12 @@ def run_histogram_job(
 
 
 def _scored(spark: SparkSession, edges_path: str, multiline: bool) -> DataFrame:
-    rows = read_edges(spark, edges_path, multiline=multiline)
-    return edge_strength(latest_edges(rows, order="line_order"))
+    return edge_strength(_edges(spark, edges_path, multiline))
+
+
+def _edges(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    return latest_edges(read_edges(spark, path, multiline=multiline), order="line_order")
+
+
+def _places(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
+    return gazetteer_lookup(read_gazetteer(spark, path, multiline), "line_order")

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeweave.functions.columns import named
 from placeweave.functions.geo import edge_length_km, is_placed
 from placeweave.operators.edges import both_ways
 from placeweave.operators.gazetteer import end_attributes
@@ -86,7 +87,33 @@ def locate_unplaced(edges: DataFrame, places: DataFrame) -> DataFrame:
 def enclosing_feature(
     points: DataFrame, key: str, boundaries: DataFrame, label: Column
 ) -> DataFrame:
-    """``points`` with the ``label`` of the first feature that holds their ``lng`` and ``lat``.
+    """``points`` with the ``label`` of the first of their :func:`holding_polygons`."""
+    holders = holding_polygons(points, key, boundaries, label)
+    firsts = holders.groupBy(key).agg(F.min_by("label", "feature_no").alias("label"))
+    return points.join(firsts, key, "left")
+
+
+def region_mentions(sets: DataFrame, places: DataFrame, boundaries: DataFrame) -> DataFrame:
+    """Each outlined feature with the ``n_cities`` mentioned in it and the ``n_pages`` that do so.
+
+    ``sets`` has each page's ``doc_key`` and ``entities``. Overlapping regions all count a place.
+    """
+    regions = checkpoint(boundaries.where("geometry_type IN ('Polygon', 'MultiPolygon')")).frame
+    holders = holding_polygons(places, "city", regions, F.col("file_name"))
+    holders = Lookup(holders.selectExpr("city", "label AS file_name", "feature_no"), "city")
+    region = ["file_name", "feature_no"]
+    counts = (
+        holders.join(sets.select("doc_key", F.explode("entities").alias("city")))
+        .groupBy(region)
+        .agg(*named(n_cities=F.count_distinct("city"), n_pages=F.count_distinct("doc_key")))
+    )
+    return regions.join(counts, region, "left").fillna(0, ["n_cities", "n_pages"])
+
+
+def holding_polygons(
+    points: DataFrame, key: str, boundaries: DataFrame, label: Column
+) -> DataFrame:
+    """Rows ``(key, feature_no, label)`` for each polygon that holds a point's ``lng`` and ``lat``.
 
     A ring holds a point if a ray from the point crosses it an odd number of times. The outlines
     are cut into thin bands of latitude, so a point meets only the segments that its ray could
@@ -107,7 +134,7 @@ def enclosing_feature(
     in_reach = points.where(lat.between(segments.metrics["south"], segments.metrics["north"]))
     crossed = ((y1 > lat) != (y2 > lat)) & (lng < x1 + (x2 - x1) * (lat - y1) / (y2 - y1))
     polygon = [key, "feature_no", "label", "polygon_no"]
-    holders = (
+    return (
         bands.join(in_reach.select(key, "lng", "lat", F.floor(lat / height).alias("band")))
         .where(crossed)
         .groupBy(*polygon, "ring_no")
@@ -116,10 +143,8 @@ def enclosing_feature(
         .groupBy(*polygon)
         .agg(F.max("ring_no").alias("last_ring"))
         .where("last_ring = 0")
-        .groupBy(key)
-        .agg(F.min_by("label", "feature_no").alias("label"))
+        .select(key, "feature_no", "label")
     )
-    return points.join(holders, key, "left")
 
 
 def _segments(boundaries: DataFrame, label: Column) -> DataFrame:

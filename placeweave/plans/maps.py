@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeweave.jobs.maps import run_crawl_map_job
+from placeweave.jobs.maps import run_crawl_map_job, run_region_map_job
 from placeweave.operators import distribution, edges, gazetteer, geography, layers
 from placeweave.plans import inputs
 from placeweave.sources.tables import read_table
@@ -24,6 +24,16 @@ def crawl_to_map(spark: SparkSession, tables: str, out_dir: str | None = None) -
     ).nodes
 
 
+def crawl_to_region_map(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
+    """The figures of a shaded map: how many pages write about each state and shire."""
+    return run_region_map_job(
+        read_table(spark, tables, "wet_records"),
+        read_table(spark, tables, "cities"),
+        read_table(spark, tables, "boundary_files"),
+        out_dir or new_folder(spark, "region-map"),
+    )
+
+
 def node_layer(spark: SparkSession, tables: str) -> DataFrame:
     """A marker for each vertex of the place graph: its position, size and label flag."""
     nodes = edges.vertices(inputs.place_graph(spark, tables))

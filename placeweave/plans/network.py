@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from placeweave.graph import centrality, communities, components, distances, structure
+from placeweave.graph import bridges, centrality, communities, components, distances, structure
 from placeweave.operators import edges
 from placeweave.operators.exports import export_edges
 from placeweave.plans import inputs
@@ -29,6 +29,11 @@ def spanning_backbone(spark: SparkSession, tables: str) -> DataFrame:
     return components.spanning_forest(inputs.place_graph(spark, tables))
 
 
+def critical_links(spark: SparkSession, tables: str) -> DataFrame:
+    """The single edges that connections depend on, and how many places each would cut off."""
+    return bridges.bridges(inputs.place_graph(spark, tables))
+
+
 def weighted_pagerank(spark: SparkSession, tables: str) -> DataFrame:
     """Each place's PageRank when a walk prefers heavy edges."""
     return centrality.pagerank(inputs.place_graph(spark, tables))

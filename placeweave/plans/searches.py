@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.graph import distances, landmarks, routes, search
-from placeweave.operators import edges, gazetteer
+from placeweave.operators import edges, gazetteer, spelling
 from placeweave.plans import inputs
 from placeweave.sources.tables import read_table
 from placeweave.workspace import new_folder
@@ -66,6 +66,21 @@ def approx_separation(spark: SparkSession, tables: str) -> DataFrame:
     return answers.select("request_id", "connected", "est_hops")
 
 
+def correct_request_names(spark: SparkSession, tables: str, max_edits: int = 2) -> DataFrame:
+    """Each requested name that no gazetteer lists, with the place that was probably meant."""
+    ends = F.array(spelling.plain_name("start_city"), spelling.plain_name("target_city"))
+    typed = (
+        read_table(spark, tables, "search_requests")
+        .select("request_id", F.explode(ends).alias("typed_name"))
+        .where("typed_name IS NOT NULL")
+        .groupBy("typed_name")
+        .agg(F.count_distinct("request_id").alias("n_requests"))
+    )
+    listed = read_table(spark, tables, "cities").union(read_table(spark, tables, "places"))
+    names = listed.select(spelling.plain_name("city").alias("name"))
+    return spelling.suggest_names(typed, names, max_edits)
+
+
 def separation_distribution(spark: SparkSession, tables: str) -> DataFrame:
     """The degrees of separation over all pairs of cities: how small the crawl's world is."""
     return distances.separation_distribution(inputs.city_graph(spark, tables))

@@ -1,10 +1,10 @@
-"""Reading outlines from GeoJSON feature collections."""
+"""Reading outlines from GeoJSON feature collections, and writing them as features."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from placeweave.functions.columns import once
-from placeweave.sources.folders import empty_file_faults, nested_reader
+from placeweave.functions.columns import named, once
+from placeweave.sources.folders import empty_file_faults, nested_reader, replacing
 
 # Each level keeps the next as text, so a value of the wrong shape spoils nothing but itself.
 _COLLECTION = "type string, features array<string>"
@@ -35,6 +35,28 @@ def parse_boundaries(files: DataFrame) -> DataFrame:
     return _features(_collections(files, "file_name"), "file_name")
 
 
+def unparsable_boundaries(files: DataFrame) -> DataFrame:
+    """Rows ``(file_name, reason)`` for the texts that :func:`parse_boundaries` passes over."""
+    return _collections(files, "file_name").where("reason IS NOT NULL").drop("features")
+
+
+def write_features(regions: DataFrame, path: str, *added: str) -> None:
+    """Replace ``path`` with one GeoJSON feature per line; ``added`` columns become properties."""
+    own = F.map_filter("properties", lambda name, _: ~name.isin(*added))
+    own = F.transform_values(own, lambda _, value: value.cast("variant"))
+    more = F.map_from_arrays(F.lit(list(added)), F.array(*(F.col(c).cast("variant") for c in added)))
+    is_single = F.col("geometry_type") == "Polygon"
+    single, several = F.to_variant_object(F.get("polygons", 0)), F.to_variant_object("polygons")
+    coordinates = F.when(is_single, single).otherwise(several)
+    feature = named(
+        type=F.lit("Feature"),
+        id=F.col("id"),
+        properties=F.coalesce(F.map_concat(own, more), more),
+        geometry=F.struct(*named(type=F.col("geometry_type"), coordinates=coordinates)),
+    )
+    replacing(regions.select(feature), path).json(path)
+
+
 def _read_texts(spark: SparkSession, path: str) -> DataFrame:
     files = nested_reader(spark).text(path, wholetext=True)
     return files.selectExpr("_metadata.file_path", "value AS geojson")

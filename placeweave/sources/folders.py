@@ -45,6 +45,15 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
 
+def name_parts(spark: SparkSession, folder: str, name: str) -> None:
+    """Give ``name`` to the one part file that Spark has just written in each of its subfolders."""
+    file_system, pattern = _locate(spark, f"{folder}/*/part-*")
+    for status in file_system.globStatus(pattern) or ():
+        part = status.getPath()
+        if not file_system.rename(part, part.getParent().suffix(f"/{name}")):
+            raise OSError(f"Could not rename {part.toString()}")
+
+
 def empty_files(scan: DataFrame) -> list[str]:
     """The paths of the files without bytes, which Spark lists for a ``scan`` but never reads.
 
@@ -58,7 +67,10 @@ def empty_files(scan: DataFrame) -> list[str]:
     is_zero = tools.PredicateUtils.transformedPredicate(
         tools.TransformerUtils.stringValueTransformer(), tools.PredicateUtils.equalPredicate("0")
     )
-    length = tools.TransformerUtils.invokerTransformer("getLen")
+    # Some file systems keep their status classes private, so the method is the base class's.
+    invoke, status = jvm.java.lang.invoke, jvm.org.apache.hadoop.fs.FileStatus._java_lang_class
+    getter = invoke.MethodHandles.publicLookup().unreflect(status.getMethod("getLen", None))
+    length = invoke.MethodHandleProxies.asInterfaceInstance(tools.Transformer._java_lang_class, getter)
     is_empty = tools.PredicateUtils.transformedPredicate(length, is_zero)
     uris = [file.getPath().toUri() for file in tools.CollectionUtils.select(files, is_empty)]
     # The listing spells out an empty host, as in "file:///", where the scan leaves it out.

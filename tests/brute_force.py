@@ -265,6 +265,23 @@ def strengths(edges: Mapping[tuple[str, str], int]) -> dict[tuple[str, str], tup
     return {pair: (x, math.sqrt(x if x and x > 0.25 else 0.001)) for pair, x in norms.items()}
 
 
+def pixels(edges: Mapping[tuple[str, str], int], places: Mapping, scale: int) -> list[tuple]:
+    spots = {
+        name: (math.floor(scale * row["lng"]), math.floor(scale * row["lat"]))
+        for name, row in places.items()
+        if None not in (row["lat"], row["lng"]) and abs(row["lat"]) <= 90 and abs(row["lng"]) <= 180
+    }
+    weights = defaultdict(list)
+    for (src, dst), weight in edges.items():
+        if src in spots and dst in spots:
+            axes = list(zip(spots[src], spots[dst]))
+            n = max(1, *(abs(q - p) for p, q in axes))
+            line = ([math.floor(p + (q - p) * i / n + 0.5) for i in range(n + 1)] for p, q in axes)
+            for pixel in set(zip(*line)):
+                weights[pixel].append(weight)
+    return [(*pixel, len(found), sum(found), max(found)) for pixel, found in weights.items()]
+
+
 def area_under_curve(positives: Iterable[float], negatives: Iterable[float]) -> float:
     negatives, positives = sorted(negatives), list(positives)
     beaten = sum(bisect_left(negatives, x) + bisect_right(negatives, x) for x in positives)
