@@ -193,8 +193,11 @@ def _term_values(counts: dict[str, int], n_words: int) -> dict[str, float]:
     for word, count in counts.items():
         for term in _terms(word):
             totals[term] = totals.get(term, 0) + count
-    damping = 1 + n_words / _TYPICAL_WORDS
-    return {term: 3 * count / (count + damping) for term, count in totals.items()}
+    return {term: _value(count, n_words) for term, count in totals.items()}
+
+
+def _value(count: int | np.ndarray, n_words: int | np.ndarray) -> float | np.ndarray:
+    return 3 * count / (count + (1 + n_words / _TYPICAL_WORDS))
 
 
 class _Vocabulary:
@@ -211,21 +214,28 @@ class _Vocabulary:
 
 
 def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each term's summed values in a piece of texts, in which a word is cut into terms once."""
     for piece in pieces(batches):
-        terms, values, sizes = [], [], []
-        for text in decoded(piece["text"]):
-            words = _WORD.findall(text.casefold())
-            found = _term_values(Counter(words), len(words))
-            terms += found
-            values += found.values()
-            sizes.append(len(found))
-        total = np.array(values, float)
-        seen = total * np.repeat(piece["positive"].to_pylist(), sizes)
-        rows = pa.table({"term": pa.array(terms, pa.string()), "seen": seen, "total": total})
-        sums = rows.group_by("term", use_threads=False).aggregate(
-            [("seen", "sum"), ("total", "sum"), ("total", "count")]
+        found = [_WORD.findall(text.casefold()) for text in decoded(piece["text"])]
+        texts, words = _numbered(found)
+        terms_of_words, terms = _numbered(map(_terms, words.to_pylist()))
+        uses = terms_of_words.take(texts.flatten())
+        rows = texts.value_parent_indices().take(uses.value_parent_indices()).to_numpy()
+        cells, counts = np.unique(uses.flatten().to_numpy() * len(texts) + rows, return_counts=True)
+        term, row = np.divmod(cells, len(texts))
+        values = _value(counts, texts.value_lengths().to_numpy()[row])
+        positive = piece["positive"].to_numpy(zero_copy_only=False)[row]
+        seen, total = (np.bincount(term, part).astype(float) for part in (values * positive, values))
+        yield pa.record_batch(
+            {"term": terms, "seen": seen, "total": total, "n_texts": np.bincount(term)}
         )
-        yield from sums.rename_columns(["term", "seen", "total", "n_texts"]).to_batches()
+
+
+def _numbered(rows: Iterable[list[str]]) -> tuple[pa.ListArray, pa.Array]:
+    """Lists of strings as lists of positions among the distinct strings, and those strings."""
+    strings = pa.array(rows, pa.list_(pa.string()))
+    coded = strings.flatten().dictionary_encode()
+    return pa.ListArray.from_arrays(strings.offsets, coded.indices.cast("int64")), coded.dictionary
 
 
 def _matrix_entries(
