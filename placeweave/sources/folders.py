@@ -70,7 +70,8 @@ def empty_files(scan: DataFrame) -> list[str]:
     # Some file systems keep their status classes private, so the method is the base class's.
     invoke, status = jvm.java.lang.invoke, jvm.org.apache.hadoop.fs.FileStatus._java_lang_class
     getter = invoke.MethodHandles.publicLookup().unreflect(status.getMethod("getLen", None))
-    length = invoke.MethodHandleProxies.asInterfaceInstance(tools.Transformer._java_lang_class, getter)
+    transformer = tools.Transformer._java_lang_class
+    length = invoke.MethodHandleProxies.asInterfaceInstance(transformer, getter)
     is_empty = tools.PredicateUtils.transformedPredicate(length, is_zero)
     uris = [file.getPath().toUri() for file in tools.CollectionUtils.select(files, is_empty)]
     # The listing spells out an empty host, as in "file:///", where the scan leaves it out.

@@ -169,12 +169,21 @@ def test_the_pairs_of_a_wide_page_are_formed_in_many_tasks(spark):
 
 
 @pytest.mark.parametrize("limit, filter_words", [(0, []), (4800, ["100"])])
-def test_a_dictionary_too_large_to_broadcast_matches_the_same(spark, limit, filter_words):
+def test_a_dictionary_too_large_to_broadcast_matches_the_same(
+    spark, monkeypatch, limit, filter_words
+):
+    # The filtered tokens are stored before the join, so the filter shows only in that step's plan.
+    def recording(table, **metrics):
+        plans.append(physical_plan(table))
+        return store(table, **metrics)
+
+    plans, store = [], joins.checkpoint
+    monkeypatch.setattr(joins, "checkpoint", recording)
     names = spark.range(0, 3000, 3).selectExpr("concat('n', id) AS entity")
     tokens = spark.range(6000).selectExpr("concat('n', greatest(id - 3000, 0)) AS token")
     with settings(spark, {BROADCAST_BYTES: limit, ROWS_PER_TASK: 25}):
         found = mentions.match_entities(tokens, Dictionary(names))
-    sizes = re.findall(r"pmod\(xxhash64\(entity#\d+, 42\), (\d+)\)", physical_plan(found))
+    sizes = re.findall(r"pmod\(xxhash64\(.*?, 42\), (\d+)\)", "\n".join(plans))
     assert sorted(set(sizes)) == filter_words
     assert Counter(rows(found)) == Counter(rows(names)) + Counter({("n0",): 3000})
 
