@@ -73,8 +73,7 @@ def _lines(docs: DataFrame, *owner: str) -> DataFrame:
 
 def _signed_lines(docs: DataFrame, alike: LineSimilarity) -> DataFrame:
     """Each distinct line's number ``line``, its hash, its ``copies`` and its ``buckets``."""
-    signed = _lines(docs).select(*_LINE_HASH, alike.buckets("text").alias("buckets"))
-    distinct = signed.groupBy(signed.columns).agg(F.count("*").alias("copies"))
+    distinct = alike.buckets(_lines(docs), *_LINE_HASH)
     return store(distinct.withColumn("line", F.monotonically_increasing_id())).frame
 
 
@@ -90,23 +89,23 @@ def _bucket_members(signed: DataFrame) -> Saved:
 
 def _components(members: Saved, texts: Lookup, alike: LineSimilarity) -> Lookup:
     """The ``component`` of each ``node`` that is linked to another line."""
-    bitmaps = lookup(texts.frame.select("line", alike.parity("text").alias("parity")), "line")
+    bitmaps = lookup(alike.bitmaps(texts.frame, "line"), "line")
     followers = members.frame.where("line != leader")
     pairs = bitmaps.join_ends(_distinct_pairs(followers, "line", "leader"))
-    links = _verified(pairs.where(alike.may_be_alike("src_parity", "dst_parity")), texts, alike)
+    links = _verified(pairs.where(alike.may_be_alike("src_bitmap", "dst_bitmap")), texts, alike)
     components = lookup(component_labels(links.frame), "node")
 
     unsettled = store(bitmaps.join(_unsettled(_with_component(followers, components)), skewed=False))
     if not unsettled.rows:
         return components
     outsiders = unsettled.frame.where("component != largest").selectExpr(
-        "bucket", "line AS outsider", "component AS outside", "parity AS outsider_parity"
+        "bucket", "line AS outsider", "component AS outside", "bitmap AS outsider_bitmap"
     )
     pairs = (
         HotKeys(unsettled, ["bucket"], fan_out=_EXPECTED_OUTSIDERS)
         .join([outsiders], "inner")
         .where("component = largest OR component < outside")
-        .where(alike.may_be_alike("parity", "outsider_parity"))
+        .where(alike.may_be_alike("bitmap", "outsider_bitmap"))
     )
     more = _verified(_distinct_pairs(pairs, "line", "outsider"), texts, alike)
     if not more.rows:

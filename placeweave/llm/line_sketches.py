@@ -1,23 +1,25 @@
-"""What stands in for a line's character shingles: MinHash bands and a parity bitmap.
+"""What stands in for a line's character shingles: MinHash bands and a bitmap.
 
-These two run on NumPy arrays inside tasks. Spark's own functions can compute a MinHash only with a
-row or an interpreted call per shingle, which costs several times as much.
+Both are aggregates of built-in functions. Spark interprets lambdas over arrays but compiles
+aggregates, so a line is exploded into rows, each with the hashes of several consecutive shingles
+as columns. These rows are folded in the task that makes them and never reach a shuffle.
 """
 
+import random
 from dataclasses import dataclass
+from itertools import batched
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.llm.support import MULTIPLIER, lists
+from placeweave.functions.columns import named
+from placeweave.workspace import settings
 
-PARITY_WORDS = 16
+BITMAP_WORDS = 16
 
-_EMPTY = np.iinfo(np.uint64).max
-# Few enough lines for the arrays of their shingles to stay in the processor's cache.
-_LINES_AT_ONCE = 32
+# Enough shingles in a row to share its fixed cost, and few enough for the JVM to compile the code.
+_SHINGLES = [f"shingle{n}" for n in range(16)]
+_WRAPPING_ARITHMETIC = {"spark.sql.ansi.enabled": False}
 
 
 @dataclass(frozen=True)
@@ -37,37 +39,40 @@ class LineSimilarity:
         if min(self.shingle_chars, self.bands, self.rows) < 1 or not 0 < self.threshold <= 1:
             raise ValueError("All settings must be positive, and threshold at most 1")
 
-    def buckets(self, line: str) -> Column:
-        """The hash of each band of a line's signature."""
-
-        @F.arrow_udf("array<long>")
-        def bands(lines: pa.Array) -> pa.Array:
-            signatures = _signatures(lines, self.shingle_chars, self.bands * self.rows)
-            hashes = np.arange(self.bands, dtype=np.uint64)
-            for values in np.split(signatures, self.rows, axis=1):
-                hashes = _mixed(hashes + values)
-            return lists(hashes.view(np.int64).ravel(), np.full(len(lines), self.bands))
-
-        return bands(F.col(line).cast("binary"))
-
-    def parity(self, line: str) -> Column:
-        """A bitmap in which each distinct shingle flips one bit, followed by their number."""
-
-        @F.arrow_udf("array<long>")
-        def bitmaps(lines: pa.Array) -> pa.Array:
-            rows = [_parities(some, self.shingle_chars) for some in _slices(lines)]
-            return lists(np.concatenate(rows).ravel(), np.full(len(lines), PARITY_WORDS + 1))
-
-        return bitmaps(F.col(line).cast("binary"))
+    def buckets(self, lines: DataFrame, *keys: str) -> DataFrame:
+        """The ``copies`` of each ``text`` that ``keys`` identify, and its bands as ``buckets``."""
+        draw = random.Random(0)
+        # Multiplying by an odd number permutes the 32-bit integers.
+        factors = [draw.getrandbits(31) | 1 for _ in range(self.bands * self.rows)]
+        products = (", ".join(f"{name} * {factor}" for name in _SHINGLES) for factor in factors)
+        signature = [F.expr(f"min(least({some}))") for some in products]
+        bands = [F.xxhash64(F.lit(n), *band) for n, band in enumerate(batched(signature, self.rows))]
+        with settings(lines.sparkSession, _WRAPPING_ARITHMETIC):
+            grouped = self._shingled(lines, keys).groupBy(*keys)
+            return grouped.agg(*named(copies=F.count_if("opens"), buckets=F.array(*bands)))
+
+    def bitmaps(self, lines: DataFrame, *keys: str) -> DataFrame:
+        """For each ``text``, a ``bitmap`` in which every shingle sets a bit, then their number."""
+        # A hash's low six bits choose the bit. Its word is marked in ``home``, which saves branches.
+        home = "shiftleft(1L, shiftrightunsigned({name}, 6) % {n})"
+        bit = "shiftleft(shiftright({name}_home, {n}) & 1, {name})"
+        homes = {f"{name}_home": F.expr(home.format(name=name, n=BITMAP_WORDS)) for name in _SHINGLES}
+        words = [
+            F.bit_or(F.expr(" | ".join(bit.format(name=name, n=n) for name in _SHINGLES)))
+            for n in range(BITMAP_WORDS)
+        ]
+        grouped = self._shingled(lines, keys).withColumns(homes).groupBy(*keys)
+        return grouped.agg(F.array(*words, F.max("n_shingles")).alias("bitmap"))
 
     def may_be_alike(self, one: str, other: str) -> Column:
-        """False only if two :meth:`parity` columns prove that their lines are not alike.
+        """False only if two of the :meth:`bitmaps` prove that their lines are not alike.
 
         Each differing bit takes a shingle that only one of the lines has (Sandes et al., 2020).
         """
-        differing = " + ".join(f"bit_count({one}[{n}] ^ {other}[{n}])" for n in range(PARITY_WORDS))
-        sizes = F.col(one)[PARITY_WORDS] + F.col(other)[PARITY_WORDS]
-        return F.expr(differing) <= sizes * ((1 - self.threshold) / (1 + self.threshold)) + 1e-6
+        differing = " + ".join(f"bit_count({one}[{n}] ^ {other}[{n}])" for n in range(BITMAP_WORDS))
+        sizes = F.col(one)[BITMAP_WORDS], F.col(other)[BITMAP_WORDS]
+        union = F.least(sum(sizes) / (1 + self.threshold), F.least(*sizes) / self.threshold)
+        return F.expr(differing) <= union * (1 - self.threshold) + 1e-6
 
     def jaccard(self, one: str, other: str) -> Column:
         """The exact Jaccard similarity of two lines, whose shingles are told apart by 64 bits."""
@@ -80,60 +85,17 @@ class LineSimilarity:
         counted = f"transform(array(transform({lines}, chars -> {hashes})), sets -> {sizes})"
         return F.expr(f"transform({counted}, n -> n[0] / (n[1] - n[0]))[0]")
 
-
-def _slices(lines: pa.Array) -> list[pa.Array]:
-    return [lines.slice(start, _LINES_AT_ONCE) for start in range(0, len(lines), _LINES_AT_ONCE)]
-
-
-def _mixed(hashes: np.ndarray) -> np.ndarray:
-    hashes = hashes * MULTIPLIER
-    hashes ^= hashes >> 32
-    return hashes
-
-
-def _shingles(lines: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of the shingle that starts at each character, if one does, and each line's size."""
-    # No line holds a line feed, so it can fill up those that are shorter than a shingle.
-    texts = [line.decode(errors="replace").ljust(length, "\n") for line in lines.to_pylist()]
-    chars = "".join([*texts, "\n" * (length - 1)]).encode("utf-32-le")
-    hashes, covered = np.frombuffer(chars, "<u4"), 1
-    while step := min(covered, length - covered):
-        hashes = hashes[:-step] * np.uint64(pow(int(MULTIPLIER), covered, 2**64)) + hashes[step:]
-        covered += step
-    hashes = (hashes ^ hashes >> 31) * MULTIPLIER
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    hashes[np.cumsum(sizes)[:, None] - np.arange(1, length)] = _EMPTY
-    return hashes, sizes
-
-
-def _signatures(lines: pa.Array, length: int, bins: int) -> np.ndarray:
-    """One hash per shingle deals it into a bin and ranks it there (Li, Owen and Zhang, 2012).
-
-    An empty bin copies the first filled one in an order of its own (Shrivastava, 2017).
-    """
-    minima = np.full((len(lines), bins), _EMPTY, np.uint64)
-    for number, some in enumerate(_slices(lines)):
-        hashes, counts = _shingles(some, length)
-        cells = np.repeat((np.arange(len(some)) + number * _LINES_AT_ONCE) * bins, counts)
-        cells += ((hashes >> 32) * bins >> 32).view(np.int64)
-        np.minimum.at(minima.ravel(), cells, hashes)
-    signatures = minima.copy()
-    line, empty = np.nonzero(minima == _EMPTY)
-    lots = _mixed(_mixed(np.arange(1, bins * bins + 1, dtype=np.uint64))).reshape(bins, bins)
-    for lenders in np.argsort(lots, axis=0):
-        signatures[line, empty] = borrowed = minima[line, lenders[empty]]
-        line, empty = line[borrowed == _EMPTY], empty[borrowed == _EMPTY]
-    return signatures
-
-
-def _parities(lines: pa.Array, length: int) -> np.ndarray:
-    hashes, counts = _shingles(lines, length)
-    for part in np.split(hashes, np.cumsum(counts)):
-        part.sort()
-    line = np.repeat(np.arange(len(lines)), counts)
-    distinct = np.append(True, (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1]))
-    distinct &= hashes != _EMPTY
-    bits = 64 * PARITY_WORDS
-    cells = line[distinct] * bits + (hashes[distinct] % bits).view(np.int64)
-    flips = np.bincount(cells, minlength=len(lines) * bits).reshape(-1, bits)
-    return np.column_stack([np.packbits(flips & 1, axis=1).view(np.int64), flips.sum(axis=1)])
+    def _shingled(self, lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+        """The hashes of all shingles of each ``text``. Its last shingle fills up its last row."""
+        # With four bytes to every character, a shingle is found without walking the line.
+        width = 4 * self.shingle_chars
+        hashes = [
+            f"hash(substr(chars, least(start + {4 * n}, last), {width})) AS {name}"
+            for n, name in enumerate(_SHINGLES)
+        ]
+        return (
+            lines.selectExpr(*keys, "coalesce(encode(text, 'UTF-32'), X'') AS chars")
+            .selectExpr("*", f"greatest(length(chars) - {width - 1}, 1) AS last")
+            .selectExpr("*", f"explode(sequence(1, last, {4 * len(_SHINGLES)})) AS start")
+            .selectExpr(*keys, "start = 1 AS opens", "last div 4 + 1 AS n_shingles", *hashes)
+        )

@@ -57,11 +57,11 @@ def test_bands_find_nearly_all_pairs_at_the_threshold_and_bitmaps_refuse_none(sp
     pairs = [(line, line[: 8 + (len(line) - 7) * 4 // 5]) for line in lines]
     assert min(similarity(shingles(a), shingles(b)) for a, b in pairs) >= 0.8
     alike = LineSimilarity()
-    sketched = frame(spark, "a string, b string", pairs).select(
-        F.arrays_overlap(alike.buckets("a"), alike.buckets("b")).alias("meet"),
-        *(alike.parity(name).alias(name) for name in "ab"),
-    )
-    meet, allowed = zip(*rows(sketched.select("meet", alike.may_be_alike("a", "b"))))
+    sides = [frame(spark, "pair long, text string", list(enumerate(side))) for side in zip(*pairs)]
+    a, b = (alike.buckets(side, "pair").join(alike.bitmaps(side, "pair"), "pair") for side in sides)
+    sketched = a.alias("a").join(b.alias("b"), "pair")
+    meeting = F.arrays_overlap("a.buckets", "b.buckets")
+    meet, allowed = zip(*rows(sketched.select(meeting, alike.may_be_alike("a.bitmap", "b.bitmap"))))
     assert all(allowed) and sum(meet) >= 0.99 * len(pairs)
 
 
