@@ -92,7 +92,7 @@ def _components(members: Saved, texts: Lookup, alike: LineSimilarity) -> Lookup:
     bitmaps = lookup(alike.bitmaps(texts.frame, "line"), "line")
     followers = members.frame.where("line != leader")
     pairs = bitmaps.join_ends(_distinct_pairs(followers, "line", "leader"))
-    links = _verified(pairs.where(alike.may_be_alike("src_bitmap", "dst_bitmap")), texts, alike)
+    links = _verified(_plausible(pairs, "src_bitmap", "dst_bitmap", alike), texts, alike)
     components = lookup(component_labels(links.frame), "node")
 
     unsettled = store(bitmaps.join(_unsettled(_with_component(followers, components)), skewed=False))
@@ -105,9 +105,9 @@ def _components(members: Saved, texts: Lookup, alike: LineSimilarity) -> Lookup:
         HotKeys(unsettled, ["bucket"], fan_out=_EXPECTED_OUTSIDERS)
         .join([outsiders], "inner")
         .where("component = largest OR component < outside")
-        .where(alike.may_be_alike("bitmap", "outsider_bitmap"))
     )
-    more = _verified(_distinct_pairs(pairs, "line", "outsider"), texts, alike)
+    pairs = _plausible(pairs, "bitmap", "outsider_bitmap", alike)
+    more = _verified(_distinct_pairs(pairs, "line", "outsider", "sizes"), texts, alike)
     if not more.rows:
         return components
     return lookup(component_labels(links.frame.union(more.frame)), "node")
@@ -122,16 +122,25 @@ def _unsettled(members: DataFrame) -> DataFrame:
     return lookup(split.drop("parts"), "bucket").join(members)
 
 
-def _distinct_pairs(rows: DataFrame, one: str, other: str) -> DataFrame:
-    return rows.select(named(src=F.least(one, other), dst=F.greatest(one, other))).distinct()
+def _distinct_pairs(rows: DataFrame, one: str, other: str, *carried: str) -> DataFrame:
+    ends = named(src=F.least(one, other), dst=F.greatest(one, other))
+    return rows.select(*ends, *carried).distinct()
+
+
+def _plausible(pairs: DataFrame, one: str, other: str, alike: LineSimilarity) -> DataFrame:
+    """The pairs that their two bitmaps allow, with their ``sizes``."""
+    return pairs.where(alike.may_be_alike(one, other)).withColumn("sizes", alike.sizes(one, other))
 
 
 def _verified(pairs: DataFrame, texts: Lookup, alike: LineSimilarity) -> Saved:
-    close = alike.jaccard("src_text", "dst_text") >= alike.threshold
+    close = alike.jaccard("src_text", "dst_text", F.col("sizes")) >= alike.threshold
     # The pairs are small but costly, so they are spread by number rather than by bytes.
     n_tasks = 2 * pairs.sparkSession.sparkContext.defaultParallelism
-    pairs = pairs.select("src", "dst").repartition(n_tasks, F.xxhash64("src", "dst"))
-    return store(texts.join_ends(pairs).where(close).select("src", "dst"))
+    pairs = pairs.select("src", "dst", "sizes").repartition(n_tasks, F.xxhash64("src", "dst"))
+    # A projection computes each set of shingles once, whereas a filter would repeat them.
+    judged = texts.join_ends(pairs).select("src", "dst", close.alias("close"))
+    judged = store(judged, links=F.count_if("close"))
+    return Saved(judged.frame.where("close").drop("close"), {"rows": judged.metrics["links"]})
 
 
 def _with_component(rows: DataFrame | Saved, components: Lookup) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What stands in for a line's character shingles: MinHash bands and a bitmap.
+"""What stands in for a line's character shingles: MinHash bands and a parity bitmap.
 
 Both are aggregates of built-in functions. Spark interprets lambdas over arrays but compiles
 aggregates, so a line is exploded into rows, each with the hashes of several consecutive shingles
@@ -52,17 +52,30 @@ class LineSimilarity:
             return grouped.agg(*named(copies=F.count_if("opens"), buckets=F.array(*bands)))
 
     def bitmaps(self, lines: DataFrame, *keys: str) -> DataFrame:
-        """For each ``text``, a ``bitmap`` in which every shingle sets a bit, then their number."""
-        # A hash's low six bits choose the bit. Its word is marked in ``home``, which saves branches.
-        home = "shiftleft(1L, shiftrightunsigned({name}, 6) % {n})"
-        bit = "shiftleft(shiftright({name}_home, {n}) & 1, {name})"
-        homes = {f"{name}_home": F.expr(home.format(name=name, n=BITMAP_WORDS)) for name in _SHINGLES}
+        """A ``bitmap`` in which each distinct shingle of a ``text`` flips a bit, then their number."""
+        # A hash's low six bits choose the bit. Marking its word in ``home`` saves branches below.
+        columns = {}
+        for n, name in enumerate(_SHINGLES):
+            shingle = f"shingles[least(start + {n}, size(shingles) - 1)]"
+            word = f"int(shiftrightunsigned({shingle}, 6) % {BITMAP_WORDS})"
+            home = f"shiftleft(if(start + {n} < size(shingles), 1L, 0L), {word})"
+            columns |= {name: F.expr(shingle), f"{name}_home": F.expr(home)}
+        bit = "shiftleft(shiftright({name}_home, {n}) & 1, int({name} & 63))"
         words = [
-            F.bit_or(F.expr(" | ".join(bit.format(name=name, n=n) for name in _SHINGLES)))
+            F.bit_xor(F.expr(" ^ ".join(bit.format(name=name, n=n) for name in _SHINGLES)))
             for n in range(BITMAP_WORDS)
         ]
-        grouped = self._shingled(lines, keys).withColumns(homes).groupBy(*keys)
-        return grouped.agg(F.array(*words, F.max("n_shingles")).alias("bitmap"))
+        return (
+            lines.select(*keys, F.array_distinct(self._shingles("text")).alias("shingles"))
+            .selectExpr("*", f"explode(sequence(0, size(shingles) - 1, {len(_SHINGLES)})) AS start")
+            .withColumns({name: F.zeroifnull(column) for name, column in columns.items()})
+            .groupBy(*keys)
+            .agg(F.array(*words, F.max(F.size("shingles"))).alias("bitmap"))
+        )
+
+    def sizes(self, one: str, other: str) -> Column:
+        """The summed numbers of distinct shingles behind two of the :meth:`bitmaps`."""
+        return F.col(one)[BITMAP_WORDS] + F.col(other)[BITMAP_WORDS]
 
     def may_be_alike(self, one: str, other: str) -> Column:
         """False only if two of the :meth:`bitmaps` prove that their lines are not alike.
@@ -70,20 +83,26 @@ class LineSimilarity:
         Each differing bit takes a shingle that only one of the lines has (Sandes et al., 2020).
         """
         differing = " + ".join(f"bit_count({one}[{n}] ^ {other}[{n}])" for n in range(BITMAP_WORDS))
-        sizes = F.col(one)[BITMAP_WORDS], F.col(other)[BITMAP_WORDS]
-        union = F.least(sum(sizes) / (1 + self.threshold), F.least(*sizes) / self.threshold)
-        return F.expr(differing) <= union * (1 - self.threshold) + 1e-6
+        allowed = self.sizes(one, other) * ((1 - self.threshold) / (1 + self.threshold))
+        return F.expr(differing) <= allowed + 1e-6
 
-    def jaccard(self, one: str, other: str) -> Column:
-        """The exact Jaccard similarity of two lines, whose shingles are told apart by 64 bits."""
+    def jaccard(self, one: str, other: str, sizes: Column | None = None) -> Column:
+        """The exact Jaccard similarity of two lines, whose shingles are told apart by 64 bits.
+
+        Where their :meth:`sizes` are known, only the union is left to be counted.
+        """
+        both = self._shingles(one), self._shingles(other)
+        if sizes is None:
+            sizes = sum(F.size(F.array_distinct(shingles)) for shingles in both)
+        union = F.size(F.array_union(*both))
+        return (sizes - union) / union
+
+    def _shingles(self, line: str) -> Column:
+        """The hashes of all shingles as one array. The outer lambda has the line encoded once."""
         width = 4 * self.shingle_chars
         offsets = f"sequence(1, greatest(length(chars) - {width - 1}, 1), 4)"
-        hashes = f"array_distinct(transform({offsets}, n -> xxhash64(substr(chars, n, {width}))))"
-        lines = f"array(encode({one}, 'UTF-32'), encode({other}, 'UTF-32'))"
-        sizes = "array(size(array_intersect(sets[0], sets[1])), size(sets[0]) + size(sets[1]))"
-        # Each lambda gives a name to a value, so that it is computed once.
-        counted = f"transform(array(transform({lines}, chars -> {hashes})), sets -> {sizes})"
-        return F.expr(f"transform({counted}, n -> n[0] / (n[1] - n[0]))[0]")
+        hashes = f"transform({offsets}, n -> xxhash64(substr(chars, n, {width})))"
+        return F.expr(f"transform(array(encode({line}, 'UTF-32')), chars -> {hashes})[0]")
 
     def _shingled(self, lines: DataFrame, keys: tuple[str, ...]) -> DataFrame:
         """The hashes of all shingles of each ``text``. Its last shingle fills up its last row."""
@@ -97,5 +116,5 @@ class LineSimilarity:
             lines.selectExpr(*keys, "coalesce(encode(text, 'UTF-32'), X'') AS chars")
             .selectExpr("*", f"greatest(length(chars) - {width - 1}, 1) AS last")
             .selectExpr("*", f"explode(sequence(1, last, {4 * len(_SHINGLES)})) AS start")
-            .selectExpr(*keys, "start = 1 AS opens", "last div 4 + 1 AS n_shingles", *hashes)
+            .selectExpr(*keys, "start = 1 AS opens", *hashes)
         )

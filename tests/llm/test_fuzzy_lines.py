@@ -97,3 +97,11 @@ def test_odd_rows(spark):
 
 def test_an_empty_table(spark):
     assert rows(drop_similar_lines(documents(spark, []))) == []
+
+
+def test_bytes_that_are_not_utf8_are_compared_like_any_others(spark):
+    # Made-up damage: a stray continuation byte ends each line.
+    damaged = [(n, prose(4, 30 + n).encode() + b"\x80") for n in range(2)]
+    docs = frame(spark, "doc_id long, text binary", damaged)
+    cleaned = drop_similar_lines(docs.withColumn("text", F.col("text").cast("string")))
+    assert rows(cleaned.select("doc_id", "n_removed")) == [(0, 0), (1, 1)]
