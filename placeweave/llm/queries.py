@@ -1,6 +1,6 @@
 """Ready-made queries that apply the operators, with their usual settings, to a folder of tables.
 
-The Parquet tables are ``documents (doc_id, text, source, ...)``, ``labels (doc_id, toxic)``,
+The Parquet tables are ``documents (doc_id, text, lang, source)``, ``labels (doc_id, toxic)``,
 ``benchmark (item_id, text)``, ``pages (page_id, url, html)`` and ``embeddings (vec_id, embedding)``.
 """
 
@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.functions.columns import named
+from placeweave.llm.collocations import best_collocations, mine_collocations
 from placeweave.llm.decontamination import contamination
+from placeweave.llm.embedding_duplicates import embedding_groups
 from placeweave.llm.fuzzy_lines import drop_similar_lines
 from placeweave.llm.main_text import extract_main_text
 from placeweave.llm.mixing import SourceMix
 from placeweave.llm.neighbour_graph import build_graph
 from placeweave.llm.neighbour_search import search
+from placeweave.llm.periodic_runs import collapse_periodic_runs, most_repeated
 from placeweave.llm.simhash import simhash_groups
 from placeweave.llm.substrings import remove_repeated_passages
 from placeweave.llm.tokenization import Vocabulary
@@ -56,6 +59,20 @@ def shards_of(docs: DataFrame, folder: str | None = None) -> DataFrame:
     return index.join(written, "slot", "left").withColumn("folder", F.lit(folder))
 
 
+def run_report(docs: DataFrame) -> DataFrame:
+    """Each document's number of periodic runs, its most repeated one, and digests of the outcome."""
+    collapsed = collapse_periodic_runs(docs, min_length=24, min_repeats=3)
+    listing = "transform(runs, run -> concat_ws(',', run.start, run.length, run.period) || '\\n')"
+    return collapsed.withColumn("top", most_repeated()).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "top.*",
+        "1000 * top.length div top.period AS exponent_milli",
+        f"sha2(array_join({listing}, ''), 256) AS runs_sha256",
+        "sha2(text, 256) AS collapsed_sha256",
+    )
+
+
 def toxicity_scores(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's toxicity ``score``, whether it is ``predicted`` toxic, and ``held_out``."""
     docs = read(spark, tables, "documents")
@@ -104,3 +121,14 @@ def nearest_embeddings(spark: SparkSession, tables: str) -> DataFrame:
 def distinct_lines(spark: SparkSession, tables: str) -> DataFrame:
     """Each document without the lines that repeat or closely resemble an earlier line."""
     return drop_similar_lines(read(spark, tables, "documents"))
+
+
+def embedding_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Each vector's partners at a cosine of 0.95 or more, its group, and whether it is kept."""
+    return embedding_groups(read(spark, tables, "embeddings"), threshold=0.95)
+
+
+def phrase_collocations(spark: SparkSession, tables: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two to four words."""
+    found = mine_collocations(read(spark, tables, "documents"), max_words=4, min_count=30)
+    return best_collocations(found, per_language=2000)

@@ -1,10 +1,12 @@
 """What the operators share: scratch tables, keys for documents, and texts inside tasks."""
 
+import re
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
@@ -18,11 +20,25 @@ RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": T
 # For hashing in NumPy any odd number with well-mixed bits does; this is 2^64 over the golden ratio.
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
-_PIECE_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+_PIECE_BYTES = 1 << 20
+_SLICE_BYTES = 1 << 17
+_WHITE_SPACE = re.compile(rb"\s")
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand tasks a megabyte of rows at a time, unless the session has a limit of its own.
+
+    By default a batch holds ten thousand texts, and both the JVM and the Python worker keep buffers
+    of that size outside the executor's heap. The setting stays, because results are computed later.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, _PIECE_BYTES)
 
 
 def store(frame: DataFrame, path: str | None = None, **metrics: Column) -> Saved:
     """Write ``frame`` to the shared folder, where it outlives any executor, and read it back."""
+    use_small_batches(frame.sparkSession)
     with settings(
         frame.sparkSession, {**RELEASE_SHUFFLES, "spark.sql.parquet.compression.codec": "zstd"}
     ):
@@ -61,11 +77,23 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The batches cut to a few megabytes each, which bounds what a task derives from them."""
+    """The batches cut after each row that fills a megabyte, which bounds what a task derives."""
     for batch in batches:
-        step = max(1, batch.num_rows * _PIECE_BYTES // max(batch.nbytes, 1))
-        for start in range(0, batch.num_rows, step):
-            yield batch.slice(start, step)
+        before = np.append(0, np.cumsum(sum(map(_row_bytes, batch.columns))))
+        start = 0
+        while start < batch.num_rows:
+            stop = np.searchsorted(before, before[start] + _PIECE_BYTES)
+            yield batch.slice(start, stop - start)
+            start = stop
+
+
+def slices(text: bytes) -> Iterator[bytes]:
+    """A text in parts that end at white space, so that its words need not all be held at once."""
+    start = 0
+    while gap := _WHITE_SPACE.search(text, start + _SLICE_BYTES):
+        yield text[start : gap.end()]
+        start = gap.end()
+    yield text[start:]
 
 
 def decoded(texts: pa.Array) -> Iterator[str]:
@@ -78,7 +106,22 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.frombuffer(b"".join(map(xxh3_64_digest, words)), "<u8")
 
 
-def lists(values: np.ndarray, lengths: Iterable[int]) -> pa.ListArray:
+def lists(values: np.ndarray | pa.Array, lengths: Iterable[int]) -> pa.ListArray:
     """An Arrow column whose rows are consecutive stretches of ``values``."""
     offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(offsets, values)
+
+
+def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its length, one stretch after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - (ends - lengths), lengths) + np.arange(lengths.sum())
+
+
+def _row_bytes(column: pa.Array) -> np.ndarray:
+    if column.type in (pa.binary(), pa.string(), pa.large_binary(), pa.large_string()):
+        return pc.binary_length(column).fill_null(0).to_numpy().astype(np.int64)
+    if pa.types.is_list(column.type):
+        lengths = column.value_lengths().fill_null(0).to_numpy().astype(np.int64)
+        return lengths * (column.nbytes // max(lengths.sum(), 1))
+    return np.full(len(column), 8)
