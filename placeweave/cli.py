@@ -1,6 +1,7 @@
 """Command-line entry points for the jobs that work on files, and for the ready-made queries."""
 
 import argparse
+import datetime
 import logging
 from collections.abc import Callable, Sequence
 from importlib import import_module
@@ -8,9 +9,11 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from placeweave.graph.search import MAX_HOPS
-from placeweave.jobs import graph_export, maps
+from placeweave.jobs import graph_export, maps, page_search
+from placeweave.jobs.corridors import run_corridor_job
 from placeweave.jobs.extract import run_extract_job
 from placeweave.jobs.ingest import ArchiveStore
+from placeweave.jobs.releases import run_release_job
 from placeweave.operators.dictionary import Dictionary
 from placeweave.operators.pages import DEFAULT_NEEDLE
 from placeweave.operators.raster import PIXELS_PER_DEGREE
@@ -39,6 +42,9 @@ _ARGUMENTS = {
     "adjacency": {"help": "file or folder of lines 'node n1 n2 ...'"},
     "edges": {"help": "file or folder of lines 'src,dst,weight'"},
     "boundaries": {"help": "GeoJSON file or folder"},
+    "requests": {"help": "Parquet table with the columns start_city and target_city"},
+    "index": {"help": "folder of a page index"},
+    "date": {"type": datetime.date.fromisoformat, "help": "the release's date, as in 2024-01-08"},
     "start": {"help": "the city to search from, in any case"},
     "target": {"help": "the city to search for, in any case"},
     "out": {"help": "folder for the job's output"},
@@ -56,14 +62,6 @@ _ARGUMENTS = {
     "--max-hops": {"type": int, "default": MAX_HOPS, "help": "give up beyond this distance"},
     "--state-dir": {"help": "keep each iteration here, so that a stopped search can go on"},
     "--bins": {"type": int, "help": "number of bins; chosen from the data by default"},
-    "--multiline": {
-        "action": "store_true",
-        "help": "allow line breaks in quoted CSV fields; each file is then read by one task",
-    },
-    "--split": {
-        "action": "store_true",
-        "help": "let tasks share large CSV files; no quoted field may then hold a line break",
-    },
     "--pixels-per-degree": {"type": int, "default": PIXELS_PER_DEGREE, "help": "the resolution"},
     "--every": {"help": "keep running, with a batch every interval such as '1 minute'"},
     "--mode": {
@@ -102,20 +100,51 @@ def archives(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return edges.orderBy(edges.weight.desc(), "src", "dst")
 
 
+def release(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish a dated release of the city graph, reading only new and changed archives."""
+    folder = run_release_job(spark, args.cities, args.crawl, args.out, args.date, args.needle)
+    edges = graph_export.stored_edges(spark, folder)
+    return edges.orderBy(edges.weight.desc(), "src", "dst")
+
+
+def corridors(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the edges on all shortest chains of each request, storing the graph if it is new."""
+    found = run_corridor_job(spark, args.edges, args.requests, args.out, args.max_hops)
+    return found.orderBy("start_city", "target_city", "step", "from_node", "to_node")
+
+
 def layers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the node, edge and boundary layers of a map, and show its labelled places."""
     paths = (args.edges, args.cities, args.boundaries, args.out)
-    nodes = maps.run_map_job(spark, *paths, args.multiline).nodes
+    nodes = maps.run_map_job(spark, *paths).nodes
     return nodes.where("labelled").orderBy(nodes.degree.desc(), "node")
 
 
 def raster(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Write the pixels of an edge file's picture, and show the heaviest."""
     paths = (args.edges, args.cities, args.out)
-    pixels = maps.run_raster_job(spark, *paths, args.pixels_per_degree, not args.split)
+    pixels = maps.run_raster_job(spark, *paths, args.pixels_per_degree)
     return pixels.orderBy(pixels.total_weight.desc(), "x", "y")
 
 
+def backdrop(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write the runs of pixels that GeoJSON outlines fill, and show the first."""
+    runs = maps.run_backdrop_job(spark, args.boundaries, args.out, args.pixels_per_degree)
+    return runs.orderBy("file_path", "feature_no", "y", "x_from")
+
+
+def index(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Make the kept pages searchable by any token, and show how many each host has."""
+    indexed = page_search.run_index_job(spark, args.crawl, args.index, args.needle)
+    return indexed.groupBy("host").count().orderBy("count", "host", ascending=[False, True])
+
+
+def pages(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fetch from an index, for each requested pair, the page that names the two closest together."""
+    found = _saved(page_search.run_page_search_job(spark, args.requests, args.index), args.save)
+    return found.orderBy(found.n_pages.desc(), "src", "dst")
+
+
 def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Copy the kept pages into indexed archives, and show how many each holds."""
     index = run_extract_job(spark, args.crawl, args.out, args.needle)
@@ -124,12 +153,12 @@ def extract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the box-plot figures of an edge file's strengths and weights."""
-    return maps.run_summary_job(spark, args.edges, args.multiline).orderBy("measure")
+    return maps.run_summary_job(spark, args.edges).orderBy("measure")
 
 
 def histogram(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Show the histogram of an edge file's strengths."""
-    return maps.run_histogram_job(spark, args.edges, args.bins, args.multiline).orderBy("bin")
+    return maps.run_histogram_job(spark, args.edges, args.bins).orderBy("bin")
 
 
 def ingest(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -148,11 +177,7 @@ def watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
-    result = args.name(spark, args.tables)
-    if not args.save:
-        return result
-    result.write.parquet(args.save)
-    return spark.read.parquet(args.save)
+    return _saved(args.name(spark, args.tables), args.save)
 
 
 _SEARCH_OPTIONS = "--merge --max-hops --state-dir"
@@ -160,11 +185,16 @@ _COMMANDS = {
     separation: f"cities crawl start target out --needle --direction {_SEARCH_OPTIONS}",
     search: f"adjacency start target {_SEARCH_OPTIONS}",
     archives: "cities crawl out --needle",
-    layers: "edges cities boundaries out --multiline",
-    raster: "edges cities out --pixels-per-degree --split",
+    release: "cities crawl out date --needle",
+    corridors: "edges requests out --max-hops",
+    layers: "edges cities boundaries out",
+    raster: "edges cities out --pixels-per-degree",
+    backdrop: "boundaries out --pixels-per-degree",
+    index: "crawl index --needle",
+    pages: "requests index --save",
     extract: "crawl out --needle",
-    summary: "edges --multiline",
-    histogram: "edges --bins --multiline",
+    summary: "edges",
+    histogram: "edges --bins",
     ingest: "crawl out --needle",
     watch: "cities crawl out --needle --every",
     query: "name tables --save",
@@ -191,5 +221,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _saved(result: DataFrame, path: str | None) -> DataFrame:
+    if not path:
+        return result
+    result.write.parquet(path)
+    return result.sparkSession.read.parquet(path)
+
+
 def _search_options(args: argparse.Namespace) -> dict:
     return {"merge": args.merge, "max_hops": args.max_hops, "state_dir": args.state_dir}

@@ -18,6 +18,17 @@ def once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def rows_digest(*columns: str) -> Column:
+    """An aggregate: 128 bits, as text, that stand for a set of distinct rows in any order."""
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), *columns)) for half in ("high", "low"))
+    return F.format_string("%016x%016x", *map(F.zeroifnull, halves))
+
+
+def unescaped_path(file_path: Column | str) -> Column:
+    """A scanned file's path as it is spelt in its folder, without the escapes of a URI."""
+    return F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
+
+
 def check_choice(option: str, value: str, *choices: str) -> None:
     """Reject a misspelt option before any work is started."""
     if value not in choices:

@@ -7,7 +7,7 @@ from placeweave.graph.arcs import Arcs, all_rows, laid_out, settle, sweep
 from placeweave.operators.edges import both_ways
 
 
-def spread_minimum(arcs: Arcs, seeds: DataFrame, may_send: str = "true", **offer: str) -> DataFrame:
+def spread_minimum(arcs: Arcs, seeds: DataFrame, **offer: str) -> DataFrame:
     """Let every vertex keep the least label it is offered until no label improves.
 
     A label is a tuple of columns, compared in order. ``offer`` names them, each with the SQL for
@@ -17,12 +17,11 @@ def spread_minimum(arcs: Arcs, seeds: DataFrame, may_send: str = "true", **offer
     least = F.min(F.struct(*offer, "active")).alias("least")
 
     def step(state: DataFrame) -> DataFrame:
-        senders = state.where(f"active AND {may_send}")
-        offers = arcs.send(senders).selectExpr("dst", *offer.values(), "true")
+        offers = arcs.send(state.where("active")).selectExpr("dst", *offer.values(), "true")
         known = state.selectExpr("node", *offer, "false AS active")
         return known.union(offers).groupBy("node").agg(least).select("node", "least.*")
 
-    return settle(seeds, step, f"active AND {may_send}").drop("active")
+    return settle(seeds, step, "active").drop("active")
 
 
 def strongest_routes(edges: DataFrame, start: str) -> DataFrame:

@@ -7,20 +7,19 @@
 
 import gzip
 import math
-from collections.abc import Iterable, Iterator
-from itertools import batched
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from placeweave.functions.columns import named
+from placeweave.functions.columns import named, unescaped_path
 from placeweave.functions.warc import RECORD_MARKER
 from placeweave.jobs import QUARANTINE
 from placeweave.operators.joins import Lookup
 from placeweave.operators.pages import DEFAULT_NEEDLE, host_matches, with_doc_key, with_domain
-from placeweave.sources.archives import read_archives, read_deliveries
+from placeweave.sources.archives import read_archives
 from placeweave.sources.folders import name_parts, replacing
+from placeweave.sources.ranges import with_bytes
 from placeweave.workspace import checkpoint, settings, write_table
 
 ARCHIVES = "archives"
@@ -28,7 +27,6 @@ INDEX = "index"
 
 _ARCHIVE_FILE = "pages.warc.wet.gz"
 _LAST_BYTE = "int(conv(hex(substr(member, -1)), 16, 10))"
-_PAGES_PER_BATCH = 256
 
 
 def run_extract_job(
@@ -36,8 +34,8 @@ def run_extract_job(
 ) -> DataFrame:
     """Replace the extract in ``out_dir`` with that of the archives under ``crawl_path``."""
     pieces = read_archives(spark, crawl_path, exact_ends=False)
-    unescaped = F.url_decode(F.replace("file_path", F.lit("+"), F.lit("%2B")))
-    return write_extract(pieces.withColumn("file_path", unescaped), out_dir, needle)
+    pieces = pieces.withColumn("file_path", unescaped_path("file_path"))
+    return write_extract(pieces, out_dir, needle)
 
 
 def write_extract(
@@ -84,27 +82,18 @@ def write_extract(
 
 
 def read_extract(index: DataFrame, out_dir: str) -> DataFrame:
-    """The given rows of an extract's index, each with the ``content`` that it points to."""
-
-    def unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for payload, entries in (row for batch in batches for row in zip(*batch.columns)):
-            archive = payload.as_buffer()
-            for some in batched(entries.as_py(), _PAGES_PER_BATCH):
-                members = (archive.slice(at["byte_offset"], at["byte_length"]) for at in some)
-                pages = [gzip.decompress(member.to_pybytes()).decode() for member in members]
-                contents = [page.removeprefix(RECORD_MARKER) for page in pages]
-                yield pa.record_batch({"content": contents, "at": pa.array(some, entries.values.type)})
-
-    wanted = index.groupBy("archive_name").agg(F.collect_list(F.struct("*")).alias("entries"))
-    archives = read_deliveries(index.sparkSession, f"{out_dir}/{ARCHIVES}")
-    archives = archives.withColumn("archive_name", F.substring_index("file_path", "/", -2))
-    return (
-        Lookup(wanted, "archive_name")
-        .join(archives, skewed=False)
-        .select("payload", "entries")
-        .mapInArrow(unpacked, f"content string, at {index.schema.simpleString()}")
-        .select("content", "at.*")
-    )
+    """The given rows of an extract's index, each with the ``content`` that it points to.
+
+    Only those members' bytes are read from the archives.
+    """
+
+    @F.arrow_udf("string")
+    def unpacked(members: pa.Array) -> pa.Array:
+        records = (gzip.decompress(member.as_py()).decode() for member in members)
+        return pa.array([record.removeprefix(RECORD_MARKER) for record in records], pa.string())
+
+    members = with_bytes(index, f"{out_dir}/{ARCHIVES}", "archive_name")
+    return members.select(unpacked("bytes").alias("content"), *index.columns)
 
 
 def _write_archives(members: DataFrame, folder: str) -> None:

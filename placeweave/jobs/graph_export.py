@@ -1,4 +1,8 @@
-"""From crawl files to the edge file, the adjacency file and an answer about two cities."""
+"""From crawl files to the edge file, the adjacency file and an answer about two cities.
+
+The two files are published together as one version of the output folder, so a reader never pairs
+the edges of one run with the adjacency lists of another.
+"""
 
 import datetime
 from collections.abc import Sequence
@@ -6,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from placeweave.functions.columns import rows_digest
 from placeweave.functions.times import utc_week
 from placeweave.functions.warc import fetch_time
 from placeweave.graph.search import degrees_of_separation
@@ -16,11 +21,17 @@ from placeweave.operators.dictionary import Dictionary
 from placeweave.operators.mentions import page_entities, record_count
 from placeweave.operators.pages import DEFAULT_NEEDLE, blank_unkept, with_doc_key, with_domain
 from placeweave.sources.archives import read_archives, read_wet
-from placeweave.sources.folders import empty_files
+from placeweave.sources.folders import list_files
 from placeweave.sources.gazetteers import read_entity_names
-from placeweave.sources.graph_files import read_adjacency, read_edges, write_adjacency, write_edges
+from placeweave.sources.graph_files import EDGE_FIELDS, read_adjacency, write_adjacency, write_edges
+from placeweave.sources.publication import Publication, Version
+from placeweave.sources.quoted_csv import read_csv_lines
 from placeweave.workspace import checkpoint, write_table
 
+SCANNED = "doc_key binary, file_path string, reason string, entities array<string>"
+
+_COUNTS = ("n_records", "n_kept", "n_edges")
+
 
 def run_separation_job(
     spark: SparkSession,
@@ -36,25 +47,14 @@ def run_separation_job(
     """Build and export the city graph of a crawl, then search the exported adjacency file.
 
     Returns one row: the two names, ``n_records``, ``n_kept`` and ``n_edges``, and the answer of
-    ``degrees_of_separation``. The crawl is read once. Both exports replace earlier ones.
+    ``degrees_of_separation``. Another question about the same crawl costs only the search.
     """
-    dictionary = Dictionary(read_entity_names(spark, names_path))
-    records = read_wet(spark, crawl_path, repair=False)
-    pages = blank_unkept(records, needle)
-    sets = checkpoint(
-        page_entities(pages, dictionary, keep_empty=True, n_records=record_count()),
-        n_records=F.sum("n_records"),
-        n_kept=F.sum(F.when(F.col("doc_key").isNotNull(), F.col("n_records"))),
-    )
-    n_edges = export_graph(cooccurrence_edges(sets.frame), out_dir, direction)
-    # Cutting an empty text leaves one empty piece, which the reader never sees.
-    n_records = (sets.metrics["n_records"] or 0) + len(empty_files(records))
-    counts = {"n_records": n_records, "n_kept": sets.metrics["n_kept"] or 0, "n_edges": n_edges}
-    answer = run_search_job(spark, f"{out_dir}/{ADJACENCY}", start, target, **search_options)
+    graph = publish_crawl_graph(spark, names_path, crawl_path, out_dir, needle, direction)
+    answer = run_search_job(spark, f"{graph.folder}/{ADJACENCY}", start, target, **search_options)
     return answer.select(
         "start_city",
         "target_city",
-        *(F.lit(count).cast("bigint").alias(name) for name, count in counts.items()),
+        *(F.lit(graph.facts[name]).cast("bigint").alias(name) for name in _COUNTS),
         "found",
         "hops",
         "separation",
@@ -62,6 +62,38 @@ def run_separation_job(
     )
 
 
+def publish_crawl_graph(
+    spark: SparkSession,
+    names_path: str,
+    crawl_path: str,
+    out_dir: str,
+    needle: str = DEFAULT_NEEDLE,
+    direction: str = "canonical",
+) -> Version:
+    """Count a crawl's records and replace both exports in ``out_dir``, from a single scan.
+
+    There is no scan if the exports there were made from the same files, names and options.
+    """
+    dictionary = Dictionary(read_entity_names(spark, names_path))
+    files = list_files(spark, crawl_path)
+    crawl, n_empty = files.agg(rows_digest(*files.columns), F.expr("count_if(file_size = 0)")).first()
+    made_from = {"crawl": crawl, "names": dictionary.digest, "needle": needle, "direction": direction}
+    exports = Publication(spark, out_dir)
+    if graph := exports.current(**made_from):
+        return graph
+    pages = blank_unkept(read_wet(spark, crawl_path, repair=False), needle)
+    sets = checkpoint(
+        page_entities(pages, dictionary, keep_empty=True, n_records=record_count()),
+        n_records=F.sum("n_records"),
+        n_kept=F.sum(F.when(F.col("doc_key").isNotNull(), F.col("n_records"))),
+    )
+    # Cutting an empty text leaves one empty piece, which the reader never sees.
+    n_records, n_kept = (sets.metrics["n_records"] or 0) + n_empty, sets.metrics["n_kept"] or 0
+    with exports.publishing(**made_from, n_records=n_records, n_kept=n_kept) as graph:
+        graph.facts["n_edges"] = export_graph(cooccurrence_edges(sets.frame), graph.folder, direction)
+    return graph
+
+
 def run_search_job(
     spark: SparkSession, adjacency_path: str, start: str, target: str, **search_options
 ) -> DataFrame:
@@ -79,14 +111,34 @@ def run_archive_job(
     crawl yields both.
     """
     spark = names.sparkSession
-    pieces = read_archives(spark, crawl_path, exact_ends=False)
-    pieces = with_fault_keys(blank_unkept(pieces, needle))
-    has_fault = F.col("reason").isNotNull()
+    scanned = checkpoint(scan_archives(spark, crawl_path, Dictionary(names), needle)).frame
+    with Publication(spark, out_dir).publishing(needle=needle) as graph:
+        graph.facts["n_edges"] = export_scanned(scanned, graph.folder)
+    return stored_edges(spark, graph.folder)
+
+
+def scan_archives(
+    spark: SparkSession,
+    crawl_path: str | Sequence[str],
+    dictionary: Dictionary,
+    needle: str = DEFAULT_NEEDLE,
+    per_file: bool = False,
+) -> DataFrame:
+    """One row per kept page with its ``entities``, and one per unreadable file with its ``reason``.
+
+    With ``per_file``, a page has a row for every ``file_path`` that holds it.
+    """
+    pieces = blank_unkept(read_archives(spark, crawl_path, exact_ends=False), needle)
+    pieces = pieces.withColumnRenamed("fault", "reason") if per_file else with_fault_keys(pieces)
     by = ["doc_key", "file_path", "reason"]
-    sets = checkpoint(page_entities(pieces, Dictionary(names), by, keep_empty=has_fault)).frame
-    write_table(sets.where(has_fault).select("file_path", "reason"), f"{out_dir}/{QUARANTINE}")
-    export_graph(cooccurrence_edges(sets), out_dir)
-    return stored_edges(spark, out_dir)
+    return page_entities(pieces, dictionary, by, keep_empty=F.isnotnull("reason"))
+
+
+def export_scanned(scanned: DataFrame, folder: str) -> int:
+    """Write the graph and the quarantine of :func:`scan_archives`; returns the number of edges."""
+    skipped = scanned.where("reason IS NOT NULL").select("file_path", "reason")
+    write_table(skipped, f"{folder}/{QUARANTINE}")
+    return export_graph(cooccurrence_edges(scanned), folder)
 
 
 def with_fault_keys(pieces: DataFrame) -> DataFrame:
@@ -96,17 +148,17 @@ def with_fault_keys(pieces: DataFrame) -> DataFrame:
     return keyed.selectExpr("doc_key", "content", "file_path", "fault AS reason")
 
 
-def export_graph(edges: DataFrame, out_dir: str, direction: str = "canonical") -> int:
-    """Replace the edge file and the adjacency file in ``out_dir``; returns the number of edges."""
+def export_graph(edges: DataFrame, folder: str, direction: str = "canonical") -> int:
+    """Write the edge file and the adjacency file of a version; returns the number of edges."""
     saved = checkpoint(edges)
-    write_edges(saved.frame, f"{out_dir}/{EDGES}")
-    write_adjacency(adjacency(saved.frame, direction), f"{out_dir}/{ADJACENCY}")
+    write_edges(saved.frame, f"{folder}/{EDGES}")
+    write_adjacency(adjacency(saved.frame, direction), f"{folder}/{ADJACENCY}")
     return saved.rows
 
 
-def stored_edges(spark: SparkSession, out_dir: str, by: str = "") -> DataFrame:
-    """The rows of the edge file in a job's output folder."""
-    return read_edges(spark, f"{out_dir}/{EDGES}", by).drop("line_order")
+def stored_edges(spark: SparkSession, folder: str, by: str = "") -> DataFrame:
+    """The rows of the edge file that a job wrote into ``folder``. Its names are single tokens."""
+    return read_csv_lines(spark, f"{folder}/{EDGES}", EDGE_FIELDS, by).drop("line_order")
 
 
 def export_two_way_adjacency(edges: DataFrame, out_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from placeweave.functions.columns import unescaped_path
 from placeweave.jobs import EDGES, QUARANTINE
 from placeweave.jobs.graph_export import stored_edges
 from placeweave.operators.cooccurrence import cooccurrence_edges
@@ -15,16 +16,17 @@ from placeweave.operators.geography import region_mentions
 from placeweave.operators.layers import edge_layer, edge_strength, node_layer
 from placeweave.operators.mentions import page_entities
 from placeweave.operators.pages import DEFAULT_NEEDLE, kept_pages
-from placeweave.operators.raster import PIXELS_PER_DEGREE, edge_pixels
+from placeweave.operators.raster import PIXELS_PER_DEGREE, edge_pixels, region_runs
 from placeweave.sources.boundaries import (
     parse_boundaries,
     read_boundaries,
+    read_boundary_files,
     unparsable_boundaries,
     write_features,
 )
-from placeweave.sources.folders import is_complete
 from placeweave.sources.gazetteers import read_gazetteer
 from placeweave.sources.graph_files import read_edges, write_edges
+from placeweave.sources.publication import Publication
 from placeweave.workspace import write_table
 
 
@@ -37,15 +39,10 @@ class MapLayers(NamedTuple):
 
 
 def run_map_job(
-    spark: SparkSession,
-    edges_path: str,
-    gazetteer_path: str,
-    boundaries_path: str,
-    out_dir: str,
-    multiline: bool = False,
+    spark: SparkSession, edges_path: str, gazetteer_path: str, boundaries_path: str, out_dir: str
 ) -> MapLayers:
     """Build the map of an edge file. In both CSV inputs, a later line overrides an earlier one."""
-    edges, places = _edges(spark, edges_path, multiline), _places(spark, gazetteer_path, multiline)
+    edges, places = _edges(spark, edges_path), _places(spark, gazetteer_path)
     return write_layers(edges, places, read_boundaries(spark, boundaries_path), out_dir)
 
 
@@ -55,14 +52,27 @@ def run_raster_job(
     gazetteer_path: str,
     out_dir: str,
     pixels_per_degree: int = PIXELS_PER_DEGREE,
-    multiline: bool = True,
 ) -> DataFrame:
-    """Replace the table ``pixels`` in ``out_dir`` with the picture of an edge file.
+    """Replace the table ``pixels`` in ``out_dir`` with the picture of an edge file."""
+    edges, places = _edges(spark, edges_path), _places(spark, gazetteer_path)
+    return write_table(edge_pixels(edges, places, pixels_per_degree), f"{out_dir}/pixels").frame
+
 
-    Where no quoted field holds a line break, ``multiline=False`` lets tasks share a large file.
+def run_backdrop_job(
+    spark: SparkSession,
+    boundaries_path: str,
+    out_dir: str,
+    pixels_per_degree: int = PIXELS_PER_DEGREE,
+) -> DataFrame:
+    """Replace the table ``backdrop`` in ``out_dir`` with the runs of pixels that outlines fill.
+
+    The pixels are those of :func:`run_raster_job`. Files that can't be read are listed in quarantine.
     """
-    edges, places = _edges(spark, edges_path, multiline), _places(spark, gazetteer_path, multiline)
-    return write_table(edge_pixels(edges, places, pixels_per_degree), f"{out_dir}/pixels").frame
+    files = read_boundary_files(spark, boundaries_path)
+    features, rejected = (rows.withColumn("file_path", unescaped_path("file_path")) for rows in files)
+    runs = region_runs(features, ["file_path", "feature_no"], pixels_per_degree)
+    write_table(rejected, f"{out_dir}/{QUARANTINE}")
+    return write_table(runs, f"{out_dir}/backdrop").frame
 
 
 def run_region_map_job(
@@ -90,18 +100,21 @@ def run_crawl_map_job(
     boundaries: DataFrame,
     out_dir: str,
     needle: str = DEFAULT_NEEDLE,
-    resume: bool = True,
+    crawl_fingerprint: str | None = None,
 ) -> MapLayers:
-    """Write a crawl's edge file and build the map from it.
+    """Publish a crawl's edge file and build the map from it.
 
-    If ``out_dir`` already holds a complete edge file, the crawl is not read again; pass
-    ``resume=False`` when the crawl or the city list has changed.
+    Given the ``fingerprint`` of the files behind ``records``, they are not read if the edge file in
+    ``out_dir`` was made from the same files, names and needle.
     """
-    spark = records.sparkSession
-    if not (resume and is_complete(spark, f"{out_dir}/{EDGES}")):
-        sets = page_entities(kept_pages(records, needle), Dictionary(listed_names(gazetteer)))
-        write_edges(cooccurrence_edges(sets), f"{out_dir}/{EDGES}")
-    edges = stored_edges(spark, out_dir)
+    spark, dictionary = records.sparkSession, Dictionary(listed_names(gazetteer))
+    made_from = {"crawl": crawl_fingerprint, "names": dictionary.digest, "needle": needle}
+    exports = Publication(spark, out_dir)
+    if not (crawl_fingerprint and exports.current(**made_from)):
+        with exports.publishing(**made_from) as version:
+            sets = page_entities(kept_pages(records, needle), dictionary)
+            write_edges(cooccurrence_edges(sets), f"{version.folder}/{EDGES}")
+    edges = stored_edges(spark, exports.folder())
     return write_layers(edges, gazetteer_lookup(gazetteer), boundaries, out_dir)
 
 
@@ -121,25 +134,19 @@ def write_layers(
     )
 
 
-def run_summary_job(spark: SparkSession, edges_path: str, multiline: bool = False) -> DataFrame:
+def run_summary_job(spark: SparkSession, edges_path: str) -> DataFrame:
     """The box-plot figures of an edge file's strengths, with those of its weights beside them."""
-    return strength_box_stats(_scored(spark, edges_path, multiline), ["strength", "weight"])
+    return strength_box_stats(edge_strength(_edges(spark, edges_path)), ["strength", "weight"])
 
 
-def run_histogram_job(
-    spark: SparkSession, edges_path: str, bins: int | None = None, multiline: bool = False
-) -> DataFrame:
+def run_histogram_job(spark: SparkSession, edges_path: str, bins: int | None = None) -> DataFrame:
     """The histogram of an edge file's strengths."""
-    return strength_histogram(_scored(spark, edges_path, multiline), bins)
-
-
-def _scored(spark: SparkSession, edges_path: str, multiline: bool) -> DataFrame:
-    return edge_strength(_edges(spark, edges_path, multiline))
+    return strength_histogram(edge_strength(_edges(spark, edges_path)), bins)
 
 
-def _edges(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    return latest_edges(read_edges(spark, path, multiline=multiline), order="line_order")
+def _edges(spark: SparkSession, path: str) -> DataFrame:
+    return latest_edges(read_edges(spark, path), order="line_order")
 
 
-def _places(spark: SparkSession, path: str, multiline: bool) -> DataFrame:
-    return gazetteer_lookup(read_gazetteer(spark, path, multiline), "line_order")
+def _places(spark: SparkSession, path: str) -> DataFrame:
+    return gazetteer_lookup(read_gazetteer(spark, path), "line_order")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from placeweave.functions.columns import rows_digest
 from placeweave.functions.text import entity_name, is_token
 from placeweave.operators.joins import Lookup
 from placeweave.workspace import broadcast_bytes
@@ -21,7 +22,7 @@ def listed_names(gazetteer: DataFrame) -> DataFrame:
 
 
 class Dictionary:
-    """The distinct values of ``names.entity`` that can equal a token."""
+    """The distinct values of ``names.entity`` that can equal a token, and their ``digest``."""
 
     def __init__(self, names: DataFrame):
         entity = F.col("entity")
@@ -32,7 +33,9 @@ class Dictionary:
             "entity",
             shortest=F.min(length),
             longest=F.max(length),
+            digest=rows_digest("entity"),
         )
+        self.digest: str = self._names.metrics["digest"]
         self.shortest: int = self._names.metrics["shortest"] or 1
         self.longest: int = self._names.metrics["longest"] or 1
 

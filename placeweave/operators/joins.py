@@ -75,6 +75,9 @@ class Lookup:
     It is broadcast if its measured size allows. Otherwise the join is shuffled, with the other
     side's hot keys split over several tasks. That side is stored first, unless it comes as a
     :class:`Saved` table.
+
+    Given a condition, ``only`` the rows that meet it are measured and joined. The others are just
+    stored along with them, in :attr:`saved`, which spares a loop a job in every step.
     """
 
     def __init__(
@@ -82,11 +85,17 @@ class Lookup:
         table: DataFrame,
         *keys: str,
         save: Callable[..., Saved] = checkpoint,
+        only: Column | None = None,
         **metrics: Column,
     ):
-        self.saved = save(table, bytes=F.sum(_row_bytes(table.schema)), **metrics)
-        self.frame = self.saved.frame
-        self.rows = self.saved.rows
+        size = _row_bytes(table.schema)
+        if only is None:
+            self.saved = save(table, bytes=F.sum(size), **metrics)
+            self.frame, self.rows = self.saved.frame, self.saved.rows
+        else:
+            chosen = {"bytes": F.sum(F.when(only, size)), "chosen": F.count_if(only)}
+            self.saved = save(table, **chosen, **metrics)
+            self.frame, self.rows = self.saved.frame.where(only), self.saved.metrics["chosen"]
         self.metrics = self.saved.metrics
         self.is_small = (self.metrics["bytes"] or 0) <= broadcast_bytes(table.sparkSession)
         self._keys = keys

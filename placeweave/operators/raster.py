@@ -1,6 +1,8 @@
-"""Drawing a graph of any size into a picture whose size depends only on its resolution."""
+"""Drawing graphs and outlines of any size into a picture whose size depends on its resolution."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from placeweave.functions.columns import named
@@ -19,8 +21,7 @@ def edge_pixels(
     An edge between placed ends is a straight line with one pixel per step along its longer axis.
     Edges between the same two pixels are folded first, and so drawn once.
     """
-    if pixels_per_degree <= 0:
-        raise ValueError(f"pixels_per_degree must be positive; got {pixels_per_degree}")
+    _check_resolution(pixels_per_degree)
     x, y = (F.floor(F.col(axis) * pixels_per_degree) for axis in ("lng", "lat"))
     pixels = places.where(is_placed()).select("city", F.struct(*named(x=x, y=y)).alias("pixel"))
     ends = ("src_pixel", "dst_pixel")
@@ -41,6 +42,58 @@ def edge_pixels(
     )
 
 
+def region_runs(
+    regions: DataFrame, by: Sequence[str], pixels_per_degree: int = PIXELS_PER_DEGREE
+) -> DataFrame:
+    """Rows ``(*by, y, x_from, x_to)``: the maximal runs of pixels that each region covers.
+
+    A region, told apart ``by`` some columns, covers a pixel whose centre lies inside the first ring
+    of one of its ``polygons`` and in none of that polygon's holes. Only the points where an outline
+    crosses a row of pixels are computed, never the pixels, and each row is filled by itself.
+    """
+    _check_resolution(pixels_per_degree)
+    in_ring = Window.partitionBy(*by, "y", "polygon", "ring").orderBy("x")
+    enters = F.row_number().over(in_ring) % 2 == 1
+    crossings = _crossings(regions, by, pixels_per_degree).repartition(*by, "y")
+    steps = crossings.withColumn("step", F.when(enters == (F.col("ring") == 0), 1).otherwise(-1))
+    borders = _borders(_borders(steps, [*by, "y", "polygon"]), [*by, "y"])
+    x_to = F.lead("x").over(Window.partitionBy(*by, "y").orderBy("x")) - 1
+    runs = borders.withColumn("x_to", x_to).where("step > 0")
+    return runs.select(*by, *map(F.expr, ("int(y) y", "int(x) x_from", "int(x_to) x_to")))
+
+
+def _check_resolution(pixels_per_degree: int) -> None:
+    if pixels_per_degree <= 0:
+        raise ValueError(f"pixels_per_degree must be positive; got {pixels_per_degree}")
+
+
+def _crossings(regions: DataFrame, by: Sequence[str], pixels_per_degree: int) -> DataFrame:
+    """For each side of a ring and each row ``y`` that it crosses, the first pixel ``x`` after it."""
+    # In these units the centres of pixels are whole numbers.
+    x, y = (f"get(position, {axis}) * {pixels_per_degree} - 0.5D" for axis in (0, 1))
+    points = f"transform(positions, position -> named_struct('x', {x}, 'y', {y}))"
+    turned = "array_append(slice(p, 2, size(p)), get(p, 0))"
+    return (
+        regions.select(*by, F.posexplode("polygons").alias("polygon", "rings"))
+        .select(*by, "polygon", F.posexplode("rings").alias("ring", "positions"))
+        .withColumn("p", F.expr(f"filter({points}, point -> point.x + point.y IS NOT NULL)"))
+        .withColumn("q", F.expr(turned))
+        .select(*by, "polygon", "ring", F.inline(F.arrays_zip("p", "q")))
+        .where("ceil(p.y) != ceil(q.y)")
+        .selectExpr("*", "explode(sequence(ceil(least(p.y, q.y)), ceil(greatest(p.y, q.y)) - 1)) y")
+        .withColumn("x", F.expr("ceil(p.x + (q.x - p.x) * (y - p.y) / (q.y - p.y))"))
+        .drop("p", "q")
+    )
+
+
+def _borders(steps: DataFrame, scope: list[str]) -> DataFrame:
+    """Where the running sum of ``step`` along ``x`` turns positive, as 1, and ceases to be, as -1."""
+    summed = steps.groupBy(*scope, "x").agg(F.sum("step").alias("step"))
+    summed = summed.withColumn("level", F.sum("step").over(Window.partitionBy(scope).orderBy("x")))
+    turn = F.expr("int(level > 0) - int(level - step > 0)")
+    return summed.withColumn("step", turn).where("step != 0").drop("level")
+
+
 def _along(axis: str) -> Column:
     """A line's coordinate at ``step``, rounded in whole numbers, halves upwards."""
     scale = "2 * greatest(steps, 1)"

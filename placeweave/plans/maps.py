@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from placeweave.jobs.maps import run_crawl_map_job, run_region_map_job
 from placeweave.operators import distribution, edges, gazetteer, geography, layers
 from placeweave.plans import inputs
+from placeweave.sources.folders import fingerprint
 from placeweave.sources.tables import read_table
 from placeweave.workspace import new_folder, write_table
 
@@ -15,12 +16,16 @@ WEIGHT_PERMILLES = (250, 500, 750, 900, 950, 990, 999)
 
 
 def crawl_to_map(spark: SparkSession, tables: str, out_dir: str | None = None) -> DataFrame:
-    """The map's city markers, built from the crawl by way of the edge file."""
+    """The map's city markers, built from the crawl by way of the edge file.
+
+    Run again with the same ``out_dir``, it reads the crawl only if that or the names have changed.
+    """
     return run_crawl_map_job(
         read_table(spark, tables, "wet_records"),
         read_table(spark, tables, "cities"),
         inputs.states(spark, tables),
         out_dir or new_folder(spark, "map"),
+        crawl_fingerprint=out_dir and fingerprint(spark, f"{tables}/wet_records.parquet"),
     ).nodes
 
 

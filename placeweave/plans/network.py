@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from placeweave.graph import bridges, centrality, communities, components, distances, structure
+from placeweave.graph.diameters import component_diameters
 from placeweave.operators import edges
 from placeweave.operators.exports import export_edges
 from placeweave.plans import inputs
@@ -24,6 +25,11 @@ def connected_components(spark: SparkSession, tables: str) -> DataFrame:
     return components.connected_components(inputs.place_graph(spark, tables))
 
 
+def graph_diameters(spark: SparkSession, tables: str) -> DataFrame:
+    """The greatest separation within each component, which shows where a hop bound misses places."""
+    return component_diameters(inputs.place_graph(spark, tables))
+
+
 def spanning_backbone(spark: SparkSession, tables: str) -> DataFrame:
     """The strongest edges that still keep everything connected, for an uncluttered map."""
     return components.spanning_forest(inputs.place_graph(spark, tables))

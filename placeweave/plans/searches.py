@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.graph import distances, landmarks, routes, search
+from placeweave.graph.arc_store import ArcStore
+from placeweave.graph.two_sided import TwoSidedSearch
 from placeweave.operators import edges, gazetteer, spelling
 from placeweave.plans import inputs
 from placeweave.sources.tables import read_table
@@ -59,6 +61,16 @@ def batch_separation(spark: SparkSession, tables: str) -> DataFrame:
     return distances.separations_by_mode(graph, inputs.requests(spark, tables))
 
 
+def two_sided_separation(
+    spark: SparkSession, tables: str, max_hops: int = search.MAX_HOPS
+) -> DataFrame:
+    """Each distinct question's exact hops in the place graph, and how few vertices that visited."""
+    store = ArcStore(spark, new_folder(spark, "place-graph"))
+    store.add(edges.canonical_pairs(read_table(spark, tables, "edge_rows")))
+    answers = TwoSidedSearch(store, inputs.requests(spark, tables), max_hops).answers()
+    return answers.withColumnsRenamed({"start": "start_city", "target": "target_city"})
+
+
 def approx_separation(spark: SparkSession, tables: str) -> DataFrame:
     """Every request answered on the large place graph with a tight upper bound."""
     graph = inputs.place_graph(spark, tables)

@@ -1,10 +1,21 @@
-"""Reading outlines from GeoJSON feature collections, and writing them as features."""
+"""Reading outlines from GeoJSON files, and writing them as features.
 
-from pyspark.sql import Column, DataFrame, SparkSession
+A file that fits a task and is one feature collection is parsed where it is read. Any other is cut
+into its features first, so a collection may be of any size: only its *frame*, the text that is left
+when each series of features is replaced by their numbers, is ever parsed in one piece.
+"""
+
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from placeweave.functions.columns import named, once
-from placeweave.sources.folders import empty_file_faults, nested_reader, replacing
+from placeweave.operators.joins import Lookup
+from placeweave.operators.ordering import running_totals
+from placeweave.sources import folders
+from placeweave.sources.json_splits import read_children
+from placeweave.workspace import checkpoint
 
 # Each level keeps the next as text, so a value of the wrong shape spoils nothing but itself.
 _COLLECTION = "type string, features array<string>"
@@ -12,27 +23,51 @@ _FEATURE = "id variant, properties string, geometry string"
 _GEOMETRY = "type string, coordinates string"
 _POLYGONS = "array<array<array<array<double>>>>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_SPACE = r"[ \t\r\n]*+"
+_VALUE = ["file_path", "value_no"]
+
+
+class BoundaryFiles(NamedTuple):
+    """The ``features`` of the readable files, and ``(file_path, reason)`` for the ``rejected``."""
 
+    features: DataFrame
+    rejected: DataFrame
 
-def read_boundaries(spark: SparkSession, path: str) -> DataFrame:
-    """One row per feature of every file under ``path`` that is exactly one feature collection.
+
+def read_boundaries(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """One row per feature of the readable files under ``path``, numbered through each file.
 
     ``polygons`` nests polygons, rings, positions and ``[lng, lat]``; a Polygon is a list of one,
     and other geometries give null. So does any field of a feature that has the wrong shape.
     """
-    return _features(_collections(_read_texts(spark, path), "file_path"), "file_path")
+    return read_boundary_files(spark, path, strict).features
+
 
+def read_boundary_files(spark: SparkSession, path: str, strict: bool = False) -> BoundaryFiles:
+    """Sort the files under ``path`` into readable ones and the rest.
 
-def unreadable_boundaries(spark: SparkSession, path: str) -> DataFrame:
-    """Rows ``(file_path, reason)`` for the files that :func:`read_boundaries` passes over."""
-    texts = _read_texts(spark, path)
-    broken = _collections(texts, "file_path").where("reason IS NOT NULL")
-    return broken.select("file_path", "reason").union(empty_file_faults(texts, "reason"))
+    A readable file consists wholly of feature collections and features, with only white space
+    around them, as :func:`write_features` writes them. If ``strict``, it is exactly one collection.
+    """
+    texts = folders.nested_reader(spark).text(path, wholetext=True)
+    texts = texts.where(F.col("_metadata.file_size") <= folders.split_bytes(spark))
+    whole = _collections(texts.selectExpr("_metadata.file_path", "value AS geojson"), "file_path")
+    whole = whole if strict else whole.where("reason IS NULL")
+    others = folders.list_files(spark, path).join(whole, "file_path", "left_anti")
+    others = Lookup(others.drop("modified_at"), "file_path", size=F.sum("file_size"))
+    features = _listed(whole, "file_path")
+    verdicts = whole.drop("features").union(folders.empty_file_faults(others.frame, "reason"))
+    if others.metrics["size"]:
+        cut, judged = _cut_features(read_children(spark, path, others), strict)
+        unbalanced = others.frame.where("file_size > 0").join(judged, "file_path", "left_anti")
+        verdicts = verdicts.union(judged).union(unbalanced.select("file_path", F.lit("malformed")))
+        features = features.union(cut)
+    return BoundaryFiles(_typed(features, "file_path"), verdicts.where("reason IS NOT NULL"))
 
 
 def parse_boundaries(files: DataFrame) -> DataFrame:
-    """Like :func:`read_boundaries`, for texts held in rows ``(file_name, geojson)``."""
-    return _features(_collections(files, "file_name"), "file_name")
+    """Like a strict :func:`read_boundaries`, for texts held in rows ``(file_name, geojson)``."""
+    return _typed(_listed(_collections(files, "file_name"), "file_name"), "file_name")
 
 
 def unparsable_boundaries(files: DataFrame) -> DataFrame:
@@ -54,43 +89,121 @@ def write_features(regions: DataFrame, path: str, *added: str) -> None:
         properties=F.coalesce(F.map_concat(own, more), more),
         geometry=F.struct(*named(type=F.col("geometry_type"), coordinates=coordinates)),
     )
-    replacing(regions.select(feature), path).json(path)
-
-
-def _read_texts(spark: SparkSession, path: str) -> DataFrame:
-    files = nested_reader(spark).text(path, wholetext=True)
-    return files.selectExpr("_metadata.file_path", "value AS geojson")
+    folders.replacing(regions.select(feature), path).json(path)
 
 
 def _parsed(text: Column | str, schema: str) -> Column:
     return F.from_json(text, schema, _STRICT_JSON)
 
 
-def _collections(files: DataFrame, source: str) -> DataFrame:
-    """Each file's ``features``, or the ``reason`` why it is no collection."""
+def _is_one_value(text: Column) -> Column:
     # A JSON parser ignores what follows the first value. In a list that goes on with the text's
     # own hash, which the text cannot contain, anything more than one value shows.
-    text = F.ltrim("geojson", F.lit("\ufeff \t\r\n"))
-    seal = F.sha1("geojson")
+    seal = F.sha1(text)
     values = _parsed(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]')), "array<string>")
-    is_collection = F.col("collection.type") == "FeatureCollection"
-    is_collection &= text.startswith("{") & F.isnotnull("collection.features")
-    reason = F.when(~F.get(values, 1).eqNullSafe(seal), "malformed").when(
-        ~is_collection.eqNullSafe(True), "not_a_collection"
-    )
+    return F.get(values, 1).eqNullSafe(seal)
+
+
+def _is_collection(parsed: Column) -> Column:
+    return parsed["type"].eqNullSafe("FeatureCollection") & parsed["features"].isNotNull()
+
+
+def _collections(files: DataFrame, source: str) -> DataFrame:
+    """Each file's ``features``, or the ``reason`` why it is no collection."""
+    text = F.ltrim("geojson", F.lit("\ufeff \t\r\n"))
+    is_collection = text.startswith("{") & _is_collection(F.col("collection"))
+    reason = F.when(~_is_one_value(text), "malformed").when(~is_collection, "not_a_collection")
     parsed = files.select(source, "geojson", once(_parsed(text, _COLLECTION)).alias("collection"))
     return parsed.select(source, "collection.features", reason.alias("reason"))
 
 
-def _features(collections: DataFrame, source: str) -> DataFrame:
+def _listed(collections: DataFrame, source: str) -> DataFrame:
+    readable = collections.where("reason IS NULL")
+    return readable.select(source, F.posexplode("features").alias("feature_no", "text"))
+
+
+def _cut_features(children: DataFrame, strict: bool) -> tuple[DataFrame, DataFrame]:
+    """Rows ``(file_path, feature_no, text)`` of the readable files, and every file's ``reason``."""
+    children = checkpoint(children).frame
+    values = running_totals(_values(children), _VALUE, after=F.col("n_features"))
+    values = values.withColumn("before", F.col("after") - F.col("n_features"))
+    verdicts = Lookup(_verdicts(children, values, strict), "file_path")
+    values = verdicts.join(values).where("reason IS NULL")
+    values = values.selectExpr(*_VALUE, "is_feature", "series", "before - first AS before")
+    placed = Lookup(values, *_VALUE).join(children)
+
+    holding = "get(filter(series, run -> child_no BETWEEN run.first AND run.last), 0)"
+    members = placed.withColumn("run", F.expr(holding)).where("run IS NOT NULL")
+    members = members.selectExpr("file_path", "before + run.at + child_no - run.first", "child")
+    strays = values.selectExpr("file_path", "before", "inline(series)").where("first IS NULL")
+    in_order = F.sort_array(F.collect_list(F.struct("child_no", F.expr("child || gap AS text"))))
+    singles = placed.where("is_feature").groupBy("file_path", "before")
+    features = (
+        singles.agg(F.array_join(in_order["text"], "").alias("text"))
+        .union(members)
+        .union(strays.selectExpr("file_path", "before + at", "NULL"))
+    )
+    features = features.selectExpr("file_path", "int(before) AS feature_no", "text")
+    return features, verdicts.frame.select("file_path", "reason")
+
+
+def _values(children: DataFrame) -> DataFrame:
+    """What the frame of each top-level value says about it.
+
+    A collection has ``series``: the children ``first`` to ``last`` are its features from position
+    ``at`` on. An entry of its list that is no object has a position but no children.
+    """
+    ends = children.where(F.col("value_no") > 0).where(~F.col("gap").rlike(rf"\A{_SPACE},{_SPACE}\z"))
+    first = F.lag("child_no").over(Window.partitionBy(_VALUE).orderBy("child_no")) + 1
+    # Several children in a row are valid only in a list, and so is the empty object added for them.
+    numbers = """format_string('{"first":%d,"last":%d}', first, child_no)"""
+    stand_in = f"if(child = '', '', {numbers} || if(child_no > first, ',{{}}', ''))"
+    in_order = f"sort_array(collect_list(struct(child_no, {stand_in} || gap AS text)))"
+    frames = ends.withColumn("first", first).groupBy(_VALUE)
+    frames = frames.agg(F.expr(f"array_join({in_order}.text, '') AS frame"))
+
+    def placed(so_far: Column, run: Column) -> Column:
+        entry = F.struct(so_far["n_features"].alias("at"), *named(first=run.first, last=run.last))
+        count = so_far["n_features"] + F.coalesce(run.last - run.first + 1, F.lit(1))
+        return F.struct(*named(n_features=count, series=F.array_append(so_far["series"], entry)))
+
+    parsed = F.col("parsed")
+    listed = F.when(_is_collection(parsed), F.array_remove(parsed["features"], "{}"))
+    listed = F.transform(listed.otherwise(F.array()), lambda x: _parsed(x, "first long, last long"))
+    layout = "struct<n_features: long, series: array<struct<at: long, first: long, last: long>>>"
+    facts = named(
+        is_valid=_is_one_value(F.col("frame")),
+        is_collection=_is_collection(parsed),
+        is_feature=parsed["type"].eqNullSafe("Feature"),
+        listed=F.aggregate(listed, F.expr("struct(0, array())").cast(layout), placed),
+    )
+    values = frames.withColumn("parsed", once(_parsed("frame", _COLLECTION))).select(*_VALUE, *facts)
+    n_features = "listed.n_features + int(is_feature) AS n_features"
+    return values.selectExpr("*", "listed.series", n_features).drop("listed")
+
+
+def _verdicts(children: DataFrame, values: DataFrame, strict: bool) -> DataFrame:
+    """Per file: the ``reason`` against it, if any, and the overall number of its ``first`` feature."""
+    is_valid = (
+        F.when(F.col("value_no") == 0, F.col("gap").rlike(rf"\A{_SPACE}\z"))
+        .when(F.col("child") != "", _is_one_value(F.col("child")))
+        .alias("is_valid")
+    )
+    fits = "is_collection AND value_no = 1" if strict else "is_collection OR is_feature"
+    checks = values.selectExpr("file_path", "is_valid", f"{fits} AS fits", "before")
+    checks = checks.unionByName(children.select("file_path", is_valid), allowMissingColumns=True)
+    reason = F.when(~F.bool_and("is_valid") | (F.count("fits") == 0), "malformed")
+    reason = reason.when(~F.bool_and("fits"), "not_a_collection")
+    return checks.groupBy("file_path").agg(*named(reason=reason, first=F.min("before")))
+
+
+def _typed(features: DataFrame, source: str) -> DataFrame:
     kind, coordinates = F.col("geometry.type"), F.col("geometry.coordinates")
     list_of_one = F.concat(F.lit("["), coordinates, F.lit("]"))
     polygons = F.when(kind == "Polygon", list_of_one).when(kind == "MultiPolygon", coordinates)
     given_id = F.col("feature.id")
     return (
-        collections.where("reason IS NULL")
-        .select(source, F.posexplode("features").alias("feature_no", "text"))
-        .withColumn("feature", _parsed("text", _FEATURE))
+        features.withColumn("feature", _parsed("text", _FEATURE))
         .withColumn("geometry", _parsed("feature.geometry", _GEOMETRY))
         .select(
             source,

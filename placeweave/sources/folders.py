@@ -1,13 +1,20 @@
 """Files and folders on any file system that Spark can read."""
 
 import re
+from collections.abc import Sequence
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from placeweave.functions.columns import rows_digest
+
 # What Spark leaves in an output folder: parts, markers, checksums and partition folders.
 _SPARK_OUTPUT = re.compile(r"part-.*|_.*|\..*\.crc|\w+=.*")
+_GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
+_SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
 def nested_reader(spark: SparkSession) -> DataFrameReader:
@@ -23,6 +30,13 @@ def file_stream(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="365000d")
 
 
+def split_bytes(spark: SparkSession) -> int:
+    """The most bytes of a file that the session gives to one task."""
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes").strip().lower()
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size).groups()
+    return int(number) << 10 * _SIZE_UNITS.index(unit)
+
+
 def replacing(frame: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that may replace ``folder``, provided it holds nothing but earlier Spark output."""
     names = child_names(frame.sparkSession, folder)
@@ -54,35 +68,67 @@ def name_parts(spark: SparkSession, folder: str, name: str) -> None:
             raise OSError(f"Could not rename {part.toString()}")
 
 
-def empty_files(scan: DataFrame) -> list[str]:
-    """The paths of the files without bytes, which Spark lists for a ``scan`` but never reads.
+def list_files(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
+    """Rows ``(file_path, file_size, modified_at)`` for what a :func:`nested_reader` finds.
 
-    They are picked from the listing that the scan already has, inside the JVM, so no folder is
-    listed again and no other path is copied.
+    No file is opened. Spark lists files without bytes but never scans them, so they are told from
+    the others by name, and have no time.
     """
-    jvm = scan.sparkSession._jvm
-    listing = scan._jdf.queryExecution().analyzed().collectLeaves().head().relation().location()
-    files = jvm.scala.jdk.javaapi.CollectionConverters.asJava(listing.allFiles())
-    tools = jvm.org.apache.commons.collections4
-    is_zero = tools.PredicateUtils.transformedPredicate(
-        tools.TransformerUtils.stringValueTransformer(), tools.PredicateUtils.equalPredicate("0")
-    )
-    # Some file systems keep their status classes private, so the method is the base class's.
-    invoke, status = jvm.java.lang.invoke, jvm.org.apache.hadoop.fs.FileStatus._java_lang_class
-    getter = invoke.MethodHandles.publicLookup().unreflect(status.getMethod("getLen", None))
-    transformer = tools.Transformer._java_lang_class
-    length = invoke.MethodHandleProxies.asInterfaceInstance(transformer, getter)
-    is_empty = tools.PredicateUtils.transformedPredicate(length, is_zero)
-    uris = [file.getPath().toUri() for file in tools.CollectionUtils.select(files, is_empty)]
-    # The listing spells out an empty host, as in "file:///", where the scan leaves it out.
-    return [uri.toString().replace(":///", ":/", 1) for uri in uris]
-
-
-def empty_file_faults(scan: DataFrame, column: str) -> DataFrame:
-    """The ``file_path`` of each of the :func:`empty_files`, with "empty" in ``column``."""
-    paths = pa.array(empty_files(scan), pa.string())
-    faults = pa.table({"file_path": paths, column: pa.repeat("empty", len(paths))})
-    return scan.sparkSession.createDataFrame(faults)
+    scan = nested_reader(spark).format("binaryFile").load(path)
+    # Joined in the JVM, the paths cross over in one call. They are escaped and hold no space.
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).mkString(" ").split(" ")
+    # The listing spells out an empty host, as in "file:///", where a scan leaves it out.
+    paths = pa.array([uri.replace(":///", ":/", 1) for uri in uris if uri], pa.string())
+    filled = scan.selectExpr(
+        "_metadata.file_path", "length AS file_size", "modificationTime AS modified_at"
+    ).coalesce(spark.sparkContext.defaultParallelism)
+    listed = spark.createDataFrame(pa.table({"file_path": paths}))
+    return listed.join(filled, "file_path", "left").fillna(0, "file_size")
+
+
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file under ``path`` is added, removed, renamed or rewritten."""
+    files = list_files(spark, path)
+    return files.agg(rows_digest(*files.columns)).first()[0]
+
+
+def empty_file_faults(files: DataFrame, column: str) -> DataFrame:
+    """The ``file_path`` of each listed file that has no bytes, with "empty" in ``column``."""
+    return files.where("file_size = 0").select("file_path", F.lit("empty").alias(column))
+
+
+def reader_path(file_path: str) -> str:
+    """What a reader must be given to read the listed ``file_path`` and nothing else."""
+    return _GLOB_SYNTAX.sub(r"\\\g<0>", unquote(file_path))
+
+
+def resolved_uri(spark: SparkSession, path: str) -> str:
+    """The full, escaped address of ``path`` in the store that holds it, past any mount table."""
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.resolvePath(hadoop_path).toUri().toString()
+
+
+def read_note(spark: SparkSession, path: str) -> str:
+    """The text of a small file that :func:`write_note` wrote."""
+    file_system, note = _locate(spark, path)
+    stream = file_system.open(note)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_note(spark: SparkSession, text: str, draft_path: str, path: str) -> None:
+    """Make a small new file appear at ``path`` all at once, by way of ``draft_path``."""
+    (file_system, draft), (_, note) = _locate(spark, draft_path), _locate(spark, path)
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    file_system.mkdirs(note.getParent())
+    if file_system.exists(note) or not file_system.rename(draft, note):
+        raise FileExistsError(f"Another writer has made {path}")
 
 
 def _locate(spark: SparkSession, path: str):

@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 from placeweave.functions.columns import once
 from placeweave.functions.text import cast_if, entity_name
 from placeweave.operators.ordering import numbered
-from placeweave.sources.lines import CSV_DIALECT, read_csv, read_lines
+from placeweave.sources.lines import read_lines
+from placeweave.sources.quoted_csv import CSV_DIALECT, read_csv
 from placeweave.sources.tables import GAZETTEER_FIELDS
 
 _FIELD = r'(?:(?:"[^"]*+")++|[^,"][^,]*+)?'
@@ -24,9 +25,9 @@ def read_entity_names(spark: SparkSession, path: str, line_end: str | None = Non
     return lines.select(name.alias("entity")).where("entity != ''").distinct()
 
 
-def read_gazetteer(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_gazetteer(spark: SparkSession, path: str) -> DataFrame:
     """A trusted gazetteer's typed rows with their ``line_order``; ``city`` is lower-cased."""
-    return read_csv(spark, path, GAZETTEER_FIELDS, multiline).withColumn("city", F.lower("city"))
+    return read_csv(spark, path, GAZETTEER_FIELDS).withColumn("city", F.lower("city"))
 
 
 def read_numbered_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
@@ -44,10 +45,9 @@ def parse_gazetteer(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         field.name: field.dataType.simpleString() for field in StructType.fromDDL(GAZETTEER_FIELDS)
     }
     as_text = ", ".join(f"{name} string" for name in fields)
-    options = {key: str(value) for key, value in CSV_DIALECT.items()}
     # The shape is checked first, because the CSV parser fails the job on thousands of fields.
     well_shaped = F.col("line").rlike(rf"\A{_FIELD}(,{_FIELD}){{{len(fields) - 1}}}\z")
-    split = F.when(well_shaped, F.from_csv("line", as_text, options))
+    split = F.when(well_shaped, F.from_csv("line", as_text, CSV_DIALECT))
     raw = F.col("raw")
 
     typed = {name: raw[name] for name in fields} | {"city": F.lower(raw.city)}

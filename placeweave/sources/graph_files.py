@@ -1,7 +1,8 @@
 """The two text formats of a graph. Each "file" is a folder of parts written by the executors.
 
 An edge file has headerless lines ``src,dst,weight``. An adjacency file has lines
-``node n1 n2 ...``.
+``node n1 n2 ...``. Where a job has published both in ``<out>``, the readers take ``<out>/edges`` and
+``<out>/adjacency`` to mean those of the newest version.
 """
 
 from collections.abc import Sequence
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 
 from placeweave.operators.adjacency import fits_a_line, parse_adjacency
 from placeweave.sources.folders import replacing
-from placeweave.sources.lines import CSV_DIALECT, read_csv, read_lines
+from placeweave.sources.lines import read_lines
+from placeweave.sources.publication import published_path
+from placeweave.sources.quoted_csv import CSV_DIALECT, read_csv
 
 EDGE_FIELDS = "src string, dst string, weight bigint"
 
@@ -22,9 +25,9 @@ def write_edges(edges: DataFrame, path: str, by: Sequence[str] = ()) -> None:
     writer.partitionBy(*by).options(**CSV_DIALECT).csv(path)
 
 
-def read_edges(spark: SparkSession, path: str, by: str = "", multiline: bool = False) -> DataFrame:
+def read_edges(spark: SparkSession, path: str, by: str = "") -> DataFrame:
     """An edge file's rows with their ``line_order``. ``by`` declares a subfolder column."""
-    return read_csv(spark, path, f"{EDGE_FIELDS}, {by}" if by else EDGE_FIELDS, multiline)
+    return read_csv(spark, published_path(spark, path), EDGE_FIELDS, by)
 
 
 def write_adjacency(lists: DataFrame, path: str) -> None:
@@ -40,4 +43,4 @@ def write_adjacency(lists: DataFrame, path: str) -> None:
 
 def read_adjacency(spark: SparkSession, path: str) -> DataFrame:
     """One row ``(node, neighbors)`` per non-blank line of an adjacency file."""
-    return parse_adjacency(read_lines(spark, path), "line")
+    return parse_adjacency(read_lines(spark, published_path(spark, path)), "line")

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from placeweave.operators.joins import Lookup
-from placeweave.sources.folders import child_names, is_complete, replacing
+from placeweave.sources.buckets import Keys, write_buckets
+from placeweave.sources.folders import child_names, is_complete, nested_reader, replacing
 
 _LABEL = re.compile(r"[\w.-]*", re.ASCII)
 
@@ -26,6 +27,9 @@ class KeyedTable:
 
     A key's newest row wins, except in the columns for which ``combine`` gives an aggregate such as
     a sum or a minimum. Keys whose combined row fails ``keep`` are deleted.
+
+    With ``bucket_by``, every step is stored in buckets of that key, and reading some :class:`Keys`
+    opens only theirs.
     """
 
     def __init__(
@@ -37,6 +41,7 @@ class KeyedTable:
         combine: Mapping[str, Column] | None = None,
         keep: str = "true",
         compact_every: int = 16,
+        bucket_by: str | None = None,
     ):
         self._spark = spark
         self._path = path
@@ -45,6 +50,7 @@ class KeyedTable:
         self._combine = combine or {}
         self._keep = keep
         self._compact_every = compact_every
+        self._bucket_by = bucket_by
 
     def next_version(self) -> int:
         """The version after the newest committed one; 0 for a new table."""
@@ -77,18 +83,30 @@ class KeyedTable:
 
         Given ``only`` some keys, the rows of all others are dropped before anything is shuffled.
         """
-        parts = self._live_parts()
-        if not parts:
-            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
-            return self._spark.range(1).select(*nulls).limit(0)
-        steps = (self._read(folder).withColumn("_version", F.lit(v)) for v, folder in parts)
+        steps = self._steps(only)
         rows = reduce(DataFrame.union, steps)
         if only is not None:
             rows = only.join(rows, how="left_semi", skewed=False)
-        if len(parts) > 1:
+        if len(steps) > 1:
             rows = self._combined(rows)
         return rows.select(self._schema.names).where(self._keep)
 
+    def scan(self, near: Keys) -> DataFrame:
+        """What the steps wrote to the buckets of some keys: other keys too, and nothing combined."""
+        return reduce(DataFrame.union, self._steps(near)).drop("_version")
+
+    def _steps(self, only: Lookup | None) -> list[DataFrame]:
+        """The live steps that can hold the keys, with their ``_version``; at least an empty one."""
+        steps = []
+        for version, folder in self._live_parts():
+            is_pruned = self._bucket_by and isinstance(only, Keys)
+            if folders := only.folders(self._spark, folder) if is_pruned else [folder]:
+                steps.append(self._read(*folders).withColumn("_version", F.lit(version)))
+        if steps:
+            return steps
+        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
+        return [self._spark.range(1).select(*nulls, F.lit(0).alias("_version")).limit(0)]
+
     def _combined(self, rows: DataFrame) -> DataFrame:
         values = [
             self._combine.get(name, F.max_by(name, "_version")).alias(name)
@@ -111,10 +129,13 @@ class KeyedTable:
             if fnmatchcase(name, pattern) and is_complete(self._spark, f"{parent}/{name}"):
                 yield int(name.partition("+")[0]), f"{parent}/{name}"
 
-    def _read(self, folder: str) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(folder)
+    def _read(self, *folders: str) -> DataFrame:
+        return nested_reader(self._spark).schema(self._schema).parquet(*folders)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         typed = rows.select([F.col(field.name).cast(field.dataType) for field in self._schema])
         path = f"{self._path}/{folder}"
-        replacing(typed, path).parquet(path)
+        if self._bucket_by:
+            write_buckets(typed, self._bucket_by, path)
+        else:
+            replacing(typed, path).parquet(path)

@@ -3,9 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The CSV dialect of edge and gazetteer files: quotes are doubled and no field is trimmed.
-CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-
 
 def line_order() -> Column:
     """For a file scan: a value that rises through each file, and from file to file by name."""
@@ -24,15 +21,3 @@ def read_lines(spark: SparkSession, path: str, line_end: str | None = None) -> D
     return spark.read.text(path, lineSep=line_end).select(
         F.make_valid_utf8("value").alias("line"), line_order().alias("line_order")
     )
-
-
-def read_csv(spark: SparkSession, path: str, schema: str, multiline: bool = False) -> DataFrame:
-    """The rows of headerless CSV files with their ``line_order``; unreadable fields are null.
-
-    ``multiline`` allows line breaks inside quotes. Rows must then end in LF, and no file is split.
-    """
-    # A null marker that no field holds keeps a quoted empty text apart from a missing one.
-    reader = spark.read.options(**CSV_DIALECT, nullValue="\0")
-    if multiline:
-        reader = reader.options(multiLine=True, lineSep="\n")
-    return reader.csv(path, schema).withColumn("line_order", line_order())

@@ -37,3 +37,9 @@ def stream_table(
 ) -> DataFrame:
     """A stream of the Parquet files that appear in ``folder`` with table ``name``'s columns."""
     return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
+
+
+def read_requests(spark: SparkSession, path: str) -> DataFrame:
+    """The lower-cased ``start`` and ``target`` of Parquet rows ``(start_city, target_city)``."""
+    asked = spark.read.schema("start_city string, target_city string").parquet(path)
+    return asked.selectExpr("lower(start_city) AS start", "lower(target_city) AS target")

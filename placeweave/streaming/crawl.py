@@ -25,7 +25,7 @@ from placeweave.operators.pages import (
     with_domain,
 )
 from placeweave.sources.archives import stream_archives
-from placeweave.sources.folders import empty_file_faults, nested_reader
+from placeweave.sources.folders import empty_file_faults, list_files
 from placeweave.sources.graph_files import EDGE_FIELDS
 from placeweave.sources.keyed_table import KeyedTable
 from placeweave.streaming.running import RunningJob, quarantine, quarantined, start
@@ -120,7 +120,7 @@ def track_archive_folder(
 
     def apply(pages: DataFrame, batch_id: int) -> None:
         # A file without bytes starts a batch but adds no row to it, so it has to be looked for.
-        empty = empty_file_faults(nested_reader(spark).text(folder), "reason")
+        empty = empty_file_faults(list_files(spark, folder), "reason")
         if batch_id > 0:
             empty = empty.join(quarantined(spark, job_dir, batch_id), "file_path", "left_anti")
         quarantine(pages.where(has_fault).select(empty.columns).union(empty), job_dir, batch_id)

@@ -1,15 +1,17 @@
 """Streams of edge lines and of separation requests."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.functions.columns import named
-from placeweave.graph.arcs import laid_out
+from placeweave.graph.arc_store import ArcStore, frontier
 from placeweave.graph.distances import DistanceIndex
-from placeweave.graph.routes import spread_minimum
 from placeweave.graph.search import MAX_HOPS
 from placeweave.operators.edges import both_ways, canonical_pairs, rejected_pairs, vertices
 from placeweave.operators.joins import Lookup
+from placeweave.sources.buckets import Keys
 from placeweave.sources.graph_files import EDGE_FIELDS
 from placeweave.sources.keyed_table import KeyedTable
 from placeweave.streaming.running import RunningJob, quarantine, start
@@ -41,27 +43,24 @@ def track_distances(
     """Keep every vertex's ``distance`` from ``origin`` over the undirected edges received so far.
 
     New edges can only shorten distances. A batch therefore looks up the stored distances of its own
-    ends, and is done if none of its edges is a shortcut. Only otherwise is the graph read, to spread
-    the gains from there, and only what improved is stored.
+    ends, spreads any gains from there, and stores what improved. Arcs and distances are kept in
+    buckets, of which it reads just those that its ends and its gains lie in.
     """
 
     def distance_table(spark: SparkSession) -> KeyedTable:
-        return KeyedTable(spark, f"{job_dir}/distances", "node string, distance int", ["node"])
+        schema = "node string, distance int"
+        return KeyedTable(spark, f"{job_dir}/distances", schema, ["node"], bucket_by="node")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        edges = KeyedTable(spark, f"{job_dir}/edges", "src string, dst string", ["src", "dst"])
-        edges.commit(canonical_pairs(batch).select("src", "dst").distinct(), batch_id)
-        distances = distance_table(spark)
-        gains = checkpoint(_shortcuts(edges.changes(batch_id), distances, origin, max_hops))
-        improved = gains.frame
-        if gains.rows:
-            known = distances.read()
-            seeds = known.withColumn("active", F.lit(False)).union(improved.select("*", F.lit(True)))
-            with laid_out(both_ways(edges.read())) as arcs:
-                now = spread_minimum(arcs, seeds, f"distance < {max_hops}", distance="distance + 1")
-            improved = now.join(known, ["node", "distance"], "left_anti")
-        distances.commit(improved, batch_id)
+        store = ArcStore(batch.sparkSession, f"{job_dir}/arcs")
+        store.add(canonical_pairs(batch), batch_id)
+        distances = distance_table(batch.sparkSession)
+        offers = _first_offers(store.added(batch_id), distances, origin, max_hops)
+        gains = _gains(offers, distances, offers.limit(0), max_hops)
+        while gains.rows:
+            offers = store.send(gains).selectExpr("dst AS node", "distance + 1 AS distance")
+            gains = _gains(offers, distances, gains.saved.frame, max_hops)
+        distances.commit(gains.saved.frame, batch_id)
 
     query = start(rows.writeStream.foreachBatch(apply), job_dir, every)
     return RunningJob(query, distance_table(rows.sparkSession).read)
@@ -95,13 +94,20 @@ def answer_requests(
     return RunningJob(query, lambda: reader.parquet(path))
 
 
-def _shortcuts(edges: DataFrame, distances: KeyedTable, origin: str, max_hops: int) -> DataFrame:
-    """The ends of new ``edges`` that one of them brings closer to ``origin``, at that distance."""
-    ends = Lookup(vertices(edges), "node")
-    known = distances.read(only=ends)
-    at_origin = ends.frame.where(F.col("node") == origin).withColumn("distance", F.lit(0))
-    reached = Lookup(known.union(at_origin).where(f"distance < {max_hops}"), "node")
-    offers = reached.join(both_ways(edges), "src").selectExpr("dst AS node", "distance + 1 AS offer")
-    best = offers.union(at_origin).groupBy("node").agg(F.min("offer").alias("offer"))
-    better = best.join(known, "node", "left").where("distance IS NULL OR offer < distance")
-    return better.selectExpr("node", "offer AS distance")
+def _first_offers(arcs: DataFrame, distances: KeyedTable, origin: str, max_hops: int) -> DataFrame:
+    """The distances that new ``arcs`` offer their heads, and 0 for the origin if it is among them."""
+    ends = frontier(arcs.select("node").distinct())
+    reached = Lookup(distances.read(only=ends).where(f"distance < {max_hops}"), "node")
+    offers = reached.join(arcs).selectExpr("dst AS node", "distance + 1 AS distance")
+    return offers.union(ends.frame.where(F.col("node") == origin).selectExpr("node", "0"))
+
+
+def _gains(offers: DataFrame, distances: KeyedTable, improved: DataFrame, max_hops: int) -> Keys:
+    """All that a batch has ``improved`` after some more ``offers``; the fresh gains are to be sent."""
+    best = frontier(offers.groupBy("node").agg(F.min("distance").alias("distance")))
+    # On a tie the earliest source wins, so a vertex is sent on only if it has really got closer.
+    sources = (distances.read(only=best), improved, best.frame)
+    ranked = (rows.selectExpr("node", f"3 * distance + {n} AS bid") for n, rows in enumerate(sources))
+    least = reduce(DataFrame.union, ranked).groupBy("node").agg(F.min("bid").alias("bid"))
+    state = least.where("bid % 3 > 0").withColumn("distance", F.expr("int(bid DIV 3)"))
+    return frontier(state, F.expr(f"bid % 3 = 2 AND distance < {max_hops}"))

@@ -4,7 +4,7 @@ import math
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -116,5 +116,12 @@ def settings(spark: SparkSession, values: Mapping[str, Any]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def sized_shuffles(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
+    """Inside a ``with`` block, plan for a known number of ``rows`` instead of adaptively."""
+    partitions = partitions_for(spark, rows)
+    fixed = {"spark.sql.adaptive.enabled": False, "spark.sql.shuffle.partitions": partitions}
+    return settings(spark, fixed)
+
+
 def _with_row_count(metrics: Mapping[str, Column]) -> list[Column]:
     return named(rows=F.count("*"), **metrics)

@@ -4,6 +4,7 @@ import csv
 import datetime
 import gzip
 import heapq
+import json
 import math
 import re
 import zlib
@@ -11,7 +12,7 @@ from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Mapping
 from functools import cached_property
-from itertools import combinations
+from itertools import combinations, groupby
 from pathlib import Path
 
 import duckdb
@@ -210,6 +211,21 @@ def separation(graph: Mapping, found: Mapping[str, int], target: str | None) ->
     return (True, hops, hops - 1, len(parents))
 
 
+def corridors(graph: Graph, questions: Iterable, max_hops: int = 21) -> list[tuple]:
+    """The edges on the shortest paths of each distinct ``(start, target)``."""
+    questions = set(map(tuple, questions))
+    away = {end: distances(graph, end, max_hops) for end in set().union(*questions)}
+    return [
+        (start, target, hops, step + 1, node, onward)
+        for start, target in questions
+        if (hops := away[start].get(target))
+        for node, step in away[start].items()
+        if away[target].get(node) == hops - step
+        for onward in graph[node]
+        if away[target].get(onward) == hops - step - 1
+    ]
+
+
 def path_counts(graph: Graph, start: str) -> tuple[dict[str, int], dict[str, int]]:
     hops, counts = distances(graph, start), {}
     for node in hops:
@@ -282,6 +298,46 @@ def pixels(edges: Mapping[tuple[str, str], int], places: Mapping, scale: int) ->
     return [(*pixel, len(found), sum(found), max(found)) for pixel, found in weights.items()]
 
 
+def geojson_features(text: str, strict: bool = False) -> list | None:
+    """The features of a series of collections and features; ``None`` if the text is none."""
+    rest, values = text.removeprefix("\ufeff"), []
+    while rest := rest.lstrip(" \t\r\n"):
+        try:
+            value, end = json.JSONDecoder().raw_decode(rest)
+        except ValueError:
+            return None
+        values.append(value if isinstance(value, dict) else {})
+        rest = rest[end:]
+    kinds = [value.get("type") for value in values]
+    if not kinds or set(kinds) - {"Feature", "FeatureCollection"}:
+        return None
+    if strict and kinds != ["FeatureCollection"]:
+        return None
+    return [feature for value in values for feature in value.get("features", [value])]
+
+
+def filled_runs(polygons: list, scale: int) -> list[tuple[int, int, int]]:
+    """Runs ``(y, x_from, x_to)``, by trying the centre of every pixel near the polygons."""
+    points = [point for rings in polygons for ring in rings or () for point in ring]
+    if not points:
+        return []
+    xs, ys = (range(int(min(axis) * scale) - 2, int(max(axis) * scale) + 2) for axis in zip(*points))
+    runs = []
+    for y in ys:
+        lat, covered = (y + 0.5) / scale, set()
+        for rings in filter(None, polygons):
+            insides = []
+            for ring in rings:
+                sides = [(p, q) for p, q in zip(ring, ring[1:] + ring) if (p[1] > lat) != (q[1] > lat)]
+                cuts = sorted(p[0] + (q[0] - p[0]) * (lat - p[1]) / (q[1] - p[1]) for p, q in sides)
+                insides.append({x for x in xs if bisect_left(cuts, (x + 0.5) / scale) % 2})
+            covered |= insides[0].difference(*insides[1:])
+        for _, run in groupby(enumerate(sorted(covered)), lambda pair: pair[1] - pair[0]):
+            run = [x for _, x in run]
+            runs.append((y, run[0], run[-1]))
+    return runs
+
+
 def area_under_curve(positives: Iterable[float], negatives: Iterable[float]) -> float:
     negatives, positives = sorted(negatives), list(positives)
     beaten = sum(bisect_left(negatives, x) + bisect_right(negatives, x) for x in positives)

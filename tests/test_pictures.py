@@ -2,7 +2,10 @@
 
 import json
 
+from pyspark.sql import functions as F
+
 from placeweave.jobs import maps
+from placeweave.operators.raster import region_runs
 from placeweave.plans.maps import crawl_to_region_map
 from placeweave.sources.tables import SCHEMAS
 from tests.helpers import assert_rows, frame
@@ -44,6 +47,19 @@ def test_regions_count_each_page_once_and_are_written_as_features(spark, tmp_pat
     assert written == {("x", *row): shapes[row[1]] for row in counts}
     assert_rows(spark.read.parquet(f"{tmp_path}/quarantine"), [("cut.json", "malformed")])
 
+    backdrop = maps.run_backdrop_job(spark, f"{tmp_path}/regions", f"{tmp_path}/picture", 2)
+    areas = backdrop.groupBy("file_path", "feature_no").agg(F.expr("sum(x_to - x_from + 1) AS area"))
+    assert_rows(areas.select("area"), [(400 - 16,), (9 + 16,), (400,)])
+
+
+def test_runs_merge_touching_polygons_and_skip_overlapping_holes(spark):
+    holed = [square(-3, 3)[::-1], square(-2, 0), square(-1, 4)[:-1]]
+    shapes = [[holed, [square(-4, -2)]], [[square(0.1, 0.4)]], None, [[], [[]]]]
+    regions = frame(spark, "id int, polygons array<array<array<array<double>>>>", enumerate(shapes))
+    runs = [(-4, -4, -3), (-3, -4, 2), (-2, -3, -3), (-2, 0, 2), (-1, -3, -3)]
+    runs += [(y, -3, -2) for y in range(3)]
+    assert_rows(region_runs(regions, ["id"], pixels_per_degree=1), [(0, *run) for run in runs])
+
 
 def test_empty_tables_have_no_regions(spark, empty):
     assert_rows(crawl_to_region_map(spark, empty.path), [])

@@ -177,7 +177,7 @@ def test_edge_files_carry_any_name(spark, tmp_path, breaks):
     names = [*breaks, *ODD_NAMES, None]
     written = frame(spark, graph_files.EDGE_FIELDS, [(a, b, 2) for a in names for b in names])
     graph_files.write_edges(written, f"{tmp_path}/edges")
-    read = graph_files.read_edges(spark, f"{tmp_path}/edges", multiline=bool(breaks))
+    read = graph_files.read_edges(spark, f"{tmp_path}/edges")
     assert rows(read.drop("line_order")) == rows(written)
 
 
@@ -249,7 +249,7 @@ def test_a_boundary_file_is_exactly_one_collection_and_may_hold_odd_features(spa
     assert rows(boundaries.read_boundaries(spark, str(tmp_path)).drop("file_path")) == expected
     held = frame(spark, "file_name string, geojson string", texts.items())
     assert rows(boundaries.parse_boundaries(held).drop("file_name")) == expected
-    listed = rows(boundaries.unreadable_boundaries(spark, str(tmp_path)))
+    listed = rows(boundaries.read_boundary_files(spark, str(tmp_path), strict=True).rejected)
     assert [Path(path).name for path, _ in listed] == sorted(texts.keys() - {"odd"})
 
 

@@ -1,6 +1,7 @@
 """Streams that are stopped mid-batch, restarted, and fed late and repeated input."""
 
 import datetime
+import glob
 import os
 import time
 from itertools import count
@@ -165,11 +166,29 @@ def test_distances_shrink_as_edges_arrive(feed, job_dir, monkeypatch):
         run("ab")
     assert run() == {"a": 0, "b": 1, "c": 2, "d": 3}
     assert run("da") == {"a": 0, "b": 1, "c": 2, "d": 1, "e": 2}
-    # A batch without a shortcut must not lay the graph out again.
-    monkeypatch.delattr(graph, "laid_out")
+    # A batch without a shortcut must not follow any stored arc.
+    monkeypatch.delattr(graph.ArcStore, "send")
     assert run("bd", "ce", "xy", "ab") == {"a": 0, "b": 1, "c": 2, "d": 1, "e": 2}
 
 
+def test_a_shortcut_reads_only_the_buckets_that_it_reaches(feed, job_dir, monkeypatch):
+    def run(*pairs):
+        stream = feed("edge_rows", edge_lines(0, *((*pair, 2) for pair in pairs)))
+        return dict(rows(graph.track_distances(stream, "a", job_dir).finish()))
+
+    def recording(store, senders):
+        sent = send(store, senders)
+        read.update(os.path.dirname(path) for path in sent.inputFiles())
+        return sent
+
+    run("ab", "bc", "cd", *((f"x{n}", f"y{n}") for n in range(40_000)))
+    stored = set(glob.glob(f"{job_dir}/arcs/changes/*/bucket=*"))
+    send, read = graph.ArcStore.send, set()
+    monkeypatch.setattr(graph.ArcStore, "send", recording)
+    assert run("ac") == {"a": 0, "b": 1, "c": 1, "d": 2}
+    assert len(stored) == 16 and 1 <= sum(f"file://{path}" in read for path in stored) <= 2
+
+
 def test_a_retried_request_gets_no_second_answer(spark, feed, job_dir):
     edges = frame(spark, "src string, dst string", [("a", "b"), ("b", "c")])
     first, second = (1, day(5), "C", "a"), (2, day(0), "a", "A")
