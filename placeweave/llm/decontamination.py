@@ -5,61 +5,36 @@ ignored, so seeds survive substitutions that would break every contiguous n-gram
 benchmark and of the documents are joined, and the words around each hit are compared.
 
 Nearly all of a corpus's seeds are in no item. A Bloom filter of bounded size sheds most of those
-before the join; it lets through every seed that the join would match.
+before the join; it lets through every seed that the join would match. Each seed also carries a few
+bits of the words around it, by which the join itself rules out hits that can't be part of an overlap.
+So a stock phrase that opens many items costs a few operations per item, and only documents with a
+likely overlap are read again, once each.
 """
 
-import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.functions.columns import named
-from placeweave.llm.support import (
-    MULTIPLIER,
-    decoded,
-    digest,
-    keyed_rows,
-    keyed_texts,
-    lookup,
-    pieces,
-    store,
-    utf8,
-    word_hashes,
+from placeweave.functions.columns import named, once
+from placeweave.llm.bloom import bloom_filter, may_be_listed
+from placeweave.llm.spaced_seeds import (
+    SURROUNDING_BITS,
+    WORDS_BEFORE,
+    OverlapRule,
+    seeds_of,
+    surroundings,
 )
+from placeweave.llm.support import keyed_rows, keyed_texts, lookup, pieces, store, utf8
 from placeweave.operators.joins import Lookup
-from placeweave.workspace import broadcast_bytes
 
-_WORD = re.compile(r"\w+")
-# A seed's top bits choose a word of the filter, and six bits at each of these shifts a bit in it.
-_BIT_SHIFTS = (8, 14, 20)
-
-
-@dataclass(frozen=True)
-class OverlapRule:
-    """A text overlaps an item where ``window`` aligned words differ in at most ``substitutions``.
-
-    Words beyond the end of either count as different. An item shorter than the window must appear
-    as a whole, with proportionally fewer substitutions, and one of fewer than ``min_words`` words
-    is too common a phrase to be evidence. The default masks hit every overlap that the default
-    rule accepts; a laxer rule needs masks of its own for that.
-    """
-
-    window: int = 16
-    substitutions: int = 3
-    min_words: int = 8
-    masks: tuple[str, ...] = ("1101111", "10110111", "11111001", "1100010111")
-
-    def __post_init__(self):
-        if not self.masks or not all(re.fullmatch("1([01]*1)?", mask) for mask in self.masks):
-            raise ValueError("Masks are strings of 0 and 1 that start and end with 1")
-        if not 0 <= self.substitutions < self.window or self.min_words < 1:
-            raise ValueError("An overlap needs at least one equal word")
+_SEEDS_AT_ONCE = 1 << 16
+_SEED_COLUMNS = ["seed", "at", "n_words", *(f"bits{n}" for n in range(SURROUNDING_BITS))]
+_SEED_FIELDS = ", ".join(f"{name} long" for name in _SEED_COLUMNS)
 
 
 def benchmark_overlaps(
@@ -67,9 +42,11 @@ def benchmark_overlaps(
 ) -> DataFrame:
     """Each ``doc_id`` and ``item_id`` that overlap, with the document's words ``[start, end)``.
 
-    Words are runs of letters, digits and underscores, compared without regard to case. Of several
-    overlaps the one with most ``matched_words`` is given. Items with the same text count as one,
-    under their smallest id, and so do rows with equal id and text. Null texts overlap nothing.
+    Words are runs of letters, digits and underscores, compared without regard to case; in scripts
+    without spaces each letter is a word. Of several overlaps the first with most ``matched_words``
+    is given. Items with the same text count as one, under their smallest id, and so do rows with
+    equal id and text. Texts of any length are searched whole; null and wordless ones overlap
+    nothing. Other columns are ignored, and an empty table on either side gives no rows.
     """
     found = _overlaps(docs, benchmark, rule)
     return found.select("key.doc_id", "item_id", "start", "end", "matched_words")
@@ -109,19 +86,15 @@ def _contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> L
 def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataFrame:
     texts = keyed_texts(docs)
     key = f"key {texts.schema['key'].dataType.simpleString()}"
-    distinct = benchmark.groupBy(*named(item=digest("text"), item_text=utf8("text")))
-    items = lookup(distinct.agg(F.min("item_id").alias("item_id")), "item")
-    item_seeds = items.frame.select("item", "item_text").mapInArrow(
-        partial(_seed_rows, masks=rule.masks), "item binary, seed long"
-    )
-    item_seeds = lookup(item_seeds.distinct(), "seed")
-    doc_seeds = texts.mapInArrow(
-        partial(_seed_rows, masks=rule.masks, sieve=_bloom_filter(item_seeds)), f"{key}, seed long"
-    )
-    hits = item_seeds.join(store(doc_seeds)).select("key", "item").distinct()
-    suspects = lookup(items.join(hits).drop("item"), "key")
+    distinct = benchmark.groupBy(utf8("text").alias("item_text")).agg(F.min("item_id").alias("item_id"))
+    items = lookup(distinct.withColumn("item", F.monotonically_increasing_id()), "item")
+    shifts = F.sort_array(F.collect_set("shift")).alias("shifts")
+    alignments = _likely_hits(texts, key, items.frame, rule).groupBy("key", "item").agg(shifts)
+    suspects = items.join(alignments).groupBy("key")
+    suspects = suspects.agg(F.collect_list(F.struct("item_id", "item_text", "shifts")).alias("items"))
     return (
-        suspects.join(texts, skewed=False)
+        lookup(suspects, "key")
+        .join(texts, skewed=False)
         .mapInArrow(
             partial(_verified, rule=rule),
             f"{key}, item_id {items.frame.schema['item_id'].dataType.simpleString()}, "
@@ -131,92 +104,83 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     )
 
 
-def _bloom_filter(seeds: Lookup) -> Broadcast:
-    """One 64-bit word per seed, or as many as a quarter of the broadcast limit holds."""
-    spark = seeds.frame.sparkSession
-    address_bits = max(min(2 * seeds.rows, broadcast_bytes(spark) // 32).bit_length() - 1, 1)
-    bits = " | ".join(f"shiftleft(1L, int(shiftright(seed, {n}) & 63))" for n in _BIT_SHIFTS)
-    address = F.shiftrightunsigned("seed", 64 - address_bits)
-    filled = seeds.frame.groupBy(address).agg(F.bit_or(F.expr(bits))).toArrow()
-    words = np.zeros(1 << address_bits, np.int64)
-    words[filled[0].to_numpy()] = filled[1].to_numpy()
-    return spark.sparkContext.broadcast(words.view(np.uint64))
-
-
-def _may_be_listed(seeds: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The positions of the seeds that pass the filter."""
-    held = words[(seeds >> 65 - len(words).bit_length()).view(np.int64)]
-    passed = np.flatnonzero(held)
-    for shift in _BIT_SHIFTS:
-        passed = passed[held[passed] >> (seeds[passed] >> shift & 63) & 1 == 1]
-    return passed
-
-
-def _words(text: str) -> np.ndarray:
-    return word_hashes(" ".join(_WORD.findall(text.casefold())).encode().split())
+def _likely_hits(texts: DataFrame, key: str, items: DataFrame, rule: OverlapRule) -> DataFrame:
+    """The shared seeds that their surroundings allow, with the ``shift`` of the item in the text."""
+    item_seeds = items.select("item", "item_text").mapInArrow(
+        partial(_item_seeds, rule=rule), f"item long, {_SEED_FIELDS}, width long, allowed long"
+    )
+    is_exact = F.col("n_words") < rule.tolerant_from
+    item_seeds = lookup(item_seeds, "seed", exact=F.count_if(is_exact))
+    masks = (*rule.masks, rule.exact_mask) if item_seeds.metrics["exact"] else rule.masks
+    sieve = bloom_filter(item_seeds.frame.select("seed"), item_seeds.rows)
+    text_seeds = texts.mapInArrow(
+        partial(_seed_rows, rule=rule, masks=masks, sieve=sieve), f"{key}, {_SEED_FIELDS}"
+    )
+    differing = " | ".join(f"(bits{n} ^ its_bits{n})" for n in range(SURROUNDING_BITS))
+    return (
+        item_seeds.join(store(text_seeds), prefix="its_")
+        .withColumn("differing", once(F.expr(differing)))
+        .where(_fewest_differences(rule) <= F.col("its_allowed"))
+        .selectExpr("key", "its_item AS item", "at - its_at AS shift")
+    )
 
 
-def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
-    seeds = np.full(max(len(words) - len(mask) + 1, 0), int(mask, 2) % 2**64, np.uint64)
-    for offset, used in enumerate(mask):
-        if used == "1":
-            seeds += words[offset : offset + len(seeds)]
-            seeds *= MULTIPLIER
-    return seeds
+def _fewest_differences(rule: OverlapRule) -> Column:
+    """A lower bound on the differing words in any of the item's windows that hold a seed's start."""
+    width = f"int(least(its_width, {WORDS_BEFORE}))"
+    counts = []
+    for lead in range(min(rule.window, WORDS_BEFORE)):
+        start = f"greatest(least(its_at - least({lead}, {width} - 1), its_n_words - {width}), 0)"
+        window = f"shiftrightunsigned(differing, int({start} - its_at + {WORDS_BEFORE}))"
+        counts.append(F.expr(f"bit_count(shiftleft({window}, 64 - {width}))"))
+    return F.array_min(F.array(*counts))
 
 
 def _seed_rows(
-    batches: Iterable[pa.RecordBatch], masks: tuple[str, ...], sieve: Broadcast | None = None
+    batches: Iterable[pa.RecordBatch],
+    rule: OverlapRule,
+    masks: tuple[str, ...],
+    sieve: Broadcast | None = None,
 ) -> Iterator[pa.RecordBatch]:
-    """Rows ``(key, text)`` as rows ``(key, seed)``."""
+    """Rows ``(owner, text)`` as a row for each seed, ``at`` a word, with the bits around it."""
     for piece in pieces(batches):
-        texts = [_words(text) for text in decoded(piece[1])]
-        words, ends = np.concatenate(texts), np.cumsum([len(text) for text in texts])
+        texts = [rule.words(text.as_py()) for text in piece[1]]
+        words, sizes = np.concatenate(texts), np.array([len(text) for text in texts])
+        ends = np.cumsum(sizes)
         for mask in masks:
-            seeds = _seeds(words, mask)
-            starts = _may_be_listed(seeds, sieve.value) if sieve else np.arange(len(seeds))
-            rows = np.searchsorted(ends, starts, side="right")
-            inside = starts + len(mask) <= ends[rows]
-            found = pa.array(seeds[starts[inside]].view(np.int64))
-            yield piece.select([0]).take(rows[inside]).append_column("seed", found)
-
-
-def _hit_shifts(text: np.ndarray, item: np.ndarray, masks: tuple[str, ...]) -> np.ndarray:
-    """Where the item would start in the text, for every seed that the two share."""
-    hit = np.zeros(len(text) + len(item), bool)
-    for mask in masks:
-        in_text, in_item = _seeds(text, mask), _seeds(item, mask)
-        order = np.argsort(in_text)
-        firsts, ends = (np.searchsorted(in_text, in_item, side, order) for side in ("left", "right"))
-        for position in np.flatnonzero(firsts < ends):
-            hit[order[firsts[position] : ends[position]] - position + len(item)] = True
-    return np.flatnonzero(hit) - len(item)
-
-
-def _best_overlap(text: np.ndarray, item: np.ndarray, rule: OverlapRule) -> tuple[int, int, int]:
-    """The number of equal words in the best overlap, or zero, and its span in the text."""
-    best = (0, 0, 0)
-    if len(item) < rule.min_words:
-        return best
-    window = np.ones(min(rule.window, len(item)), int)
-    needed = len(window) - rule.substitutions * len(window) // rule.window
-    padded = np.pad(text, len(item))
-    for shift in _hit_shifts(text, item, rule.masks):
-        equal = padded[shift + len(item) : shift + 2 * len(item)] == item
-        accepted = np.convolve(equal, window, "valid") >= needed
-        matched = np.flatnonzero(equal & (np.convolve(accepted, window) > 0))
-        if len(matched) > best[0]:
-            best = (len(matched), shift + matched[0], shift + matched[-1] + 1)
-        if best[0] == len(item):
-            break
-    return best
+            seeds = seeds_of(words, mask)
+            starts = may_be_listed(seeds, sieve) if sieve else np.arange(len(seeds))
+            starts = starts[starts + len(mask) <= ends[np.searchsorted(ends, starts, "right")]]
+            for first in range(0, len(starts), _SEEDS_AT_ONCE):
+                some = starts[first : first + _SEEDS_AT_ONCE]
+                rows = np.searchsorted(ends, some, "right")
+                places = [seeds[some].view(np.int64), some - (ends - sizes)[rows], sizes[rows]]
+                columns = [piece[0].take(rows), *places, *surroundings(words, some)]
+                yield pa.record_batch(columns, [piece.column_names[0], *_SEED_COLUMNS])
+
+
+def _item_seeds(batches: Iterable[pa.RecordBatch], rule: OverlapRule) -> Iterator[pa.RecordBatch]:
+    """Each item's seeds by the masks for its length, with its window's ``width`` and ``allowed``."""
+    for batch in batches:
+        for is_tolerant, masks in ((True, rule.masks), (False, (rule.exact_mask,))):
+            for seeds in _seed_rows([batch], rule, masks):
+                n_words = seeds["n_words"].to_numpy()
+                width, allowed = map(pa.array, rule.allowance(n_words))
+                seeds = seeds.append_column("width", width).append_column("allowed", allowed)
+                yield seeds.filter((n_words >= rule.tolerant_from) == is_tolerant)
 
 
 def _verified(batches: Iterable[pa.RecordBatch], rule: OverlapRule) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
-        pairs = zip(decoded(piece["text"]), decoded(piece["item_text"]))
-        found = [_best_overlap(_words(text), _words(item), rule) for text, item in pairs]
+        found, items = [], piece["items"]
+        for text, suspected in zip(piece["text"], items):
+            words = rule.words(text.as_py())
+            for item in suspected.as_py():
+                found.append(rule.best_overlap(words, rule.words(item["item_text"]), item["shifts"]))
         matched, start, end = np.array(found, np.int64).T
-        columns = {"matched_words": matched, "start": start, "end": end}
-        rows = pa.record_batch({"key": piece["key"], "item_id": piece["item_id"], **columns})
-        yield rows.filter(matched > 0)
+        pairs = {
+            "key": piece["key"].take(items.value_parent_indices()),
+            "item_id": items.flatten().field("item_id"),
+        }
+        spans = {"matched_words": matched, "start": start, "end": end}
+        yield pa.record_batch(pairs | spans).filter(matched > 0)

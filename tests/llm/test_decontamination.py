@@ -7,13 +7,10 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from placeweave.llm.decontamination import (
-    OverlapRule,
-    benchmark_overlaps,
-    contamination,
-    drop_contaminated,
-)
+from placeweave.llm import decontamination
+from placeweave.llm.decontamination import benchmark_overlaps, contamination, drop_contaminated
 from placeweave.llm.queries import benchmark_leaks
+from placeweave.llm.spaced_seeds import OverlapRule
 from tests.helpers import frame, rows
 from tests.llm.corpora import (
     ODD_DOCUMENTS,
@@ -38,7 +35,7 @@ def plain_overlaps(docs: list[tuple], items: list[tuple]) -> set[tuple]:
             so_far = np.pad(np.cumsum(aligned == item, axis=1), ((0, 0), (1, 0)))
             width = min(16, len(item))
             most = (so_far[:, width:] - so_far[:, :-width]).max()
-            if len(item) >= 8 and most >= width - 3 * width // 16:
+            if most >= width - (3 * width // 16 if len(item) >= 8 else 0):
                 found.add((doc_id, item_id))
     return found
 
@@ -86,14 +83,41 @@ def test_a_quote_without_five_unchanged_words_in_a_row_is_located(spark):
     assert rows(found) == [(1, 7, 20_000, 20_029, 24)]
 
 
+def test_short_and_unspaced_items_are_found(spark):
+    short, unspaced = "What is the capital of Burkina Faso?", "布基纳法索的首都是哪里？"
+    texts = [short, f"{prose(1, 9)} {short.upper()} x", short.replace("capital", "size")]
+    texts += [f"请问{unspaced}谢谢", "True, indeed", "It is true, indeed"]
+    items = frame(spark, ITEM, enumerate([short, unspaced, "true indeed"]))
+    found = benchmark_overlaps(documents(spark, list(enumerate(texts))), items)
+    assert [row[:3] for row in rows(found)] == [(0, 0, 0), (1, 0, 9), (3, 1, 2), (4, 2, 0)]
+
+
+def test_a_stem_that_many_items_share_is_ruled_out_in_the_join(spark, monkeypatch):
+    stem = prose(1, 10)
+    items = [(n, f"{stem} {prose(1000 + n, 15)}") for n in range(400)]
+    docs = [(n, f"{prose(n + 2, 50)} {stem} {prose(n + 50, 50)}") for n in range(20)]
+    docs.append((20, with_substitutions(items[7][1], 10, 12, 14, *range(16, 25))))
+    likely_hits, passed = decontamination._likely_hits, []
+
+    def recording(*arguments):
+        passed.append(likely_hits(*arguments))
+        return passed[0]
+
+    monkeypatch.setattr(decontamination, "_likely_hits", recording)
+    found = benchmark_overlaps(documents(spark, docs), frame(spark, ITEM, items))
+    assert {row[:2] for row in rows(found)} == plain_overlaps(docs, items) == {(20, 7)}
+    assert passed[0].select("key", "item").distinct().count() < 10
+
+
 def test_odd_rows_without_broadcasts(spark, as_if_huge):
     docs = documents(spark, ODD_DOCUMENTS)
     items = [(1, None), (2, ""), (3, "One"), (None, prose(107, 20)), *[(4, prose(105, 20))] * 2]
     items = frame(spark, ITEM, items)
     found = rows(contamination(docs, items))
     assert len(found) == len(ODD_DOCUMENTS)
-    assert [(row[0], row[3]) for row in found if row[1]] == [(None, []), (None, [4])] + [(105, [4])] * 2
-    clean = [doc for doc in ODD_DOCUMENTS if doc[1] not in (prose(105, 80), prose(107, 60))]
+    leaks = [(None, []), (None, [4]), (103, [3]), (105, [4]), (105, [4])]
+    assert [(row[0], row[3]) for row in found if row[1]] == leaks
+    clean = [doc for doc in ODD_DOCUMENTS if doc[1] not in (prose(105, 80), prose(107, 60), "One")]
     assert rows(drop_contaminated(docs, items)) == rows(documents(spark, clean))
 
 
