@@ -6,13 +6,14 @@ children, and for its *content*, its blocks of text. The two are combined from t
 the branches of low importance are removed from each page.
 
 The tree is a table with one row per node, built by aggregation, so no task ever holds a host.
-Entropy can't expose furniture that changes from page to page, or any on a host's only page, so
-links and elements that call themselves menus, adverts or comments are given no importance.
+Every branch is in it. Entropy can't expose furniture that changes from page to page, or any on a
+host's only page, so links and markup that says menu, advert or comment count against a branch. They
+are overruled where the tree shows that the page's information lies there.
 """
 
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,19 +22,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from placeweave.functions.columns import named
-from placeweave.llm.page_outline import ARTICLE, BOX, FURNITURE, MAIN, PLAIN, TITLE, Outline, hashed
+from placeweave.llm.page_outline import Outline, hashed
+from placeweave.llm.page_tree import PageTree
 from placeweave.llm.support import decoded, lookup, pieces, store, utf8
 from placeweave.llm.url_lists import url_host
 
-# How much a node with one style leaves to its children in its composite importance.
-_ATTENUATION = 0.9
-# Each node starts with this many pages' worth of evidence that it is content.
-_PRIOR_PAGES = 0.25
-# An article or main element with less of the page's information than this is a teaser.
-_MARKED_SHARE = 0.2
-
 _OUTLINE = """
-    nodes array<struct<path: long, parent: int, role: int, kind: long, chars: int, link_chars: int>>,
+    nodes array<struct<path: long, parent: int, role: int, kind: long, chars: int, link_chars: int,
+                       in_article: boolean, next: int>>,
     features array<struct<path: long, is_style: boolean, feature: long, chars: int>>,
     block_nodes array<int>, blocks array<string>"""
 
@@ -47,7 +43,9 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
 
     A null page is empty, and broken markup is read as far as it goes. A page without a host is a
     site of its own. Repeated rows are repeated in the result, but pages with the same content count
-    once in the tree, so copies don't make an article look like a template.
+    once in the tree, so copies don't make an article look like a template. Other columns are
+    ignored, and an empty table gives no rows. A page of any length is read whole by one task, which
+    takes about ten times its size.
     """
     site = F.coalesce(F.nullif(url_host("url"), F.lit("")), F.sha1(utf8("html")))
     added = StructType.fromDDL(_OUTLINE)
@@ -104,96 +102,23 @@ def _outlined(batches: Iterable[pa.RecordBatch], layout: pa.Schema) -> Iterator[
 
 
 def _as_row(outline: Outline) -> dict:
-    """An outline without the branches whose importance is zero whatever other pages hold."""
-    nodes = outline.nodes
-    # A form or a misleading class around the whole article doesn't make that furniture.
-    titled, wrappers = set(), set()
-    for index, node in reversed(list(enumerate(nodes))):
-        if node.role == TITLE or index in titled:
-            titled.add(node.parent)
-        if node.role == MAIN or node.role == ARTICLE and index in titled or index in wrappers:
-            wrappers.add(node.parent)
-    numbers, rows, features = {-1: -1}, [], set()
-    for index, node in enumerate(nodes):
-        if node.parent in numbers and (node.role != FURNITURE or index in wrappers):
-            numbers[index] = len(rows)
-            role = BOX if node.role == FURNITURE else node.role
-            rows.append(
-                (node.path, numbers[node.parent], role, node.kind, node.chars, node.link_chars)
-            )
-            features.add((node.path, True, hashed(" ".join(node.style)), 0))
-    blocks = [(index, text) for index, text in outline.blocks if index in numbers]
-    features.update((nodes[index].path, False, hashed(text), len(text)) for index, text in blocks)
+    """An outline as a row. A node's ``next`` is the node of the block after its last."""
+    nodes, block_nodes = outline.nodes, [index for index, _ in outline.blocks]
+    following = dict(pairwise(block_nodes))
+    features = {(node.path, True, hashed(" ".join(node.style)), 0) for node in nodes}
+    features.update((nodes[at].path, False, hashed(text), len(text)) for at, text in outline.blocks)
     return {
-        "nodes": rows,
+        "nodes": [
+            (n.path, n.parent, n.role, n.kind, n.chars, n.link_chars, n.in_article, following.get(at))
+            for at, n in enumerate(nodes)
+        ],
         "features": sorted(features),
-        "block_nodes": [numbers[index] for index, _ in blocks],
-        "blocks": [text for _, text in blocks],
+        "block_nodes": block_nodes,
+        "blocks": [text for _, text in outline.blocks],
     }
 
 
 def _pruned(batches: Iterable[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
-        kept = [_PageTree(nodes).kept(threshold) for nodes in piece[1].to_pylist()]
+        kept = [PageTree(nodes).kept(threshold) for nodes in piece[1].to_pylist()]
         yield pa.record_batch({"page": piece["page"], "kept": kept})
-
-
-class _PageTree:
-    """One page's nodes, with each branch's composite ``importance`` and amount of information."""
-
-    def __init__(self, nodes: list[dict]):
-        self.nodes = nodes
-        self.children = [[] for _ in nodes]
-        self.importance = [0.0] * len(nodes)
-        self.information, chars, valued_chars = Counter(), Counter(), Counter()
-        for node in reversed(nodes):
-            index, parent, others = node["index"], node["parent"], node["pages"] - 1
-            own = (node["content"] * others + _PRIOR_PAGES) / (others + _PRIOR_PAGES)
-            own *= max(1 - node["link_chars"] / node["chars"], 0) if node["chars"] else 0
-            chars[index] += node["chars"]
-            below = (valued_chars[index] + own * node["chars"]) / max(chars[index], 1)
-            inherited = _ATTENUATION ** node["styles"] if self.children[index] else 1
-            self.importance[index] = (1 - inherited) * node["presentation"] + inherited * below
-            self.information[index] += own * node["usual_chars"]
-            if parent >= 0:
-                self.children[parent].append(index)
-                self.information[parent] += self.information[index]
-                chars[parent] += chars[index]
-                valued_chars[parent] += self.importance[index] * chars[index]
-
-    def kept(self, threshold: float) -> list[bool]:
-        """For each node, whether its text stays."""
-        main = self._main_branch()
-        least = threshold * self.importance[main]
-        kept = [False] * len(self.nodes)
-        kept[main] = least > 0
-        for node in self.nodes[main + 1 :]:
-            matters = self.importance[node["index"]] >= least or node["role"] == TITLE
-            kept[node["index"]] = kept[node["parent"]] and matters
-        return kept
-
-    def _main_branch(self) -> int:
-        """The marked article, or else the innermost box that has most of the information."""
-        branch = 0
-        for role in (MAIN, ARTICLE):
-            marked = [node["index"] for node in self.nodes if node["role"] == role]
-            best = max(marked, key=self.information.get, default=branch)
-            if self.information[best] >= _MARKED_SHARE * self.information[branch]:
-                branch = best
-        while self.nodes[branch]["role"] != ARTICLE and (inner := self._dominant_box(branch)):
-            branch = inner
-        return branch
-
-    def _dominant_box(self, branch: int) -> int | None:
-        """The box to narrow ``branch`` to, unless the text goes on beside it."""
-        best = max(self.children[branch], key=self.information.get, default=None)
-        if best is None or 2 * self.information[best] <= self.information[branch]:
-            return None
-        for child in self.children[branch]:
-            kind, role = self.nodes[child]["kind"], self.nodes[child]["role"]
-            # Bare boxes belong together only where they stand in for paragraphs.
-            is_twin = kind == self.nodes[best]["kind"] and (kind or not self.children[best])
-            goes_on = role in (PLAIN, TITLE) or is_twin and child != best
-            if goes_on and 2 * self.importance[child] >= self.importance[best]:
-                return None
-        return best

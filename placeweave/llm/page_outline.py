@@ -11,8 +11,8 @@ from html import unescape
 
 from xxhash import xxh3_64_intdigest
 
-# What an element's own markup says about it.
-PLAIN, BOX, MAIN, ARTICLE, TITLE, FURNITURE = range(6)
+# What an element's own markup suggests about it.
+PLAIN, BOX, MAIN, ARTICLE, TITLE, HEADING, HEADER, FURNITURE = range(8)
 
 _TOKEN = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*+>?
@@ -22,30 +22,40 @@ _TOKEN = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # HTML elements by their part in a page.
 _BOXES = set("html body div section center table tbody tr td".split())
-_FURNITURE = set("nav aside header footer form menu dialog".split())
-_CONTAINERS = _BOXES | _FURNITURE | {"main", "article"}
-_BLOCKS = _CONTAINERS | set(
-    "p h1 h2 h3 h4 h5 h6 hgroup pre blockquote ul ol li dl dt dd thead tfoot th caption figure "
-    "figcaption address details summary fieldset".split()
+_FURNITURE = set("nav aside footer form menu dialog".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Each of these is a node of its own, whereas like-named paragraphs or list items share one.
+_NUMBERED = _BOXES | _FURNITURE | _HEADINGS | {"main", "article", "header"}
+_BLOCKS = _NUMBERED | set(
+    "p hgroup pre blockquote ul ol li dl dt dd thead tfoot th caption figure figcaption address "
+    "details summary fieldset".split()
 )
 _VOID = set("area base br col embed head hr img input link meta source track wbr".split())
 _NOT_TEXT = set("button select svg template iframe object canvas audio video".split())
 # The open elements that a start tag ends, besides a paragraph.
 _ENDS = {"li": {"li"}, "tr": {"tr", "td", "th"}}
 _ENDS |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(("dt", "dd"), {"dt", "dd"})
-# Words in classes, ids and roles that name page furniture.
+# Words in classes, ids and roles: those that name page furniture, those that may name a topic just
+# as well, and those that only say where in a layout something is.
 _FURNITURE_WORDS = set(
-    "ad ads advert adverts advertisement sponsor sponsored promo banner nav navbar navigation menu "
-    "breadcrumb breadcrumbs pagination sidebar complementary widget related header masthead footer "
-    "contentinfo copyright notice cookie cookies consent popup modal dialog newsletter subscribe "
-    "signup share sharing social comment comments reply replies".split()
+    "ad ads advert adverts advertisement sponsored promo nav navbar breadcrumb breadcrumbs "
+    "pagination sidebar widget masthead footer contentinfo popup newsletter signup comment comments "
+    "anzeige werbung kommentar kommentare publicite commentaire commentaires publicidad comentario "
+    "comentarios pubblicita commenti reacties".split()
+)
+_AMBIGUOUS_WORDS = set(
+    "banner complementary consent cookie cookies copyright dialog menu modal navigation notice "
+    "related replies reply share sharing social sponsor subscribe".split()
+)
+_LAYOUT_WORDS = set(
+    "area article articles bar block bottom box buttons container icons inner item left links list "
+    "main page post posts primary right secondary section site slot top wrap wrapper".split()
 )
-# Later siblings of one kind are a list rather than a layout, and share a node.
-_DISTINCT_SIBLINGS = 8
 
 
 @dataclass(slots=True)
@@ -58,6 +68,7 @@ class Node:
     kind: int = 0
     chars: int = 0
     link_chars: int = 0
+    in_article: bool = False
     style: list[str] = field(default_factory=list)
 
 
@@ -95,7 +106,7 @@ class Outline:
     def _add_text(self, text: str) -> None:
         top = self._stack[-1]
         if not top.unseen:
-            self._text.append(unescape(text))
+            self._text.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text)) if "&" in text else text)
             if top.in_link:
                 self.nodes[top.node].link_chars += len(" ".join(self._text[-1].split()))
 
@@ -140,35 +151,51 @@ class Outline:
         if above.style[-1:] != [name]:
             above.style.append(name)
         position = 0
-        if tag in _CONTAINERS:
-            position = min(parent.children.get(name, 0) + 1, _DISTINCT_SIBLINGS)
-            parent.children[name] = position
+        if tag in _NUMBERED:
+            position = parent.children[name] = parent.children.get(name, 0) + 1
         index = self._indexes.setdefault((parent.node, name, position), len(self.nodes))
         if index == len(self.nodes):
             # Bare boxes say nothing about belonging together, so they have no kind.
             kind = 0 if name in ("div", "tr", "td") else hashed(name)
             path = hashed(f"{above.path}/{name}/{position}")
-            self.nodes.append(Node(path, parent.node, role, kind))
+            in_article = above.in_article or role in (MAIN, ARTICLE)
+            self.nodes.append(Node(path, parent.node, role, kind, in_article=in_article))
         return index
 
 
 def _read_markup(tag: str, attributes: str) -> tuple[str, int, bool]:
     """An element's name in the style tree, its role, and whether a reader would not see it."""
-    name, words, values = tag, [], {}
-    if attributes:
-        found = _ATTRIBUTE.findall(attributes.lower())
-        values = {key: "".join(value) for key, *value in found}
-        labels = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
-        # A label like "has-sidebar" or "tag-social" describes the page rather than the element.
-        labels = [label for label in labels if not re.match("(has|with|no|tag|category)-", label)]
-        words = re.findall("[a-z]+", " ".join(labels))
-        name = ".".join([tag, *words])
+    found = _ATTRIBUTE.findall(attributes.lower())
+    values = {key: "".join(value) for key, *value in found}
+    words, is_furniture = [], tag in _FURNITURE
+    for key in ("class", "id", "role"):
+        for label in values.get(key, "").split():
+            # A label like "has-sidebar" or "tag-social" describes the page rather than the element.
+            if not re.match("(has|with|no|tag|category)-", label):
+                words += (parts := re.findall("[a-z]+", label))
+                is_furniture |= _names_furniture(parts, strictly=key == "id" or tag == "article")
     unseen = tag in _NOT_TEXT or "hidden" in values or values.get("aria-hidden") == "true"
     unseen = unseen or "style" in values and bool(_INVISIBLE.search(values["style"]))
     if tag == "main" or values.get("role") == "main":
-        return name, MAIN, unseen
-    if tag in _FURNITURE or tag not in ("html", "body") and _FURNITURE_WORDS.intersection(words):
-        return name, FURNITURE, unseen
-    if tag == "article":
-        return name, ARTICLE, unseen
-    return name, BOX if tag in _BOXES else TITLE if tag == "h1" else PLAIN, unseen
+        role = MAIN
+    elif is_furniture and tag not in ("html", "body"):
+        role = FURNITURE
+    elif tag in _HEADINGS:
+        role = TITLE if tag == "h1" else HEADING
+    elif tag == "header" or tag == "div" and "header" in words:
+        role = HEADER
+    else:
+        role = ARTICLE if tag == "article" else BOX if tag in _BOXES else PLAIN
+    return ".".join([tag, *words]), role, unseen
+
+
+def _names_furniture(words: list[str], strictly: bool) -> bool:
+    """Whether a label says furniture and nothing else or, unless ``strictly``, starts or ends so.
+
+    Ids are often made from headings, as "social-history" is, and an article's classes tell its
+    state, as "comments-open" does. Both are therefore read strictly.
+    """
+    telling = [word for word in words if word not in _LAYOUT_WORDS]
+    if all(word in _FURNITURE_WORDS or word in _AMBIGUOUS_WORDS for word in telling):
+        return bool(telling)
+    return not strictly and not _FURNITURE_WORDS.isdisjoint([telling[0], telling[-1]])

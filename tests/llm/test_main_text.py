@@ -1,11 +1,13 @@
 """Main text of pages whose article is known. The sites here are made up."""
 
+import math
 import re
 from html import unescape
 
 from hypothesis import given
 from hypothesis import strategies as st
 
+from placeweave.llm import main_text
 from placeweave.llm.main_text import extract_main_text
 from placeweave.llm.page_outline import Outline
 from placeweave.llm.queries import page_texts
@@ -46,15 +48,62 @@ def assert_extracts(spark, pages: list[tuple]) -> None:
     assert_rows(extract_main_text(given_pages), expected)
 
 
+def generated_pages() -> list[tuple]:
+    pages = []
+    for page in table_rows("sf0.1", "pages", "page_id", "url", "html"):
+        parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", page[2], re.DOTALL)[1])
+        blocks = (" ".join(unescape(part).split()) for part in parts)
+        pages.append((*page, "\n".join(filter(None, blocks))))
+    return pages
+
+
 def test_the_query_returns_each_article(spark):
-    expected = []
-    for page_id, url, html in table_rows("sf0.1", "pages", "page_id", "url", "html"):
-        parts = re.split("<[^>]*>", re.search("<article>(.*)</article>", html, re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(unescape(part).split()) for part in parts)))
-        expected.append((page_id, url, text, len(text)))
+    expected = [(page_id, url, text, len(text)) for page_id, url, _, text in generated_pages()]
     assert_rows(page_texts(spark, tables("sf0.1")), expected)
 
 
+def test_articles_are_found_without_telling_tags_and_classes(spark):
+    pages, boxes = generated_pages(), r"<(/?)(article|nav|aside|header|footer|form|div)\b[^>]*>"
+    neutral = [(page_id, url, re.sub(boxes, r"<\1div>", html)) for page_id, url, html, _ in pages]
+    found = dict(rows(extract_main_text(frame(spark, PAGE, neutral)).select("page_id", "text")))
+    assert sum(found[page[0]] == page[3] for page in pages) >= 0.98 * len(pages)
+
+
+def test_misleading_markup_is_overruled(spark):
+    post = "<h1>{0}</h1><p>{1}</p><p>{2}</p>"
+    around = f"<header><h1>Site</h1></header>@<div class=end><p>{prose(5, 12)}</p></div>"
+    layouts = [
+        f"<article class='post comments-open'>{post}</article>",
+        f"<div class=content-sidebar-wrap><div class=post>{post}</div><aside>{{3}}</aside></div>",
+        f"<form><div class=post>{post}</div></form>",
+        f"<form><div class=post>{post.replace('h1', 'h2')}</div></form>",
+        "<article><header><h1>{0}</h1><p>{1}</p></header><p>{2}</p></article>",
+        "<div><header><h1>{0}</h1></header><div class=text><p>{1}</p><p>{2}</p></div></div>",
+        "<article><h1>{0}</h1><p>{1}</p><section id=social-history><p>{2}</p></section></article>",
+        "<article><p>{0}</p><h2><a href=#part>{1}</a></h2><p>{2}</p></article>",
+        f"<article>{post}<div class=kommentare><p>{{3}}</p></div></article>",
+        f"<article>{post}<h3>Read on</h3><ul><li><a href=/next>{{3}}</a></ul></article>",
+        "<article>" + "<div></div>" * 7 + "<div>{0}<br>{1}</div><div>{2}</div><div>Print</div>",
+    ]
+    pages = []
+    for n, layout in enumerate(layouts):
+        pages += site(f"{n}.example", around.replace("@", layout), range(20 * n + 1, 20 * n + 21))
+    recipes = site("food.example", MARKED.replace("<ul>", "<h2>Ingredients</h2><ul>"), range(900, 920))
+    pages += [(*page[:3], "\nIngredients\n".join(page[3].rsplit("\n", 1))) for page in recipes]
+    assert_extracts(spark, pages)
+
+
+def test_importances_are_the_entropies_of_styles_and_blocks(spark, monkeypatch):
+    htmls = ["<div><p>same<p>a", "<div><p>same<p>b", "<div><p>same<h2>c", "<div><h2>d"]
+    style_tree, trees = main_text.style_tree, []
+    monkeypatch.setattr(main_text, "style_tree", lambda x: trees.append(style_tree(x)) or trees[0])
+    extract_main_text(frame(spark, PAGE, [(n, "http://a/", html) for n, html in enumerate(htmls)]))
+    styles_of_box = -sum(share * math.log(share, 4) for share in (1 / 2, 1 / 4, 1 / 4))
+    # Four of the paragraphs' six distinct characters are spread evenly over all three pages.
+    expected = [(4, 1, 0.0, 1.0), (4, 3, styles_of_box, 1.0), (3, 1, 0.0, 0.333333333), (2, 1, 0.0, 1.0)]
+    assert_rows(trees[0].select("pages", "styles", "presentation", "content"), expected)
+
+
 def test_templates_are_learned_per_host(spark, as_if_huge):
     pages = site("hot.example", UNMARKED, range(1, 80)) + site("two.example", UNMARKED, range(80, 82))
     pages += site("old.example", BARE, range(90, 95)) + site("one.example", MARKED, range(99, 100))
@@ -78,6 +127,7 @@ def test_odd_pages(spark):
         ("no tags, 1 < 2 &amp;lt; &#x1F600;&nbsp;", "no tags, 1 < 2 &lt; \U0001f600"),
         ("<P title='a>b'>un<b>bro</b>ken\n\t text<br>next<!-- <p>no -->", "unbroken text\nnext"),
         ('<script>"</p>"</script><p>one<style>p{}</style> two<script>cut off', "one two"),
+        ("&#" + "9" * 5000 + "; &#" + "0" * 5000 + "65;", "\ufffd A"),
         ("<div>" * 3000 + "deep", "deep"),
         (f"<p>{long_text}<a href='", long_text),
     ]
