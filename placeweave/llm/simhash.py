@@ -6,8 +6,9 @@ bit as a wildcard. An equality join on these variants meets every near pair, and
 is verified in the join. Only distinct fingerprints are indexed, so copies cost nothing.
 """
 
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
-from itertools import batched, pairwise, repeat
+from itertools import batched, chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +18,7 @@ from xxhash import xxh64_digest
 
 from placeweave.functions.columns import named
 from placeweave.graph.components import component_labels
-from placeweave.llm.support import doc_key, keyed_rows, lookup, store, utf8
+from placeweave.llm.support import doc_key, keyed_rows, lookup, slices, store, utf8
 from placeweave.operators.joins import Lookup
 from placeweave.workspace import Saved
 
@@ -31,7 +32,8 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
 
     Words are runs of anything but ASCII white space, with A-Z in lower case. A bit is set if more
     than half of the shingles, repeats included, have it in their XXH64. A text with too few words
-    is one shingle; a null text or one without words has the fingerprint zero.
+    is one shingle; a null text or one without words has the fingerprint zero. A very long text is
+    cut into words a slice at a time.
     """
 
     @F.arrow_udf("long")
@@ -46,7 +48,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
     Fingerprints link at ``max_distance`` or fewer differing bits, and ``component_id`` is the
     smallest id that links lead to. Repeated rows are repeated in the result. A row without an id
-    links like any other; ``component_id`` is null only if no row of the group has one.
+    links like any other; ``component_id`` is null only if no row of the group has one. Other
+    columns are ignored, and an empty table gives no rows.
     """
     prints = _fingerprinted(docs, shingle_words)
     grouped = _keepers(prints.frame, max_distance).join(prints, how="left")
@@ -169,9 +172,18 @@ def _narrowed(entries: DataFrame, max_distance: int) -> DataFrame:
     return _with_bits(parts.select("fingerprint", "wildcard", mask.alias("mask")).distinct())
 
 
+def _shingles(text: bytes, shingle_words: int) -> Iterator[Iterable[Sequence[bytes]]]:
+    """The shingles of one slice of a text after the other. Too few words are one shingle."""
+    words, n_words = [], 0
+    for part in slices(text):
+        more = part.lower().split()
+        words, n_words = words[max(len(words) - shingle_words + 1, 0) :] + more, n_words + len(more)
+        yield zip(*(words[start:] for start in range(shingle_words)))
+    yield [words] if 0 < n_words < shingle_words else []
+
+
 def _simhash(text: bytes, shingle_words: int) -> int:
-    words = text.lower().split()
-    shingles = zip(*(words[start:] for start in range(min(shingle_words, len(words)))))
+    shingles = chain.from_iterable(_shingles(text, shingle_words))
     hashes = map(xxh64_digest, map(b" ".join, shingles), repeat(_HASH_SEED))
     votes = np.zeros(_BITS, np.int64)
     for some in batched(hashes, _SHINGLES_AT_ONCE):

@@ -96,6 +96,12 @@ def slices(text: bytes) -> Iterator[bytes]:
     yield text[start:]
 
 
+def sliced(texts: pa.Array) -> Iterator[pa.RecordBatch]:
+    """The :func:`slices` of a column of bytes as rows ``(row, text)``, a megabyte at a time."""
+    parts = pa.array([list(slices(text.as_py())) for text in texts], pa.list_(pa.binary()))
+    return pieces([pa.record_batch({"row": parts.value_parent_indices(), "text": parts.flatten()})])
+
+
 def decoded(texts: pa.Array) -> Iterator[str]:
     """One text at a time from a column of bytes; those that are not UTF-8 become U+FFFD."""
     return (text.as_py().decode(errors="replace") for text in texts)

@@ -5,17 +5,17 @@ learning (Kiryo et al., 2017) needs no clean examples: the risk on clean texts i
 risk on the unlabelled ones less the toxic share of it, which the class prior gives, and is kept
 from going below zero, where a model would merely be memorising its positives.
 
-The model is linear in a text's words and their beginnings, which stand in for stems in any
-language. Spark samples the texts, counts their terms and scores the corpus; NumPy fits the weights.
+The model is linear in a passage's words and their beginnings, which stand in for stems in any
+language. A text is as toxic as its worst passage, both in fitting and in scoring, so no amount of
+clean text hides a toxic part. Spark samples the texts, counts their terms and scores the corpus;
+NumPy fits the weights.
 """
 
 import math
-import re
-from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -23,15 +23,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.functions.columns import named
-from placeweave.llm.support import decoded, lookup, pieces, store, utf8
+from placeweave.llm.support import lookup, pieces, store, use_small_batches, utf8
+from placeweave.llm.toxicity_features import Entries, TermList, term_totals
 
-_WORD = re.compile(r"\w+")
-_SHORTEST_STEM, _LONGEST_STEM, _LONGEST_WORD = 4, 10, 40
-# In a text of this many words, a term that occurs once has the value 1.
-_TYPICAL_WORDS = 200
 # A term must be this much more common in toxic texts, with this log-likelihood ratio.
 _MIN_LIFT, _MIN_EVIDENCE = 1.5, 3.0
-_STEPS, _STEP_SIZE, _RIDGE = 300, 0.1, 0.002
+_RIDGE = 0.002
+# The step size is halved whenever so many steps gain less than this share of the prior.
+_PATIENCE, _TOLERANCE = 20, 1e-4
+_FIRST_STEP_SIZE, _LAST_STEP_SIZE = 0.1, 0.01
 
 
 @dataclass(frozen=True)
@@ -43,21 +43,19 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str = "text") -> Column:
-        """A whole text's score from 0 to 1. A null or empty text gets the lowest there is."""
-        vocabulary, weights, bias = _Vocabulary(self.terms), list(self.weights), self.bias
+        """The score from 0 to 1 of a text of any length. A null or empty one gets the lowest."""
+        terms, weights, bias = TermList(self.terms), np.array(self.weights), self.bias
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
-            margins = [
-                sum(weights[term] * value for term, value in vocabulary.values(text).items())
-                for text in decoded(texts)
-            ]
-            return pa.array(_sigmoid(np.array(margins, float) + bias))
+            margins, _ = _Passages(terms.entries(texts), len(texts)).worst(weights)
+            return pa.array(_sigmoid(margins + bias))
 
         return toxicity(utf8(text))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = 0.3) -> DataFrame:
-        """The rows, with all their columns, whose ``text`` scores below ``threshold``."""
+        """The rows, repeats too and with whatever columns, whose ``text`` is below ``threshold``."""
+        use_small_batches(docs.sparkSession)
         return docs.where(self.score() < threshold)
 
 
@@ -85,16 +83,14 @@ def fit_toxicity(
     prior: float,
     max_positives: int = 10_000,
     max_unlabelled: int = 40_000,
-    max_terms: int = 20_000,
-    max_entries: int = 1_500_000,
     seed: int = 0,
 ) -> ToxicityModel:
     """Fit a model to two tables of ``text``; ``prior`` is the toxic share of the unlabelled one.
 
     Fitting uses a seeded sample of at most ``max_positives`` and ``max_unlabelled`` distinct whole
-    texts. Of their terms it takes those that are most clearly tied to the positives: at most
-    ``max_terms``, with at most ``max_entries`` entries in the matrix that is fitted. Without
-    positives or unlabelled text nothing can be learned, and the model scores every text 0.
+    texts, and every term of theirs that is tied to the positives. It ends when the risk no longer
+    falls. Null texts are empty and other columns are ignored. If either table is empty nothing can
+    be learned, and the model scores every text 0.
     """
     if not 0 <= prior < 1:
         raise ValueError(f"prior must be at least 0 and less than 1; got {prior}")
@@ -106,13 +102,11 @@ def fit_toxicity(
     if not (prior and n_positive and n_unlabelled):
         return ToxicityModel((), (), -math.inf)
 
-    ranked = _telling_terms(sample.frame, n_positive / sample.rows).limit(max_terms).collect()
-    entries = accumulate(row.n_texts for row in ranked)
-    chosen = [row for row, total in zip(ranked, entries) if total <= max_entries]
+    chosen = _telling_terms(sample.frame, n_positive / sample.rows).collect()
     terms = [row.term for row in chosen]
     matrix = sample.frame.mapInArrow(
-        partial(_matrix_entries, vocabulary=_Vocabulary(terms)),
-        "positive boolean, draw long, term int, value float",
+        partial(_matrix_entries, terms=TermList(terms)),
+        "positive boolean, draw long, passage int, term int, value float",
     ).toArrow()
     penalties = _RIDGE * prior / np.array([row.evidence for row in chosen])
     *weights, bias = _minimise_risk(matrix, n_positive, n_unlabelled, prior, penalties).tolist()
@@ -120,6 +114,11 @@ def fit_toxicity(
     return ToxicityModel(tuple(used), tuple(used.values()), bias)
 
 
+def risk(scores: np.ndarray, positive_shares: np.ndarray, unlabelled_shares: np.ndarray) -> float:
+    """The risk on toxic texts plus that on clean ones, whose estimate counts only above zero."""
+    return positive_shares @ (1 - scores) + max((unlabelled_shares - positive_shares) @ scores, 0)
+
+
 def risk_slopes(
     scores: np.ndarray, positive_shares: np.ndarray, unlabelled_shares: np.ndarray
 ) -> np.ndarray:
@@ -133,121 +132,88 @@ def risk_slopes(
     return clean_shares - positive_shares if clean_shares @ scores >= 0 else -clean_shares
 
 
+class _Passages:
+    """The entries of ``n_texts`` texts, laid out for finding each text's worst passage."""
+
+    def __init__(self, entries: Entries, n_texts: int):
+        opens = (np.diff(entries.row, prepend=-1) | np.diff(entries.passage, prepend=-1)) != 0
+        self._entries, self._n_texts = entries, n_texts
+        self._passage, self._text = np.cumsum(opens) - 1, entries.row[opens]
+
+    def worst(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's greatest weighted sum, and for each passage whether it has that sum."""
+        sums = np.bincount(self._passage, weights[self._entries.term] * self._entries.value)
+        greatest = np.zeros(self._n_texts)
+        np.maximum.at(greatest, self._text, sums)
+        return greatest, sums == greatest[self._text]
+
+    def gradient(self, slopes: np.ndarray, is_worst: np.ndarray, n_terms: int) -> np.ndarray:
+        """Each text's slope, shared among its worst passages and passed on to their terms."""
+        shares = slopes[self._text] * is_worst / np.bincount(self._text, is_worst)[self._text]
+        return np.bincount(self._entries.term, shares[self._passage] * self._entries.value, n_terms)
+
+
 def _minimise_risk(
     matrix: pa.Table, n_positive: int, n_unlabelled: int, prior: float, penalties: np.ndarray
 ) -> np.ndarray:
     """The terms' weights, none of them negative, and last the bias, by Adam on the whole sample."""
-    matrix = matrix.sort_by([(name, "ascending") for name in ("positive", "draw", "term")])
-    positive, draw, terms, values = (column.to_numpy() for column in matrix.columns)
+    matrix = matrix.sort_by([(name, "ascending") for name in matrix.column_names])
+    positive, draw, *cells = (column.to_numpy() for column in matrix.columns)
     opens = np.diff(draw, prepend=~draw[:1]).astype(bool) | np.diff(positive, prepend=False)
-    rows, labels = np.cumsum(opens) - 1, positive[opens]
+    labels = positive[opens]
     # One last example stands for all texts that have none of the terms.
+    passages = _Passages(Entries(np.cumsum(opens) - 1, *cells), len(labels) + 1)
     positive_shares = np.append(labels, n_positive - labels.sum()) * prior / n_positive
     unlabelled_shares = np.append(~labels, n_unlabelled - (~labels).sum()) / n_unlabelled
 
     theta = np.append(np.zeros_like(penalties), math.log(prior / (1 - prior)))
     weights, mean, square = theta[:-1], np.zeros_like(theta), np.zeros_like(theta)
-    for step in range(1, _STEPS + 1):
-        scores = _sigmoid(np.bincount(rows, weights[terms] * values, len(labels) + 1) + theta[-1])
+    step_size, best, last_gain = _FIRST_STEP_SIZE, math.inf, 0
+    for step in count(1):
+        margins, is_worst = passages.worst(weights)
+        scores = _sigmoid(margins + theta[-1])
+        cost = risk(scores, positive_shares, unlabelled_shares) + penalties @ weights**2 / 2
+        if cost < best - _TOLERANCE * prior:
+            best, last_gain = cost, step
+        elif step - last_gain >= _PATIENCE:
+            step_size, last_gain = step_size / 2, step
+        if step_size < _LAST_STEP_SIZE:
+            return theta
         slopes = risk_slopes(scores, positive_shares, unlabelled_shares) * scores * (1 - scores)
-        gradient = np.bincount(terms, slopes[rows] * values, len(weights)) + penalties * weights
+        gradient = passages.gradient(slopes, is_worst, len(weights)) + penalties * weights
         gradient = np.append(gradient, slopes.sum())
         mean += 0.1 * (gradient - mean)
         square += 0.01 * (gradient**2 - square)
         spread = np.sqrt(square / (1 - 0.99**step)) + 1e-12
-        theta -= _STEP_SIZE * mean / (1 - 0.9**step) / spread
+        theta -= step_size * mean / (1 - 0.9**step) / spread
         np.maximum(weights, 0, out=weights)
-    return theta
 
 
 def _sample(texts: DataFrame, size: int, seed: int) -> DataFrame:
     """The ``size`` distinct texts with the least hashes. Only those texts are ever shuffled."""
     rows = texts.select(named(draw=F.xxhash64(F.lit(seed), utf8("text")), text=utf8("text")))
     last = rows.select("draw").distinct().orderBy("draw").limit(size).agg(F.max("draw")).first()[0]
-    return rows.where(F.col("draw") <= last).distinct()
+    return rows.where(F.col("draw") <= last).dropDuplicates(["draw"])
 
 
 def _telling_terms(sample: DataFrame, positive_share: float) -> DataFrame:
     """The terms that the positives hold more of than their share, the clearest cases first."""
-    counts = sample.mapInArrow(_term_counts, "term string, seen double, total double, n_texts long")
-    totals = counts.groupBy("term").agg(
-        *named(seen=F.sum("seen"), due=F.sum("total") * positive_share, n_texts=F.sum("n_texts"))
-    )
+    counts = sample.mapInArrow(term_totals, "term string, seen double, total double")
+    totals = counts.groupBy("term").agg(*named(seen=F.sum("seen"), due=F.sum("total") * positive_share))
     return (
         totals.where(f"seen > {_MIN_LIFT} * due")
-        .selectExpr("term", "n_texts", "round(seen * ln(seen / due) - seen + due, 3) AS evidence")
+        .selectExpr("term", "round(seen * ln(seen / due) - seen + due, 3) AS evidence")
         .where(f"evidence >= {_MIN_EVIDENCE}")
         .orderBy(F.desc("evidence"), "term")
     )
 
 
-def _terms(word: str) -> list[str]:
-    lengths = range(_SHORTEST_STEM, min(len(word), _LONGEST_STEM) + 1)
-    stems = [word[:length] + "*" for length in lengths]
-    return [word, *stems] if len(word) <= _LONGEST_WORD else stems
-
-
-def _term_values(counts: dict[str, int], n_words: int) -> dict[str, float]:
-    """Counts of words as values of terms, which level off with repeats and fade in long texts."""
-    totals = {}
-    for word, count in counts.items():
-        for term in _terms(word):
-            totals[term] = totals.get(term, 0) + count
-    return {term: _value(count, n_words) for term, count in totals.items()}
-
-
-def _value(count: int | np.ndarray, n_words: int | np.ndarray) -> float | np.ndarray:
-    return 3 * count / (count + (1 + n_words / _TYPICAL_WORDS))
-
-
-class _Vocabulary:
-    def __init__(self, terms: Sequence[str]):
-        self._numbers = {term: number for number, term in enumerate(terms)}
-        self._openings = {term[:_SHORTEST_STEM] for term in terms}
-
-    def values(self, text: str) -> dict[int, float]:
-        """The value of each listed term that ``text`` has, by the term's number."""
-        words, numbers, openings = _WORD.findall(text.casefold()), self._numbers, self._openings
-        counts = Counter([word for word in words if word[:_SHORTEST_STEM] in openings])
-        values = _term_values(counts, len(words))
-        return {numbers[term]: value for term, value in values.items() if term in numbers}
-
-
-def _term_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each term's summed values in a piece of texts, in which a word is cut into terms once."""
-    for piece in pieces(batches):
-        found = [_WORD.findall(text.casefold()) for text in decoded(piece["text"])]
-        texts, words = _numbered(found)
-        terms_of_words, terms = _numbered(map(_terms, words.to_pylist()))
-        uses = terms_of_words.take(texts.flatten())
-        rows = texts.value_parent_indices().take(uses.value_parent_indices()).to_numpy()
-        cells, counts = np.unique(uses.flatten().to_numpy() * len(texts) + rows, return_counts=True)
-        term, row = np.divmod(cells, len(texts))
-        values = _value(counts, texts.value_lengths().to_numpy()[row])
-        positive = piece["positive"].to_numpy(zero_copy_only=False)[row]
-        seen, total = (np.bincount(term, part).astype(float) for part in (values * positive, values))
-        yield pa.record_batch(
-            {"term": terms, "seen": seen, "total": total, "n_texts": np.bincount(term)}
-        )
-
-
-def _numbered(rows: Iterable[list[str]]) -> tuple[pa.ListArray, pa.Array]:
-    """Lists of strings as lists of positions among the distinct strings, and those strings."""
-    strings = pa.array(rows, pa.list_(pa.string()))
-    coded = strings.flatten().dictionary_encode()
-    return pa.ListArray.from_arrays(strings.offsets, coded.indices.cast("int64")), coded.dictionary
-
-
-def _matrix_entries(
-    batches: Iterable[pa.RecordBatch], vocabulary: _Vocabulary
-) -> Iterator[pa.RecordBatch]:
+def _matrix_entries(batches: Iterable[pa.RecordBatch], terms: TermList) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches):
-        found = [vocabulary.values(text) for text in decoded(piece["text"])]
-        rows = np.repeat(np.arange(len(found)), [len(values) for values in found])
-        terms = pa.array([term for values in found for term in values], pa.int32())
-        values = pa.array([value for values in found for value in values.values()], pa.float32())
-        entries = piece.select(["positive", "draw"]).take(rows)
-        yield entries.append_column("term", terms).append_column("value", values)
+        row, passage, term, value = terms.entries(piece["text"])
+        owners = piece.select(["positive", "draw"]).take(row)
+        cells = [passage.astype(np.int32), term.astype(np.int32), value.astype(np.float32)]
+        yield pa.record_batch([*owners.columns, *cells], [*owners.column_names, *Entries._fields[1:]])
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -1,14 +1,16 @@
 """The positive-unlabelled classifier, by its accuracy on texts that it has not seen."""
 
+import math
 import random
+import re
 import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from placeweave.llm.queries import held_out, read, toxicity_model, toxicity_scores
-from placeweave.llm.toxicity import fit_from_labels, fit_toxicity, risk_slopes
-from tests.helpers import frame, rows
+from placeweave.llm.toxicity import ToxicityModel, fit_from_labels, fit_toxicity, risk_slopes
+from tests.helpers import assert_rows, frame, rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, table_rows, tables
 
 # Made-up insults: a stem with any ending.
@@ -40,11 +42,32 @@ def test_hidden_positives_are_found_without_any_clean_label(spark):
     assert rows(model.drop_toxic(mixed).select("doc_id")) == [
         (n,) for n in range(1000, 1600) if n % 4
     ]
-    late = (1, " ".join([prose(2, 5000), *(message(n, True) for n in range(30))]))
-    odd = documents(spark, [*ODD_DOCUMENTS, late])
+    buried = [(n, f"{prose(2, 137 * n)} {message(n, True)} {prose(3, 20_000)}") for n in range(9)]
+    odd = documents(spark, [*ODD_DOCUMENTS, *buried])
     assert rows(model.drop_toxic(odd)) == rows(documents(spark, ODD_DOCUMENTS))
 
 
+def test_scores_equal_those_of_every_passage_counted_plainly(spark):
+    def plain_score(text: str) -> float:
+        words = text.casefold().split()
+        windows = [words[at : at + 400] for at in range(0, len(words) - 200, 200) if len(words) > 400]
+        margins = []
+        for passage, size in [(words, len(words)), *((window, 400) for window in windows)]:
+            parts = re.findall(r"\w+", " ".join(passage))
+            patterns = [re.compile(term.replace("*", ".*")) for term in model.terms]
+            counts = np.array([len(list(filter(each.fullmatch, parts))) for each in patterns])
+            margins.append(3 * counts / (counts + 1 + size / 200) @ model.weights)
+        return 1 / (1 + math.exp(-max(margins) - model.bias))
+
+    long_word = "x" * 50
+    model = ToxicityModel(("grob*", "grobnak", "ab", long_word), (0.5, 1.0, 0.25, 2.0), -3.0)
+    rng, rare = random.Random(0), ["Grobnak!", "grobs", "gro", "ab-ab", "abc", long_word, "x" * 51]
+    sizes = [0, 1, 30, 399, 400, 401, 600, 601, 2500, 300_000]
+    texts = [" ".join(rng.choices([*rare, *EVERYDAY_WORDS], k=size)) for size in sizes]
+    scored = documents(spark, list(enumerate(texts))).select("doc_id", model.score())
+    assert_rows(scored, enumerate(map(plain_score, texts)))
+
+
 def test_a_negative_risk_is_climbed_rather_than_descended():
     positive, unlabelled = np.array([0.5, 0.0]), np.array([0.0, 1.0])
     assert risk_slopes(np.array([0.9, 0.6]), positive, unlabelled).tolist() == [-1.0, 1.0]
