@@ -6,6 +6,7 @@ without a sort or a table. Ranges of slots are written as shards of fixed-stride
 trainer reads files from front to back, and a slot number is all it needs to resume.
 
     <folder>/shards/shard=N/part-*   records of little-endian ids, each closed by one id of zero
+    <folder>/plan                    what is being written, so that a stopped run can go on
     <folder>/manifest                the layout, as Parquet; written last
 
 Shards go through Spark's own writer and commit protocol, so they can be on any file system and a
@@ -31,7 +32,7 @@ from placeweave.llm.support import RELEASE_SHUFFLES, decoded, lookup, pieces, st
 from placeweave.llm.tokenization import Vocabulary
 from placeweave.operators.joins import Lookup
 from placeweave.operators.ordering import numbered, running_totals
-from placeweave.sources.folders import child_names
+from placeweave.sources.folders import child_names, is_complete, list_files, read_note, write_note
 from placeweave.workspace import settings
 
 _FEISTEL_ROUNDS = 8
@@ -103,16 +104,19 @@ def write_training_order(
     The index has each ``slot`` with its ``shard``, its ``byte_offset`` there, its ``sequence``
     number before the permutation, its ``n_tokens`` and its ``doc_ids`` in order. The shards are
     written in ``waves``, so the shuffle's disk holds only that fraction of the tokens at a time.
+    After a failure, the same call writes just the shards that are missing.
 
     Every row is written whole and closed by the end token, which also pads the last sequence. A
     null or empty text is the end token alone. Repeated rows are each written, far apart, and a null
     id is listed as null. A table without rows gives a manifest without shards. The bytes depend on
-    ``key``, but not on the order or partitioning of the rows.
+    ``key``, but not on the order or partitioning of the rows, or on any other column. A text of any
+    length is tokenised in one piece, which takes several times its size.
     """
     spark = docs.sparkSession
     if min(sequence_length, shard_slots, waves) < 1:
         raise ValueError("sequence_length, shard_slots and waves must be at least 1")
-    if child_names(spark, folder):
+    begun = child_names(spark, folder)
+    if begun and ("plan" not in begun or is_complete(spark, f"{folder}/manifest")):
         raise FileExistsError(f"{folder} is not empty")
     encoder = vocabulary.encoder()
     encoded = docs.select("doc_id", utf8("text").alias("text")).mapInArrow(
@@ -124,7 +128,8 @@ def write_training_order(
         "content": F.xxhash64("doc_id", "ids"),
         "row": F.monotonically_increasing_id(),
     }
-    tokens = store(encoded.withColumns(extras), tokens=F.sum("size"))
+    digest = F.sum(F.col("content").cast("decimal(28, 0)")).cast("string")
+    tokens = store(encoded.withColumns(extras), tokens=F.sum("size"), digest=digest)
     layout = Layout(
         n_tokens=tokens.metrics["tokens"] or 0,
         sequence_length=sequence_length,
@@ -134,11 +139,13 @@ def write_training_order(
         key=key,
     )
     cuts = store(_cuts(tokens.frame.drop("ids"), layout)).frame
+    missing = _missing(cuts, folder, plan=f"{layout} of {tokens.metrics['digest']}")
     per_wave = max(math.ceil(layout.n_shards / waves), 1)
     for first in range(0, layout.n_shards, per_wave):
-        wave = cuts.where(F.col("shard").between(first, first + per_wave - 1))
+        wave = missing.where(F.col("shard").between(first, first + per_wave - 1))
         wave = lookup(wave.select("row", "slot", "position", "start", "length"), "row")
-        _write_shards(tokens.frame, wave, layout, f"{folder}/shards", per_wave)
+        if wave.rows:
+            _write_shards(tokens.frame, wave, layout, f"{folder}/shards", per_wave)
     store(spark.createDataFrame(pa.Table.from_pylist([asdict(layout)])), f"{folder}/manifest")
     return cuts.groupBy("slot", "shard").agg(
         *named(
@@ -205,6 +212,21 @@ def _cuts(sizes: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def _missing(cuts: DataFrame, folder: str, plan: str) -> DataFrame:
+    """The cuts of the shards that no earlier run with the same ``plan`` has written."""
+    spark, begun = cuts.sparkSession, child_names(cuts.sparkSession, folder)
+    if not begun:
+        write_note(spark, plan, f"{folder}/_plan", f"{folder}/plan")
+    elif read_note(spark, f"{folder}/plan") != plan:
+        raise FileExistsError(f"{folder} was begun with other rows or settings")
+    if "shards" not in begun:
+        return cuts
+    if "_temporary" in child_names(spark, f"{folder}/shards"):
+        raise FileExistsError(f"{folder}/shards/_temporary belongs to a running or killed job")
+    shard = F.regexp_extract("file_path", r"shard=(\d+)/[^/]*$", 1).cast("long").alias("shard")
+    return cuts.join(list_files(spark, f"{folder}/shards").select(shard), "shard", "left_anti")
+
+
 def _write_shards(tokens: DataFrame, cuts: Lookup, layout: Layout, folder: str, count: int) -> None:
     """Give each of ``count`` tasks one range of slots. Slots are dense, so no sample is needed."""
     width = layout.token_bytes

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from placeweave.llm import training_order
 from placeweave.llm.queries import read, shards_of
 from placeweave.llm.tokenization import Vocabulary
 from placeweave.llm.training_order import (
@@ -47,6 +48,25 @@ def test_every_key_permutes_every_size(size, key):
     assert sorted(permute(np.arange(size), size, key)) == list(range(size))
 
 
+@given(st.integers(1, 10**12), st.text(max_size=5))
+def test_slots_equal_those_of_a_feistel_network_on_plain_integers(size, key):
+    half = ((size - 1).bit_length() + 1) // 2
+    key_bytes = hashlib.shake_128(key.encode()).digest(64)
+
+    def image(number: int) -> int:
+        left, right = divmod(number, 2**half)
+        for start in range(0, 64, 8):
+            mixed = (right + int.from_bytes(key_bytes[start : start + 8], "little")) % 2**64
+            mixed = (mixed ^ mixed >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+            mixed = (mixed ^ mixed >> 27) * 0x94D049BB133111EB % 2**64
+            left, right = right, left ^ (mixed ^ mixed >> 31) % 2**half
+        number = left * 2**half + right
+        return number if number < size else image(number)
+
+    numbers = [0, size // 3, size - 1]
+    assert permute(np.array(numbers), size, key).tolist() == list(map(image, numbers))
+
+
 def test_keys_give_unrelated_orders():
     numbers = np.arange(10_000)
     orders = [numbers, permute(numbers, 10_000, "a"), permute(numbers, 10_000, "b")]
@@ -81,6 +101,25 @@ def test_odd_rows_come_back_from_any_slot_and_any_partitioning(spark, tmp_path,
         write_training_order(docs, str(one), **options)
 
 
+def test_a_run_that_failed_in_its_second_wave_goes_on_from_there(spark, tmp_path):
+    def only_once(*arguments):
+        write_shards(*arguments)
+        patch.delattr(training_order, "_write_shards")
+
+    given_rows, write_shards = [(n, prose(n, 50)) for n in range(20)], training_order._write_shards
+    docs = documents(spark, given_rows)
+    options = {"vocabulary": Vocabulary.read(), "sequence_length": 100, "shard_slots": 10}
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(NameError):
+        patch.setattr(training_order, "_write_shards", only_once)
+        write_training_order(docs, str(tmp_path), **options)
+    first_wave = set(tmp_path.glob("shards/*/part-*"))
+    with pytest.raises(FileExistsError, match="other rows"):
+        write_training_order(docs.where("doc_id > 0"), str(tmp_path), **options)
+    index = rows(write_training_order(docs, str(tmp_path), **options))
+    assert set() < first_wave < set(tmp_path.glob("shards/*/part-*"))
+    assert texts_in(tmp_path, index) == Counter(text for _, text in given_rows)
+
+
 def test_each_kind_of_vocabulary_agrees_with_its_library():
     text = "It's  2 naïve\n\n <|endoftext|> </s> tests  "
 
