@@ -10,13 +10,10 @@ from pyspark.sql import functions as F
 from placeweave.functions.columns import named
 from placeweave.llm.prefix_free import chunk_dictionary, frequent_phrases
 from placeweave.llm.support import lookup, store, utf8
-from placeweave.operators.ordering import top_per_group
-from placeweave.workspace import settings
+from placeweave.operators.ordering import numbered
 
 UNKNOWN_LANGUAGE = "und"
 
-_RANK_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
-
 
 def mine_collocations(
     docs: DataFrame, max_words: int = 4, min_count: int = 30, absorbed_percent: int = 80
@@ -30,8 +27,8 @@ def mine_collocations(
     that holds it has ``absorbed_percent`` of its count or more.
 
     A null text is empty and a null language is "und". Repeated rows count each time, other columns
-    are ignored and an empty table gives no rows. A text of any length is parsed whole, which takes
-    about 100 bytes a word.
+    are ignored and an empty table gives no rows. A text of any length is parsed whole, a megabyte
+    of clauses at a time.
     """
     if max_words < 2 or min_count < 1:
         raise ValueError("max_words must be at least 2, and min_count at least 1")
@@ -50,12 +47,16 @@ def mine_collocations(
 
 
 def best_collocations(collocations: DataFrame, per_language: int = 2000) -> DataFrame:
-    """Each language's first phrases by score, then count, then bytes, with their ``rank``."""
-    order = [F.desc("score"), F.desc("a"), "phrase"]
-    # Up to this setting, Spark cuts a ranking in every task before it shuffles by language.
-    with settings(collocations.sparkSession, {_RANK_LIMIT: per_language}):
-        best = store(top_per_group(collocations, "lang", order, per_language)).frame
-    return best.select("lang", F.col("rank").cast("long"), *collocations.drop("lang").columns)
+    """Each language's first phrases by score, then count, then bytes, with their ``rank``.
+
+    Phrases are ranked range by range, so a language that fills the corpus is shared among tasks.
+    """
+    ranked = numbered(store(collocations).frame, ["lang", F.desc("score"), F.desc("a"), "phrase"], "at")
+    firsts = lookup(ranked.groupBy("lang").agg(F.min("at").alias("first")), "lang")
+    best = firsts.join(ranked).withColumn("rank", F.expr("at - first + 1"))
+    return best.where(F.col("rank") <= per_language).select(
+        "lang", "rank", *collocations.drop("lang").columns
+    )
 
 
 def dice_score(a: str, left: str, right: str) -> Column:

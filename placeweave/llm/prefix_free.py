@@ -10,6 +10,7 @@ chunk *owns* the words before its closing trigger. Every occurrence of a phrase
 that just one chunk owns, and ends inside that chunk, so it is counted exactly once.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 
@@ -20,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.llm.bloom import bloom_filter, may_be_listed
-from placeweave.llm.support import MULTIPLIER, pieces, ranges, store
+from placeweave.llm.support import MULTIPLIER, pieces, ranges, sliced, store
 from placeweave.llm.words import hash_words, join_words, split_words
 
 # No phrase crosses one of these marks.
 _BREAKS = b".,;:!?\n\v\f\r"
+_BREAK = re.compile(b"[" + _BREAKS + b"]")
 _BREAKS_AS_LINE_FEEDS = bytes.maketrans(_BREAKS, b"\n" * len(_BREAKS))
 
 
@@ -64,6 +66,13 @@ def frequent_phrases(dictionary: DataFrame, max_words: int, min_count: int) -> D
     return reduce(DataFrame.union, levels)
 
 
+def _whole_clauses(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows ``(lang, text)`` a megabyte at a time, with long texts cut between clauses."""
+    for batch in pieces(batches):
+        for piece in sliced(batch["text"], _BREAK):
+            yield piece.append_column("lang", batch["lang"].take(piece["row"]))
+
+
 def _clause_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The lower-cased words, and for each its clause and the row of its text."""
     clauses = [text.as_py().lower().translate(_BREAKS_AS_LINE_FEEDS).split(b"\n") for text in texts]
@@ -86,7 +95,7 @@ def _hashes_by_lang(words: pa.Array, rows: np.ndarray, langs: pa.Array, width: i
 
 
 def _chunks(batches: Iterable[pa.RecordBatch], window: int, modulus: int) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches):
+    for piece in _whole_clauses(batches):
         words, clause, rows = _clause_words(piece["text"])
         clause_end = np.cumsum(np.bincount(clause))[clause]
         triggers = np.flatnonzero((_window_hashes(hash_words(words), window) >> 32) % modulus == 0)

@@ -87,18 +87,18 @@ def pieces(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             start = stop
 
 
-def slices(text: bytes) -> Iterator[bytes]:
-    """A text in parts that end at white space, so that its words need not all be held at once."""
+def slices(text: bytes, gaps: re.Pattern = _WHITE_SPACE) -> Iterator[bytes]:
+    """A text in parts that end at ``gaps``, so that its words need not all be held at once."""
     start = 0
-    while gap := _WHITE_SPACE.search(text, start + _SLICE_BYTES):
+    while gap := gaps.search(text, start + _SLICE_BYTES):
         yield text[start : gap.end()]
         start = gap.end()
     yield text[start:]
 
 
-def sliced(texts: pa.Array) -> Iterator[pa.RecordBatch]:
+def sliced(texts: pa.Array, gaps: re.Pattern = _WHITE_SPACE) -> Iterator[pa.RecordBatch]:
     """The :func:`slices` of a column of bytes as rows ``(row, text)``, a megabyte at a time."""
-    parts = pa.array([list(slices(text.as_py())) for text in texts], pa.list_(pa.binary()))
+    parts = pa.array([list(slices(text.as_py(), gaps)) for text in texts], pa.list_(pa.binary()))
     return pieces([pa.record_batch({"row": parts.value_parent_indices(), "text": parts.flatten()})])
 
 
