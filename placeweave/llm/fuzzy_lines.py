@@ -8,6 +8,8 @@
 A bucket is not expanded into its pairs. Its lines are compared with one leader, which settles a
 crowd of near copies in linear time. Lines that are then still in different components meet in a
 salted join that lets a pair through only if their bitmaps allow it, so no link in a bucket is lost.
+Where many such lines crowd a bucket, as those of one template do, they meet on their rarest shingles
+instead, which loses no link either.
 """
 
 from pyspark.sql import DataFrame
@@ -15,14 +17,17 @@ from pyspark.sql import functions as F
 
 from placeweave.functions.columns import named, once
 from placeweave.graph.components import component_labels
-from placeweave.llm.line_sketches import LineSimilarity
+from placeweave.llm.line_sketches import BITMAP_WORDS, LineSimilarity
 from placeweave.llm.support import doc_key, lookup, store
 from placeweave.operators.joins import HotKeys, Lookup
 from placeweave.workspace import Saved
 
 _LINE_HASH = ("high", "low")
+_MEMBER = ["bucket", "line", "component", "indexes"]
 # How many outsiders a line of an unsettled bucket is taken to meet, which decides the salting.
 _EXPECTED_OUTSIDERS = 5000
+# With more lines than this outside its largest component, ranking their shingles beats pairing them.
+_CROWD = 400
 
 
 def drop_similar_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()) -> DataFrame:
@@ -33,6 +38,8 @@ def drop_similar_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()
 
     Blank lines always stay. A null text stays null and has no lines. Rows with equal id and text
     count as one document and get the same result; equal ids are ordered by a digest of the texts.
+    Lines of any length are compared whole, other columns are ignored, and an empty table gives no
+    rows.
     """
     docs = docs.select("doc_id", "text")
     signed = _signed_lines(docs, alike)
@@ -50,15 +57,15 @@ def drop_similar_lines(docs: DataFrame, alike: LineSimilarity = LineSimilarity()
     removed = _later_occurrences(_with_component(occurrences, components))
 
     rows = docs.select(once(doc_key()).alias("key"), "text")
+    left = "transform(array_except(sequence(0, size(lines) - 1), removed), number -> lines[number])"
     return (
         removed.join(rows, how="left", skewed=False)
-        .selectExpr("key", "split(text, '\\n') AS lines", "coalesce(removed, array()) AS removed")
+        .withColumn("lines", F.split("text", "\n"))
         .selectExpr(
             "key.doc_id",
             "bigint(zeroifnull(array_size(lines))) AS n_lines",
-            "bigint(size(removed)) AS n_removed",
-            """array_join(transform(array_except(sequence(0, array_size(lines) - 1), removed),
-                                    line_no -> lines[line_no]), '\\n') AS text""",
+            "bigint(zeroifnull(array_size(removed))) AS n_removed",
+            f"if(removed IS NULL, text, array_join({left}, '\\n')) AS text",
         )
     )
 
@@ -73,8 +80,9 @@ def _lines(docs: DataFrame, *owner: str) -> DataFrame:
 
 def _signed_lines(docs: DataFrame, alike: LineSimilarity) -> DataFrame:
     """Each distinct line's number ``line``, its hash, its ``copies`` and its ``buckets``."""
-    distinct = alike.buckets(_lines(docs), *_LINE_HASH)
-    return store(distinct.withColumn("line", F.monotonically_increasing_id())).frame
+    distinct = _lines(docs).groupBy(*_LINE_HASH).agg(*named(copies=F.count("*"), text=F.first("text")))
+    signed = alike.buckets(distinct, *_LINE_HASH, "copies")
+    return store(signed.withColumn("line", F.monotonically_increasing_id())).frame
 
 
 def _bucket_members(signed: DataFrame) -> Saved:
@@ -95,31 +103,63 @@ def _components(members: Saved, texts: Lookup, alike: LineSimilarity) -> Lookup:
     links = _verified(_plausible(pairs, "src_bitmap", "dst_bitmap", alike), texts, alike)
     components = lookup(component_labels(links.frame), "node")
 
-    unsettled = store(bitmaps.join(_unsettled(_with_component(followers, components)), skewed=False))
+    followers = _with_component(followers, components).withColumn("indexes", F.lit(True))
+    unsettled = _unsettled(followers, bitmaps)
     if not unsettled.rows:
         return components
-    outsiders = unsettled.frame.where("component != largest").selectExpr(
-        "bucket", "line AS outsider", "component AS outside", "bitmap AS outsider_bitmap"
-    )
-    pairs = (
-        HotKeys(unsettled, ["bucket"], fan_out=_EXPECTED_OUTSIDERS)
-        .join([outsiders], "inner")
-        .where("component = largest OR component < outside")
-    )
-    pairs = _plausible(pairs, "bitmap", "outsider_bitmap", alike)
-    more = _verified(_distinct_pairs(pairs, "line", "outsider", "sizes"), texts, alike)
+    if unsettled.metrics["crowded"]:
+        unsettled = _unsettled(_without_crowds(unsettled.frame, texts, alike), bitmaps)
+    pairs = _plausible(_meetings(unsettled), "bitmap", "other_bitmap", alike)
+    more = _verified(_distinct_pairs(pairs, "line", "other", "sizes"), texts, alike)
     if not more.rows:
         return components
     return lookup(component_labels(links.frame.union(more.frame)), "node")
 
 
-def _unsettled(members: DataFrame) -> DataFrame:
-    """The members of buckets that span several components, with each bucket's ``largest`` one."""
-    members = store(members.select("bucket", "line", "component"))
-    sizes = members.frame.groupBy("bucket", "component").count()
-    largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    split = sizes.groupBy("bucket").agg(largest, F.count("*").alias("parts")).where("parts > 1")
-    return lookup(split.drop("parts"), "bucket").join(members)
+def _unsettled(members: DataFrame, bitmaps: Lookup) -> Saved:
+    """The members of buckets that span several components, and if they are ``inside`` the largest."""
+    members = store(members.select(_MEMBER))
+    parts = members.frame.groupBy("bucket", "component")
+    parts = parts.agg(*named(size=F.count("*"), indexes=F.bool_or("indexes")))
+    largest = F.max(F.struct("size", "component"))["component"]
+    outsiders = F.sum("size") - F.max("size")
+    split = parts.groupBy("bucket").agg(
+        *named(largest=largest, outsiders=outsiders, indexed=F.bool_or("indexes"))
+    )
+    rows = lookup(split.where("outsiders > 0 AND indexed"), "bucket").join(members)
+    marks = named(inside=F.expr("component = largest"), is_crowded=F.col("outsiders") > _CROWD)
+    rows = bitmaps.join(rows.select(*_MEMBER, *marks), skewed=False)
+    return store(rows, crowded=F.count_if("is_crowded"))
+
+
+def _without_crowds(members: DataFrame, texts: Lookup, alike: LineSimilarity) -> DataFrame:
+    """The members, with the lines of crowded buckets in buckets of their rarest shingles instead.
+
+    Those settle all links among these lines, so in any other bucket they count as one component.
+    """
+    crowd = lookup(members.where("is_crowded").select("line", "component").distinct(), "line")
+    rarest = alike.rarest_shingles(texts.join(crowd.frame, skewed=False), "line")
+    others = crowd.join(members.where("NOT is_crowded"), how="left", prefix="crowd_", skewed=False)
+    others = others.withColumn("component", F.expr("nvl2(crowd_component, -1, component)"))
+    return others.select(_MEMBER).union(crowd.join(rarest, skewed=False).select(_MEMBER))
+
+
+def _meetings(unsettled: Saved) -> DataFrame:
+    """Each member with every smaller ``other`` one of another component that ``indexes`` its bucket.
+
+    Two members of a bucket's largest component never even meet in the join.
+    """
+    others = unsettled.frame.where("indexes").selectExpr(
+        "bucket",
+        "explode(if(inside, array(false), array(false, true))) AS inside",
+        "line AS other",
+        "component AS other_component",
+        "bitmap AS other_bitmap",
+    )
+    size, other_size = (F.col(name)[BITMAP_WORDS] for name in ("bitmap", "other_bitmap"))
+    is_smaller = (other_size < size) | (other_size == size) & F.expr("other < line")
+    pairs = HotKeys(unsettled, ["bucket", "inside"], fan_out=_EXPECTED_OUTSIDERS).join([others], "inner")
+    return pairs.where(F.expr("component != other_component") & is_smaller)
 
 
 def _distinct_pairs(rows: DataFrame, one: str, other: str, *carried: str) -> DataFrame:

@@ -9,10 +9,11 @@ import random
 from dataclasses import dataclass
 from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeweave.functions.columns import named
+from placeweave.functions.columns import once
+from placeweave.llm.support import lookup, store
 from placeweave.workspace import settings
 
 BITMAP_WORDS = 16
@@ -40,7 +41,7 @@ class LineSimilarity:
             raise ValueError("All settings must be positive, and threshold at most 1")
 
     def buckets(self, lines: DataFrame, *keys: str) -> DataFrame:
-        """The ``copies`` of each ``text`` that ``keys`` identify, and its bands as ``buckets``."""
+        """The bands, as ``buckets``, of each ``text`` that ``keys`` identify."""
         draw = random.Random(0)
         # Multiplying by an odd number permutes the 32-bit integers.
         factors = [draw.getrandbits(31) | 1 for _ in range(self.bands * self.rows)]
@@ -49,7 +50,7 @@ class LineSimilarity:
         bands = [F.xxhash64(F.lit(n), *band) for n, band in enumerate(batched(signature, self.rows))]
         with settings(lines.sparkSession, _WRAPPING_ARITHMETIC):
             grouped = self._shingled(lines, keys).groupBy(*keys)
-            return grouped.agg(*named(copies=F.count_if("opens"), buckets=F.array(*bands)))
+            return grouped.agg(F.array(*bands).alias("buckets"))
 
     def bitmaps(self, lines: DataFrame, *keys: str) -> DataFrame:
         """A ``bitmap`` in which each distinct shingle of a ``text`` flips a bit, then their number."""
@@ -73,6 +74,23 @@ class LineSimilarity:
             .agg(F.array(*words, F.max(F.size("shingles"))).alias("bitmap"))
         )
 
+    def rarest_shingles(self, lines: DataFrame, key: str) -> DataFrame:
+        """Rows ``(key, bucket, indexes)`` for the shingles on which alike ``lines`` are sure to meet.
+
+        Rank all shingles by how many of the lines have them. The rarest one that two alike lines
+        share has all their other shared ones after it, so it is among the first few of the larger
+        line, and among the still fewer by which the smaller one ``indexes`` (Xiao et al., 2008).
+        """
+        sets = lines.select(key, once(F.array_distinct(self._shingles("text"))).alias("shingles"))
+        uses = store(sets.selectExpr(key, "size(shingles) AS size", "explode(shingles) AS bucket"))
+        shared = lookup(uses.frame.groupBy("bucket").count().where("count > 1"), "bucket").join(uses)
+        from_here_on = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("count"), "bucket"))
+        ranked = shared.withColumn("share", from_here_on / F.col("size") + 1e-9)
+        indexes = F.col("share") >= 2 * self.threshold / (1 + self.threshold)
+        return ranked.where(F.col("share") >= self.threshold).select(
+            key, "bucket", indexes.alias("indexes")
+        )
+
     def sizes(self, one: str, other: str) -> Column:
         """The summed numbers of distinct shingles behind two of the :meth:`bitmaps`."""
         return F.col(one)[BITMAP_WORDS] + F.col(other)[BITMAP_WORDS]
@@ -116,5 +134,5 @@ class LineSimilarity:
             lines.selectExpr(*keys, "coalesce(encode(text, 'UTF-32'), X'') AS chars")
             .selectExpr("*", f"greatest(length(chars) - {width - 1}, 1) AS last")
             .selectExpr("*", f"explode(sequence(1, last, {4 * len(_SHINGLES)})) AS start")
-            .selectExpr(*keys, "start = 1 AS opens", *hashes)
+            .selectExpr(*keys, *hashes)
         )

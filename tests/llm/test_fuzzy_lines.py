@@ -5,6 +5,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
+from placeweave.llm import fuzzy_lines
 from placeweave.llm.fuzzy_lines import drop_similar_lines
 from placeweave.llm.line_sketches import LineSimilarity
 from placeweave.llm.queries import distinct_lines
@@ -76,6 +77,22 @@ def test_crowds_and_chains_without_broadcasts(spark, as_if_huge):
     assert_rows(drop_similar_lines(documents(spark, docs)), plain_removal(docs))
 
 
+def test_crowded_buckets_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "_CROWD", 2)
+    docs = [(n, f"{prose(n % 70 + 2, 4)} {prose(1, 25)} {prose(n + 100, n % 5)}") for n in range(300)]
+    expected = plain_removal(docs)
+    assert 50 < sum(row[2] for row in expected) < 250
+    assert_rows(drop_similar_lines(documents(spark, docs)), expected)
+
+
+def test_lines_of_one_template_are_not_all_compared(spark, monkeypatch):
+    meetings, met = fuzzy_lines._meetings, []
+    monkeypatch.setattr(fuzzy_lines, "_meetings", lambda rows: met.append(meetings(rows)) or met[0])
+    docs = [(n, f"{prose(1, 12)} {random.Random(n).randbytes(9).hex()}") for n in range(16_000)]
+    assert drop_similar_lines(documents(spark, docs)).where("n_removed > 0").count() < 5
+    assert met[0].count() < len(docs)
+
+
 def test_lines_with_the_same_shingles_are_alike_at_any_length(spark):
     docs = [(n, (prose(n // 2, 12) + " ") * (40 if n % 2 else 700)) for n in range(20)]
     assert [row[2] for row in rows(drop_similar_lines(documents(spark, docs)))] == [0, 1] * 10
