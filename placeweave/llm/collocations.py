@@ -51,7 +51,8 @@ def best_collocations(collocations: DataFrame, per_language: int = 2000) -> Data
 
     Phrases are ranked range by range, so a language that fills the corpus is shared among tasks.
     """
-    ranked = numbered(store(collocations).frame, ["lang", F.desc("score"), F.desc("a"), "phrase"], "at")
+    order = ["lang", F.desc("score"), F.desc("a"), "phrase"]
+    ranked = numbered(store(collocations).frame, order, "at")
     firsts = lookup(ranked.groupBy("lang").agg(F.min("at").alias("first")), "lang")
     best = firsts.join(ranked).withColumn("rank", F.expr("at - first + 1"))
     return best.where(F.col("rank") <= per_language).select(

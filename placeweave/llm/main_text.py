@@ -45,7 +45,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.3) -> DataFrame:
     site of its own. Repeated rows are repeated in the result, but pages with the same content count
     once in the tree, so copies don't make an article look like a template. Other columns are
     ignored, and an empty table gives no rows. A page of any length is read whole by one task, which
-    takes about ten times its size.
+    holds its outline as Python objects.
     """
     site = F.coalesce(F.nullif(url_host("url"), F.lit("")), F.sha1(utf8("html")))
     added = StructType.fromDDL(_OUTLINE)

@@ -30,7 +30,8 @@ class SourceMix:
 
     A null source is a source of its own. A null text has no words, and a source without words is
     left out. Rows with equal id and text share one draw and so are repeated equally often. The
-    result depends on ``seed``, but not on the order or partitioning of the rows.
+    result depends on ``seed``, but not on the order or partitioning of the rows. Texts of any
+    length are counted whole, other columns may have any names, and an empty table gives no rows.
     """
 
     def __init__(

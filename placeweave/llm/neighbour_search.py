@@ -50,6 +50,7 @@ def search(
 
     Queries without an id or a usable vector get no rows. Of several queries with one id, the one
     with the least vector counts. An id that is indexed with several vectors counts by its best.
+    Other columns are ignored. Without queries or without an indexed row there are no rows.
     """
     if k < 1 or not 0 <= min_recall <= 1:
         raise ValueError("k must be at least 1, and min_recall from 0 to 1")

@@ -46,6 +46,8 @@ def remove_repeated_passages(
 
     A null text has no words. Repeats within a document stay, and rows that share an id count as
     one document. A row without an id has no place in the order: it loses nothing and causes no loss.
+    Other columns are ignored, and an empty table gives no rows. A text of any length is read whole,
+    and its task holds all of its words at once.
     """
     if window < 1:
         raise ValueError(f"window must be at least 1; got {window}")

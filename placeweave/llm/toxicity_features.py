@@ -69,7 +69,8 @@ def term_totals(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             term, row = np.divmod(cells, piece.num_rows)
             values = _value(counts, np.bincount(rows)[row])
             positive = batch["positive"].take(piece["row"]).to_numpy(zero_copy_only=False)[row]
-            seen, total = (np.bincount(term, some).astype(float) for some in (values * positive, values))
+            seen = np.bincount(term, values * positive).astype(float)
+            total = np.bincount(term, values).astype(float)
             yield pa.record_batch({"term": names, "seen": seen, "total": total})
 
 
@@ -90,7 +91,8 @@ def _uses(
     Case and punctuation are ignored. A word that recurs is cut into terms once.
     """
     coded = words.dictionary_encode()
-    distinct = b" ".join(coded.dictionary.to_numpy(False)).decode(errors="replace").casefold().split(" ")
+    joined = b" ".join(coded.dictionary.to_numpy(zero_copy_only=False))
+    distinct = joined.decode(errors="replace").casefold().split(" ")
 
     def terms_in(word: str) -> Sequence[str]:
         if word.isalnum():

@@ -65,6 +65,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     is given, and ``blocked`` says whether it is a "block".
 
     A capture without a host or a time matches no entry and is not blocked. Repeated rows stay.
+    Inside ``capture`` no column's name can clash. Empty captures give no rows, and an empty list
+    blocks nothing.
     """
     intervals = store(
         validity_intervals(entries),
