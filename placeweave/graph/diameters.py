@@ -62,8 +62,8 @@ def _is_suspect(depth: str) -> Column:
 def _unsettled(nodes: DataFrame) -> DataFrame:
     """The components with suspects around both centres, and whether the new one has no more."""
     old, new = (F.count_if(_is_suspect(depth)) for depth in ("depth", "new_depth"))
-    counted = nodes.groupBy("component").agg(*named(fewest=F.least(old, new), moves_centre=new <= old))
-    return counted.where("fewest > 0").drop("fewest")
+    counts = named(fewest=F.least(old, new), moves_centre=new <= old)
+    return nodes.groupBy("component").agg(*counts).where("fewest > 0").drop("fewest")
 
 
 def _sources(nodes: DataFrame, n_sources: int) -> Lookup:

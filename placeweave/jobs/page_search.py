@@ -43,7 +43,7 @@ def run_page_search_job(spark: SparkSession, requests_path: str, index_dir: str)
 
 
 def search_pages(pairs: DataFrame, index_dir: str) -> DataFrame:
-    """Per distinct pair of tokens ``src < dst``: ``n_pages`` with both, and the one with the least gap.
+    """Per distinct pair of tokens ``src < dst``: ``n_pages`` with both, and the closest one.
 
     ``gap`` is their distance in tokens and ``content`` that page; both are null if there is none.
     Only the postings in the names' buckets are read, and only the bytes of the pages returned.

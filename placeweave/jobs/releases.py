@@ -63,8 +63,9 @@ class CrawlScans:
         rows = empty.selectExpr("binary(NULL) doc_key", "file_path", "'empty' reason")
         rows = rows.withColumn("entities", F.array().cast("array<string>"))
         if loads := files.metrics["loads"]:
-            reader = self._spark.read.schema(f"{SCANNED}, load bigint").option("basePath", self._loads)
-            stored = reader.parquet(*(f"{self._loads}/load={load}" for load in loads))
+            folders = (f"{self._loads}/load={load}" for load in loads)
+            reader = self._spark.read.option("basePath", self._loads)
+            stored = reader.schema(f"{SCANNED}, load bigint").parquet(*folders)
             rows = rows.unionByName(files.join(stored, how="left_semi").drop("load"))
         # A page counts once, however many files hold it.
         skipped = F.when(F.isnotnull("reason"), F.col("file_path"))

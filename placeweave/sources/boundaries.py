@@ -183,7 +183,7 @@ def _values(children: DataFrame) -> DataFrame:
 
 
 def _verdicts(children: DataFrame, values: DataFrame, strict: bool) -> DataFrame:
-    """Per file: the ``reason`` against it, if any, and the overall number of its ``first`` feature."""
+    """Per file: any ``reason`` against it, and the overall number of its ``first`` feature."""
     is_valid = (
         F.when(F.col("value_no") == 0, F.col("gap").rlike(rf"\A{_SPACE}\z"))
         .when(F.col("child") != "", _is_one_value(F.col("child")))

@@ -88,7 +88,7 @@ def _rejoined(parts: DataFrame) -> DataFrame:
 
 
 def _chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each split's text in chunks, with how they change the depth if entered in or out of a string."""
+    """Each split's text in chunks, with their rise in depth if entered in or out of a string."""
     fragments = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     for (path, split), rows in groupby(fragments, itemgetter(0, 1)):
         for nth, text in enumerate(_gathered(map(itemgetter(2), rows))):

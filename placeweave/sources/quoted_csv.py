@@ -89,7 +89,7 @@ def _composed(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
 
 
 def _records(lines: DataFrame) -> DataFrame:
-    """The ``lines``, with those of each record joined into one ``value`` at the place of the first."""
+    """The ``lines``, with those of each record joined into one ``value`` where the first stood."""
     in_split = Window.partitionBy(_SPLIT).orderBy("row")
     steps = lines.select(
         "*",

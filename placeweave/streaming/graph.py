@@ -103,7 +103,7 @@ def _first_offers(arcs: DataFrame, distances: KeyedTable, origin: str, max_hops:
 
 
 def _gains(offers: DataFrame, distances: KeyedTable, improved: DataFrame, max_hops: int) -> Keys:
-    """All that a batch has ``improved`` after some more ``offers``; the fresh gains are to be sent."""
+    """All that a batch has ``improved`` after more ``offers``; the fresh gains are to be sent."""
     best = frontier(offers.groupBy("node").agg(F.min("distance").alias("distance")))
     # On a tie the earliest source wins, so a vertex is sent on only if it has really got closer.
     sources = (distances.read(only=best), improved, best.frame)

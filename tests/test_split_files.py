@@ -77,7 +77,8 @@ def test_large_gzip_archives_are_shared_and_torn_ones_give_nothing(spark, tmp_pa
         pieces = brute_force.whole_records(text) if strict else brute_force.chunks(text)
         expected += [(name, piece, None) for piece in pieces] if text else [(name, None, "damaged")]
     read = archives.read_archives(spark, str(tmp_path), strict, exact_ends=False)
-    found = [(unquote(Path(row[0]).name), *row[1:]) for row in rows(read.select("*", F.spark_partition_id()))]
+    read = read.withColumn("task", F.spark_partition_id())
+    found = [(unquote(Path(path).name), *rest) for path, *rest in rows(read)]
     assert sorted(row[:3] for row in found) == sorted(expected)
     assert len({row[3] for row in found if row[0] == "per record é%.gz"}) > 2
 

@@ -26,16 +26,35 @@ def test_a_small_frontier_reads_only_its_buckets(spark, tmp_path):
     assert len({Path(path).parent for path in sent.inputFiles()}) == 1 + 1
 
 
-def test_both_sides_together_visit_fewer_vertices_than_one(spark, tables):
-    answers = rows(two_sided_separation(spark, tables.path))
+def plain_visits(graph: brute_force.Graph, *ends: str) -> int:
+    """The vertices that a search from both ends visits if the side with fewer arcs always moves."""
+    fronts = [{end} & graph.keys() for end in sorted(ends)]
+    seen = [set(front) for front in fronts]
+    for _ in range(21):
+        if not all(fronts) or seen[0] & seen[1]:
+            break
+        side = min((0, 1), key=lambda side: sum(len(graph[node]) for node in fronts[side]))
+        fronts[side] = {onward for node in fronts[side] for onward in graph[node]} - seen[side]
+        seen[side] |= fronts[side]
+    return len(seen[0] | seen[1])
+
+
+def test_hops_and_visits_equal_those_of_plain_searches(spark, tables):
+    graph = tables.place_graph
     asked = {pair for pair in tables.requests.values() if None not in pair and pair[0] != pair[1]}
-    assert [row[:2] for row in answers] == sorted(asked)
-    one_sided = 0
-    for start, target, hops, _ in answers:
-        found = brute_force.distances(tables.place_graph, start, 21)
-        assert hops == found.get(target)
-        one_sided += sum(distance <= hops for distance in found.values()) if hops else 0
-    assert sum(row[3] for row in answers if row[2]) <= 0.7 * one_sided
+    expected = [
+        (a, b, brute_force.distances(graph, a, 21).get(b), plain_visits(graph, a, b)) for a, b in asked
+    ]
+    assert_rows(two_sided_separation(spark, tables.path), expected)
+
+
+def test_both_sides_together_visit_fewer_vertices_than_one(spark, table_set):
+    larger = table_set("sf0.01")
+    one_sided = two_sided = 0
+    for start, _, hops, n_visited in rows(two_sided_separation(spark, larger.path).dropna()):
+        one_sided += len(brute_force.distances(larger.place_graph, start, hops))
+        two_sided += n_visited
+    assert 0 < two_sided <= 0.7 * one_sided
 
 
 def test_corridors_hold_every_shortest_path_without_broadcasts(spark, tmp_path, as_if_huge):
