@@ -1,6 +1,7 @@
 """Files and folders on any file system that Spark can read."""
 
 import re
+import uuid
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -17,6 +18,23 @@ _GLOB_SYNTAX = re.compile(r"[\\*?\[\]{}]")
 _SIZE_UNITS = ("", "k", "m", "g", "t", "p")
 
 
+class OwnFolder:
+    """A new folder under ``parent`` whose name nothing else has. No other kind is ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self._path = f"{parent}/{label}-{uuid.uuid4().hex}"
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def remove(self) -> None:
+        """Delete the folder with all that was written to it, if it is still there."""
+        file_system, folder = _locate(self._spark, self._path)
+        file_system.delete(folder, True)
+
+
 def nested_reader(spark: SparkSession) -> DataFrameReader:
     """A reader that takes one file, a glob, or a folder with folders inside it."""
     return spark.read.option("recursiveFileLookup", True)

@@ -2,9 +2,9 @@
 
 import math
 import tempfile
-import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.functions.columns import named
-from placeweave.sources.folders import is_complete, replacing
+from placeweave.sources.folders import OwnFolder, is_complete, replacing
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 BROADCAST_BYTES = "spark.placeweave.broadcastBytes"
@@ -21,6 +21,8 @@ ROWS_PER_TASK = "spark.placeweave.rowsPerTask"
 # Below this many rows, starting another task costs more than the task saves.
 _ROWS_WORTH_A_TASK = 75_000
 
+_scratch_lists: ContextVar[tuple[list, ...]] = ContextVar("scratch_lists", default=())
+
 
 @dataclass(frozen=True)
 class Saved:
@@ -28,11 +30,17 @@ class Saved:
 
     frame: DataFrame
     metrics: Mapping[str, Any]
+    scratch: OwnFolder | None = None
 
     @property
     def rows(self) -> int:
         return self.metrics["rows"]
 
+    def release(self) -> None:
+        """Delete a scratch table that no plan will read again. A table at a given path stays."""
+        if self.scratch:
+            self.scratch.remove()
+
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The largest measured table that may be copied to every executor."""
@@ -67,7 +75,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    return OwnFolder(spark, shared_folder(spark), label).path
 
 
 def checkpoint(frame: DataFrame, **metrics: Column) -> Saved:
@@ -79,16 +87,31 @@ def checkpoint(frame: DataFrame, **metrics: Column) -> Saved:
 
 
 def write_table(frame: DataFrame, path: str | None = None, **metrics: Column) -> Saved:
-    """Replace the Parquet table at ``path``, or write a new one in the shared folder.
+    """Replace the Parquet table at ``path``, or write a scratch table in the shared folder.
 
     Loops that join a result with itself need this rather than :func:`checkpoint`. A checkpoint
     inherits its plan's size estimate, which every such join squares until planning stalls.
     """
     spark = frame.sparkSession
-    path = path or new_folder(spark, "table")
+    scratch = None if path else OwnFolder(spark, shared_folder(spark), "table")
+    path = path or scratch.path
     observation = Observation()
     replacing(frame.observe(observation, *_with_row_count(metrics)), path).parquet(path)
-    return Saved(spark.read.schema(frame.schema).parquet(path), observation.get)
+    saved = Saved(spark.read.schema(frame.schema).parquet(path), observation.get, scratch)
+    for tables in _scratch_lists.get() if scratch else ():
+        tables.append(saved)
+    return saved
+
+
+@contextmanager
+def scratch_tables() -> Iterator[list[Saved]]:
+    """List the scratch tables that a ``with`` block writes, to release once its result is stored."""
+    tables = []
+    token = _scratch_lists.set((*_scratch_lists.get(), tables))
+    try:
+        yield tables
+    finally:
+        _scratch_lists.reset(token)
 
 
 def resume_table(frame: DataFrame, path: str, **metrics: Column) -> Saved:

@@ -1,6 +1,8 @@
 """Where intermediate results go, and what may be overwritten."""
 
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,6 +36,22 @@ def test_only_earlier_output_is_ever_replaced(spark, tmp_path):
     assert (tmp_path / "notes.txt").read_text() == "mine"
 
 
+def test_only_scratch_tables_are_listed_and_released(spark, tmp_path):
+    with workspace.scratch_tables() as outer:
+        first = workspace.write_table(spark.range(1))
+        with workspace.scratch_tables() as inner:
+            second = workspace.write_table(spark.range(2))
+            given = workspace.write_table(spark.range(3), str(tmp_path))
+    result = workspace.write_table(first.frame.union(second.frame))
+    assert ([table.rows for table in outer], [table.rows for table in inner]) == ([1, 2], [2])
+    tables = (first, second, given, result)
+    folders = [Path(urlparse(table.frame.inputFiles()[0]).path).parent for table in tables]
+    for table in (*outer, *inner, given):
+        table.release()
+    assert [folder.exists() for folder in folders] == [False, False, True, True]
+    assert rows(result.frame) == [(0,), (0,), (1,)]
+
+
 def test_a_loop_survives_losing_its_cache_and_leaves_a_short_plan(spark):
     chain = spark.range(9).selectExpr("id AS src", "id + 1 AS dst")
     with laid_out(chain) as arcs:
