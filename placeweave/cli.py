@@ -61,6 +61,7 @@ _ARGUMENTS = {
     },
     "--max-hops": {"type": int, "default": MAX_HOPS, "help": "give up beyond this distance"},
     "--state-dir": {"help": "keep each iteration here, so that a stopped search can go on"},
+    "--store-dir": {"help": "keep the graph in buckets here, so that later searches read little"},
     "--bins": {"type": int, "help": "number of bins; chosen from the data by default"},
     "--pixels-per-degree": {"type": int, "default": PIXELS_PER_DEGREE, "help": "the resolution"},
     "--every": {"help": "keep running, with a batch every interval such as '1 minute'"},
@@ -180,7 +181,7 @@ def query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _saved(args.name(spark, args.tables), args.save)
 
 
-_SEARCH_OPTIONS = "--merge --max-hops --state-dir"
+_SEARCH_OPTIONS = "--merge --max-hops --state-dir --store-dir"
 _COMMANDS = {
     separation: f"cities crawl start target out --needle --direction {_SEARCH_OPTIONS}",
     search: f"adjacency start target {_SEARCH_OPTIONS}",
@@ -229,4 +230,4 @@ def _saved(result: DataFrame, path: str | None) -> DataFrame:
 
 
 def _search_options(args: argparse.Namespace) -> dict:
-    return {"merge": args.merge, "max_hops": args.max_hops, "state_dir": args.state_dir}
+    return {name: getattr(args, name) for name in ("merge", "max_hops", "state_dir", "store_dir")}

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from placeweave.functions.columns import rows_digest
 from placeweave.functions.times import utc_week
 from placeweave.functions.warc import fetch_time
+from placeweave.graph.adjacency_store import AdjacencyStore, store_adjacency
 from placeweave.graph.search import degrees_of_separation
 from placeweave.jobs import ADJACENCY, EDGES, QUARANTINE
 from placeweave.operators.adjacency import adjacency, fits_a_line
@@ -20,11 +21,11 @@ from placeweave.operators.cooccurrence import cooccurrence_edges
 from placeweave.operators.dictionary import Dictionary
 from placeweave.operators.mentions import page_entities, record_count
 from placeweave.operators.pages import DEFAULT_NEEDLE, blank_unkept, with_doc_key, with_domain
-from placeweave.sources.archives import read_archives, read_wet
-from placeweave.sources.folders import list_files
+from placeweave.sources.archives import is_large_gzip, read_archives, read_wet
+from placeweave.sources.folders import fingerprint, list_files
 from placeweave.sources.gazetteers import read_entity_names
 from placeweave.sources.graph_files import EDGE_FIELDS, read_adjacency, write_adjacency, write_edges
-from placeweave.sources.publication import Publication, Version
+from placeweave.sources.publication import Publication, Version, published_path
 from placeweave.sources.quoted_csv import read_csv_lines
 from placeweave.workspace import checkpoint, write_table
 
@@ -76,12 +77,14 @@ def publish_crawl_graph(
     """
     dictionary = Dictionary(read_entity_names(spark, names_path))
     files = list_files(spark, crawl_path)
-    crawl, n_empty = files.agg(rows_digest(*files.columns), F.expr("count_if(file_size = 0)")).first()
+    crawl, n_empty, n_large = files.agg(
+        rows_digest(*files.columns), F.expr("count_if(file_size = 0)"), F.count_if(is_large_gzip(spark))
+    ).first()
     made_from = {"crawl": crawl, "names": dictionary.digest, "needle": needle, "direction": direction}
     exports = Publication(spark, out_dir)
     if graph := exports.current(**made_from):
         return graph
-    pages = blank_unkept(read_wet(spark, crawl_path, repair=False), needle)
+    pages = blank_unkept(read_wet(spark, crawl_path, repair=False, split_gzip=n_large > 0), needle)
     sets = checkpoint(
         page_entities(pages, dictionary, keep_empty=True, n_records=record_count()),
         n_records=F.sum("n_records"),
@@ -95,13 +98,34 @@ def publish_crawl_graph(
 
 
 def run_search_job(
-    spark: SparkSession, adjacency_path: str, start: str, target: str, **search_options
+    spark: SparkSession,
+    adjacency_path: str,
+    start: str,
+    target: str,
+    store_dir: str | None = None,
+    **search_options,
 ) -> DataFrame:
-    """The degrees of separation of two places in a stored adjacency file."""
-    lists = read_adjacency(spark, adjacency_path)
+    """The degrees of separation of two places in a stored adjacency file.
+
+    With a ``store_dir``, the file is read only when it has changed, and each hop reads just the
+    buckets of its frontier. That pays from the second question on.
+    """
+    if store_dir:
+        lists = stored_adjacency(spark, adjacency_path, store_dir)
+    else:
+        lists = read_adjacency(spark, adjacency_path)
     return degrees_of_separation(lists, start, target, **search_options)
 
 
+def stored_adjacency(spark: SparkSession, adjacency_path: str, store_dir: str) -> AdjacencyStore:
+    """An adjacency file in buckets under ``store_dir``, stored anew if the file has changed."""
+    adjacency_path = published_path(spark, adjacency_path)
+    files = fingerprint(spark, adjacency_path)
+    if version := Publication(spark, store_dir).current(adjacency_files=files):
+        return AdjacencyStore(spark, version)
+    return store_adjacency(read_adjacency(spark, adjacency_path), store_dir, adjacency_files=files)
+
+
 def run_archive_job(
     names: DataFrame, crawl_path: str, out_dir: str, needle: str = DEFAULT_NEEDLE
 ) -> DataFrame:

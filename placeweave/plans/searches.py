@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from placeweave.graph import distances, landmarks, routes, search
+from placeweave.graph.adjacency_store import store_adjacency
 from placeweave.graph.arc_store import ArcStore
 from placeweave.graph.two_sided import TwoSidedSearch
 from placeweave.operators import edges, gazetteer, spelling
@@ -55,6 +56,27 @@ def bfs_trace(
     return search.bfs_trace(inputs.adjacency_lists(spark, tables), start, target)
 
 
+def most_asked_separations(spark: SparkSession, tables: str, top: int = 3) -> DataFrame:
+    """The ``top`` most requested pairs, each answered from adjacency lines that are stored once.
+
+    A pair is searched from its smaller name, which is the way that the lines usually lead.
+    """
+    pairs = (
+        inputs.requests(spark, tables)
+        .where("start != target")
+        .selectExpr("least(start, target) AS start", "greatest(start, target) AS target")
+    )
+    most_asked = pairs.groupBy("start", "target").count().orderBy(F.desc("count"), "start", "target")
+    store = store_adjacency(inputs.adjacency_lists(spark, tables), new_folder(spark, "adjacency"))
+    report = spark.createDataFrame(
+        [], "start_city string, target_city string, n_requests bigint, hops int, directions bigint"
+    )
+    for start, target, n_requests in most_asked.take(top):
+        answer = search.degrees_of_separation(store, start, target)
+        report = report.union(answer.withColumn("n_requests", F.lit(n_requests))[report.columns])
+    return report
+
+
 def batch_separation(spark: SparkSession, tables: str) -> DataFrame:
     """Every request answered on the crawl's city graph, with one-way and with two-way edges."""
     graph = inputs.city_graph(spark, tables)

@@ -41,6 +41,27 @@ SELECT iteration, frontier_size,
 FROM levels WHERE iteration <= least(20, (SELECT min(iteration) FROM levels WHERE hits > 0))
 """
 
+MOST_ASKED_SEPARATIONS = f"""
+WITH RECURSIVE {ADJACENCY},
+asked AS (
+    SELECT least(a, b) AS start_city, greatest(a, b) AS target_city, count(*) AS n_requests
+    FROM (SELECT DISTINCT request_id, lower(start_city) a, lower(target_city) b FROM search_requests)
+    WHERE a <> b GROUP BY 1, 2 ORDER BY 3 DESC, 1, 2 LIMIT 3
+),
+walks(origin, node, steps) AS (
+    SELECT start_city, start_city, 0 FROM asked
+    UNION SELECT origin, dst, steps + 1 FROM walks JOIN arcs ON src = node WHERE steps < 21
+),
+reached AS (SELECT origin, node, min(steps) AS distance FROM walks GROUP BY ALL),
+arrivals AS (
+    SELECT origin, dst, distance + 1 AS hops, count(*) AS directions
+    FROM reached JOIN arcs ON src = node WHERE distance < 21 GROUP BY ALL
+)
+SELECT start_city, target_city, n_requests, min(hops) AS hops,
+    coalesce(arg_min(directions, hops), 0) AS directions
+FROM asked LEFT JOIN arrivals ON origin = start_city AND dst = target_city GROUP BY ALL
+"""
+
 EGO_NETWORK = f"""
 WITH RECURSIVE {PLACE_GRAPH},
 walks(node, steps) AS (

@@ -13,6 +13,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from placeweave.jobs.graph_export import publish_crawl_graph, stored_edges
 from placeweave.sources import archives, gzip_members
 from placeweave.sources.boundaries import read_boundary_files
 from placeweave.sources.graph_files import read_edges
@@ -83,6 +84,48 @@ def test_large_gzip_archives_are_shared_and_torn_ones_give_nothing(spark, tmp_pa
     assert len({row[3] for row in found if row[0] == "per record é%.gz"}) > 2
 
 
+@pytest.mark.parametrize("strict", [False, True])
+def test_the_fast_reader_gives_the_same_rows_from_shared_archives(spark, tmp_path, strict):
+    contents = [record(f"http://a.au/{n}", random.Random(n).randbytes(99).hex()) for n in range(16)]
+    members = wet(contents, packed=True)
+    odd_start, odd_end = map(gzip.compress, (b"\xef\xbb\xbfjunk", b"\xff\xe2WARC/1.0WARC/1.0WARC/1.0"))
+    (tmp_path / "large.gz").write_bytes(odd_start + members + odd_end)
+    (tmp_path / "small.gz").write_bytes(wet(contents[:1], packed=True))
+    (tmp_path / "plain.wet").write_bytes(wet(contents))
+    shared = archives.read_wet(spark, str(tmp_path), strict)
+    whole = archives.read_wet(spark, str(tmp_path), strict, split_gzip=False)
+    found = rows(shared.withColumn("task", F.spark_partition_id()))
+    assert [row[:2] for row in found] == rows(whole)
+    assert len({task for path, _, task in found if path.endswith("large.gz")}) > 2
+
+
+def test_the_graph_job_shares_a_large_archive_and_refuses_a_torn_one(spark, tmp_path):
+    bodies = [f"Alder {random.Random(n).randbytes(99).hex()} Elm" for n in range(12)]
+    members = wet([record(f"http://a.au/{n}", body) for n, body in enumerate(bodies)], packed=True)
+    (tmp_path / "cities.csv").write_text("Alder,1\nElm,2\n")
+    paths = [f"{tmp_path}/{name}" for name in ("cities.csv", "crawl.gz", "out")]
+    (tmp_path / "crawl.gz").write_bytes(members)
+    graph = publish_crawl_graph(spark, *paths)
+    assert (graph.facts["n_records"], graph.facts["n_kept"]) == (13, 12)
+    assert rows(stored_edges(spark, graph.folder)) == [("alder", "elm", 24)]
+    (tmp_path / "crawl.gz").write_bytes(members[:-9])
+    with pytest.raises(OSError, match="crawl.gz is not an intact"):
+        publish_crawl_graph(spark, *paths)
+
+
+@given(
+    parts=st.lists(st.sampled_from([b"WARC/1.0", b"WARC/", b"1.0", b"a", b""]), min_size=1),
+    split_bytes=st.integers(1, 90),
+)
+def test_stretches_give_the_lines_of_the_whole_text(parts, split_bytes):
+    data, lines = b"".join(gzip.compress(part, mtime=0) for part in parts), []
+    for one in gzip_members.find_stretches(io.BytesIO(data), 0, len(data), split_bytes):
+        cut = gzip_members.stretch_lines("f", io.BytesIO(data), one.start, one.text_bytes, b"WARC/1.0")
+        lines += [line for batch in cut for line in batch["value"].to_pylist()]
+    expected = b"".join(parts).split(b"WARC/1.0")
+    assert lines == (expected if expected[-1] else expected[:-1])
+
+
 @given(
     parts=st.lists(st.sampled_from([b"WARC/1.0", b"WARC/", b"1.0", b"\r\n", b"\r\n\r\n", b"a", b""])),
     per_member=st.integers(1, 3),
