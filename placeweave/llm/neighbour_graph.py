@@ -8,6 +8,9 @@ executor costs one round at most.
 
 Vectors are never broadcast. Circles are dealt into blocks, and a vector travels once to each block
 that needs it, so that even a node which is in every circle is no hot key.
+
+A node's edges lie in one row. Each is a single number, its score's order in the high bits and the
+neighbour in the low ones, so that lists are merged by sorting and the best edge is the least.
 """
 
 import math
@@ -18,11 +21,11 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.functions.columns import named
-from placeweave.llm.support import store
+from placeweave.llm.support import lists, store
 from placeweave.operators.ordering import numbered, top_per_group
 
 # The vector components that one block may ask for, and that one matrix product takes.
@@ -30,6 +33,10 @@ _BLOCK_COMPONENTS = 1 << 24
 _PRODUCT_COMPONENTS = 1 << 19
 # How many better neighbours a node takes from one circle.
 _OFFERS = 6
+# Every block is sent vectors of its own, so a block with fewer list entries than this doesn't pay.
+_ENTRIES_WORTH_A_BLOCK = 1 << 18
+# The most lists that are merged for one node at a time.
+_LISTS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -44,31 +51,37 @@ class Nodes:
     size: int
     dimension: int
 
-    def apply_to_lists(
+    @property
+    def mask(self) -> int:
+        """The bits of an edge that hold its neighbour."""
+        return (1 << max(32, self.size.bit_length())) - 1
+
+    def n_blocks(self, n_entries: int, numbers_per_entry: int) -> int:
+        """How many blocks share lists with ``n_entries`` nodes in all, and what is derived of them."""
+        n_cores = self.frame.sparkSession.sparkContext.defaultParallelism
+        # A block needs no node twice, so the vectors of a small index fit however long its lists.
+        if self.size * self.dimension > _BLOCK_COMPONENTS:
+            numbers_per_entry = max(numbers_per_entry, self.dimension)
+        worthwhile = min(n_cores, n_entries // _ENTRIES_WORTH_A_BLOCK + 1)
+        return max(worthwhile, math.ceil(n_entries * numbers_per_entry / _BLOCK_COMPONENTS))
+
+    def apply_to_blocks(
         self,
         rows: DataFrame,
-        n_listed: int,
+        n_blocks: int,
         function: Callable[[pa.Table, pa.Table], pa.Table],
         schema: str,
         details: DataFrame | None = None,
     ) -> DataFrame:
-        """Call ``function`` on blocks of ``rows`` and on the nodes in their ``members``, in order.
+        """Call ``function`` on each ``block`` of ``rows`` and the nodes in its ``members``, in order.
 
-        Blocks are cut by the first column. ``details`` has further columns for each node.
+        ``details`` has further columns for each node.
         """
-        # A block needs no node twice, so a small index is never shipped more often than it pays.
-        n_blocks = 2 * rows.sparkSession.sparkContext.defaultParallelism
-        per_entry = self.dimension if self.size * self.dimension > _BLOCK_COMPONENTS else 16
-        n_blocks = max(n_blocks, math.ceil(n_listed * per_entry / _BLOCK_COMPONENTS))
-        block = f"int(pmod(xxhash64({rows.columns[0]}), {n_blocks})) AS block"
         known = self.frame.select("node", "vector")
         known = known if details is None else known.join(details, "node")
-        wanted = rows.selectExpr(block, "explode(members) AS node").distinct()
-        left, right = (
-            side.repartitionById(n_blocks, "block").groupBy("block")
-            for side in (rows.selectExpr("*", block), wanted.join(known, "node"))
-        )
-        return left.cogroup(right).applyInArrow(
+        blocks = rows.repartitionById(n_blocks, "block").groupBy("block")
+        wanted = blocks.applyInArrow(_distinct_members, "block int, node long").join(known, "node")
+        return blocks.cogroup(wanted.repartitionById(n_blocks, "block").groupBy("block")).applyInArrow(
             lambda some, nodes: function(some, nodes.sort_by("node")), schema
         )
 
@@ -95,6 +108,11 @@ def vector_fingerprint(vector: str) -> Column:
     return F.struct(*named(**halves))
 
 
+def in_blocks(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
+    """The rows, each with the ``block`` that its ``key`` is dealt to."""
+    return rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int"))
+
+
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, fill: float = 0.0) -> np.ndarray:
     """A column of lists as rows of ``width``, cut or filled up at the end, of ``fill``'s type."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
@@ -116,28 +134,30 @@ def build_graph(
     if degree < 1 or tolerance <= 0:
         raise ValueError("degree and tolerance must be positive")
     nodes = _distinct_vectors(vectors)
-    circles, edges = _random_circles(nodes, 2 * degree, seed), None
+    circles = store(_random_circles(nodes, 2 * degree, seed))
+    edges = store(nodes.frame.selectExpr("node", "cast(array() AS array<long>) AS edges"))
+    n_blocks = nodes.n_blocks(nodes.size * 2 * degree, numbers_per_entry=16)
+    kernel = partial(_local_joins, dimension=nodes.dimension, degree=degree, mask=nodes.mask)
+    totals = {"fresh": F.sum("n_fresh"), "edges": F.sum(F.size("edges"))}
     for step in count():
-        kernel = partial(
-            _local_joins, dimension=nodes.dimension, degree=degree, offers=_OFFERS if step else 1
+        offered = nodes.apply_to_blocks(
+            in_blocks(circles.frame.where("n_fresh > 0").drop("floor"), "node", n_blocks),
+            n_blocks,
+            partial(kernel, offers=_OFFERS if step else 1),
+            "node long, edges array<long>, block int",
+            details=circles.frame.select("node", "floor"),
         )
-        offered = nodes.apply_to_lists(
-            circles.where("array_contains(fresh, true)").drop("floor"),
-            nodes.size * 2 * degree,
-            kernel,
-            "node long, neighbour long, score float",
-            details=circles.select("node", "floor"),
-        ).withColumn("fresh", F.lit(True))
-        if edges:
-            offered = offered.unionByName(edges.frame.withColumn("fresh", F.lit(False)))
-        edges = store(_best_edges(offered, degree), fresh=F.count_if("fresh"))
-        if edges.metrics["fresh"] <= tolerance * edges.rows:
+        known, edges = edges, store(_best_edges(edges.frame, offered, n_blocks, degree), **totals)
+        known.release()
+        circles.release()
+        if not edges.rows or edges.metrics["fresh"] <= tolerance * edges.metrics["edges"]:
             break
-        lot = F.xxhash64(F.lit(seed), F.lit(step), "node", "neighbour")
-        circles = store(_circles(edges.frame, degree, 2 * degree, lot)).frame
-    links = _circles(edges.frame, degree, 3 * degree, F.desc("score"))
-    links = store(links.select("node", F.array_distinct("members").alias("members"))).frame
-    return NeighbourGraph(nodes, edges.frame.drop("fresh"), links, degree)
+        lot = F.hash(F.lit(seed), F.lit(step), "node", "origin")
+        circles = store(_circles(edges.frame, nodes.mask, degree, lot))
+    links = _circles(edges.frame, nodes.mask, 2 * degree, F.col("edge"))
+    links = store(links.select("node", F.sort_array(F.array_distinct("members")).alias("members")))
+    pairs = edges.frame.selectExpr("node", f"explode({_neighbours(nodes.mask)}) AS neighbour")
+    return NeighbourGraph(nodes, pairs, links.frame, degree)
 
 
 def _distinct_vectors(vectors: DataFrame) -> Nodes:
@@ -158,54 +178,92 @@ def _random_circles(nodes: Nodes, size: int, seed: int) -> DataFrame:
     return nodes.frame.selectExpr(
         "node",
         f"array_prepend({drawn}, node) AS members",
-        f"array_repeat(true, {size + 1}) AS fresh",
-        "float('-inf') AS floor",
+        f"{size + 1} AS n_fresh",
+        "bigint(NULL) AS floor",
     )
 
 
-def _circles(edges: DataFrame, degree: int, size: int, preference: Column) -> DataFrame:
-    """Each node's neighbours, and by ``preference`` those that point to it, ``size`` in all.
+def _neighbours(mask: int) -> str:
+    return f"transform(edges, edge -> edge & {mask})"
+
+
+def _circles(edges: DataFrame, mask: int, n_inward: int, preference: Column) -> DataFrame:
+    """Each node with its neighbours and, by ``preference``, ``n_inward`` nodes that point to it.
 
-    ``floor`` is the score that a new neighbour must beat.
+    The first ``n_fresh`` of these ``members`` came by an edge of the last round.
     """
-    inward = edges.selectExpr("neighbour", "node", "score", "fresh", "false")
-    sides = edges.selectExpr("node", "neighbour", "score", "fresh", "true AS own").union(inward)
-    chosen = top_per_group(sides, "node", [F.desc("own"), preference, "neighbour"], size)
-    floor = f"if(count_if(own) < {degree}, float('-inf'), min(score) FILTER (WHERE own)) AS floor"
-    circle = F.collect_list(F.struct("neighbour", "fresh")).alias("circle")
+    inward = edges.selectExpr("node AS origin", "n_fresh", "posexplode(edges) AS (at, edge)")
+    inward = inward.selectExpr(f"edge & {mask} AS node", "origin", "edge", "at < n_fresh AS is_fresh")
+    chosen = top_per_group(inward, "node", [preference, "origin"], n_inward)
+    origins = chosen.groupBy("node").agg(
+        F.expr("sort_array(collect_list(origin) FILTER (WHERE is_fresh)) AS fresh"),
+        F.expr("sort_array(collect_list(origin) FILTER (WHERE NOT is_fresh)) AS old"),
+    )
+    return edges.join(origins, "node", "left").selectExpr(
+        "node",
+        f"flatten(array_compact(array(fresh, {_neighbours(mask)}, old, array(node)))) AS members",
+        "zeroifnull(array_size(fresh)) + n_fresh AS n_fresh",
+        "floor",
+    )
+
+
+def _best_edges(known: DataFrame, offered: DataFrame, n_blocks: int, degree: int) -> DataFrame:
+    """Each node's best ``edges``, the ``n_fresh`` new ones first, and the ``floor`` to beat next.
+
+    A hub is offered a list by every block, so many blocks are merged in several steps.
+    """
+    best = F.expr(f"slice(array_distinct(sort_array(flatten(collect_list(edges)))), 1, {degree})")
+    while n_blocks > _LISTS_AT_ONCE:
+        n_blocks = math.ceil(n_blocks / _LISTS_AT_ONCE)
+        offered = offered.withColumn("block", F.col("block") % n_blocks)
+        offered = offered.groupBy("node", "block").agg(best.alias("edges"))
+    # A task holds about one list of each node, so there is nothing to merge before the shuffle.
     return (
-        chosen.groupBy("node")
-        .agg(circle, F.expr(floor))
+        offered.unionByName(known.select("node", "edges"), allowMissingColumns=True)
+        .repartition("node")
+        .groupBy("node")
+        .agg(best.alias("best"), F.expr("first(edges) FILTER (WHERE block IS NULL) AS known"))
+        .withColumn("fresh", F.array_except("best", "known"))
         .selectExpr(
             "node",
-            "array_prepend(circle.neighbour, node) AS members",
-            "array_prepend(circle.fresh, false) AS fresh",
-            "floor",
+            "array_union(fresh, best) AS edges",
+            "size(fresh) AS n_fresh",
+            f"get(best, {degree - 1}) AS floor",
         )
     )
 
 
-def _best_edges(edges: DataFrame, degree: int) -> DataFrame:
-    """Each node's best edges; one that was known before is no longer ``fresh``."""
-    rank = F.dense_rank().over(Window.partitionBy("node").orderBy(F.desc("score"), "neighbour"))
-    best = edges.withColumn("rank", rank).where(F.col("rank") <= degree)
-    return best.groupBy("node", "neighbour").agg(
-        *named(score=F.max("score"), fresh=F.bool_and("fresh"))
-    )
+def _distinct_members(rows: pa.Table) -> pa.Table:
+    nodes = rows["members"].combine_chunks().flatten().unique()
+    return pa.table({"block": pa.repeat(rows["block"][0], len(nodes)), "node": nodes})
+
+
+def _sortable(bits: np.ndarray) -> np.ndarray:
+    """The bits of floats as integers that sort like them, or the other way round."""
+    return bits ^ (bits >> 31 & 0x7FFFFFFF)
+
+
+def _as_edges(scores: np.ndarray, neighbours: np.ndarray, mask: int) -> np.ndarray:
+    return _sortable((0 - scores).view(np.int32)).astype(np.int64) << 32 & ~mask | neighbours
+
+
+def _floor_scores(floors: pa.ChunkedArray) -> np.ndarray:
+    scores = -_sortable((floors.fill_null(0).to_numpy() >> 32).astype(np.int32)).view(np.float32)
+    return np.where(floors.is_null().to_numpy(), np.float32("-inf"), scores)
 
 
 def _local_joins(
-    circles: pa.Table, nodes: pa.Table, dimension: int, degree: int, offers: int
+    circles: pa.Table, nodes: pa.Table, dimension: int, degree: int, mask: int, offers: int
 ) -> pa.Table:
     """Compare the members of each circle that haven't met there, and offer each its best finds."""
-    ids, floors = nodes["node"].to_numpy(), nodes["floor"].to_numpy()
-    vectors = as_matrix(nodes["vector"], dimension)
+    ids, floors = nodes["node"].to_numpy(), _floor_scores(nodes["floor"])
+    vectors, n_fresh = as_matrix(nodes["vector"], dimension), circles["n_fresh"].to_numpy()
     width = 2 * degree + 1
     step = max(_PRODUCT_COMPONENTS // (width * max(dimension, width)), 1)
     found = []
     for start in range(0, len(circles), step):
         members = as_matrix(circles["members"].slice(start, step), width, -1)
-        fresh = as_matrix(circles["fresh"].slice(start, step), width, False)
+        fresh = np.arange(width) < n_fresh[start : start + step, None]
         rows = np.searchsorted(ids, members)
         one, other = rows[:, :, None], rows[:, None, :]
         gathered = vectors[rows]
@@ -213,17 +271,30 @@ def _local_joins(
             scores = (gathered @ gathered.transpose(0, 2, 1)).astype(np.float32)
         wanted = (scores > floors[one]) & (one != other) & (fresh[:, :, None] | fresh[:, None, :])
         wanted &= (members >= 0)[:, :, None] & (members >= 0)[:, None, :]
-        scores[~wanted] = -np.inf
-        best = np.argpartition(scores, -min(offers, width))[:, :, -offers:]
-        circle, member, pick = np.nonzero(np.take_along_axis(wanted, best, 2))
-        partner = best[circle, member, pick]
-        pairs = rows[circle, member] * len(ids) + rows[circle, partner]
-        found.append((pairs, scores[circle, member, partner]))
-    pairs, scores = map(np.concatenate, zip(*found))
-    pairs, firsts = np.unique(pairs, return_index=True)
-    (node, neighbour), scores = np.divmod(pairs, len(ids)), scores[firsts]
-    order = np.lexsort((-scores, node))
-    kept = order[np.arange(len(node)) - np.searchsorted(node, node) < degree]
-    return pa.table(
-        {"node": ids[node[kept]], "neighbour": ids[neighbour[kept]], "score": scores[kept]}
-    )
+        _keep_best(wanted, scores, offers)
+        at = np.flatnonzero(wanted)
+        partners = rows[at // width**2, at % width]
+        found.append((rows.ravel()[at // width], _as_edges(scores.ravel()[at], ids[partners], mask)))
+    node, edges = _least_distinct(*map(np.concatenate, zip(*found)), degree)
+    node, lengths = np.unique(node, return_counts=True)
+    block = pa.repeat(circles["block"][0], len(node))
+    return pa.table({"node": ids[node], "edges": lists(edges, lengths), "block": block})
+
+
+def _keep_best(wanted: np.ndarray, scores: np.ndarray, count: int) -> None:
+    """Leave each member that wants more than ``count`` partners only its best ones."""
+    crowded = wanted.sum(axis=2) > count
+    if crowded.any():
+        rivals = np.where(wanted[crowded], scores[crowded], -np.inf)
+        best = np.zeros(rivals.shape, bool)
+        np.put_along_axis(best, np.argpartition(rivals, -count)[:, -count:], True, 1)
+        wanted[crowded] = best
+
+
+def _least_distinct(node: np.ndarray, edges: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
+    """The ``count`` least distinct edges of each node, by node."""
+    values, ranks = np.unique(edges, return_inverse=True)
+    pairs = np.sort(node << 32 | ranks)
+    node, ranks = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
+    kept = np.arange(len(node)) - np.searchsorted(node, node) < count
+    return node[kept], values[ranks[kept]]

@@ -3,7 +3,10 @@
 All queries walk at once. Each has a *beam* of the best nodes that it has seen. In every round the
 best unexpanded nodes of each beam are joined to their links, and those to their vectors, until a
 beam has nothing left to expand. Recall is then measured against brute force on a sample of the
-queries, and the beams are widened for as long as it falls short.
+queries. For as long as it falls short, the stored beams are widened and walk on.
+
+Queries are dealt into blocks. A node's links and vector travel once to each block that needs them,
+so a node that every query passes is no hot key.
 """
 
 from collections.abc import Iterable, Iterator
@@ -15,12 +18,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from placeweave.functions.columns import named
-from placeweave.llm.neighbour_graph import NeighbourGraph, as_matrix, usable, vector_fingerprint
-from placeweave.llm.support import lists, lookup, pieces, store
-from placeweave.operators.joins import HotKeys, Lookup
+from placeweave.llm.neighbour_graph import (
+    NeighbourGraph,
+    as_matrix,
+    in_blocks,
+    usable,
+    vector_fingerprint,
+)
+from placeweave.llm.support import lists, lookup, pieces, ranges, store
+from placeweave.operators.joins import Lookup
 from placeweave.operators.ordering import top_per_group
-from placeweave.workspace import Saved
+from placeweave.workspace import scratch_tables
 
 _BEAM = "query_id long, vector array<double>, nodes array<long>, scores array<double>"
 _STATE = f"{_BEAM}, expanded array<boolean>, frontier array<long>"
@@ -71,14 +79,21 @@ def search(
     )
     scanned = top_per_group(scanned, "query_id", [F.desc("score"), "node"], 2 * k).drop("rank")
     truth = lookup(_ranked(scanned, ids, k).select("query_id", "vec_id"), "query_id", "vec_id")
-    beam = max(beam, 2 * k)
-    while True:
-        best = F.inline(F.slice(F.arrays_zip("nodes", "scores"), 1, 2 * k)).alias("node", "score")
-        found = store(_ranked(_walk(graph, queries, beam).select("query_id", best), ids, k))
-        recall = truth.join(found, skewed=False).count() / truth.rows if truth.rows else 1.0
-        if recall >= min_recall or beam >= graph.nodes.size:
-            return Found(found.frame, recall, beam)
-        beam *= 2
+    best = F.inline(F.slice(F.arrays_zip("nodes", "scores"), 1, 2 * k)).alias("node", "score")
+    beams, beam = _empty_beams(graph, queries.frame), max(beam, 2 * k)
+    with scratch_tables() as steps:
+        while True:
+            beams = _walk(graph, beams, beam)
+            found = store(_ranked(beams.select("query_id", best), ids, k))
+            recall = truth.join(found, skewed=False).count() / truth.rows if truth.rows else 1.0
+            if recall >= min_recall or beam >= graph.nodes.size:
+                break
+            # Expanding a beam once more brings back the nodes that it had no room for.
+            beams, beam = beams.withColumn("frontier", F.col("nodes")), 2 * beam
+    for table in steps:
+        if table is not found:
+            table.release()
+    return Found(found.frame, recall, beam)
 
 
 def _first_ids(graph: NeighbourGraph, count: int) -> Lookup:
@@ -95,13 +110,10 @@ def _ranked(scored: DataFrame, ids: Lookup, k: int) -> DataFrame:
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _walk(graph: NeighbourGraph, queries: Saved, beam: int) -> DataFrame:
-    """Each query's final beam. It starts from nodes spread over the index, and from its own."""
-    size, n_starts = graph.nodes.size, min(beam, graph.nodes.size)
-    spread = f"n -> pmod(pmod(xxhash64(query_id), {size}) + n * {size}L div {n_starts}, {size})"
-    starts = f"transform(sequence(1, {n_starts}), {spread})"
-    walking = (
-        queries.frame.withColumn("fingerprint", vector_fingerprint("vector"))
+def _empty_beams(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
+    """Beams that hold nothing yet. A query whose vector is indexed will expand that node first."""
+    return (
+        queries.withColumn("fingerprint", vector_fingerprint("vector"))
         .join(graph.nodes.frame.select("fingerprint", "node"), "fingerprint", "left")
         .selectExpr(
             "query_id",
@@ -109,43 +121,63 @@ def _walk(graph: NeighbourGraph, queries: Saved, beam: int) -> DataFrame:
             "cast(array() AS array<long>) AS nodes",
             "cast(array() AS array<double>) AS scores",
             "cast(array() AS array<boolean>) AS expanded",
-            f"array_compact(array_append({starts}, node)) AS members",
+            "array_compact(array(node)) AS frontier",
         )
     )
+
+
+def _walk(graph: NeighbourGraph, beams: DataFrame, beam: int) -> DataFrame:
+    """Each query's final beam. It goes on from its frontier and from nodes spread over the index."""
+    size, n_starts = graph.nodes.size, min(beam, graph.nodes.size)
+    spread = f"n -> pmod(pmod(xxhash64(query_id), {size}) + n * {size}L div {n_starts}, {size})"
+    starts = F.expr(f"transform(sequence(1, {n_starts}), {spread})")
+    is_open, entries = F.size("frontier") > 0, F.size("frontier").cast("long") * 2 * graph.degree + beam
     step = partial(_advance, dimension=graph.nodes.dimension, beam=beam)
-    n_listed, finished = queries.rows * n_starts, []
-    while True:
-        state = graph.nodes.apply_to_lists(walking, n_listed, step, _STATE)
-        state = store(state, open=F.sum(F.size("frontier")))
-        finished.append(state.frame.where("size(frontier) = 0"))
-        if not state.metrics["open"]:
-            return reduce(DataFrame.union, finished)
-        frontier = state.frame.select("query_id", F.explode("frontier").alias("node"))
-        hubs = HotKeys(Saved(frontier, {"rows": state.metrics["open"]}), ["node"])
-        reached = F.array_distinct(F.flatten(F.collect_list("members")))
-        reached = hubs.join([graph.links], "left").groupBy("query_id").agg(*named(members=reached))
-        walking = state.frame.join(reached, "query_id").drop("frontier")
-        n_listed = state.metrics["open"] * 2 * graph.degree
-
-
-def _advance(walking: pa.Table, nodes: pa.Table, dimension: int, beam: int) -> pa.Table:
-    """Score each query's new ``members``, merge them into its beam and pick what to expand next."""
+    state, finished = store(beams, entries=F.sum(entries)), []
+    walking = state.frame.withColumn("members", F.concat(starts, "frontier"))
+    while state.metrics["entries"]:
+        n_blocks = graph.nodes.n_blocks(state.metrics["entries"], numbers_per_entry=6)
+        walking = in_blocks(walking, "query_id", n_blocks)
+        frontier = walking.select("block", F.explode("frontier").alias("node")).distinct()
+        rows = walking.unionByName(frontier.join(graph.links, "node"), allowMissingColumns=True)
+        advanced = graph.nodes.apply_to_blocks(rows, n_blocks, step, _STATE)
+        state = store(advanced, entries=F.sum(F.when(is_open, entries)))
+        finished.append(state.frame.where(~is_open))
+        walking = state.frame.where(is_open)
+    return reduce(DataFrame.union, finished)
+
+
+def _advance(rows: pa.Table, nodes: pa.Table, dimension: int, beam: int) -> pa.Table:
+    """Score what each query meets, merge it into its beam and pick what to expand next.
+
+    ``rows`` has the links of every frontier ``node``, and the queries, whose node is null. A query
+    meets its own ``members`` and those of its frontier.
+    """
     ids, vectors = nodes["node"].to_numpy(), as_matrix(nodes["vector"], dimension)
-    columns = (walking[name] for name in ("nodes", "scores", "expanded", "members"))
+    rows = rows.sort_by("node")
+    linked, members = rows["node"].drop_null().to_numpy(), rows["members"].combine_chunks()
+    listed, lengths = members.flatten().to_numpy(), members.value_lengths().fill_null(0).to_numpy()
+    firsts, walking = np.cumsum(lengths) - lengths, rows.slice(len(linked))
+    columns = (walking[name] for name in ("nodes", "scores", "expanded", "frontier"))
     states = []
     for query, *state in zip(as_matrix(walking["vector"], dimension), *columns):
-        held, scores, expanded, met = (row.values.to_numpy(zero_copy_only=False) for row in state)
-        new = np.setdiff1d(met, held)
-        held = np.append(held, new)
-        scores = np.append(scores, np.einsum("ij,j", vectors[np.searchsorted(ids, new)], query))
+        held, scores, expanded, frontier = (row.values.to_numpy(zero_copy_only=False) for row in state)
+        at = np.append(np.searchsorted(linked, frontier), len(linked) + len(states))
+        met = np.sort(listed[ranges(firsts[at], lengths[at])])
+        met = met[np.diff(met, prepend=-1) > 0]
+        gains = np.einsum("ij,j", vectors.take(np.searchsorted(ids, met), axis=0), query)
+        if len(held) >= beam:
+            met, gains = met[gains >= scores[-1]], gains[gains >= scores[-1]]
+        new = ~np.isin(met, held, assume_unique=True)
+        held, scores = np.append(held, met[new]), np.append(scores, gains[new])
         best = np.lexsort((held, -scores))[:beam]
-        expanded = np.append(expanded, np.zeros(len(new), bool))[best]
+        expanded = np.append(expanded, np.zeros(new.sum(), bool))[best]
         frontier = np.flatnonzero(~expanded)[: max(beam // 3, 1)]
         expanded[frontier] = True
         states.append((held[best], scores[best], expanded, held[best][frontier]))
     result = walking.select(["query_id", "vector"])
-    for name, rows in zip(("nodes", "scores", "expanded", "frontier"), zip(*states)):
-        result = result.append_column(name, lists(np.concatenate(rows), [len(row) for row in rows]))
+    for name, values in zip(("nodes", "scores", "expanded", "frontier"), zip(*states)):
+        result = result.append_column(name, lists(np.concatenate(values), list(map(len, values))))
     return result
 
 

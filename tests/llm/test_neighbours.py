@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from placeweave.llm import neighbour_graph
 from placeweave.llm.neighbour_graph import build_graph
 from placeweave.llm.neighbour_search import search
 from placeweave.llm.queries import nearest_embeddings
@@ -48,6 +49,22 @@ def test_descent_finds_true_edges_and_a_narrow_beam_is_widened(spark):
     assert found.recall == recall(rows(found.frame), brute_force(vectors, queries, 2)) >= 0.98
 
 
+def test_a_hub_in_many_blocks_changes_neither_edges_nor_results(spark, monkeypatch):
+    matrix = np.random.default_rng(1).normal(1, 1, size=(150, 6))
+    matrix[7] = 50
+    indexed = frame(spark, VECTOR, enumerate(matrix.astype(np.float32).tolist()))
+
+    def outcome() -> tuple[list, list]:
+        graph = build_graph(indexed, degree=8, tolerance=0.9)
+        return rows(graph.edges), rows(search(graph, indexed, k=2, beam=6, min_recall=0).frame)
+
+    in_one_block = outcome()
+    assert sum(neighbour == 7 for _, neighbour in in_one_block[0]) > 140
+    monkeypatch.setattr(neighbour_graph, "_BLOCK_COMPONENTS", 8000)
+    monkeypatch.setattr(neighbour_graph, "_LISTS_AT_ONCE", 2)
+    assert outcome() == in_one_block
+
+
 def test_copies_ties_and_unusable_vectors(spark, as_if_huge):
     usable = [(n, [1.0, 1.0]) for n in range(100, 160)]
     usable += [(1, [2.0, 0.0]), (2, [0.0, 2.0]), (3, [-1.0, -1.0]), (130_000, [4.0, 0.0])]
