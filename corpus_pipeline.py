@@ -12,6 +12,7 @@ from placeweave.llm.decontamination import drop_contaminated
 from placeweave.llm.queries import TOXIC_FROM, read, shards_of, standard_mix, toxicity_model
 from placeweave.llm.simhash import drop_near_duplicates
 from placeweave.llm.support import store
+from placeweave.workspace import scratch_tables
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,8 +50,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``, each reading what the one before wrote as Parquet."""
-    docs = read(spark, sf_dir, "documents")
+    """Apply the stages to ``documents``, each reading what the one before wrote as Parquet.
+
+    Once a stage's result is stored, its scratch tables and the result before it are released.
+    """
+    docs, spent = read(spark, sf_dir, "documents"), []
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir)).frame
+        with scratch_tables() as working:
+            result = stage(spark, docs, sf_dir)
+        kept = store(result)
+        for table in spent + working:
+            table.release()
+        docs, spent = kept.frame, [kept]
     return docs
