@@ -6,6 +6,9 @@ import pytest
 
 import corpus_pipeline
 from placeweave.llm.support import store
+from placeweave.llm.training_order import read_training_order
+from placeweave.sources.folders import is_complete
+from placeweave.workspace import scratch_tables
 from tests.helpers import frame, rows
 from tests.llm.corpora import ODD_DOCUMENTS, documents, prose
 from tests.llm.test_toxicity import message
@@ -41,6 +44,18 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, folder):
     assert {doc_id for (ids,) in rows(index.select("doc_ids")) for doc_id in ids} == set(held[4])
 
 
+def test_a_run_leaves_its_input_and_only_its_last_scratch_table(spark, folder):
+    corpus = [(n, message(n, n % 5 == 0), f"source{n % 3}") for n in range(1000, 1200)]
+    documents(spark, corpus).write.parquet(f"{folder}/documents.parquet")
+    with scratch_tables() as written:
+        index = corpus_pipeline.run(spark, folder)
+    *earlier, last = (is_complete(spark, table.scratch.path) for table in written)
+    assert last and len(earlier) >= 4 and not any(earlier)
+    ((shards,),) = rows(index.select("folder").distinct())
+    assert read_training_order(spark, shards).count() == index.count() > 0
+    assert spark.read.parquet(f"{folder}/documents.parquet").count() == len(corpus)
+
+
 def test_an_empty_corpus(spark, folder):
     documents(spark, []).write.parquet(f"{folder}/documents.parquet")
     assert rows(corpus_pipeline.run(spark, folder)) == []
