@@ -33,8 +33,6 @@ _BLOCK_COMPONENTS = 1 << 24
 _PRODUCT_COMPONENTS = 1 << 19
 # How many better neighbours a node takes from one circle.
 _OFFERS = 6
-# Every block is sent vectors of its own, so a block with fewer list entries than this doesn't pay.
-_ENTRIES_WORTH_A_BLOCK = 1 << 18
 # The most lists that are merged for one node at a time.
 _LISTS_AT_ONCE = 1024
 
@@ -57,13 +55,12 @@ class Nodes:
         return (1 << max(32, self.size.bit_length())) - 1
 
     def n_blocks(self, n_entries: int, numbers_per_entry: int) -> int:
-        """How many blocks share lists with ``n_entries`` nodes in all, and what is derived of them."""
+        """One block for each core, or more if lists with ``n_entries`` nodes in all would not fit."""
         n_cores = self.frame.sparkSession.sparkContext.defaultParallelism
         # A block needs no node twice, so the vectors of a small index fit however long its lists.
         if self.size * self.dimension > _BLOCK_COMPONENTS:
             numbers_per_entry = max(numbers_per_entry, self.dimension)
-        worthwhile = min(n_cores, n_entries // _ENTRIES_WORTH_A_BLOCK + 1)
-        return max(worthwhile, math.ceil(n_entries * numbers_per_entry / _BLOCK_COMPONENTS))
+        return max(n_cores, math.ceil(n_entries * numbers_per_entry / _BLOCK_COMPONENTS))
 
     def apply_to_blocks(
         self,
