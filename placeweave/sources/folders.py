@@ -120,6 +120,16 @@ def reader_path(file_path: str) -> str:
     return _GLOB_SYNTAX.sub(r"\\\g<0>", unquote(file_path))
 
 
+def enclosing_folder(spark: SparkSession, path: str) -> tuple[str, int]:
+    """The deepest existing folder around all that a folder or glob can match, and how deep it is."""
+    before_glob = re.sub(f"[^/]*{_GLOB_SYNTAX.pattern}.*", "", path)
+    file_system, folder = _locate(spark, before_glob or ".")
+    folder = file_system.makeQualified(folder)
+    while not (folder.isRoot() or file_system.isDirectory(folder)):
+        folder = folder.getParent()
+    return folder.toString(), folder.depth()
+
+
 def resolved_uri(spark: SparkSession, path: str) -> str:
     """The full, escaped address of ``path`` in the store that holds it, past any mount table."""
     file_system, hadoop_path = _locate(spark, path)

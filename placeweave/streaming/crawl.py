@@ -107,8 +107,12 @@ def track_archive_folder(
     needle: str = DEFAULT_NEEDLE,
     every: str | None = None,
     files_per_batch: int = 1000,
+    split_gzip: bool = True,
 ) -> RunningJob:
-    """Keep each city's page count as archives appear in ``folder``; quarantine unreadable ones."""
+    """Keep each city's page count as archives appear in ``folder``; quarantine unreadable ones.
+
+    Large gzip files are shared among tasks as in :func:`stream_archives`.
+    """
     counts = KeyedTable(
         spark,
         f"{job_dir}/city_pages",
@@ -126,7 +130,8 @@ def track_archive_folder(
         quarantine(pages.where(has_fault).select(empty.columns).union(empty), job_dir, batch_id)
         counts.commit(entity_pages(pages.where("is_new")).toDF("city", "n_pages"), batch_id)
 
-    pieces = with_fault_keys(blank_unkept(stream_archives(spark, folder, files_per_batch), needle))
+    archives = stream_archives(spark, folder, files_per_batch, split_gzip)
+    pieces = with_fault_keys(blank_unkept(archives, needle))
     seen = _sightings(pieces, dictionary, ["doc_key", "file_path", "reason"], keep_empty=has_fault)
     return RunningJob(start(_each_update(seen, apply), job_dir, every), counts.read)
 

@@ -59,8 +59,8 @@ def test_stray_and_unclosed_quotes_spoil_no_other_row(spark, tmp_path):
     assert_rows(read, [(*row, 7) for row in expected + tail])
 
 
-@pytest.mark.parametrize("strict", [False, True])
-def test_large_gzip_archives_are_shared_and_torn_ones_give_nothing(spark, tmp_path, strict):
+def deliver_archives(folder: Path, strict: bool = False) -> list[tuple]:
+    """Write intact, misleading and damaged archives, and return the rows that they stand for."""
     contents = [record(f"http://a.au/{n}", random.Random(n).randbytes(99).hex()) for n in range(25)]
     members = wet(contents, packed=True)
     payloads = {
@@ -73,10 +73,16 @@ def test_large_gzip_archives_are_shared_and_torn_ones_give_nothing(spark, tmp_pa
     }
     expected = []
     for name, payload in payloads.items():
-        (tmp_path / name).write_bytes(payload)
+        (folder / name).write_bytes(payload)
         text = brute_force.file_text(name, payload)
         pieces = brute_force.whole_records(text) if strict else brute_force.chunks(text)
         expected += [(name, piece, None) for piece in pieces] if text else [(name, None, "damaged")]
+    return expected
+
+
+@pytest.mark.parametrize("strict", [False, True])
+def test_large_gzip_archives_are_shared_and_torn_ones_give_nothing(spark, tmp_path, strict):
+    expected = deliver_archives(tmp_path, strict)
     read = archives.read_archives(spark, str(tmp_path), strict, exact_ends=False)
     read = read.withColumn("task", F.spark_partition_id())
     found = [(unquote(Path(path).name), *rest) for path, *rest in rows(read)]
@@ -84,6 +90,23 @@ def test_large_gzip_archives_are_shared_and_torn_ones_give_nothing(spark, tmp_pa
     assert len({row[3] for row in found if row[0] == "per record é%.gz"}) > 2
 
 
+def test_a_watched_folder_shares_large_archives_and_may_change_its_reader(spark, tmp_path):
+    watched = tmp_path / "in é%"
+    for week, split_gzip in enumerate([True, False, True]):
+        folder = watched / f"week é{week}" / "50% done"
+        folder.mkdir(parents=True)
+        expected = deliver_archives(folder)
+        read = archives.stream_archives(spark, f"{watched}/week*", split_gzip=split_gzip)
+        writer = read.withColumn("task", F.spark_partition_id()).writeStream.trigger(availableNow=True)
+        writer.start(f"{tmp_path}/out", checkpointLocation=f"{tmp_path}/state").awaitTermination()
+        so_far = [(Path(unquote(path)), *rest) for path, *rest in rows(spark.read.load(f"{tmp_path}/out"))]
+        found = [(path.name, *rest) for path, *rest in so_far if folder.parent.name in path.parts]
+        assert sorted(row[:3] for row in found) == sorted(expected)
+        assert len(so_far) == (week + 1) * len(expected)
+        n_tasks = len({row[3] for row in found if row[0] == "per record é%.gz"})
+        assert n_tasks > 2 if split_gzip else n_tasks == 1
+
+
 @pytest.mark.parametrize("strict", [False, True])
 def test_the_fast_reader_gives_the_same_rows_from_shared_archives(spark, tmp_path, strict):
     contents = [record(f"http://a.au/{n}", random.Random(n).randbytes(99).hex()) for n in range(16)]
