@@ -1,20 +1,15 @@
 """The list of names to look for, prepared for matching against billions of tokens."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from placeweave.functions.columns import rows_digest
 from placeweave.functions.text import entity_name, is_token
 from placeweave.operators.joins import Lookup
-from placeweave.workspace import broadcast_bytes
 
 # No word is empty, so this entry lets a page pass the match without mentioning anything.
 NO_MENTION = ""
 
-# What a 64-bit word of the Bloom filter takes as a broadcast row, with its key.
-_BYTES_PER_FILTER_WORD = 48
-_NAMES_PER_FILTER_WORD = 4
-
 
 def listed_names(gazetteer: DataFrame) -> DataFrame:
     """The gazetteer's rows that have a name, with that name in matching form as ``entity``."""
@@ -40,29 +35,6 @@ class Dictionary:
         self.longest: int = self._names.metrics["longest"] or 1
 
     def keep(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``entity`` is listed."""
-        if not self._names.is_small:
-            rows = self._plausible(rows)
-        return self._names.join(rows, how="left_semi")
-
-    def _plausible(self, rows: DataFrame) -> DataFrame:
-        """Shed most unlisted tokens before a shuffle, by a Bloom filter that may be broadcast."""
-        room = broadcast_bytes(rows.sparkSession) // _BYTES_PER_FILTER_WORD
-        n_words = min(self._names.rows // _NAMES_PER_FILTER_WORD + 1, room)
-        if not n_words:
-            return rows
-        word = F.pmod(F.xxhash64("entity"), F.lit(n_words))
-        bits = _filter_bits(F.hash("entity"))
-        bloom = self._names.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-        may_be_listed = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-        return rows.join(F.broadcast(bloom), may_be_listed, "left_semi")
-
-
-def _filter_bits(hashed: Column) -> Column:
-    """Three bits of a word, each chosen by six bits of the hash."""
-    one = F.lit(1).cast("bigint")
-    first, second, third = (
-        F.call_function("shiftleft", one, F.shiftright(hashed, skip).bitwiseAND(63))
-        for skip in (0, 6, 12)
-    )
-    return first.bitwiseOR(second).bitwiseOR(third)
+        """The rows whose ``entity`` is listed. Most others are shed before any shuffle."""
+        plausible, _ = self._names.sift(rows)
+        return self._names.join(plausible, how="left_semi")

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
+from placeweave.functions.columns import check_choice
 from placeweave.workspace import Saved, broadcast_bytes, checkpoint, rows_per_task
 
 SHARD = "_shard"
@@ -14,6 +15,11 @@ SHARD = "_shard"
 # A key is hot only above 1 / _MAX_HOT_KEYS of all rows, which bounds the list of hot keys.
 _MAX_HOT_KEYS = 100_000
 _BYTES_PER_FIELD = 16
+# What a 64-bit word of a Bloom filter takes as a broadcast row, with its number.
+_BYTES_PER_FILTER_WORD = 48
+_KEYS_PER_FILTER_WORD = 4
+# A filter that is fuller than this lets over half of all other keys through.
+_MOST_KEYS_PER_FILTER_WORD = 32
 
 
 class HotKeys:
@@ -119,6 +125,37 @@ class Lookup:
         """``edges`` joined to this table at both ends, with prefixes ``src_`` and ``dst_``."""
         return self._join(edges, {"dst_": ["dst"], "src_": ["src"]}, how, skewed=True)
 
+    def join_sparse(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """:meth:`join` for wide ``rows`` without hot keys, of which only a few have a partner.
+
+        Where the join must be shuffled, most rows without a partner go around the shuffle. If the
+        result includes them, ``rows`` are read twice for that.
+        """
+        check_choice("how", how, "inner", "left_semi", "left", "left_anti")
+        candidates, others = self.sift(rows)
+        joined = self.join(candidates, how=how, skewed=False)
+        if others is None or how in ("inner", "left_semi"):
+            return joined
+        return joined.unionByName(others, allowMissingColumns=True)
+
+    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The ``rows`` that may have a partner and those that can't, told apart without a shuffle.
+
+        A Bloom filter within the broadcast limit decides. If the table itself is within that limit,
+        or has too many keys for such a filter, all rows may have a partner.
+        """
+        room = broadcast_bytes(rows.sparkSession) // _BYTES_PER_FILTER_WORD
+        n_words = min(self.rows // _KEYS_PER_FILTER_WORD + 1, room)
+        if self.is_small or self.rows > n_words * _MOST_KEYS_PER_FILTER_WORD:
+            return rows, None
+        # Equal values hash alike only if they are of one type.
+        fields = self.frame.schema.toNullable()
+        keys = [F.col(key).try_cast(fields[key].dataType) for key in self._keys]
+        word, bits = F.pmod(F.xxhash64(*keys), F.lit(n_words)), _filter_bits(F.hash(*keys))
+        bloom = F.broadcast(self.frame.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        may_match = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+        return rows.join(bloom, may_match, "left_semi"), rows.join(bloom, may_match, "left_anti")
+
     def _join(
         self, rows: DataFrame | Saved, places: Mapping[str, list[str]], how: str, skewed: bool
     ) -> DataFrame:
@@ -152,6 +189,16 @@ def _join_stream(rows: DataFrame, table: DataFrame, on: list[str], how: str) ->
     return rows.join(table.withColumn(SHARD, _each_shard(shards)), [*on, SHARD], how).drop(SHARD)
 
 
+def _filter_bits(hashed: Column) -> Column:
+    """Three bits of a word, each chosen by six bits of the hash."""
+    one = F.lit(1).cast("bigint")
+    first, second, third = (
+        F.call_function("shiftleft", one, F.shiftright(hashed, skip).bitwiseAND(63))
+        for skip in (0, 6, 12)
+    )
+    return first.bitwiseOR(second).bitwiseOR(third)
+
+
 def _key(columns: Sequence[str]) -> Column:
     return F.struct(*(F.col(name).alias(f"part{index}") for index, name in enumerate(columns)))
 
