@@ -67,12 +67,15 @@ def _euler_tours(forest: DataFrame, marks: DataFrame) -> DataFrame:
 
 def _totals_to_end(tour: DataFrame) -> DataFrame:
     """Each arc's ``n_nodes`` and ``mark`` combined with those of all later arcs of its tour."""
+    spent = None
     while True:
         ahead = tour.selectExpr("arc AS next", "struct(next, n_nodes, mark) AS ahead")
         jumped = tour.join(ahead, "next").selectExpr(
             "arc", "ahead.next", "n_nodes + ahead.n_nodes", "mark ^ ahead.mark"
         )
         stored = write_table(tour.where("next IS NULL").union(jumped), open=F.count("next"))
-        tour = stored.frame
+        if spent:
+            spent.release()
+        tour, spent = stored.frame, stored
         if not stored.metrics["open"]:
             return tour

@@ -76,7 +76,9 @@ def _roots(pointers: DataFrame) -> Lookup:
             jumped = parents.join(jumped, "parent", how="left", prefix="up_").selectExpr(
                 "node", "coalesce(up_parent, parent) AS parent", "up_parent IS NOT NULL AS moved"
             )
+        spent = parents.saved
         parents = Lookup(jumped, "node", save=write_table, moved=F.count_if("moved"))
+        spent.release()
         if not parents.metrics["moved"]:
             return parents
 

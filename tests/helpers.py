@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from placeweave.sources.folders import is_complete
 from placeweave.sources.keyed_table import KeyedTable
+from placeweave.workspace import Saved
 
 
 def frame(spark: SparkSession, schema: str, values: Iterable[tuple]) -> DataFrame:
@@ -41,6 +43,11 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def remaining(tables: Iterable[Saved]) -> list[Saved]:
+    """The scratch tables that have not been released."""
+    return [table for table in tables if is_complete(table.frame.sparkSession, table.scratch.path)]
+
+
 @contextmanager
 def stopped_at_commit(nth: int, after_writing: bool = False) -> Iterator[None]:
     """Expect the block to die at its ``nth`` table commit, just before or just after the write."""

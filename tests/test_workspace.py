@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from placeweave import workspace
 from placeweave.graph.arcs import laid_out
+from placeweave.graph.components import component_labels
 from placeweave.graph.routes import spread_minimum
-from tests.helpers import physical_plan, rows
+from tests.helpers import physical_plan, remaining, rows
 
 
 def test_intermediate_tables_go_to_the_folder_that_the_session_names(spark):
@@ -52,6 +53,13 @@ def test_only_scratch_tables_are_listed_and_released(spark, tmp_path):
     assert rows(result.frame) == [(0,), (0,), (1,)]
 
 
+def test_pointer_jumping_keeps_only_its_last_pass(spark):
+    with workspace.scratch_tables() as passes:
+        labels = component_labels(spark.range(0, 50, 1, 2).selectExpr("id AS src", "id + 1 AS dst"))
+    assert len(passes) > 2 and len(remaining(passes)) == 1
+    assert rows(labels) == [(node, 0) for node in range(51)]
+
+
 def test_a_loop_survives_losing_its_cache_and_leaves_a_short_plan(spark):
     chain = spark.range(9).selectExpr("id AS src", "id + 1 AS dst")
     with laid_out(chain) as arcs:
