@@ -73,7 +73,7 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows, with all their columns, that overlap no item of ``benchmark (item_id, text)``."""
     found = _contaminated(docs, benchmark, rule)
-    return found.join(keyed_rows(docs), how="left_anti", skewed=False).select("row.*")
+    return found.join_sparse(keyed_rows(docs), "left_anti").select("row.*")
 
 
 def _contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> Lookup:
@@ -94,7 +94,7 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> DataF
     suspects = suspects.agg(F.collect_list(F.struct("item_id", "item_text", "shifts")).alias("items"))
     return (
         lookup(suspects, "key")
-        .join(texts, skewed=False)
+        .join_sparse(texts)
         .mapInArrow(
             partial(_verified, rule=rule),
             f"{key}, item_id {items.frame.schema['item_id'].dataType.simpleString()}, "

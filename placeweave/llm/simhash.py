@@ -73,7 +73,7 @@ def drop_near_duplicates(
     stays = F.expr("key = keeper").alias("stays")
     fates = grouped.groupBy("key", stays).count().where("NOT stays OR count > 1")
     contested = lookup(fates.drop("count"), "key", repeated=F.count_if("stays"))
-    rows = contested.join(keyed_rows(docs), how="left", skewed=False)
+    rows = contested.join_sparse(keyed_rows(docs), "left")
     kept = rows.where("stays IS NULL")
     if contested.metrics["repeated"]:
         kept = kept.unionByName(rows.where("stays").dropDuplicates(["key"]))

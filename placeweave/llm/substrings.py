@@ -28,10 +28,13 @@ from placeweave.llm.support import (
     lists,
     lookup,
     pieces,
+    slices,
     store,
     word_hashes,
 )
 
+_WINDOWS_AT_ONCE = 1 << 15
+
 
 def remove_repeated_passages(
     docs: DataFrame, window: int = 50, counters_per_run: float = 4.0
@@ -47,7 +50,7 @@ def remove_repeated_passages(
     A null text has no words. Repeats within a document stay, and rows that share an id count as
     one document. A row without an id has no place in the order: it loses nothing and causes no loss.
     Other columns are ignored, and an empty table gives no rows. A text of any length is read whole,
-    and its task holds all of its words at once.
+    a slice of its words at a time, and takes up to seventy bytes a word.
     """
     if window < 1:
         raise ValueError(f"window must be at least 1; got {window}")
@@ -67,7 +70,7 @@ def remove_repeated_passages(
     suspects = lookup(repeated.groupBy("key").agg(bounds.alias("bounds")), "key")
 
     owners = (
-        suspects.join(texts, skewed=False)
+        suspects.join_sparse(texts)
         .select("key.doc_id", "text", "bounds")
         .mapInArrow(partial(_suspect_windows, window=window), f"{doc_id}, high long, low long")
         .groupBy("high", "low")
@@ -91,6 +94,15 @@ def _or_empty(name: str) -> Column:
     return F.coalesce(name, F.array())
 
 
+def _hashed(text: bytes) -> np.ndarray:
+    return np.concatenate([word_hashes(part.split()) for part in slices(text)])
+
+
+def _spaced(text: bytes) -> bytes:
+    """A text's words, each followed by one space."""
+    return b"".join([b" ".join([*part.split(), b""]) for part in slices(text)])
+
+
 def _anchors(hashes: np.ndarray, window: int) -> np.ndarray:
     """For each window, the least hash among its stretches of a quarter to half of its length."""
     stretch = 1
@@ -108,7 +120,7 @@ def _anchors(hashes: np.ndarray, window: int) -> np.ndarray:
 def _anchor_runs(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """Each text's ranges ``[start, end)`` of windows with one anchor, for many texts at a time."""
     for piece in pieces(batches):
-        texts = [word_hashes(text.as_py().split()) for text in piece["text"]]
+        texts = [_hashed(text.as_py()) for text in piece["text"]]
         sizes = np.array([len(text) for text in texts])
         firsts, n_windows = np.cumsum(sizes) - sizes, sizes - window + 1
         anchors = _anchors(np.concatenate(texts), window)
@@ -132,18 +144,16 @@ class _Windows:
     """A text's windows in the ranges ``bounds``: their ``positions`` and their digests' halves."""
 
     def __init__(self, text: bytes, bounds: list[int], window: int):
-        # Every word is followed by one space, so word n starts just after the n-th.
-        self.spaced = b" ".join([*text.split(), b""])
-        spaces = np.flatnonzero(np.frombuffer(b" " + self.spaced, np.uint8) == ord(" "))
-        self.offsets = offsets = spaces.tolist()
-        ranges = list(batched(bounds, 2))
-        self.positions = np.concatenate([np.arange(0), *starmap(np.arange, ranges)])
-        digests = [
-            xxh3_128_digest(self.spaced[first:last])
-            for start, end in ranges
-            for first, last in zip(offsets[start:end], offsets[start + window : end + window])
-        ]
-        self.digests = np.frombuffer(b"".join(digests), "<i8").reshape(-1, 2)
+        self.spaced = spaced = _spaced(text)
+        # Word n starts just after the n-th space.
+        self.offsets = offsets = np.flatnonzero(np.frombuffer(b" " + spaced, np.uint8) == ord(" "))
+        self.positions = np.concatenate([np.arange(0), *starmap(np.arange, batched(bounds, 2))])
+        self.digests = np.empty((len(self.positions), 2), np.int64)
+        for at in range(0, len(self.positions), _WINDOWS_AT_ONCE):
+            some = self.positions[at : at + _WINDOWS_AT_ONCE]
+            spans = zip(offsets[some].tolist(), offsets[some + window].tolist())
+            digests = b"".join([xxh3_128_digest(spaced[first:last]) for first, last in spans])
+            self.digests[at : at + len(some)] = np.frombuffer(digests, "<i8").reshape(-1, 2)
 
 
 def _suspect_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
@@ -160,8 +170,8 @@ def _suspect_windows(batches: Iterable[pa.RecordBatch], window: int) -> Iterator
 def _cut(text: bytes, bounds: list[int], owned: np.ndarray, window: int) -> tuple:
     """Remove the suspect windows of which this document is not the first holder."""
     if not bounds:
-        words = text.split()
-        return len(words), 0, b" ".join(words), []
+        spaced = _spaced(text)
+        return spaced.count(b" "), 0, spaced[:-1], []
     suspects = _Windows(text, bounds, window)
     owned, halves = np.sort(owned), suspects.digests[:, 0]
     lost = suspects.positions[owned.searchsorted(halves) == owned.searchsorted(halves, "right")]

@@ -2,34 +2,49 @@
 
 import tracemalloc
 
+import numpy as np
 import pyarrow as pa
 import pytest
 
-from placeweave.llm import simhash
+from placeweave.llm import simhash, substrings
 from placeweave.llm.spaced_seeds import OverlapRule
 from placeweave.llm.support import pieces
 from placeweave.llm.toxicity_features import TermList, term_totals
 from tests.llm.corpora import prose
 
 TEXT = (prose(1, 1500) + " ").encode() * 1000
+N_WORDS = 1500 * 1000
 BATCH = pa.record_batch({"text": [TEXT], "positive": [True]})
 STEPS = {
     "term totals": lambda: sum(map(len, term_totals([BATCH]))),
     "toxicity features": lambda: TermList(prose(1, 9).split()).entries(BATCH["text"]),
     "fingerprint": lambda: simhash._simhash(TEXT, 3),
     "benchmark words": lambda: OverlapRule().words(TEXT),
+    "text without repeats": lambda: substrings._cut(TEXT, [], np.arange(0), 50),
+}
+WINDOW_STEPS = {
+    "anchors": lambda: list(substrings._anchor_runs([BATCH.rename_columns(["text", "key"])], 50)),
+    "all windows repeated": lambda: substrings._cut(TEXT, [0, N_WORDS - 49], np.arange(0), 50),
 }
 
 
-@pytest.mark.parametrize("step", STEPS)
-def test_a_ten_megabyte_text_takes_a_few_times_its_size(step):
+def peak_bytes(step) -> int:
     tracemalloc.start()
     try:
-        STEPS[step]()
-        _, peak = tracemalloc.get_traced_memory()
+        step()
+        return tracemalloc.get_traced_memory()[1]
     finally:
         tracemalloc.stop()
-    assert len(TEXT) > 10e6 and peak < 5 * len(TEXT)
+
+
+@pytest.mark.parametrize("step", STEPS)
+def test_a_ten_megabyte_text_takes_a_few_times_its_size(step):
+    assert len(TEXT) > 10e6 and peak_bytes(STEPS[step]) < 5 * len(TEXT)
+
+
+@pytest.mark.parametrize("step", WINDOW_STEPS)
+def test_its_windows_take_a_few_numbers_a_word(step):
+    assert peak_bytes(WINDOW_STEPS[step]) < 72 * N_WORDS
 
 
 def test_a_skewed_batch_is_cut_by_its_real_bytes():
