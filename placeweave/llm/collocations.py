@@ -11,6 +11,7 @@ from placeweave.functions.columns import named
 from placeweave.llm.prefix_free import chunk_dictionary, frequent_phrases
 from placeweave.llm.support import lookup, store, utf8
 from placeweave.operators.ordering import numbered
+from placeweave.workspace import scratch_tables
 
 UNKNOWN_LANGUAGE = "und"
 
@@ -33,17 +34,17 @@ def mine_collocations(
     if max_words < 2 or min_count < 1:
         raise ValueError("max_words must be at least 2, and min_count at least 1")
     lang = F.coalesce("lang", F.lit(UNKNOWN_LANGUAGE))
-    dictionary = chunk_dictionary(docs.select(named(lang=utf8(lang), text=utf8("text"))), max_words)
+    with scratch_tables() as parse:
+        dictionary = chunk_dictionary(docs.select(named(lang=utf8(lang), text=utf8("text"))), max_words)
     counts = frequent_phrases(dictionary, max_words, min_count)
+    sizes = lookup(dictionary.groupBy("lang").agg(F.expr("sum(owned * frequency) AS n")), "lang")
+    # The parse is about as large as the corpus, and all that is needed of it is stored by now.
+    for table in parse:
+        table.release()
     counts = counts.withColumn("phrase", F.col("phrase").cast("string"))
     candidates = counts.where("n_words > 1").withColumnRenamed("frequency", "a")
     scored = _at_weakest_cut(_unabsorbed(candidates, absorbed_percent), counts)
-    sizes = dictionary.groupBy("lang").agg(F.expr("sum(owned * frequency) AS n"))
-    return (
-        lookup(sizes, "lang")
-        .join(scored)
-        .select(F.col("lang").cast("string"), "phrase", "a", "l", "r", "n", "score")
-    )
+    return sizes.join(scored).select(F.col("lang").cast("string"), "phrase", "a", "l", "r", "n", "score")
 
 
 def best_collocations(collocations: DataFrame, per_language: int = 2000) -> DataFrame:

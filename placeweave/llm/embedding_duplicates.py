@@ -22,7 +22,7 @@ from placeweave.graph.components import component_labels
 from placeweave.llm.int8_tiles import Suspects, Tile, quantise, screen, unit_vectors
 from placeweave.llm.support import lookup, store
 from placeweave.operators.joins import Lookup
-from placeweave.workspace import Saved
+from placeweave.workspace import Saved, scratch_tables
 
 _MEETING = ["dims", "first_tile", "second_tile"]
 _PACKED = {"nodes": np.int64, "codes": np.int8, "scales": np.float64, "errors": np.float64}
@@ -50,8 +50,12 @@ def embedding_groups(
     keyed = vectors.select("vec_id", "embedding", once(_vector_key()).alias("key"))
     folded = named(least=F.min("vec_id"), copies=F.count("*"), embedding=F.first("embedding"))
     distinct = keyed.where("key IS NOT NULL").groupBy("key").agg(*folded)
-    distinct = store(distinct.withColumn("node", F.monotonically_increasing_id())).frame
-    groups = _groups(distinct, _links(distinct, threshold, tile_bytes))
+    with scratch_tables() as steps:
+        distinct = store(distinct.withColumn("node", F.monotonically_increasing_id())).frame
+        groups = _groups(distinct, _links(distinct, threshold, tile_bytes))
+    for table in steps:
+        if table is not groups.saved:
+            table.release()
     return (
         groups.join(keyed.drop("embedding"), how="left")
         .selectExpr("vec_id", "zeroifnull(n_links) n_links", "coalesce(keeper, vec_id) component_id")

@@ -4,6 +4,7 @@ import os
 import random
 from pathlib import Path
 
+import duckdb
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,6 +60,13 @@ def tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"], scale))
 
 
+def sql_rows(scale: str, name: str, statement: str) -> list[tuple]:
+    """What DuckDB returns for a statement over the table ``name``."""
+    with duckdb.connect() as database:
+        database.register(name, pq.read_table(Path(tables(scale), f"{name}.parquet")))
+        return database.sql(statement).fetchall()
+
+
 def table_rows(scale: str, name: str, *columns: str) -> list[tuple]:
     table = pq.read_table(Path(tables(scale), f"{name}.parquet"))
     return list(zip(*(table[column].to_pylist() for column in columns)))

@@ -9,8 +9,10 @@ import pytest
 from placeweave.llm.collocations import best_collocations, dice_score, mine_collocations
 from placeweave.llm.prefix_free import chunk_dictionary, frequent_phrases
 from placeweave.llm.queries import phrase_collocations
-from tests.helpers import assert_rows, frame, rows
-from tests.llm.corpora import ODD_DOCUMENTS, prose, table_rows, tables, with_clashes
+from placeweave.llm.queries_sql import PHRASE_COLLOCATIONS
+from placeweave.workspace import scratch_tables
+from tests.helpers import assert_rows, frame, remaining, rows
+from tests.llm.corpora import ODD_DOCUMENTS, prose, sql_rows, table_rows, tables, with_clashes
 
 TEXT = "lang string, text string"
 
@@ -56,9 +58,12 @@ def as_bytes(spark, docs: list[tuple]):
 
 def test_the_query_equals_plain_counting(spark):
     expected = plain_collocations(table_rows("sf0.01", "documents", "lang", "text"), 30, 2000)
-    found = phrase_collocations(spark, tables("sf0.01"))
+    with scratch_tables() as written:
+        found = phrase_collocations(spark, tables("sf0.01"))
+    assert not any("chunk" in table.frame.columns for table in remaining(written))
     assert expected and {kind for _, kind in found.dtypes} == {"string", "bigint"}
     assert_rows(found, expected)
+    assert_rows(found, sql_rows("sf0.01", "documents", PHRASE_COLLOCATIONS))
 
 
 @pytest.mark.parametrize("modulus", [1, 3])

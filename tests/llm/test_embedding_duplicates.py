@@ -8,8 +8,10 @@ import pytest
 from placeweave.llm.embedding_duplicates import embedding_groups
 from placeweave.llm.int8_tiles import quantise, screen, unit_vectors
 from placeweave.llm.queries import embedding_duplicates
-from tests.helpers import assert_rows, frame, rows
-from tests.llm.corpora import table_rows, tables, with_clashes
+from placeweave.llm.queries_sql import EMBEDDING_DUPLICATES
+from placeweave.workspace import scratch_tables
+from tests.helpers import assert_rows, frame, remaining, rows
+from tests.llm.corpora import sql_rows, table_rows, tables, with_clashes
 
 VECTOR = "vec_id long, embedding array<double>"
 
@@ -35,7 +37,11 @@ def at_cosine(random: np.random.Generator, vectors: np.ndarray, cosine: np.ndarr
 
 def test_the_query_equals_all_pairs(spark):
     expected = plain_groups(table_rows("sf0.1", "embeddings", "vec_id", "embedding"))
-    assert_rows(embedding_duplicates(spark, tables("sf0.1")), expected)
+    with scratch_tables() as written:
+        found = embedding_duplicates(spark, tables("sf0.1"))
+    assert len(remaining(written)) == 1
+    assert_rows(found, expected)
+    assert_rows(found, sql_rows("sf0.1", "embeddings", EMBEDDING_DUPLICATES))
 
 
 @pytest.mark.parametrize("dims", [2, 64, 1500])

@@ -8,10 +8,11 @@ import pytest
 
 from placeweave.llm.count_min import estimated_repeated
 from placeweave.llm.queries import repeated_passages
+from placeweave.llm.queries_sql import REPEATED_PASSAGES
 from placeweave.llm.substrings import remove_repeated_passages
 from placeweave.llm.support import store
 from tests.helpers import assert_rows, rows
-from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, table_rows, tables
+from tests.llm.corpora import ODD_DOCUMENTS, documents, prose, sql_rows, table_rows, tables
 
 
 def plain_removal(docs: list[tuple], window: int) -> list[tuple]:
@@ -31,7 +32,9 @@ def test_the_query_equals_a_dictionary_of_all_windows(spark):
     expected = plain_removal(table_rows("sf0.01", "documents", "doc_id", "text"), 50)
     expected = [(*row[:3], hashlib.sha256(row[3].encode()).hexdigest()) for row in expected]
     assert any(0 < n_removed < n_words for _, n_words, n_removed, _ in expected)
-    assert_rows(repeated_passages(spark, tables("sf0.01")), expected)
+    found = repeated_passages(spark, tables("sf0.01"))
+    assert_rows(found, expected)
+    assert_rows(found, sql_rows("sf0.01", "documents", REPEATED_PASSAGES))
 
 
 def test_fifty_shared_words_go_and_forty_nine_stay(spark):
@@ -59,6 +62,16 @@ def test_odd_rows_and_a_hot_passage_without_broadcasts(spark, as_if_huge):
     assert_rows(cut.drop("removed"), plain_removal(docs, 50))
 
 
+def test_a_long_copy_is_removed_across_the_borders_of_its_slices(spark):
+    text = prose(1, 70_000)
+    docs = [(1, text), (2, f"{prose(2, 9)}\n\n{text.replace(' ', ' \t')} {prose(3, 9)}")]
+    cut = remove_repeated_passages(documents(spark, docs))
+    assert rows(cut) == [
+        (1, 70_000, 0, text, []),
+        (2, 70_018, 70_000, f"{prose(2, 9)} {prose(3, 9)}", [[9, 70_009]]),
+    ]
+
+
 def test_the_sketch_passes_every_repeat_and_few_others(spark):
     items = store(spark.range(0, 300_000, numPartitions=5).selectExpr("id % 290000 AS item"))
     passed = Counter(item for (item,) in rows(estimated_repeated(items, "item")))
