@@ -1,23 +1,22 @@
-"""A graph of each vector's nearest neighbours by inner product, built with NN-descent.
+"""Graphs of each vector's nearest neighbours by inner product, built with NN-descent.
 
 A neighbour of a neighbour is likely to be a neighbour (Dong, Charikar and Li, 2011). In each round
-every node gathers a *circle*: the nodes that it points to and some that point to it. The circles
-are joined to their members' vectors, the members are compared with each other, and every node keeps
-the best that it has met. Rounds go on until hardly any edge changes, and each is stored, so a lost
-executor costs one round at most.
+every node gathers a *circle*: the nodes that it points to and some that point to it. The members are
+compared with each other, and every node keeps the best that it has met. Rounds go on until hardly
+any edge changes.
 
-Vectors are never broadcast. Circles are dealt into blocks, and a vector travels once to each block
-that needs it, so that even a node which is in every circle is no hot key.
+The distinct vectors are dealt into equal *shards* of bounded size, each with a graph of its own. No
+edge leaves its shard, so a vector is shuffled once for all rounds, however many circles it is in,
+and a lost executor costs only the shards that it was working on.
 
-A node's edges lie in one row. Each is a single number, its score's order in the high bits and the
-neighbour in the low ones, so that lists are merged by sorting and the best edge is the least.
+Inside a shard an edge is a single number: from the high bits down its node, its score's order and
+its neighbour. Lists are thus merged by sorting, and a node's best edge is its least.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import count
+from itertools import batched, count
 
 import numpy as np
 import pyarrow as pa
@@ -27,70 +26,47 @@ from pyspark.sql import functions as F
 from placeweave.functions.columns import named
 from placeweave.llm.support import lists, store
 from placeweave.operators.ordering import numbered, top_per_group
-
-# The vector components that one block may ask for, and that one matrix product takes.
-_BLOCK_COMPONENTS = 1 << 24
-_PRODUCT_COMPONENTS = 1 << 19
+from placeweave.workspace import Saved
+
+# The bits for a node's place in its shard, and for the order of a score.
+_PLACE_BITS = 17
+_SCORE_BITS = 63 - 2 * _PLACE_BITS
+_NODE_SHIFT = _SCORE_BITS + _PLACE_BITS
+_PLACE_MASK = (1 << _PLACE_BITS) - 1
+# The most vector components and links in a shard, and the fewest nodes that are worth one.
+_SHARD_NUMBERS = 1 << 24
+_NODES_WORTH_A_SHARD = 1024
+# The vector components that one block of circles gathers for its matrix product.
+_BLOCK_COMPONENTS = 1 << 18
 # How many better neighbours a node takes from one circle.
 _OFFERS = 6
-# The most lists that are merged for one node at a time.
-_LISTS_AT_ONCE = 1024
+# The most blocks whose lists of offers are held before they are merged.
+_LISTS_AT_ONCE = 128
+# Products of components up to this size add up within single precision.
+_LARGEST_COMPONENT = 1e15
 
 
 @dataclass(frozen=True)
-class Nodes:
-    """Distinct vectors: each ``node`` from 0 to ``size - 1``, its ``vector`` and ``fingerprint``.
+class NeighbourGraph:
+    """An index of ``size`` distinct vectors in ``n_shards`` graphs.
 
-    ``members`` has every indexed ``vec_id`` with the fingerprint of its vector.
+    ``nodes`` has each ``node`` with its ``shard`` and ``vector``. Its ``links`` are places in the
+    shard's order of nodes: its ``n_edges`` best neighbours, then some nodes that point to it.
+    ``members`` has every indexed ``vec_id`` with the ``fingerprint`` that its node has too.
     """
 
-    frame: DataFrame
+    nodes: DataFrame
     members: DataFrame
     size: int
     dimension: int
+    n_shards: int
+    degree: int
 
     @property
-    def mask(self) -> int:
-        """The bits of an edge that hold its neighbour."""
-        return (1 << max(32, self.size.bit_length())) - 1
-
-    def n_blocks(self, n_entries: int, numbers_per_entry: int) -> int:
-        """One block for each core, or more if lists with ``n_entries`` nodes in all would not fit."""
-        n_cores = self.frame.sparkSession.sparkContext.defaultParallelism
-        # A block needs no node twice, so the vectors of a small index fit however long its lists.
-        if self.size * self.dimension > _BLOCK_COMPONENTS:
-            numbers_per_entry = max(numbers_per_entry, self.dimension)
-        return max(n_cores, math.ceil(n_entries * numbers_per_entry / _BLOCK_COMPONENTS))
-
-    def apply_to_blocks(
-        self,
-        rows: DataFrame,
-        n_blocks: int,
-        function: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: str,
-        details: DataFrame | None = None,
-    ) -> DataFrame:
-        """Call ``function`` on each ``block`` of ``rows`` and the nodes in its ``members``, in order.
-
-        ``details`` has further columns for each node.
-        """
-        known = self.frame.select("node", "vector")
-        known = known if details is None else known.join(details, "node")
-        blocks = rows.repartitionById(n_blocks, "block").groupBy("block")
-        wanted = blocks.applyInArrow(_distinct_members, "block int, node long").join(known, "node")
-        return blocks.cogroup(wanted.repartitionById(n_blocks, "block").groupBy("block")).applyInArrow(
-            lambda some, nodes: function(some, nodes.sort_by("node")), schema
-        )
-
-
-@dataclass(frozen=True)
-class NeighbourGraph:
-    """``edges`` are each ``node``'s best ``neighbour`` rows; ``links`` lists them both ways."""
-
-    nodes: Nodes
-    edges: DataFrame
-    links: DataFrame
-    degree: int
+    def edges(self) -> DataFrame:
+        """Each ``node``'s best ``neighbour`` rows in its shard."""
+        places = self.nodes.selectExpr("*", "explode(slice(links, 1, n_edges)) AS place")
+        return places.selectExpr("node", f"place * {self.n_shards}L + shard AS neighbour")
 
 
 def usable(vector: str) -> Column:
@@ -105,11 +81,6 @@ def vector_fingerprint(vector: str) -> Column:
     return F.struct(*named(**halves))
 
 
-def in_blocks(rows: DataFrame, key: str, n_blocks: int) -> DataFrame:
-    """The rows, each with the ``block`` that its ``key`` is dealt to."""
-    return rows.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int"))
-
-
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, fill: float = 0.0) -> np.ndarray:
     """A column of lists as rows of ``width``, cut or filled up at the end, of ``fill``'s type."""
     vectors = vectors.combine_chunks() if isinstance(vectors, pa.ChunkedArray) else vectors
@@ -120,6 +91,27 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, fill: float = 0.0
     return matrix[:, :width]
 
 
+def single_precision(vectors: np.ndarray) -> np.ndarray:
+    """The vectors at a common scale, good enough to steer by but not to report scores."""
+    _, exponent = np.frexp(np.median(np.abs(vectors).max(axis=-1)))
+    with np.errstate(over="ignore"):
+        scaled = np.ldexp(vectors, -exponent).astype(np.float32)
+    return scaled.clip(-_LARGEST_COMPONENT, _LARGEST_COMPONENT, out=scaled)
+
+
+def score_order(scores: np.ndarray) -> np.ndarray:
+    """Scores in single precision as numbers from 0 to 2^32, of which the best score's is least."""
+    return _sortable((0 - scores).view(np.int32)).astype(np.int64) + (1 << 31)
+
+
+def distinct(numbers: np.ndarray) -> np.ndarray:
+    """The numbers in order and without repeats."""
+    numbers = np.sort(numbers, axis=None)
+    is_first = np.ones(len(numbers), bool)
+    np.not_equal(numbers[1:], numbers[:-1], out=is_first[1:])
+    return numbers[is_first]
+
+
 def build_graph(
     vectors: DataFrame, degree: int = 32, tolerance: float = 0.1, seed: int = 0
 ) -> NeighbourGraph:
@@ -130,109 +122,94 @@ def build_graph(
     """
     if degree < 1 or tolerance <= 0:
         raise ValueError("degree and tolerance must be positive")
-    nodes = _distinct_vectors(vectors)
-    circles = store(_random_circles(nodes, 2 * degree, seed))
-    edges = store(nodes.frame.selectExpr("node", "cast(array() AS array<long>) AS edges"))
-    n_blocks = nodes.n_blocks(nodes.size * 2 * degree, numbers_per_entry=16)
-    kernel = partial(_local_joins, dimension=nodes.dimension, degree=degree, mask=nodes.mask)
-    totals = {"fresh": F.sum("n_fresh"), "edges": F.sum(F.size("edges"))}
-    for step in count():
-        offered = nodes.apply_to_blocks(
-            in_blocks(circles.frame.where("n_fresh > 0").drop("floor"), "node", n_blocks),
-            n_blocks,
-            partial(kernel, offers=_OFFERS if step else 1),
-            "node long, edges array<long>, block int",
-            details=circles.frame.select("node", "floor"),
-        )
-        known, edges = edges, store(_best_edges(edges.frame, offered, n_blocks, degree), **totals)
-        known.release()
-        circles.release()
-        if not edges.rows or edges.metrics["fresh"] <= tolerance * edges.metrics["edges"]:
-            break
-        lot = F.hash(F.lit(seed), F.lit(step), "node", "origin")
-        circles = store(_circles(edges.frame, nodes.mask, degree, lot))
-    links = _circles(edges.frame, nodes.mask, 2 * degree, F.col("edge"))
-    links = store(links.select("node", F.sort_array(F.array_distinct("members")).alias("members")))
-    pairs = edges.frame.selectExpr("node", f"explode({_neighbours(nodes.mask)}) AS neighbour")
-    return NeighbourGraph(nodes, pairs, links.frame, degree)
-
-
-def _distinct_vectors(vectors: DataFrame) -> Nodes:
+    nodes, members = _distinct_vectors(vectors)
+    dimension = nodes.metrics["dimension"] or 1
+    fitting = min(math.ceil(_SHARD_NUMBERS / (dimension + 3 * degree)), 1 << _PLACE_BITS)
+    n_cores = vectors.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(nodes.rows // _NODES_WORTH_A_SHARD, n_cores)
+    n_shards = max(math.ceil(nodes.rows / fitting), worthwhile, 1)
+
+    def linked(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("node")
+        matrix = single_precision(as_matrix(shard["vector"], dimension))
+        links, n_edges = _links(_descend(matrix, degree, tolerance, seed), len(shard), degree)
+        shard = shard.append_column("links", links).append_column("n_edges", n_edges)
+        return pa.Table.from_batches(shard.to_batches(math.ceil(_BLOCK_COMPONENTS / dimension)))
+
+    dealt = nodes.frame.withColumn("shard", (F.col("node") % n_shards).cast("int"))
+    schema = dealt.selectExpr("*", "array(0) AS links", "0 AS n_edges").schema.toNullable()
+    graph = store(dealt.repartitionById(n_shards, "shard").groupBy("shard").applyInArrow(linked, schema))
+    nodes.release()
+    return NeighbourGraph(graph.frame, members, graph.rows, dimension, n_shards, degree)
+
+
+def _distinct_vectors(vectors: DataFrame) -> tuple[Saved, DataFrame]:
     rows = vectors.where(F.isnotnull("vec_id") & usable("embedding")).select(
         F.col("vec_id").cast("long"),
         *named(vector=F.col("embedding"), fingerprint=vector_fingerprint("embedding")),
     )
-    rows = store(rows, dimension=F.max(F.size("vector")))
-    firsts = store(top_per_group(rows.frame, "fingerprint", ["vec_id"], 1)).frame
+    rows = store(rows)
+    members = store(rows.frame.drop("vector")).frame
+    firsts = store(top_per_group(rows.frame, "fingerprint", ["vec_id"], 1))
+    rows.release()
     # Nodes are numbered in the order of their ids, so ties between nodes go to the smaller id.
-    nodes = numbered(firsts, ["vec_id", "fingerprint"], "node")
-    nodes = store(nodes.selectExpr("node - 1 AS node", "vector", "fingerprint"))
-    return Nodes(nodes.frame, rows.frame.drop("vector"), nodes.rows, rows.metrics["dimension"] or 1)
-
-
-def _random_circles(nodes: Nodes, size: int, seed: int) -> DataFrame:
-    drawn = f"transform(sequence(1, {size}), n -> pmod(xxhash64({seed}, node, n), {nodes.size}))"
-    return nodes.frame.selectExpr(
-        "node",
-        f"array_prepend({drawn}, node) AS members",
-        f"{size + 1} AS n_fresh",
-        "bigint(NULL) AS floor",
-    )
-
-
-def _neighbours(mask: int) -> str:
-    return f"transform(edges, edge -> edge & {mask})"
-
-
-def _circles(edges: DataFrame, mask: int, n_inward: int, preference: Column) -> DataFrame:
-    """Each node with its neighbours and, by ``preference``, ``n_inward`` nodes that point to it.
-
-    The first ``n_fresh`` of these ``members`` came by an edge of the last round.
-    """
-    inward = edges.selectExpr("node AS origin", "n_fresh", "posexplode(edges) AS (at, edge)")
-    inward = inward.selectExpr(f"edge & {mask} AS node", "origin", "edge", "at < n_fresh AS is_fresh")
-    chosen = top_per_group(inward, "node", [preference, "origin"], n_inward)
-    origins = chosen.groupBy("node").agg(
-        F.expr("sort_array(collect_list(origin) FILTER (WHERE is_fresh)) AS fresh"),
-        F.expr("sort_array(collect_list(origin) FILTER (WHERE NOT is_fresh)) AS old"),
-    )
-    return edges.join(origins, "node", "left").selectExpr(
-        "node",
-        f"flatten(array_compact(array(fresh, {_neighbours(mask)}, old, array(node)))) AS members",
-        "zeroifnull(array_size(fresh)) + n_fresh AS n_fresh",
-        "floor",
-    )
-
-
-def _best_edges(known: DataFrame, offered: DataFrame, n_blocks: int, degree: int) -> DataFrame:
-    """Each node's best ``edges``, the ``n_fresh`` new ones first, and the ``floor`` to beat next.
-
-    A hub is offered a list by every block, so many blocks are merged in several steps.
-    """
-    best = F.expr(f"slice(array_distinct(sort_array(flatten(collect_list(edges)))), 1, {degree})")
-    while n_blocks > _LISTS_AT_ONCE:
-        n_blocks = math.ceil(n_blocks / _LISTS_AT_ONCE)
-        offered = offered.withColumn("block", F.col("block") % n_blocks)
-        offered = offered.groupBy("node", "block").agg(best.alias("edges"))
-    # A task holds about one list of each node, so there is nothing to merge before the shuffle.
-    return (
-        offered.unionByName(known.select("node", "edges"), allowMissingColumns=True)
-        .repartition("node")
-        .groupBy("node")
-        .agg(best.alias("best"), F.expr("first(edges) FILTER (WHERE block IS NULL) AS known"))
-        .withColumn("fresh", F.array_except("best", "known"))
-        .selectExpr(
-            "node",
-            "array_union(fresh, best) AS edges",
-            "size(fresh) AS n_fresh",
-            f"get(best, {degree - 1}) AS floor",
-        )
-    )
-
-
-def _distinct_members(rows: pa.Table) -> pa.Table:
-    nodes = rows["members"].combine_chunks().flatten().unique()
-    return pa.table({"block": pa.repeat(rows["block"][0], len(nodes)), "node": nodes})
+    order = ["vec_id", "fingerprint"]
+    nodes = firsts.frame.join(numbered(firsts.frame.select(order), order, "node"), order)
+    nodes = nodes.selectExpr("node - 1 AS node", "vector", "fingerprint")
+    nodes = store(nodes, dimension=F.max(F.size("vector")))
+    firsts.release()
+    return nodes, members
+
+
+def _descend(vectors: np.ndarray, degree: int, tolerance: float, seed: int) -> np.ndarray:
+    """The sorted edges among a shard's ``vectors``, starting from random circles."""
+    size, width, rng = len(vectors), 2 * degree + 1, np.random.default_rng(abs(seed))
+    circles, fresh = rng.integers(size, size=(size, width), dtype=np.int32), np.ones((size, width), bool)
+    circles[:, 0] = np.arange(size)
+    edges = np.empty(0, np.int64)
+    for step in count():
+        known, floors = edges, _floors(edges, size, degree)
+        offered = _local_joins(vectors, circles, fresh, floors, _OFFERS if step else 1)
+        for some in batched(offered, _LISTS_AT_ONCE):
+            edges = distinct(np.concatenate([edges, *some]))
+            edges = edges[_ranks(edges >> _NODE_SHIFT) < degree]
+        is_fresh = np.append(known, -1)[np.searchsorted(known, edges)] != edges
+        if is_fresh.sum() <= tolerance * len(edges):
+            return edges
+        outward = edges >> _NODE_SHIFT, (edges & _PLACE_MASK) << 1 | is_fresh
+        inward = _turned(edges, rng.integers(1 << _SCORE_BITS - 1, size=len(edges)) << 1 | is_fresh)
+        inward = inward >> _NODE_SHIFT, (inward & _PLACE_MASK) << 1 | inward >> _PLACE_BITS & 1
+        marked = np.hstack([_by_node(*side, size, degree) for side in (outward, inward)])
+        circles[:, 1:], fresh[:, 1:], fresh[:, 0] = marked >> 1, marked & 1, False
+
+
+def _links(edges: np.ndarray, size: int, degree: int) -> tuple[pa.Array, pa.Array]:
+    """Each node's neighbours and the best others that point to it, and the number of the former."""
+    inward = _turned(edges, edges >> _PLACE_BITS & (1 << _SCORE_BITS) - 1)
+    inward = inward[np.append(edges, -1)[np.searchsorted(edges, inward)] != inward]
+    outward = _by_node(edges >> _NODE_SHIFT, edges & _PLACE_MASK, size, degree)
+    links = np.hstack([outward, _by_node(inward >> _NODE_SHIFT, inward & _PLACE_MASK, size, 2 * degree)])
+    n_edges = pa.array((outward >= 0).sum(axis=1), pa.int32())
+    return lists(links[links >= 0], (links >= 0).sum(axis=1)), n_edges
+
+
+def _turned(edges: np.ndarray, order: np.ndarray) -> np.ndarray:
+    """The edges from their other ends, sorted, with ``order`` in the place of their scores."""
+    return np.sort((edges & _PLACE_MASK) << _NODE_SHIFT | order << _PLACE_BITS | edges >> _NODE_SHIFT)
+
+
+def _ranks(nodes: np.ndarray) -> np.ndarray:
+    """How often each of the sorted ``nodes`` has come before."""
+    lengths = np.bincount(nodes)
+    return np.arange(len(nodes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _by_node(nodes: np.ndarray, values: np.ndarray, size: int, width: int) -> np.ndarray:
+    """A row for each node with its first ``width`` values, filled up with -1."""
+    ranks, matrix = _ranks(nodes), np.full((size, width), -1, np.int32)
+    kept = ranks < width
+    matrix[nodes[kept], ranks[kept]] = values[kept]
+    return matrix
 
 
 def _sortable(bits: np.ndarray) -> np.ndarray:
@@ -240,58 +217,47 @@ def _sortable(bits: np.ndarray) -> np.ndarray:
     return bits ^ (bits >> 31 & 0x7FFFFFFF)
 
 
-def _as_edges(scores: np.ndarray, neighbours: np.ndarray, mask: int) -> np.ndarray:
-    return _sortable((0 - scores).view(np.int32)).astype(np.int64) << 32 & ~mask | neighbours
+def _as_edges(nodes: np.ndarray, scores: np.ndarray, neighbours: np.ndarray) -> np.ndarray:
+    order = score_order(scores) >> 32 - _SCORE_BITS
+    return nodes.astype(np.int64) << _NODE_SHIFT | order << _PLACE_BITS | neighbours
 
 
-def _floor_scores(floors: pa.ChunkedArray) -> np.ndarray:
-    scores = -_sortable((floors.fill_null(0).to_numpy() >> 32).astype(np.int32)).view(np.float32)
-    return np.where(floors.is_null().to_numpy(), np.float32("-inf"), scores)
+def _floors(edges: np.ndarray, size: int, degree: int) -> np.ndarray:
+    """The score that a new neighbour of each node has to beat."""
+    worst = edges[_ranks(edges >> _NODE_SHIFT) == degree - 1]
+    order = (worst >> _PLACE_BITS & (1 << _SCORE_BITS) - 1) << 32 - _SCORE_BITS
+    floors = np.full(size, -np.inf, np.float32)
+    floors[worst >> _NODE_SHIFT] = -_sortable((order - (1 << 31)).astype(np.int32)).view(np.float32)
+    return floors
 
 
 def _local_joins(
-    circles: pa.Table, nodes: pa.Table, dimension: int, degree: int, mask: int, offers: int
-) -> pa.Table:
+    vectors: np.ndarray, circles: np.ndarray, fresh: np.ndarray, floors: np.ndarray, offers: int
+) -> Iterator[np.ndarray]:
     """Compare the members of each circle that haven't met there, and offer each its best finds."""
-    ids, floors = nodes["node"].to_numpy(), _floor_scores(nodes["floor"])
-    vectors, n_fresh = as_matrix(nodes["vector"], dimension), circles["n_fresh"].to_numpy()
-    width = 2 * degree + 1
-    step = max(_PRODUCT_COMPONENTS // (width * max(dimension, width)), 1)
-    found = []
-    for start in range(0, len(circles), step):
-        members = as_matrix(circles["members"].slice(start, step), width, -1)
-        fresh = np.arange(width) < n_fresh[start : start + step, None]
-        rows = np.searchsorted(ids, members)
-        one, other = rows[:, :, None], rows[:, None, :]
-        gathered = vectors[rows]
-        with np.errstate(over="ignore"):
-            scores = (gathered @ gathered.transpose(0, 2, 1)).astype(np.float32)
-        wanted = (scores > floors[one]) & (one != other) & (fresh[:, :, None] | fresh[:, None, :])
-        wanted &= (members >= 0)[:, :, None] & (members >= 0)[:, None, :]
-        _keep_best(wanted, scores, offers)
-        at = np.flatnonzero(wanted)
-        partners = rows[at // width**2, at % width]
-        found.append((rows.ravel()[at // width], _as_edges(scores.ravel()[at], ids[partners], mask)))
-    node, edges = _least_distinct(*map(np.concatenate, zip(*found)), degree)
-    node, lengths = np.unique(node, return_counts=True)
-    block = pa.repeat(circles["block"][0], len(node))
-    return pa.table({"node": ids[node], "edges": lists(edges, lengths), "block": block})
-
-
-def _keep_best(wanted: np.ndarray, scores: np.ndarray, count: int) -> None:
-    """Leave each member that wants more than ``count`` partners only its best ones."""
-    crowded = wanted.sum(axis=2) > count
-    if crowded.any():
-        rivals = np.where(wanted[crowded], scores[crowded], -np.inf)
-        best = np.zeros(rivals.shape, bool)
-        np.put_along_axis(best, np.argpartition(rivals, -count)[:, -count:], True, 1)
-        wanted[crowded] = best
-
-
-def _least_distinct(node: np.ndarray, edges: np.ndarray, count: int) -> tuple[np.ndarray, ...]:
-    """The ``count`` least distinct edges of each node, by node."""
-    values, ranks = np.unique(edges, return_inverse=True)
-    pairs = np.sort(node << 32 | ranks)
-    node, ranks = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], 1 << 32)
-    kept = np.arange(len(node)) - np.searchsorted(node, node) < count
-    return node[kept], values[ranks[kept]]
+    width = circles.shape[1]
+    step = max(_BLOCK_COMPONENTS // (width * max(vectors.shape[1], width)), 1)
+    active = np.flatnonzero((fresh & (circles >= 0)).any(axis=1))
+    for start in range(0, len(active), step):
+        members, is_fresh = (part[active[start : start + step]] for part in (circles, fresh))
+        gathered = vectors.take(members, axis=0)
+        scores = gathered @ np.ascontiguousarray(gathered.transpose(0, 2, 1))
+        wanted = scores > np.where(members < 0, np.inf, floors[members])[:, :, None]
+        wanted &= members[:, :, None] != members[:, None, :]
+        wanted &= (is_fresh[:, :, None] | is_fresh[:, None, :]) & (members >= 0)[:, None, :]
+        at = _best(wanted.reshape(-1, width), scores.reshape(-1, width), offers)
+        partners = members[at // width**2, at % width]
+        yield _as_edges(members.ravel()[at // width], scores.ravel()[at], partners)
+
+
+def _best(wanted: np.ndarray, scores: np.ndarray, count: int) -> np.ndarray:
+    """The flat places of each row's ``count`` best ``wanted`` scores."""
+    width = wanted.shape[1]
+    if count == 1:
+        at = np.where(wanted, scores, -np.inf).argmax(axis=1) + np.arange(0, wanted.size, width)
+        return at[wanted.ravel()[at]]
+    at = np.flatnonzero(wanted)
+    is_crowded = np.bincount(at // width) > count
+    crowded = np.flatnonzero(is_crowded)
+    best = np.argpartition(np.where(wanted[crowded], scores[crowded], -np.inf), -min(count, width))
+    return np.append(at[~is_crowded[at // width]], best[:, -count:] + width * crowded[:, None])

@@ -1,14 +1,14 @@
 """Approximate nearest neighbours by greedy search in a neighbour graph.
 
-All queries walk at once. Each has a *beam* of the best nodes that it has seen. In every round the
-best unexpanded nodes of each beam are joined to their links, and those to their vectors, until a
-beam has nothing left to expand. Recall is then measured against brute force on a sample of the
-queries. For as long as it falls short, the stored beams are widened and walk on.
+Queries travel to the graph's shards, and walk each with a *beam* of the best nodes that they have
+seen there. In every step the best unexpanded nodes of a beam are followed along their links, until
+it has nothing left to expand. The best of all shards are merged. Recall is then measured against
+brute force on a sample of the queries. For as long as it falls short, they walk with wider beams.
 
-Queries are dealt into blocks. A node's links and vector travel once to each block that needs them,
-so a node that every query passes is no hot key.
+Queries go in waves, so that their copies and finds take less room than the index at any time.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -21,17 +21,20 @@ from pyspark.sql import functions as F
 from placeweave.llm.neighbour_graph import (
     NeighbourGraph,
     as_matrix,
-    in_blocks,
+    distinct,
+    score_order,
+    single_precision,
     usable,
-    vector_fingerprint,
 )
-from placeweave.llm.support import lists, lookup, pieces, ranges, store
+from placeweave.llm.support import lookup, pieces, store
 from placeweave.operators.joins import Lookup
 from placeweave.operators.ordering import top_per_group
-from placeweave.workspace import scratch_tables
+from placeweave.workspace import Saved, scratch_tables
 
-_BEAM = "query_id long, vector array<double>, nodes array<long>, scores array<double>"
-_STATE = f"{_BEAM}, expanded array<boolean>, frontier array<long>"
+_SCORED = "query_id long, node long, score double"
+# A wave brings a shard one query for so many of its nodes, but is not made smaller than is worth it.
+_NODES_PER_QUERY = 4
+_QUERIES_WORTH_A_WAVE = 4096
 
 
 @dataclass(frozen=True)
@@ -67,40 +70,36 @@ def search(
     )
     queries = store(top_per_group(queries, "query_id", ["vector"], 1).drop("rank"))
     spark = queries.frame.sparkSession
-    if not (queries.rows and graph.nodes.size):
+    if not (queries.rows and graph.size):
         nothing = spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
         return Found(nothing, 1.0, beam)
 
     ids = _first_ids(graph, k + 1)
     sample = queries.frame.orderBy(F.xxhash64("query_id")).limit(recall_queries).toArrow()
-    scanned = graph.nodes.frame.select("node", "vector").mapInArrow(
-        partial(_brute_force, queries=sample, dimension=graph.nodes.dimension, k=2 * k),
-        "query_id long, node long, score double",
+    scanned = graph.nodes.select("node", "vector").mapInArrow(
+        partial(_brute_force, queries=sample, dimension=graph.dimension, k=2 * k), _SCORED
     )
     scanned = top_per_group(scanned, "query_id", [F.desc("score"), "node"], 2 * k).drop("rank")
     truth = lookup(_ranked(scanned, ids, k).select("query_id", "vec_id"), "query_id", "vec_id")
-    best = F.inline(F.slice(F.arrays_zip("nodes", "scores"), 1, 2 * k)).alias("node", "score")
-    beams, beam = _empty_beams(graph, queries.frame), max(beam, 2 * k)
-    with scratch_tables() as steps:
-        while True:
-            beams = _walk(graph, beams, beam)
-            found = store(_ranked(beams.select("query_id", best), ids, k))
-            recall = truth.join(found, skewed=False).count() / truth.rows if truth.rows else 1.0
-            if recall >= min_recall or beam >= graph.nodes.size:
-                break
-            # Expanding a beam once more brings back the nodes that it had no room for.
-            beams, beam = beams.withColumn("frontier", F.col("nodes")), 2 * beam
-    for table in steps:
-        if table is not found:
+    beam = max(beam, 2 * k)
+    while True:
+        with scratch_tables() as waves:
+            best = _best_nodes(graph, queries, beam, 2 * k)
+        found = store(_ranked(best, ids, k))
+        for table in waves:
             table.release()
-    return Found(found.frame, recall, beam)
+        recall = truth.join(found, skewed=False).count() / truth.rows if truth.rows else 1.0
+        if recall >= min_recall or beam * graph.n_shards >= graph.size:
+            return Found(found.frame, recall, beam)
+        found.release()
+        beam *= 2
 
 
 def _first_ids(graph: NeighbourGraph, count: int) -> Lookup:
     """Each node's smallest ids. Its later copies could never make it into a result."""
     rank = F.dense_rank().over(Window.partitionBy("fingerprint").orderBy("vec_id"))
-    firsts = graph.nodes.members.withColumn("rank", rank).where(F.col("rank") <= count).distinct()
-    return lookup(firsts.join(graph.nodes.frame, "fingerprint").select("node", "vec_id"), "node")
+    firsts = graph.members.withColumn("rank", rank).where(F.col("rank") <= count).distinct()
+    return lookup(firsts.join(graph.nodes, "fingerprint").select("node", "vec_id"), "node")
 
 
 def _ranked(scored: DataFrame, ids: Lookup, k: int) -> DataFrame:
@@ -110,75 +109,64 @@ def _ranked(scored: DataFrame, ids: Lookup, k: int) -> DataFrame:
     return ranked.select("query_id", "rank", "vec_id", "score")
 
 
-def _empty_beams(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
-    """Beams that hold nothing yet. A query whose vector is indexed will expand that node first."""
-    return (
-        queries.withColumn("fingerprint", vector_fingerprint("vector"))
-        .join(graph.nodes.frame.select("fingerprint", "node"), "fingerprint", "left")
-        .selectExpr(
-            "query_id",
-            "vector",
-            "cast(array() AS array<long>) AS nodes",
-            "cast(array() AS array<double>) AS scores",
-            "cast(array() AS array<boolean>) AS expanded",
-            "array_compact(array(node)) AS frontier",
-        )
-    )
-
-
-def _walk(graph: NeighbourGraph, beams: DataFrame, beam: int) -> DataFrame:
-    """Each query's final beam. It goes on from its frontier and from nodes spread over the index."""
-    size, n_starts = graph.nodes.size, min(beam, graph.nodes.size)
-    spread = f"n -> pmod(pmod(xxhash64(query_id), {size}) + n * {size}L div {n_starts}, {size})"
-    starts = F.expr(f"transform(sequence(1, {n_starts}), {spread})")
-    is_open, entries = F.size("frontier") > 0, F.size("frontier").cast("long") * 2 * graph.degree + beam
-    step = partial(_advance, dimension=graph.nodes.dimension, beam=beam)
-    state, finished = store(beams, entries=F.sum(entries)), []
-    walking = state.frame.withColumn("members", F.concat(starts, "frontier"))
-    while state.metrics["entries"]:
-        n_blocks = graph.nodes.n_blocks(state.metrics["entries"], numbers_per_entry=6)
-        walking = in_blocks(walking, "query_id", n_blocks)
-        frontier = walking.select("block", F.explode("frontier").alias("node")).distinct()
-        rows = walking.unionByName(frontier.join(graph.links, "node"), allowMissingColumns=True)
-        advanced = graph.nodes.apply_to_blocks(rows, n_blocks, step, _STATE)
-        state = store(advanced, entries=F.sum(F.when(is_open, entries)))
-        finished.append(state.frame.where(~is_open))
-        walking = state.frame.where(is_open)
-    return reduce(DataFrame.union, finished)
-
-
-def _advance(rows: pa.Table, nodes: pa.Table, dimension: int, beam: int) -> pa.Table:
-    """Score what each query meets, merge it into its beam and pick what to expand next.
-
-    ``rows`` has the links of every frontier ``node``, and the queries, whose node is null. A query
-    meets its own ``members`` and those of its frontier.
-    """
-    ids, vectors = nodes["node"].to_numpy(), as_matrix(nodes["vector"], dimension)
-    rows = rows.sort_by("node")
-    linked, members = rows["node"].drop_null().to_numpy(), rows["members"].combine_chunks()
-    listed, lengths = members.flatten().to_numpy(), members.value_lengths().fill_null(0).to_numpy()
-    firsts, walking = np.cumsum(lengths) - lengths, rows.slice(len(linked))
-    columns = (walking[name] for name in ("nodes", "scores", "expanded", "frontier"))
-    states = []
-    for query, *state in zip(as_matrix(walking["vector"], dimension), *columns):
-        held, scores, expanded, frontier = (row.values.to_numpy(zero_copy_only=False) for row in state)
-        at = np.append(np.searchsorted(linked, frontier), len(linked) + len(states))
-        met = np.sort(listed[ranges(firsts[at], lengths[at])])
-        met = met[np.diff(met, prepend=-1) > 0]
-        gains = np.einsum("ij,j", vectors.take(np.searchsorted(ids, met), axis=0), query)
-        if len(held) >= beam:
-            met, gains = met[gains >= scores[-1]], gains[gains >= scores[-1]]
-        new = ~np.isin(met, held, assume_unique=True)
-        held, scores = np.append(held, met[new]), np.append(scores, gains[new])
-        best = np.lexsort((held, -scores))[:beam]
-        expanded = np.append(expanded, np.zeros(new.sum(), bool))[best]
-        frontier = np.flatnonzero(~expanded)[: max(beam // 3, 1)]
-        expanded[frontier] = True
-        states.append((held[best], scores[best], expanded, held[best][frontier]))
-    result = walking.select(["query_id", "vector"])
-    for name, values in zip(("nodes", "scores", "expanded", "frontier"), zip(*states)):
-        result = result.append_column(name, lists(np.concatenate(values), list(map(len, values))))
-    return result
+def _best_nodes(graph: NeighbourGraph, queries: Saved, beam: int, count: int) -> DataFrame:
+    """Each query's ``count`` best finds over all shards."""
+    per_wave = max(graph.size // (graph.n_shards * _NODES_PER_QUERY), _QUERIES_WORTH_A_WAVE)
+    n_waves, waves = math.ceil(queries.rows / per_wave), []
+    walk = partial(_search_shard, dimension=graph.dimension, beam=beam, count=count)
+    shards = graph.nodes.select("shard", "node", "vector", "links")
+    shards = shards.repartitionById(graph.n_shards, "shard").groupBy("shard")
+    for wave in range(n_waves):
+        asked = queries.frame.where(f"pmod(xxhash64(query_id), {n_waves}) = {wave}")
+        asked = asked.selectExpr("*", f"explode(sequence(0, {graph.n_shards - 1})) AS shard")
+        both = asked.repartitionById(graph.n_shards, "shard").groupBy("shard").cogroup(shards)
+        scored = both.applyInArrow(lambda some, nodes: walk(some, nodes), _SCORED)
+        best = top_per_group(scored, "query_id", [F.desc("score"), "node"], count)
+        waves.append(store(best.drop("rank")).frame)
+    return reduce(DataFrame.union, waves)
+
+
+def _search_shard(
+    queries: pa.Table, nodes: pa.Table, dimension: int, beam: int, count: int
+) -> pa.Table:
+    """The ``count`` best nodes of each query's last beam in one shard, by their exact scores."""
+    nodes = nodes.sort_by("node")
+    vectors, size = as_matrix(nodes["vector"], dimension), len(nodes)
+    rough, links = single_precision(vectors), nodes["links"].combine_chunks()
+    # Short lists are filled up with the first node, from which every walk starts anyway.
+    links = as_matrix(links, links.value_lengths().to_numpy().max(), np.int32(0))
+    beam, count = min(beam, size), min(count, size)
+    starts = np.arange(beam) * size // beam
+    places, scores = np.empty((len(queries), count), int), np.empty((len(queries), count))
+    for row, query in enumerate(as_matrix(queries["vector"], dimension)):
+        direction = (query / (np.abs(query).max() or 1)).astype(np.float32)
+        held = _walk(rough, links, starts, direction)
+        exact = np.einsum("ij,j", vectors.take(held, axis=0), query)
+        best = np.lexsort((held, -exact))[:count]
+        places[row], scores[row] = held[best], exact[best]
+    asked, found = queries["query_id"].to_numpy().repeat(count), nodes["node"].take(places.ravel())
+    return pa.table({"query_id": asked, "node": found, "score": scores.ravel()})
+
+
+def _walk(vectors: np.ndarray, links: np.ndarray, held: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """The beam in which a greedy walk ends that begins with the nodes ``held``."""
+    beam, is_unseen = len(held), np.ones(len(vectors), bool)
+    is_unseen[held] = False
+    scores, is_open = vectors.take(held, axis=0) @ query, np.ones(beam, bool)
+    while True:
+        best = np.argsort(score_order(scores) << 31 | held)[:beam]
+        held, scores, is_open = held[best], scores[best], is_open[best]
+        frontier = is_open.nonzero()[0][: max(beam // 3, 1)]
+        if not len(frontier):
+            return held
+        is_open[frontier] = False
+        met = links.take(held[frontier], axis=0).ravel()
+        met = distinct(met.compress(is_unseen.take(met)))
+        is_unseen[met] = False
+        gains = vectors.take(met, axis=0) @ query
+        better = (gains >= scores[-1]).nonzero()[0]
+        held, scores = np.concatenate([held, met[better]]), np.concatenate([scores, gains[better]])
+        is_open = np.concatenate([is_open, np.ones(len(better), bool)])
 
 
 def _brute_force(

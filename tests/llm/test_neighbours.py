@@ -3,11 +3,12 @@
 import numpy as np
 import pytest
 
-from placeweave.llm import neighbour_graph
+from placeweave.llm import neighbour_graph, neighbour_search
 from placeweave.llm.neighbour_graph import build_graph
 from placeweave.llm.neighbour_search import search
 from placeweave.llm.queries import nearest_embeddings
-from tests.helpers import assert_rows, frame, rows
+from placeweave.workspace import scratch_tables
+from tests.helpers import assert_rows, frame, remaining, rows
 from tests.llm.corpora import table_rows, tables, with_clashes
 
 VECTOR = "vec_id long, embedding array<float>"
@@ -81,3 +82,22 @@ def test_copies_ties_and_unusable_vectors(spark, as_if_huge):
 def test_nothing_to_find(spark, vectors):
     vectors = frame(spark, VECTOR, vectors)
     assert rows(search(build_graph(vectors), vectors, 3).frame) == []
+
+
+def test_an_index_keeps_one_copy_of_its_vectors(spark):
+    matrix = np.random.default_rng(2).normal(size=(200, 8)).astype(np.float32)
+    with scratch_tables() as written:
+        build_graph(frame(spark, VECTOR, enumerate(matrix.tolist())), degree=8)
+    assert [table.rows for table in remaining(written) if "vector" in table.frame.columns] == [200]
+
+
+def test_many_shards_and_waves_lose_no_row_and_no_query(spark, monkeypatch):
+    monkeypatch.setattr(neighbour_graph, "_SHARD_NUMBERS", 40_000)
+    monkeypatch.setattr(neighbour_search, "_QUERIES_WORTH_A_WAVE", 1)
+    matrix = np.random.default_rng(3).normal(size=(1800, 16)) * 1e25
+    vectors = list(enumerate(matrix.astype(np.float32).tolist()))
+    indexed = frame(spark, VECTOR, vectors)
+    graph = build_graph(indexed)
+    assert rows(graph.nodes.groupBy("shard").count()) == [(shard, 300) for shard in range(6)]
+    found = search(graph, indexed.where("vec_id % 10 = 0"), k=5)
+    assert_rows(found.frame, brute_force(vectors, range(0, 1800, 10), 5))
