@@ -10,6 +10,7 @@ from placeweave.functions.columns import named
 from placeweave.graph.arcs import Arcs, defer, laid_out, settle
 from placeweave.graph.distances import reach_levels
 from placeweave.operators.edges import both_ways, vertices
+from placeweave.operators.joins import Lookup
 from placeweave.operators.ordering import numbered
 from placeweave.workspace import Saved, checkpoint
 
@@ -69,9 +70,10 @@ def betweenness(edges: DataFrame, error: float = 0.0, leaders: int = 50) -> Data
     nodes = checkpoint(numbered(vertices(links.frame), [F.xxhash64("node"), "node"], "turn"))
     totals = nodes.frame.selectExpr("node", "0D AS credit", "0D AS square")
     done, wanted = 0, min(_FIRST_PIVOTS, nodes.rows) if error else nodes.rows
+    hubs = _hubs(links) if wanted < nodes.rows else None
     while done < wanted:
         pivots = nodes.frame.where(F.col("turn").between(done + 1, wanted))
-        credits = _search_and_credit(links, pivots, done + 1, wanted - done)
+        credits = _search_and_credit(links, hubs, pivots, done + 1, wanted - done)
         sums = named(credit=F.sum("credit"), square=F.sum("square"))
         totals = reduce(DataFrame.union, credits, totals).groupBy("node").agg(*sums)
         totals, done = checkpoint(totals).frame, wanted
@@ -89,7 +91,17 @@ def _pivots_needed(totals: DataFrame, done: int, n_nodes: int, error: float, lea
     return done if needed <= done else min(math.ceil(_PIVOT_MARGIN * needed), n_nodes)
 
 
-def _search_and_credit(links: Saved, pivots: DataFrame, first: int, count: int) -> list[DataFrame]:
+def _hubs(links: Saved) -> Lookup | None:
+    """The vertices, if any, whose degree exceeds the square root of the number of edges."""
+    degrees = both_ways(links.frame).groupBy("src").count()
+    hubs = degrees.where(F.col("count") > math.isqrt(links.rows)).selectExpr("src", "true from_hub")
+    hubs = Lookup(hubs, "src")
+    return hubs if hubs.rows else None
+
+
+def _search_and_credit(
+    links: Saved, hubs: Lookup | None, pivots: DataFrame, first: int, count: int
+) -> list[DataFrame]:
     """The credits from ``count`` pivots, whose ``turn`` numbers start at ``first``."""
     per_core = 2 * links.rows * count // pivots.sparkSession.sparkContext.defaultParallelism
     width = min(math.isqrt(per_core // _BREAK_EVEN_ROWS) + 1, _MAX_SEARCHES_PER_ROW)
@@ -97,31 +109,57 @@ def _search_and_credit(links: Saved, pivots: DataFrame, first: int, count: int)
     sources = pivots.selectExpr(
         "node", f"(turn - {first}) DIV {width} block", f"1L << int((turn - {first}) % {width}) bit"
     )
-    with laid_out(both_ways(links.frame), math.ceil(count / width)) as arcs:
-        bands = reach_levels(arcs, sources, two_way=True, counters=counters)
-        return _credits(arcs, bands, counters)
+    hub_free = [f"hub_free_{paths}" for paths in counters] if hubs else []
+    marked = both_ways(links.frame)
+    marked = hubs.join(marked, how="left") if hubs else marked
+    with laid_out(marked, math.ceil(count / width)) as arcs:
+        bands = reach_levels(arcs, sources, two_way=True, counters=counters, hub_free=hub_free)
+        return _credits(arcs, bands, counters, hub_free)
+
+
+def _by_position(paths: str) -> tuple[str, str]:
+    """A search's credit for a vertex, and what a path that ends there adds to the flow back.
+
+    A path credits a vertex in proportion to how far along it lies (Geisberger et al., 2008), so
+    that a pivot does not inflate its neighbours.
+    """
+    return f"max(hops) * sum({paths}) * sum({paths}_flow)", f"1 / (max(hops) * sum({paths}))"
+
+
+def _by_hubs(paths: str, hub_free: str) -> tuple[str, str]:
+    """Like :func:`_by_position`, but a path credits a vertex from the side on which it has a hub.
+
+    Nearly every pivot sees a vertex from the side of the hubs, with the few targets behind it.
+    The rare pivot behind it sees the whole graph, and would need a sample in proportion to the
+    graph to average out. With hubs on both sides or on neither, each direction gives a half.
+    """
+    hub_before = f"greatest(sum({paths}) - sum({hub_free}), 0D) * sum({paths}_flow)"
+    no_hub_after = f"sum({paths}) * sum({hub_free}_flow)"
+    return f"({hub_before} + {no_hub_after}) / 2", f"1 / sum({paths})"
 
 
-def _credits(arcs: Arcs, bands: list[Saved], counters: list[str]) -> list[DataFrame]:
+def _credits(
+    arcs: Arcs, bands: list[Saved], counters: list[str], hub_free: list[str]
+) -> list[DataFrame]:
     """Walk the searches back, crediting a vertex for the shortest paths that go on beyond it.
 
-    A path credits a vertex in proportion to how far along it lies (Geisberger et al., 2008). The
-    two directions of a path then add up to one, and a pivot does not inflate its neighbours. What
-    flows back through a vertex is the credit per path and per hop for it and all beyond it.
+    The credits from the two directions of a path add up to one, so the estimate has no bias.
     """
-    flows = [f"{paths}_flow" for paths in counters]
-    searches = list(zip(counters, flows))
-    resting = ["node", "block", "hops", *counters, *(f"0D AS {flow}" for flow in flows)]
-    returning = ["dst", "block", "0", *["0D"] * len(counters), *flows]
-    shares = [f"max(hops) * sum({paths}) * sum({flow})" for paths, flow in searches]
+    rules = map(_by_hubs, counters, hub_free) if hub_free else map(_by_position, counters)
+    shares, endings = zip(*rules)
+    counts = [*counters, *hub_free]
+    resting = ["node", "block", "hops", *counts, *(f"0D AS {name}_flow" for name in counts)]
+    returning = ["dst", "block", "0", *["0D"] * len(counts), *(f"{name}_flow" for name in counters)]
+    returning += [f"if(from_hub, 0D, {name}_flow)" for name in hub_free]
     merged = named(
         hops=F.max("hops"),
         credit=F.expr(" + ".join(shares)),
         square=F.expr(" + ".join(f"pow({share}, 2)" for share in shares)),
     )
-    for paths, flow in searches:
-        onward = f"sum({flow}) + 1 / (max(hops) * sum({paths}))"
-        merged.append(F.expr(f"if(sum({paths}) > 0, {onward}, 0D) AS {flow}"))
+    for names in (counters, hub_free):
+        for name, paths, ending in zip(names, counters, endings):
+            onward = f"sum({name}_flow) + {ending}"
+            merged.append(F.expr(f"if(sum({paths}) > 0, {onward}, 0D) AS {name}_flow"))
 
     credits, beyond = [], None
     for band in reversed(bands):

@@ -33,24 +33,27 @@ def reach_levels(
     max_hops: int | None = None,
     two_way: bool = False,
     counters: Sequence[str] = (),
+    hub_free: Sequence[str] = (),
 ) -> list[Saved]:
     """A sweep of rows ``(node, block, hops, mask)``: the block's sources exactly ``hops`` away.
 
     Where all arcs run ``two_way``, a search can only fall back to the level just behind it, and the
     state forgets everything older. ``counters`` names a column for each bit of a block, to hold the
-    number of shortest paths from that source.
+    number of shortest paths from that source. ``hub_free`` does the same for the paths on which no
+    arc is marked ``from_hub``.
     """
     known = ["node", "block", "0 AS hops", "0L AS mask", "mask | behind AS closed"]
     known += [f"{'mask' if two_way else 'mask | behind'} AS behind"]
-    known += [f"0D AS {name}" for name in counters]
+    known += [f"0D AS {name}" for name in (*counters, *hub_free)]
     offered = ["dst", "block", "hops + 1", "mask", "0L", "0L", *counters]
+    offered += [f"if(from_hub, 0D, {name})" for name in hub_free]
     merged = [
         F.expr("max(hops) AS hops"),
         F.expr("bit_or(mask) & ~bit_or(closed) AS mask"),
         F.expr("bit_or(behind) AS behind"),
     ]
     first = ["node", "block", "0 AS hops", "bit AS mask", "0L AS behind"]
-    for bit, name in enumerate(counters):
+    for bit, name in (*enumerate(counters), *enumerate(hub_free)):
         merged.append(F.expr(f"if(bit_get(bit_or(closed), {bit}) = 0, sum({name}), 0D) AS {name}"))
         first.append(f"double(bit_get(bit, {bit})) AS {name}")
 
