@@ -16,9 +16,9 @@ from placeweave.operators.exports import export_edges
 from placeweave.operators.joins import Lookup
 from placeweave.sources.graph_files import EDGE_FIELDS
 from placeweave.sources.tables import read_table
-from placeweave.workspace import ROWS_PER_TASK, settings
+from placeweave.workspace import ROWS_PER_TASK, scratch_tables, settings
 from tests.brute_force import area_under_curve, modularity
-from tests.helpers import frame, rows
+from tests.helpers import frame, remaining, rows
 
 
 def graph(spark, pairs):
@@ -169,3 +169,19 @@ def test_senses_are_told_apart_by_context(spark):
     assert town > 0.8 > unknown > 0.2 > word
     one_sided = word_models.score_senses(labels.where("is_place"), cases, records)
     assert {row[2] for row in rows(one_sided)} == {11 / 12}
+
+
+def test_communities_are_the_same_with_split_hubs_and_crowded_communities(spark):
+    pairs = [(f"hub{n % 2}", f"town{n}") for n in range(120)]
+    pairs += [(f"town{n}", f"town{n + 2}") for n in range(0, 40, 3)] + [("hub0", "hub1"), "xy"]
+    expected = rows(communities.communities(graph(spark, pairs)))
+    with settings(spark, {ROWS_PER_TASK: 25}):
+        assert rows(communities.communities(graph(spark, pairs))) == expected
+
+
+def test_the_turns_of_a_large_graph_leave_no_tables_behind(spark):
+    pairs = [pair for n in range(30) for pair in combinations([f"{n}{end}" for end in "abc"], 2)]
+    with settings(spark, {ROWS_PER_TASK: 25}), scratch_tables() as written:
+        found = rows(communities.communities(graph(spark, pairs)))
+    assert found == sorted((f"{n}{end}", f"{n}a", 3) for n in range(30) for end in "abc")
+    assert {tuple(table.frame.columns) for table in remaining(written)} == {("node", "parent")}
