@@ -19,6 +19,7 @@ from placeweave.jobs.graph_export import SCANNED, export_scanned, scan_archives
 from placeweave.operators.dictionary import Dictionary
 from placeweave.operators.joins import Lookup
 from placeweave.operators.pages import DEFAULT_NEEDLE
+from placeweave.sources.archives import many_files
 from placeweave.sources.folders import list_files, reader_path
 from placeweave.sources.gazetteers import read_entity_names
 from placeweave.sources.graph_files import EDGE_FIELDS
@@ -50,11 +51,12 @@ class CrawlScans:
 
     def catch_up(self, crawl_path: str, files_per_load: int = 20_000) -> Lookup:
         """Read what is new or changed, and return all present files, each with its ``load``."""
-        files = self._with_loads(list_files(self._spark, crawl_path))
-        while files.metrics["unread"]:
-            unread = files.frame.where("load IS NULL AND file_size > 0").select(_FILE)
-            self._load(checkpoint(unread.limit(files_per_load)).frame)
-            files = self._with_loads(files.frame.select(_FILE))
+        with many_files(self._spark):
+            files = self._with_loads(list_files(self._spark, crawl_path))
+            while files.metrics["unread"]:
+                unread = files.frame.where("load IS NULL AND file_size > 0").select(_FILE)
+                self._load(checkpoint(unread.limit(files_per_load)).frame)
+                files = self._with_loads(files.frame.select(_FILE))
         return files
 
     def scanned(self, files: Lookup) -> DataFrame:

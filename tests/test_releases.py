@@ -83,3 +83,18 @@ def test_of_two_overlapping_writers_only_the_first_to_end_publishes(spark, tmp_p
             assert publication.current() is None
     assert [version.facts for version in publication.versions()] == [{"writer": "quick"}]
     assert publication.current(writer="quick") and not publication.current(writer="slow")
+
+
+def test_small_files_do_not_get_a_task_each(spark, tmp_path, crawl, release):
+    for n in range(400):
+        (crawl / f"n{n}.wet").write_bytes(wet([record(f"http://a.au/{n}", "Elm Fir")]))
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    context.setLocalProperty("spark.jobGroup.id", "small files")
+    try:
+        assert len(release(FIRST)) == 402
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup("small files"))
+    stages = (tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds)
+    assert max(stage.numTasks for stage in stages if stage) < 400
+    assert (FIRST, "elm", "fir", 800) in rows(releases.released_edges(spark, f"{tmp_path}/out"))
