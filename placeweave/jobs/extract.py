@@ -20,7 +20,7 @@ from placeweave.operators.pages import DEFAULT_NEEDLE, host_matches, with_doc_ke
 from placeweave.sources.archives import read_archives
 from placeweave.sources.folders import name_parts, replacing
 from placeweave.sources.ranges import with_bytes
-from placeweave.workspace import checkpoint, settings, write_table
+from placeweave.workspace import checkpoint, settings, use_small_batches, write_table
 
 ARCHIVES = "archives"
 INDEX = "index"
@@ -53,6 +53,7 @@ def write_extract(
         records = ((RECORD_MARKER + page.as_py()).encode() for page in pages)
         return pa.array([gzip.compress(record, 6, mtime=0) for record in records], pa.binary())
 
+    use_small_batches(pieces.sparkSession)
     found = checkpoint(
         with_domain(pieces)
         .where(F.isnotnull("fault") | host_matches(F.col("host"), needle))
@@ -92,6 +93,7 @@ def read_extract(index: DataFrame, out_dir: str) -> DataFrame:
         records = (gzip.decompress(member.as_py()).decode() for member in members)
         return pa.array([record.removeprefix(RECORD_MARKER) for record in records], pa.string())
 
+    use_small_batches(index.sparkSession)
     members = with_bytes(index, f"{out_dir}/{ARCHIVES}", "archive_name")
     return members.select(unpacked("bytes").alias("content"), *index.columns)
 

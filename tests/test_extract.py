@@ -1,9 +1,14 @@
 """The indexed extract of a crawl."""
 
 import gzip
+import random
+from functools import wraps
+
+from pyspark.sql import functions as F
 
 from placeweave.jobs.extract import read_extract, run_extract_job, write_extract
 from placeweave.sources.archives import read_archives, read_wet
+from placeweave.workspace import BATCH_BYTES
 from tests.helpers import assert_rows, rows
 from tests.made_up import record
 
@@ -40,3 +45,25 @@ def test_members_lie_end_to_end_and_a_rerun_replaces_them(spark, tmp_path):
     assert_rows(read_wet(spark, f"{out}/archives").select("content"), [("",), (FOREIGN,)])
 
     assert_rows(read_extract(run_extract_job(spark, str(crawl), str(out), ".none"), str(out)), [])
+
+
+def test_python_gets_about_a_megabyte_of_pages_at_a_time(spark, tmp_path, monkeypatch):
+    arrow_udf = F.arrow_udf
+
+    def guarded(function):
+        @wraps(function)
+        def checked(values):
+            if values.nbytes > 2 << 20:
+                raise MemoryError(f"A batch of {values.nbytes} bytes")
+            return function(values)
+
+        return checked
+
+    monkeypatch.setattr(F, "arrow_udf", lambda kind: lambda work: arrow_udf(kind)(guarded(work)))
+    bodies = (random.Random(n).randbytes(20_000).hex() for n in range(200))
+    pages = [record("http://a.example.au/", body) for body in bodies]
+    (tmp_path / "a.wet").write_bytes(framed(*pages))
+    spark.conf.unset(BATCH_BYTES)
+    index = run_extract_job(spark, f"{tmp_path}/a.wet", f"{tmp_path}/out")
+    spark.conf.unset(BATCH_BYTES)
+    assert_rows(read_extract(index, f"{tmp_path}/out").select("content"), zip(pages))
