@@ -4,6 +4,10 @@ In each round, every open question moves one of its two sides a hop further: the
 arcs to follow. A question is answered in the round in which its sides first share a vertex, and
 that round's number is its distance. Two shallow searches visit far fewer vertices than one deep one,
 and a hub's arcs are followed only when the other side has no cheaper way to go.
+
+What lies some hops from a place does not depend on the question. Each such *level* is therefore
+found once, for all questions about that place, and a question only looks up the vertices of its
+smaller level in its larger one. Many questions that pass a hub don't each pay for its neighbours.
 """
 
 from functools import reduce
@@ -14,20 +18,64 @@ from pyspark.sql import functions as F
 from placeweave.graph.arc_store import ArcStore, frontier
 from placeweave.graph.search import MAX_HOPS
 from placeweave.operators.joins import Lookup
-from placeweave.workspace import Saved, checkpoint, sized_shuffles
-
-# A vertex's ``side`` is 0 if it was reached from the smaller name, at ``depth`` hops. Its ``age``
-# counts that side's moves since; a neighbour of the frontier is never older than one move.
-_STATE = ["question", "node", "side", "depth", "degree", "age"]
-_MERGED = (
-    "min(side) AS side",
-    "coalesce(min(if(side = 0, depth, NULL)), min(depth)) AS depth",
-    "max(degree) AS degree",
-    "max(age) AS age",
-    "min(side) != max(side) AS is_shared",
-    "bool_and(is_offer) AS is_new",
-)
-_ON_PATH = ["question", "node", "side", "depth"]
+from placeweave.workspace import Saved, checkpoint, sized_shuffles, write_table
+
+_LEVEL = ["origin", "depth"]
+_REACHED = [*_LEVEL, "node"]
+# A question's ``side`` is 0 for its smaller name. Of its two sides, the lesser one moves next.
+_SIDE = "struct(cost, side, size, origin, depth)"
+
+
+class _Levels:
+    """The vertices at each ``depth`` from each ``origin``, as far as any question has needed them.
+
+    ``reached`` lists them. ``figures`` has each level's ``size`` and, as ``cost``, its arcs.
+    """
+
+    def __init__(self, store: ArcStore, origins: DataFrame):
+        self._spark = origins.sparkSession
+        self._store = store
+        self._tables: list[Saved] = []
+        self.offers: list[Saved] = []
+        degrees = store.send(frontier(origins)).groupBy("node").count()
+        first = self._add(degrees.selectExpr("node origin", "0 depth", "node", "count degree"))
+        self.figures = Lookup(first.selectExpr(*_LEVEL, "1L size", "degree cost"), *_LEVEL)
+
+    @property
+    def rows(self) -> int:
+        return sum(table.rows for table in self._tables)
+
+    def extend(self, asked: DataFrame) -> None:
+        """Find those of the ``asked`` levels that are new; each follows its origin's deepest."""
+        new = self.figures.join(asked.select(_LEVEL).distinct(), how="left_anti", skewed=False)
+        new = Lookup(new, "origin")
+        if not new.rows:
+            return
+        # A neighbour of the deepest level is new unless it lies in that level or the one before.
+        recent = _paired(new, self.reached, "new_").where("depth >= new_depth - 2")
+        is_moving = F.expr("depth = new_depth - 1")
+        movers = frontier(recent, is_moving, n_arcs=F.sum(F.when(is_moving, F.col("degree"))))
+        offers = self._store.send(movers).selectExpr(
+            "origin", "new_depth AS depth", "dst AS node", "dst_degree", "node AS parent"
+        )
+        self.offers.append(Saved(offers.drop("dst_degree"), {"rows": movers.metrics["n_arcs"]}))
+        merged = (
+            movers.saved.frame.selectExpr("origin", "new_depth depth", "node", "degree", "false is_new")
+            .union(offers.selectExpr(*_REACHED, "dst_degree", "true"))
+            .groupBy(_REACHED)
+            .agg(F.max("degree").alias("degree"), F.bool_and("is_new").alias("is_new"))
+        )
+        with sized_shuffles(self._spark, movers.saved.rows + movers.metrics["n_arcs"]):
+            found = self._add(merged.where("is_new").drop("is_new"))
+            levels = found.unionByName(new.frame, allowMissingColumns=True).groupBy(_LEVEL)
+            figures = levels.agg(F.count("degree"), F.sum("degree"))
+            self.figures = Lookup(self.figures.frame.union(figures), *_LEVEL, save=write_table)
+
+    def _add(self, rows: DataFrame) -> DataFrame:
+        self._tables.append(write_table(rows))
+        paths = (table.scratch.path for table in self._tables)
+        self.reached = self._spark.read.schema(rows.schema).parquet(*paths)
+        return self._tables[-1].frame
 
 
 class TwoSidedSearch:
@@ -46,16 +94,22 @@ class TwoSidedSearch:
         self._questions = Lookup(
             pairs.withColumn("question", F.monotonically_increasing_id()), "question"
         )
-        self._states = [self._seeds(store)]
-        self._offers: list[Saved] = []
-        while len(self._offers) < max_hops and self._move(store):
-            pass
+        ends = self._questions.frame.selectExpr(
+            "question", "posexplode(array(low, high)) AS (side, origin)", "0 AS depth"
+        )
+        self._levels = _Levels(store, ends.selectExpr("origin AS node").distinct())
+        self._states = [self._seeds(ends)]
+        nothing = self._states[0].frame.limit(0)
+        self._shared = [nothing.selectExpr("question", "string(NULL) AS node", "0 AS hops")]
+        going_on = self._states[0].frame.where("n_seen = 2")
+        while going_on is not None and len(self._states) <= max_hops:
+            going_on = self._move(going_on)
 
     def answers(self) -> DataFrame:
         """Per distinct pair of different names: its ``hops``, or null, and the vertices visited."""
-        outcomes = self._all_states().groupBy("question")
-        outcomes = outcomes.agg(
-            F.expr("max(if(is_shared, hops, NULL)) AS hops"), F.count_if("is_new").alias("n_visited")
+        rows = self._all_states().unionByName(self._all_shared(), allowMissingColumns=True)
+        outcomes = rows.groupBy("question").agg(
+            F.expr("max(hops) AS hops"), F.expr("max(n_seen) - count(node) AS n_visited")
         )
         answered = _as_asked(self._questions.frame.join(outcomes, "question", "left"))
         return answered.selectExpr("start", "target", "hops", "zeroifnull(n_visited) AS n_visited")
@@ -66,7 +120,7 @@ class TwoSidedSearch:
         An edge leads ``from_node`` to ``to_node``, which is ``step`` of the pair's ``hops`` from
         the start. Paths are never listed, so their number costs nothing.
         """
-        shared = checkpoint(self._all_states().where("is_shared")).frame
+        shared = checkpoint(self._all_shared()).frame
         lengths = shared.select("question", "hops").distinct()
         connected = Lookup(self._questions.join(lengths, skewed=False), "question")
         edges = _as_asked(connected.join(self._walked_back(shared)))
@@ -80,64 +134,77 @@ class TwoSidedSearch:
             f"if({outwards}, node, parent) AS to_node",
         )
 
-    def _seeds(self, store: ArcStore) -> Saved:
-        ends = "posexplode(array(low, high)) AS (side, node)"
-        ends = self._questions.frame.selectExpr("question", ends)
-        leaving = store.send(frontier(ends.select("node").distinct()))
-        degrees = Lookup(leaving.groupBy("node").agg(F.count("*").alias("degree")), "node")
-        seeds = degrees.join(ends).selectExpr("*", "0 AS depth", "0 AS age")
-        return checkpoint(seeds.selectExpr(*_STATE, "false AS is_shared", "true AS is_new"))
-
-    def _move(self, store: ArcStore) -> bool:
-        """Run one round, unless no question is open any more."""
-        state = self._states[-1]
-        is_moving = F.expr("side = turn AND age = 0")
-        with sized_shuffles(self._spark, state.rows):
-            turns = Lookup(_turns(state.frame), "question")
-            if not turns.rows:
-                return False
-            n_arcs = F.sum(F.when(is_moving, F.col("degree")))
-            movers = frontier(turns.join(state), is_moving, n_arcs=n_arcs)
-        offers = store.send(movers).selectExpr(
-            "question", "dst AS node", "side", "depth + 1 AS depth", "dst_degree", "node AS parent"
+    def _seeds(self, ends: DataFrame) -> Saved:
+        """Per question its two sides, ``one`` and ``other``, and the vertices that they have seen."""
+        sides = (f"min({_SIDE}) AS one", f"max({_SIDE}) AS other", "count(*) AS n_seen")
+        return checkpoint(self._levels.figures.join(ends).groupBy("question").agg(*map(F.expr, sides)))
+
+    def _move(self, questions: DataFrame) -> DataFrame | None:
+        """Run one round, and return the questions that stay open, unless none can."""
+        moving = questions.withColumn("mover", F.least("one", "other")).selectExpr(
+            "question",
+            "mover.side",
+            "mover.origin",
+            "mover.depth + 1 AS depth",
+            "greatest(one, other) AS resting",
+            "n_seen",
         )
-        self._offers.append(Saved(offers, {"rows": movers.metrics["n_arcs"]}))
-        known = movers.saved.frame.withColumn("age", F.expr("age + int(side = turn)"))
-        merged = (
-            known.selectExpr(*_STATE, "false AS is_offer")
-            .union(offers.selectExpr(*_ON_PATH, "dst_degree", "0", "true"))
-            .groupBy("question", "node")
-            .agg(*map(F.expr, _MERGED))
-        )
-        with sized_shuffles(self._spark, movers.saved.rows + movers.metrics["n_arcs"]):
-            self._states.append(checkpoint(merged.where("age < 2")))
-        return True
+        with sized_shuffles(self._spark, self._states[-1].rows + self._levels.rows):
+            self._levels.extend(moving)
+            moved = self._levels.figures.join(moving).where("size > 0")
+            moved = moved.selectExpr(
+                "question",
+                f"if(size < resting.size, {_SIDE}, resting) AS one",
+                f"if(size < resting.size, resting, {_SIDE}) AS other",
+                "n_seen + size AS n_seen",
+            )
+            moved = moved.select("*", "one.origin", "one.depth")
+            state = Lookup(moved, *_LEVEL, n_probes=F.sum("one.size"))
+        if not state.rows:
+            return None
+        met = self._meet(state)
+        self._shared.append(met.frame.withColumn("hops", F.lit(len(self._states))))
+        self._states.append(Saved(state.frame.drop(*_LEVEL), state.metrics))
+        return state.frame.join(met.frame.select("question").distinct(), "question", "left_anti")
+
+    def _meet(self, state: Lookup) -> Saved:
+        """The vertices of each question's smaller level, ``one``, that lie in its ``other`` too."""
+        reached = self._levels.reached.select(_REACHED)
+        with sized_shuffles(self._spark, state.metrics["n_probes"] + self._levels.rows):
+            probes = _paired(state, reached)
+            probes = probes.selectExpr("question", "other.origin", "other.depth", "node")
+            shared = _paired(Lookup(probes, *_REACHED), reached)
+            return checkpoint(shared.select("question", "node"))
 
     def _all_states(self) -> DataFrame:
-        states = (state.frame.withColumn("hops", F.lit(n)) for n, state in enumerate(self._states))
-        return reduce(DataFrame.union, states).where("is_shared OR is_new")
+        return reduce(DataFrame.union, (state.frame for state in self._states))
+
+    def _all_shared(self) -> DataFrame:
+        return reduce(DataFrame.union, self._shared)
 
     def _walked_back(self, shared: DataFrame) -> DataFrame:
         """The offers by which the ``shared`` vertices were reached, and those before, to the ends."""
-        sides = "inline(array(struct(0 AS side, depth), struct(1 AS side, hops - depth AS depth)))"
-        rows = shared.selectExpr("question", "node", sides, "string(NULL) AS parent")
+        sides = self._all_states().selectExpr(
+            "question", "one.depth + other.depth AS hops", "inline(array(one, other))"
+        )
+        rows = Lookup(sides.drop("cost", "size"), "question", "hops").join(shared)
+        rows = rows.selectExpr("question", "side", *_REACHED, "string(NULL) AS parent")
         is_vertex = F.isnull("parent")
-        on_path = Lookup(rows, *_ON_PATH, only=is_vertex)
-        for offers in reversed(self._offers):
-            both = """inline(array(struct(node, depth, parent),
-                                   struct(parent AS node, depth - 1 AS depth, NULL AS parent)))"""
+        on_path = Lookup(rows, *_REACHED, only=is_vertex)
+        for offers in reversed(self._levels.offers):
+            both = """inline(array(struct(depth, node, parent),
+                                   struct(depth - 1 AS depth, parent AS node, NULL AS parent)))"""
             with sized_shuffles(self._spark, on_path.saved.rows + offers.rows):
-                used = on_path.join(offers.frame, how="left_semi")
-                rows = on_path.saved.frame.unionByName(used.selectExpr("question", "side", both))
-                on_path = Lookup(rows.distinct(), *_ON_PATH, only=is_vertex)
+                used = _paired(on_path, offers.frame, "own_")
+                used = used.selectExpr("own_question", "own_side", "origin", both)
+                rows = on_path.saved.frame.union(used)
+                on_path = Lookup(rows.distinct(), *_REACHED, only=is_vertex)
         return on_path.saved.frame.where(~is_vertex)
 
 
-def _turns(state: DataFrame) -> DataFrame:
-    """Whose ``turn`` it is, for each question whose sides have neither met nor run out."""
-    cost = [f"sum(if(side = {side} AND age = 0, degree, NULL))" for side in (0, 1)]
-    turn = F.expr(f"if(bool_or(is_shared), NULL, int({cost[1]} < {cost[0]})) AS turn")
-    return state.groupBy("question").agg(turn).where("turn IS NOT NULL")
+def _paired(few: Lookup, rows: DataFrame, prefix: str = "") -> DataFrame:
+    """``rows`` joined to a table that few of them match, so most of the rest are never shuffled."""
+    return few.join(few.sift(rows)[0], prefix=prefix)
 
 
 def _as_asked(rows: DataFrame) -> DataFrame:
