@@ -1,6 +1,7 @@
 """Fuzzy line removal against the Jaccard similarity of all pairs."""
 
 import random
+import re
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from placeweave.llm import fuzzy_lines
 from placeweave.llm.fuzzy_lines import drop_similar_lines
 from placeweave.llm.line_sketches import LineSimilarity
 from placeweave.llm.queries import distinct_lines
+from placeweave.llm.support import lookup
+from placeweave.workspace import settings
 from tests.helpers import assert_rows, frame, rows
 from tests.llm.corpora import documents, prose, table_rows, tables, with_substitutions
 
@@ -122,3 +125,17 @@ def test_bytes_that_are_not_utf8_are_compared_like_any_others(spark):
     docs = frame(spark, "doc_id long, text binary", damaged)
     cleaned = drop_similar_lines(docs.withColumn("text", F.col("text").cast("string")))
     assert rows(cleaned.select("doc_id", "n_removed")) == [(0, 0), (1, 1)]
+
+
+def test_bitmaps_are_measured_near_their_real_size(spark):
+    lines = frame(spark, "line long, text string", [(n, prose(n, 80)) for n in range(50)])
+    bitmaps = lookup(LineSimilarity().bitmaps(lines, "line"), "line")
+    assert 176 <= bitmaps.metrics["bytes"] / bitmaps.rows <= 250
+
+
+def test_the_code_for_signatures_is_short_enough_to_be_compiled(spark, capsys):
+    lines = spark.range(9).selectExpr("id AS line", "string(id) AS text")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        LineSimilarity().buckets(lines, "line").explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
