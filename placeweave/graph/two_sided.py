@@ -5,9 +5,9 @@ arcs to follow. A question is answered in the round in which its sides first sha
 that round's number is its distance. Two shallow searches visit far fewer vertices than one deep one,
 and a hub's arcs are followed only when the other side has no cheaper way to go.
 
-What lies some hops from a place does not depend on the question. Each such *level* is therefore
-found once, for all questions about that place, and a question only looks up the vertices of its
-smaller level in its larger one. Many questions that pass a hub don't each pay for its neighbours.
+What lies some hops from a place does not depend on the question, and what lies beyond a hub does not
+depend on the place. Both are found once, as the parts of :class:`Levels`. Two parts are compared once
+for all questions of a round, by looking up the vertices of the smaller in the larger.
 """
 
 from functools import reduce
@@ -15,77 +15,33 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from placeweave.graph.arc_store import ArcStore, frontier
+from placeweave.graph.arc_store import ArcStore
+from placeweave.graph.levels import LEVEL, MEMBER, Levels, paired
 from placeweave.graph.search import MAX_HOPS
 from placeweave.operators.joins import Lookup
 from placeweave.workspace import Saved, checkpoint, sized_shuffles, write_table
 
-_LEVEL = ["origin", "depth"]
-_REACHED = [*_LEVEL, "node"]
+_PARTS = "array(struct(n_near AS size, near AS part), struct(n_far AS size, far AS part))"
 # A question's ``side`` is 0 for its smaller name. Of its two sides, the lesser one moves next.
-_SIDE = "struct(cost, side, size, origin, depth)"
-
-
-class _Levels:
-    """The vertices at each ``depth`` from each ``origin``, as far as any question has needed them.
-
-    ``reached`` lists them. ``figures`` has each level's ``size`` and, as ``cost``, its arcs.
-    """
-
-    def __init__(self, store: ArcStore, origins: DataFrame):
-        self._spark = origins.sparkSession
-        self._store = store
-        self._tables: list[Saved] = []
-        self.offers: list[Saved] = []
-        degrees = store.send(frontier(origins)).groupBy("node").count()
-        first = self._add(degrees.selectExpr("node origin", "0 depth", "node", "count degree"))
-        self.figures = Lookup(first.selectExpr(*_LEVEL, "1L size", "degree cost"), *_LEVEL)
-
-    @property
-    def rows(self) -> int:
-        return sum(table.rows for table in self._tables)
-
-    def extend(self, asked: DataFrame) -> None:
-        """Find those of the ``asked`` levels that are new; each follows its origin's deepest."""
-        new = self.figures.join(asked.select(_LEVEL).distinct(), how="left_anti", skewed=False)
-        new = Lookup(new, "origin")
-        if not new.rows:
-            return
-        # A neighbour of the deepest level is new unless it lies in that level or the one before.
-        recent = _paired(new, self.reached, "new_").where("depth >= new_depth - 2")
-        is_moving = F.expr("depth = new_depth - 1")
-        movers = frontier(recent, is_moving, n_arcs=F.sum(F.when(is_moving, F.col("degree"))))
-        offers = self._store.send(movers).selectExpr(
-            "origin", "new_depth AS depth", "dst AS node", "dst_degree", "node AS parent"
-        )
-        self.offers.append(Saved(offers.drop("dst_degree"), {"rows": movers.metrics["n_arcs"]}))
-        merged = (
-            movers.saved.frame.selectExpr("origin", "new_depth depth", "node", "degree", "false is_new")
-            .union(offers.selectExpr(*_REACHED, "dst_degree", "true"))
-            .groupBy(_REACHED)
-            .agg(F.max("degree").alias("degree"), F.bool_and("is_new").alias("is_new"))
-        )
-        with sized_shuffles(self._spark, movers.saved.rows + movers.metrics["n_arcs"]):
-            found = self._add(merged.where("is_new").drop("is_new"))
-            levels = found.unionByName(new.frame, allowMissingColumns=True).groupBy(_LEVEL)
-            figures = levels.agg(F.count("degree"), F.sum("degree"))
-            self.figures = Lookup(self.figures.frame.union(figures), *_LEVEL, save=write_table)
-
-    def _add(self, rows: DataFrame) -> DataFrame:
-        self._tables.append(write_table(rows))
-        paths = (table.scratch.path for table in self._tables)
-        self.reached = self._spark.read.schema(rows.schema).parquet(*paths)
-        return self._tables[-1].frame
+_SIDE = f"struct(cost, side, origin, depth, filter({_PARTS}, its -> its.size > 0) AS parts)"
+_HOPS = "one.depth + other.depth"
+_COMPARED = ["hops", "part", "larger"]
 
 
 class TwoSidedSearch:
     """The finished search for the pairs ``(start, target)`` of ``requests``.
 
     Repeated and swapped pairs are searched once. Names that are null, equal or not in the graph,
-    or further apart than ``max_hops``, are not connected.
+    or further apart than ``max_hops``, are not connected. ``hub_degree`` is that of :class:`Levels`.
     """
 
-    def __init__(self, store: ArcStore, requests: DataFrame, max_hops: int = MAX_HOPS):
+    def __init__(
+        self,
+        store: ArcStore,
+        requests: DataFrame,
+        max_hops: int = MAX_HOPS,
+        hub_degree: int | None = None,
+    ):
         self._spark = requests.sparkSession
         pairs = requests.where("start != target").groupBy(
             F.least("start", "target").alias("low"), F.greatest("start", "target").alias("high")
@@ -97,19 +53,20 @@ class TwoSidedSearch:
         ends = self._questions.frame.selectExpr(
             "question", "posexplode(array(low, high)) AS (side, origin)", "0 AS depth"
         )
-        self._levels = _Levels(store, ends.selectExpr("origin AS node").distinct())
+        self._levels = Levels(store, ends.selectExpr("origin AS node").distinct(), hub_degree)
         self._states = [self._seeds(ends)]
-        nothing = self._states[0].frame.limit(0)
-        self._shared = [nothing.selectExpr("question", "string(NULL) AS node", "0 AS hops")]
+        nothing = _comparisons(self._states[0].frame.limit(0))
+        self._shared = [nothing.selectExpr(*_COMPARED, "string(NULL) AS node")]
+        self._met = [nothing.selectExpr("question", "hops", "0L AS n_shared")]
         going_on = self._states[0].frame.where("n_seen = 2")
         while going_on is not None and len(self._states) <= max_hops:
             going_on = self._move(going_on)
 
     def answers(self) -> DataFrame:
         """Per distinct pair of different names: its ``hops``, or null, and the vertices visited."""
-        rows = self._all_states().unionByName(self._all_shared(), allowMissingColumns=True)
+        rows = self._all_states().unionByName(self._all_met(), allowMissingColumns=True)
         outcomes = rows.groupBy("question").agg(
-            F.expr("max(hops) AS hops"), F.expr("max(n_seen) - count(node) AS n_visited")
+            F.expr("max(hops) AS hops"), F.expr("max(n_seen) - zeroifnull(sum(n_shared)) AS n_visited")
         )
         answered = _as_asked(self._questions.frame.join(outcomes, "question", "left"))
         return answered.selectExpr("start", "target", "hops", "zeroifnull(n_visited) AS n_visited")
@@ -120,10 +77,8 @@ class TwoSidedSearch:
         An edge leads ``from_node`` to ``to_node``, which is ``step`` of the pair's ``hops`` from
         the start. Paths are never listed, so their number costs nothing.
         """
-        shared = checkpoint(self._all_shared()).frame
-        lengths = shared.select("question", "hops").distinct()
-        connected = Lookup(self._questions.join(lengths, skewed=False), "question")
-        edges = _as_asked(connected.join(self._walked_back(shared)))
+        connected = Lookup(self._questions.join(self._all_met(), skewed=False), "question")
+        edges = _as_asked(connected.join(self._walked_back(self._meeting_points())))
         outwards = "(side = 0) = ascends"
         return edges.selectExpr(
             "start",
@@ -153,58 +108,73 @@ class TwoSidedSearch:
             self._levels.extend(moving)
             moved = self._levels.figures.join(moving).where("size > 0")
             moved = moved.selectExpr(
-                "question",
-                f"if(size < resting.size, {_SIDE}, resting) AS one",
-                f"if(size < resting.size, resting, {_SIDE}) AS other",
-                "n_seen + size AS n_seen",
+                "question", f"{_SIDE} AS one", "resting AS other", "n_seen + size AS n_seen"
             )
-            moved = moved.select("*", "one.origin", "one.depth")
-            state = Lookup(moved, *_LEVEL, n_probes=F.sum("one.size"))
-        if not state.rows:
-            return None
-        met = self._meet(state)
-        self._shared.append(met.frame.withColumn("hops", F.lit(len(self._states))))
-        self._states.append(Saved(state.frame.drop(*_LEVEL), state.metrics))
-        return state.frame.join(met.frame.select("question").distinct(), "question", "left_anti")
-
-    def _meet(self, state: Lookup) -> Saved:
-        """The vertices of each question's smaller level, ``one``, that lie in its ``other`` too."""
-        reached = self._levels.reached.select(_REACHED)
-        with sized_shuffles(self._spark, state.metrics["n_probes"] + self._levels.rows):
-            probes = _paired(state, reached)
-            probes = probes.selectExpr("question", "other.origin", "other.depth", "node")
-            shared = _paired(Lookup(probes, *_REACHED), reached)
-            return checkpoint(shared.select("question", "node"))
+            state = write_table(moved)
+            if not state.rows:
+                return None
+            self._states.append(state)
+            self._met.append(self._meet(state.frame))
+        return state.frame.join(self._met[-1], "question", "left_anti")
+
+    def _meet(self, state: DataFrame) -> DataFrame:
+        """The questions whose sides share vertices now, with their ``hops`` and ``n_shared``.
+
+        What a side has seen before can't be shared, or the sides would have met in an earlier round.
+        """
+        members, wanted = self._levels.members.select(MEMBER), _comparisons(state)
+        compared = Lookup(wanted.drop("question").distinct(), "part", n_probes=F.sum("size"))
+        with sized_shuffles(self._spark, compared.metrics["n_probes"] + self._levels.rows):
+            probes = Lookup(paired(compared, members).drop("size"), "larger", "node")
+            self._shared.append(paired(probes, members.toDF("larger", "node"))[[*_COMPARED, "node"]])
+            counts = Lookup(self._shared[-1].groupBy(_COMPARED).count(), *_COMPARED)
+            met = counts.join(wanted).groupBy("question", "hops")
+            return checkpoint(met.agg(F.sum("count").alias("n_shared"))).frame
 
     def _all_states(self) -> DataFrame:
         return reduce(DataFrame.union, (state.frame for state in self._states))
 
-    def _all_shared(self) -> DataFrame:
-        return reduce(DataFrame.union, self._shared)
-
-    def _walked_back(self, shared: DataFrame) -> DataFrame:
-        """The offers by which the ``shared`` vertices were reached, and those before, to the ends."""
-        sides = self._all_states().selectExpr(
-            "question", "one.depth + other.depth AS hops", "inline(array(one, other))"
-        )
-        rows = Lookup(sides.drop("cost", "size"), "question", "hops").join(shared)
-        rows = rows.selectExpr("question", "side", *_REACHED, "string(NULL) AS parent")
-        is_vertex = F.isnull("parent")
-        on_path = Lookup(rows, *_REACHED, only=is_vertex)
-        for offers in reversed(self._levels.offers):
-            both = """inline(array(struct(depth, node, parent),
-                                   struct(depth - 1 AS depth, parent AS node, NULL AS parent)))"""
-            with sized_shuffles(self._spark, on_path.saved.rows + offers.rows):
-                used = _paired(on_path, offers.frame, "own_")
-                used = used.selectExpr("own_question", "own_side", "origin", both)
-                rows = on_path.saved.frame.union(used)
-                on_path = Lookup(rows.distinct(), *_REACHED, only=is_vertex)
-        return on_path.saved.frame.where(~is_vertex)
-
-
-def _paired(few: Lookup, rows: DataFrame, prefix: str = "") -> DataFrame:
-    """``rows`` joined to a table that few of them match, so most of the rest are never shuffled."""
-    return few.join(few.sift(rows)[0], prefix=prefix)
+    def _all_met(self) -> DataFrame:
+        return reduce(DataFrame.union, self._met)
+
+    def _meeting_points(self) -> DataFrame:
+        """Each vertex that a question's sides share, once for the last level of either ``side``."""
+        states = self._all_states()
+        shared = Lookup(reduce(DataFrame.union, self._shared), *_COMPARED)
+        points = shared.join(_comparisons(states)).select("question", "hops", "node")
+        sides = states.selectExpr("question", f"{_HOPS} AS hops", "inline(array(one, other))")
+        sides = Lookup(sides.drop("cost", "parts"), "question", "hops")
+        return sides.join(points).select("question", "side", *LEVEL, "node")
+
+    def _walked_back(self, points: DataFrame) -> DataFrame:
+        """The offers by which some ``points`` were reached, and those before, to the ends."""
+        steps = [points.limit(0).withColumn("parent", F.lit(None).cast("string"))]
+        if not self._levels.offers:
+            return steps[0]
+        offers = write_table(reduce(DataFrame.union, self._levels.offers))
+        while True:
+            asked = self._levels.figures.join(points.where("depth > 0"))
+            asked = asked.selectExpr(*points.columns, "explode(array_compact(array(near, far))) part")
+            asked = Lookup(asked, *MEMBER)
+            if not asked.rows:
+                return reduce(DataFrame.union, steps)
+            with sized_shuffles(self._spark, asked.rows + offers.rows):
+                used = paired(asked, offers.frame).select(*points.columns, "parent")
+                steps.append(write_table(used.distinct()).frame)
+            parents = ("origin", "depth - 1 AS depth", "parent AS node")
+            points = steps[-1].selectExpr("question", "side", *parents).distinct()
+
+
+def _comparisons(states: DataFrame) -> DataFrame:
+    """Each pair of a question's parts from either side: a ``part`` of some ``size``, and a larger."""
+    pairs = states.withColumn("own", F.explode("one.parts")).withColumn("its", F.explode("other.parts"))
+    return pairs.selectExpr(
+        "question",
+        f"{_HOPS} AS hops",
+        "least(own, its).size AS size",
+        "least(own, its).part AS part",
+        "greatest(own, its).part AS larger",
+    )
 
 
 def _as_asked(rows: DataFrame) -> DataFrame:
